@@ -1,4 +1,4 @@
-"""Ways to compare results, and to build small inputs."""
+"""Ways to compare results."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -8,6 +8,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tierflow.plans.lakehouse import Lakehouse
+from tierflow.statements import statement
+
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -31,11 +34,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(zip(*columns), key=_sort_key)
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def assert_same_rows(
+    actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     """The two hold the same rows equally often. Floats may differ in their last digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for ours, theirs in zip(actual, expected):
-        same = len(ours) == len(theirs) and all(map(_same_value, ours, theirs))
+        same = all(_same_value(*pair, tolerance) for pair in zip(ours, theirs, strict=True))
         assert same, f"{ours} != {theirs} ({len(actual)} rows, {len(expected)} expected)"
     assert len(actual) == len(expected), f"{len(actual)} rows, {len(expected)} expected"
 
@@ -47,17 +52,32 @@ def assert_matches_sql(result: DataFrame, sql: str, recording: str) -> None:
         ours = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
         theirs = list(zip(expected.columns, map(str, expected.types)))
         assert ours == theirs, f"{ours} != {theirs}"
-        assert_same_rows(rows_of(result), expected.fetchall())
+        expected_rows = expected.fetchall()
+    assert expected_rows, "The input gives the statement nothing to find"
+    assert_same_rows(rows_of(result), expected_rows)
+
+
+def forget_catalog(lake: Lakehouse) -> None:
+    """Leave the catalog as a new session without a metastore would find it."""
+    for table in lake.spark.catalog.listTables(lake.database):
+        kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+        lake.spark.sql(f"DROP {kind} {lake.database}.{table.name}")
+
+
+def sql_rows(recording: str, name: str, query: str) -> list[tuple]:
+    """The rows of a DuckDB query that reads the statement ``name`` as a table."""
+    with duckdb_over(recording) as connection:
+        return connection.sql(f"WITH {name} AS ({statement(name)}) {query}").fetchall()
 
 
 def _plain(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
 
-def _same_value(ours, theirs) -> bool:
+def _same_value(ours, theirs, tolerance: float) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         both_nan = math.isnan(ours) and math.isnan(theirs)
-        return both_nan or math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9)
+        return both_nan or math.isclose(ours, theirs, rel_tol=tolerance, abs_tol=1e-9)
     return ours == theirs
 
 

@@ -9,6 +9,10 @@ class KeyConflict(ValueError):
     """A load holds several versions of a key, and nothing says which one wins."""
 
 
+class TypeChanged(ValueError):
+    """An inferred bronze column has widened since a table was built from it."""
+
+
 class LostProgress(RuntimeError):
     """A table holds streamed batches, but the checkpoint that numbered them is gone."""
 

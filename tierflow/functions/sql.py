@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+# A bare dollar sign could start a variable, which Spark would substitute even inside a literal.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def quoted(name: str) -> str:
     """Quote an identifier, so that dots and other punctuation in it mean nothing."""
@@ -19,7 +22,7 @@ def listed(names: Iterable[str]) -> str:
 
 def literal(text: str) -> str:
     """Write text as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{text.translate(_ESCAPES)}'"
 
 
 def type_sql(data_type: DataType) -> str:

@@ -2,6 +2,7 @@
 
 from math import exp
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +25,8 @@ FEATURES = {
     "cross_border": "int(countryOrig != countryDest)",
     "at_night": f"int({utc_hour('event_date')} < 6)",
 }
+
+# The fit minimises mean logistic loss plus this times the sum of the squared, unscaled slopes.
 PENALTY = 0.005
 
 _FEATURE_COLUMNS = [f"{sql} AS {name}" for name, sql in FEATURES.items()]
@@ -35,7 +38,8 @@ def train(lake: Lakehouse, payments: DataFrame, verdicts: DataFrame) -> None:
     examples = cut_lineage(reviewed.selectExpr("double(fraud) AS label", *_FEATURE_COLUMNS))
     (both_occur,) = examples.selectExpr("min(label) < max(label)").first()
     if both_occur:
-        fit_logistic(examples, list(FEATURES), [], PENALTY).save(lake.spark, _model_folder(lake))
+        solver = LogisticRegression(regParam=2 * PENALTY, standardization=False, tol=1e-12)
+        fit_logistic(solver, examples, list(FEATURES)).save(lake.spark, _model_folder(lake))
 
 
 def stored_model(lake: Lakehouse) -> LogisticModel | None:

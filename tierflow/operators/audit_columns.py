@@ -1,6 +1,6 @@
 """Columns that loading adds. They describe how a row arrived, not what it says."""
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 LOAD_DATE = "ingestion_date"
 CORRUPT_RECORD = "_corrupt_record"
@@ -14,3 +14,7 @@ AUDIT_COLUMNS = (LOAD_DATE, CORRUPT_RECORD, MALFORMED, SOURCE_FILE, BATCH_NO)
 def content_of(schema: StructType) -> StructType:
     """The columns of a schema that came from the feed itself."""
     return StructType([field for field in schema if field.name not in AUDIT_COLUMNS])
+
+
+def with_load_date(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(LOAD_DATE, DateType())])

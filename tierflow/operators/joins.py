@@ -23,7 +23,7 @@ def join_skewed(
 
     Spark splits a skewed partition only if both sides are shuffled for the join alone. It gives up
     when a side arrives grouped by the key, as an aggregated lookup does, or when a later step
-    groups by the key. Adding the key's hash to the join keys changes no match and rules out both.
+    groups by the key. One more join key, always zero, changes no match and rules out both.
 
     The result has the columns of ``rows``, then those of ``lookup`` without the keys. ``where`` is
     a further condition for a match.
@@ -31,7 +31,7 @@ def join_skewed(
     keys = [keys] if isinstance(keys, str) else list(keys)
     theirs = {key: f"_lookup_{key}" for key in keys}
     equal = [f"{quoted(ours)} = {quoted(other)}" for ours, other in theirs.items()]
-    equal.append(f"hash({listed(keys)}) = hash({listed(theirs.values())})")
+    equal.append(f"hash({listed(keys)}) % 1 = hash({listed(theirs.values())}) % 1")
     condition = F.expr(" AND ".join([*equal, f"({where})"]))
     return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 

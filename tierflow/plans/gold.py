@@ -31,13 +31,21 @@ def widen_payments(payments: DataFrame, customers: DataFrame, countries: DataFra
     return wide.selectExpr(*map(quoted, leading), flag, *trailing)
 
 
-def build_gold(spark: SparkSession, database: str, feeds: PaymentFeeds = PAYMENT_FEEDS) -> None:
-    """Replace the gold table with what the three silver tables now hold."""
+def build_gold(
+    spark: SparkSession,
+    database: str,
+    under: str | None = None,
+    feeds: PaymentFeeds = PAYMENT_FEEDS,
+) -> None:
+    """Replace the gold table with what the three silver tables now hold.
+
+    It is stored under the given path, or else under the database's own.
+    """
     silver = [
         spark.table(table_name(database, feed.table_in("silver")))
         for feed in (feeds.transactions, feeds.customers, feeds.countries)
     ]
-    replace_table(widen_payments(*silver), table_name(database, GOLD_TABLE))
+    replace_table(widen_payments(*silver), database, GOLD_TABLE, under)
 
 
 def read_gold(spark: SparkSession, database: str) -> DataFrame:

@@ -24,7 +24,7 @@ class Lakehouse:
     @property
     def exports(self) -> str:
         """Where snapshots are published unless a destination is given."""
-        return (Location(self.spark, self.storage) / "exports").uri
+        return self.folder("exports").uri
 
     def bronze(self, feed: Feed) -> EvolvingTable:
         """A feed's rows as they arrived."""
@@ -47,6 +47,6 @@ class Lakehouse:
         """Any other table, stored under ``area/name``."""
         return kind(self.spark, self.database, name, self.folder(area, name).uri, **settings)
 
-    def folder(self, area: str, name: str) -> Location:
-        """The folder ``area/name`` under the storage path."""
-        return Location(self.spark, self.storage) / area / name
+    def folder(self, *parts: str) -> Location:
+        """A folder under the storage path."""
+        return Location(self.spark, self.storage) / "/".join(parts)

@@ -144,7 +144,7 @@ def gold_transactions(spark: SparkSession, recording: str) -> DataFrame:
         (CUSTOMERS, tiers.customers),
         (TRANSACTIONS, tiers.labelled_payments),
     ):
-        replace_table(rows, table_name(database, feed.table_in("silver")))
+        replace_table(rows, database, feed.table_in("silver"))
     build_gold(spark, database)
     return read_gold(spark, database)
 
@@ -154,7 +154,7 @@ def publish_gold(spark: SparkSession, recording: str, cutoff: date = YEAR_END) -
     lake = Replay(spark, recording).lake
     tiers = Tiers.recorded(spark, recording)
     for gold in (tiers.as_of(cutoff).gold, tiers.gold):
-        replace_table(gold, table_name(lake.database, GOLD_TABLE))
+        replace_table(gold, lake.database, GOLD_TABLE)
         publish(spark, lake.database, lake.exports)
     return _published(lake)
 

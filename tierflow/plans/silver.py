@@ -6,15 +6,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StructType
 
+from tierflow.errors import TypeChanged
 from tierflow.functions.names import refuse_clashes
-from tierflow.operators.audit_columns import LOAD_DATE, content_of
+from tierflow.operators.audit_columns import LOAD_DATE, content_of, with_load_date
 from tierflow.operators.cleaning import FIRST_DAY, clean_copies, drop_corrupt, first_sightings
 from tierflow.operators.joins import join_skewed
 from tierflow.operators.schemas import as_schema, conform
 from tierflow.plans.bronze import load_bronze
-from tierflow.plans.feeds import PAYMENT_FEEDS, PaymentFeeds
+from tierflow.plans.feeds import FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.sources.feed import Dating, Feed
 from tierflow.storage.tables import Table, batch_label
@@ -51,6 +52,8 @@ def label_payments(payments: DataFrame, reports: DataFrame) -> DataFrame:
 
 def clean_stream(lake: Lakehouse, feed: Feed, target: Table, trigger: Trigger = DRAIN) -> DataFrame:
     """A feed's bronze rows as a stream for a target: cleaned, with load dates and with copies."""
+    if trigger.interval and not feed.schema:
+        raise ValueError(f"A running stream can't follow type changes; give {feed.name} a schema")
     return _cleaned_for(target, feed, lake.bronze(feed).stream(**trigger.source_options()))
 
 
@@ -78,8 +81,9 @@ def load_silver(lake: Lakehouse, feed: Feed, trigger: Trigger = DRAIN) -> Stream
 
 def load_silver_transactions(
     lake: Lakehouse,
-    feeds: PaymentFeeds = PAYMENT_FEEDS,
+    feed: Feed = TRANSACTIONS,
     trigger: Trigger = DRAIN,
+    reports: Feed = FRAUD_REPORTS,
     after_write: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Append unseen payments to silver, with their fraud reports and balance changes.
@@ -87,47 +91,54 @@ def load_silver_transactions(
     Each batch reads the reports afresh. A row keeps the label that it was written with.
     ``after_write`` is called with a batch's number once its rows are stored, before its progress is.
     """
-    target = lake.silver(feeds.transactions)
-    lake.bronze(feeds.fraud_reports).recover()
+    target = lake.silver(feed)
+    lake.bronze(reports).recover()
 
     def labelled(batch: DataFrame) -> DataFrame:
-        reports = clean_table(lake, feeds.fraud_reports, target).drop(LOAD_DATE).distinct()
-        return label_payments(batch, reports)
+        return label_payments(batch, clean_table(lake, reports, target).drop(LOAD_DATE).distinct())
 
-    payments = clean_stream(lake, feeds.transactions, target, trigger)
+    payments = clean_stream(lake, feed, target, trigger)
     return _append_unseen(payments, target, labelled, trigger, after_write)
 
 
-def rebuild_silver(lake: Lakehouse, feed: Feed, add_columns: StructType | str) -> None:
-    """Build a feed's silver table again from bronze, so that it gains columns.
-
-    The columns may be null, since older rows lack them. Later runs carry on from the new build,
-    and finish it if this call is interrupted.
+def rebuild_silver(
+    lake: Lakehouse,
+    feed: Feed,
+    add_columns: StructType | str | None = None,
+    load: Callable[[Lakehouse, Feed], object] = load_silver,
+) -> None:
+    """Build a feed's silver table again from bronze, to gain columns or take up wider types.
+
+    Added columns may be null, since older rows lack them. The table is empty until the job ``load``
+    has filled it. Later runs carry on from the new build, and finish it if this call is interrupted.
     """
     bronze = lake.bronze(feed)
     bronze.recover()
-    previous = lake.silver(feed).pin_input(feed.name, _offered(feed, bronze.read()))
-    added = [
-        StructField(column.name, column.dataType, metadata={_OPTIONAL: True})
-        for column in as_schema(add_columns)
-    ]
-    schema = StructType([*previous, *added])
+    offered = _offered(feed, bronze.read())
+    types = {column.name: column.dataType for column in offered}
+    schema = StructType()
+    for column in lake.silver(feed).pin_input(feed.name, offered):
+        schema.add(column.name, types.get(column.name, column.dataType), metadata=column.metadata)
+    for column in as_schema(add_columns or StructType()):
+        schema.add(column.name, column.dataType, metadata={_OPTIONAL: True})
     refuse_clashes(schema.names)
     lake.silver(feed, new_build=True).pin_input(feed.name, schema)
-    load_silver(lake, feed)
+    load(lake, feed)
 
 
 @contextmanager
 def live_payments(
-    lake: Lakehouse, source: str, interval: str, feeds: PaymentFeeds = PAYMENT_FEEDS
+    lake: Lakehouse,
+    source: str,
+    interval: str,
+    feed: Feed = TRANSACTIONS,
+    reports: Feed = FRAUD_REPORTS,
 ) -> Iterator[LiveStreams]:
     """Keep payment files flowing to bronze and on to silver, on a periodic trigger."""
     trigger = Trigger(interval)
     with LiveStreams() as streams:
-        streams.add(load_bronze(lake, feeds.transactions, source, trigger=trigger))
-        if lake.bronze(feeds.transactions).stored_schema() is None:
-            streams.catch_up()
-        streams.add(load_silver_transactions(lake, feeds, trigger))
+        streams.add(load_bronze(lake, feed, source, trigger=trigger))
+        streams.add(load_silver_transactions(lake, feed, trigger, reports))
         yield streams
 
 
@@ -141,11 +152,14 @@ def _cleaned_for(target: Table, feed: Feed, bronze: DataFrame) -> DataFrame:
     Columns that bronze gains later would change the meaning of the remembered rows, and their
     nulls would drop every older row.
     """
-    schema = target.pin_input(feed.name, _offered(feed, bronze))
+    offered = _offered(feed, bronze)
+    schema = target.pin_input(feed.name, offered)
+    for column in offered:
+        if column.name in schema.names and column.dataType != schema[column.name].dataType:
+            raise TypeChanged(f"{feed.name} now has {column.simpleString()}; rebuild {target.name}")
     optional = tuple(column.name for column in schema if column.metadata.get(_OPTIONAL))
     rules = replace(feed.cleaning, optional=feed.cleaning.optional + optional)
-    dated = StructType([*schema, StructField(LOAD_DATE, DateType())])
-    return clean_copies(conform(drop_corrupt(bronze), dated), rules)
+    return clean_copies(conform(drop_corrupt(bronze), with_load_date(schema)), rules)
 
 
 def _append_unseen(

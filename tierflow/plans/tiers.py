@@ -13,11 +13,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.functions.sql import exprs
-from tierflow.operators.audit_columns import LOAD_DATE
-from tierflow.operators.cleaning import FIRST_DAY, clean, clean_copies, clean_with_first_day
+from tierflow.operators.audit_columns import LOAD_DATE, with_load_date
+from tierflow.operators.cleaning import (
+    FIRST_DAY,
+    clean,
+    clean_copies,
+    clean_with_first_day,
+    drop_corrupt,
+)
+from tierflow.operators.schemas import conform
 from tierflow.operators.upsert import latest_per_key
 from tierflow.plans.feeds import COUNTRIES, CUSTOMERS, FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.gold import widen_payments
+from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.silver import label_payments
 from tierflow.sources.feed import Feed
 from tierflow.sources.recording import Recording
@@ -35,6 +43,17 @@ class Tiers:
         recording = Recording(spark, folder)
         return cls(lambda feed: recording.raw(feed.name))
 
+    @classmethod
+    def stored(cls, lake: Lakehouse) -> Tiers:
+        """The tiers over the bronze tables of a lakehouse."""
+
+        def declared_columns(feed: Feed) -> DataFrame:
+            table = lake.bronze(feed)
+            table.recover()
+            return conform(drop_corrupt(table.read()), with_load_date(feed.declared_schema()))
+
+        return cls(declared_columns)
+
     def as_of(self, day: date) -> Tiers:
         """The tiers over only the rows that had been loaded by the end of a day."""
         return Tiers(lambda feed: self.bronze(feed).where(f"{LOAD_DATE} <= DATE'{day}'"))

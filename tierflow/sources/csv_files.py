@@ -9,11 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tierflow.functions.names import refuse_clashes, sanitise
-from tierflow.functions.sql import exprs, quoted, type_sql
+from tierflow.functions.sql import exprs, literal, quoted, type_sql
 from tierflow.operators.audit_columns import MALFORMED
 from tierflow.operators.schemas import as_text, wider_type
 from tierflow.sources.files import SOURCE, WHOLE_FOLDER, Reader, exact_paths, percent_decoded
 
+# How values of each type are written, narrowest first. An integer beyond 64 bits stays text.
+_SHAPES = {
+    "int": r"[+-]?0*\d{1,10}",
+    "bigint": r"[+-]?0*\d{1,19}",
+    "string": r"[+-]?\d+",
+    "double": r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|-?Inf",
+    "boolean": r"(?i)true|false",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp": r"\d{4}-\d\d-\d\d[T ]\d.*",
+}
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -58,35 +69,38 @@ class CsvFormat:
         The first ``declared`` columns keep their types. Each file gives only as many fields as its
         header names. Returns None if all the files are blank.
         """
-        names, types = known.fieldNames(), [column.dataType for column in known]
+        names = known.fieldNames()
         files_by_width: dict[int, list[str]] = {}
         for file, header in self._headers(spark, exact_paths(files)):
             refuse_clashes(header)
             names.extend(map(sanitise, header[len(names) :]))
             files_by_width.setdefault(len(header), []).append(file)
-        refuse_clashes(names)
-        for width, group in files_by_width.items():
-            if width > declared:
-                types[declared:] = self._widen(spark, group, types)[declared:]
-        columns = list(map(StructField, names, types))
-        parts = [
-            self.read(spark.read, exact_paths(group), StructType(columns[:width]))
-            for width, group in sorted(files_by_width.items(), reverse=True)
-        ]
-        if not parts:
+        if not files_by_width:
             return None
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        refuse_clashes(names)
+
+        def read_as(schema: StructType) -> DataFrame:
+            parts = [
+                self.read(spark.read, exact_paths(files_by_width[width]), schema[:width])
+                for width in sorted(files_by_width, reverse=True)
+            ]
+            return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+        undeclared = names[declared : max(files_by_width)]
+        inferred = _infer(read_as(as_text(names)), undeclared, known) if undeclared else []
+        return read_as(StructType([*known[:declared], *inferred]))
 
     def infer_schema(self, spark: SparkSession, folder: str) -> StructType:
         """The sanitised header of a folder's first file, with types that fit every file."""
         headers = self._headers(spark, folder)
         if not headers:
             return StructType()
-        types: list[DataType] = []
-        for width in sorted({len(header) for _, header in headers}):
-            types = self._widen(spark, [f for f, header in headers if len(header) == width], types)
         _, first_header = headers[0]
-        return StructType(list(map(StructField, map(sanitise, first_header), types)))
+        positions = as_text(map(str, range(len(first_header))))
+        found = _infer(self.read(spark.read, folder, positions), positions.names, StructType())
+        return StructType(
+            [StructField(sanitise(name), f.dataType) for name, f in zip(first_header, found)]
+        )
 
     def _reader_options(self) -> dict[str, str]:
         return {
@@ -96,6 +110,7 @@ class CsvFormat:
             "quote": self.quote,
             "escape": self.escape,
             "multiLine": str(self.multi_line),
+            "timeZone": "UTC",
             **self.options,
         }
 
@@ -121,28 +136,6 @@ class CsvFormat:
         )
         return [name or f"_c{position}" for position, name in enumerate(names)]
 
-    def _widen(
-        self, spark: SparkSession, files: Sequence[str], types: Sequence[DataType]
-    ) -> list[DataType]:
-        """Widen and lengthen a list of types, by position, to fit files of one header width."""
-        reader = spark.read.options(**self._reader_options())
-        sample = reader.csv(exact_paths(files), inferSchema=True)
-        found = sample.schema.fields
-        # Spark calls a column without values text, which is no reason to give up a known type.
-        doubtful = [
-            column.name
-            for column, known in zip(found, types)
-            if isinstance(column.dataType, StringType) and column.dataType != known
-        ]
-        counts = [f"count({quoted(name)})" for name in doubtful]
-        filled = sample.selectExpr(*counts).first() if doubtful else ()
-        empty = {name for name, count in zip(doubtful, filled) if count == 0}
-        widened = [
-            known if column.name in empty else wider_type(known, column.dataType)
-            for column, known in zip(found, types)
-        ]
-        return [*widened, *types[len(found) :], *(c.dataType for c in found[len(types) :])]
-
 
 def query_in_place(spark: SparkSession, folder: str, fields: int | None = None) -> DataFrame:
     """A folder's lines as text columns ``_c0``, ``_c1`` and so on, with headers as rows.
@@ -151,3 +144,29 @@ def query_in_place(spark: SparkSession, folder: str, fields: int | None = None)
     """
     schema = as_text([f"_c{position}" for position in range(fields)]) if fields else None
     return spark.read.options(**WHOLE_FOLDER).csv(folder, schema=schema)
+
+
+def _infer(texts: DataFrame, names: Sequence[str], known: StructType) -> list[StructField]:
+    """The narrowest types that hold the values of some text columns and any known before.
+
+    Spark's ``inferSchema`` won't do: it calls a column without values text, which would widen a
+    known number, and it takes the decimal comma in ``12,5`` for a separator of thousands.
+    """
+    kinds = texts.selectExpr(*(f"collect_set({_kind(quoted(name))})" for name in names)).first()
+    inferred = []
+    for name, found in zip(names, kinds):
+        types = [DataType.fromDDL(kind) for kind in found]
+        if name in known.names:
+            types.append(known[name].dataType)
+        inferred.append(StructField(name, reduce(wider_type, types or [StringType()])))
+    return inferred
+
+
+def _kind(text: str) -> str:
+    """SQL for the name of the narrowest type that holds a field."""
+    cases = []
+    for kind, shape in _SHAPES.items():
+        whole = literal(rf"\A(?:{shape})\z")
+        fits = f"{text} RLIKE {whole} AND try_cast({text} AS {kind}) IS NOT NULL"
+        cases.append(f"WHEN {fits} THEN '{kind}'")
+    return f"CASE WHEN {text} IS NULL THEN NULL {' '.join(cases)} ELSE 'string' END"

@@ -1,11 +1,13 @@
 """Names for stored data."""
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierflow.functions.sql import listed, literal, quoted, schema_sql
+from tierflow.storage.export import export_snapshot
 from tierflow.storage.filesystem import Location
 
 
@@ -72,9 +74,15 @@ def replace_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def replace_table(rows: DataFrame, name: str) -> None:
-    """Replace the rows and the schema of a managed table. Readers see a gap meanwhile."""
-    rows.write.format("parquet").mode("overwrite").saveAsTable(name)
+def replace_table(rows: DataFrame, database: str, table: str, under: str | None = None) -> None:
+    """Replace the rows and the schema of a table. Readers see a gap while it is written.
+
+    Its folder lies under the given path, or else under the database's own.
+    """
+    spark = rows.sparkSession
+    create_database(spark, database)
+    parent = under or unquote(spark.catalog.getDatabase(_namespace(database)).locationUri)
+    repoint(spark, table_name(database, table), export_snapshot(rows, parent, table), rows.schema)
 
 
 def preview(spark: SparkSession, database: str, table: str, rows: int = 5) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Snapshots for consumers who have no access to the producer's catalog."""
+"""Snapshots in plain folders, which can be read without the producer's catalog."""
 
 from collections.abc import Sequence
 
