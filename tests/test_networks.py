@@ -116,3 +116,10 @@ def test_crowded_buckets_lose_no_pair(spark, monkeypatch):
     missed = expected - set(found[0])
     assert set(found[0]) <= expected and len(missed) <= 0.02 * len(expected)
     assert all(score < 1 for *_, score in missed)
+
+
+def test_a_chain_of_thousands_of_transfers_is_traced_without_a_pass_for_each(spark):
+    hops = [payment(n, at=n, accountOrig=f"A{n}", accountDest=f"A{n + 1}") for n in range(2_000)]
+    edges = accounts.transfers(clean_payments(spark, *hops)).selectExpr("*", "id = 100 AS fraud")
+    reached = accounts.trace_funds(edges).select("account", "tainted_transfers")
+    assert_same_rows(rows_of(reached), [(f"A{n}", 1) for n in range(101, 2_001)])

@@ -72,6 +72,6 @@ def approx_heavy_payees(spark: SparkSession, recording: str) -> DataFrame:
 def review_sample(spark: SparkSession, recording: str, seed: int = 0) -> DataFrame:
     """One in a hundred of each kind's unreviewed payments, drawn at random for a manual check."""
     tiers = Tiers.recorded(spark, recording)
-    payments = tiers.copies(TRANSACTIONS).select("kind", "id")
-    unreviewed = join_skewed(payments, tiers.verdicts, "id", "left_anti").distinct()
+    payments = tiers.copies(TRANSACTIONS).select("kind", "id").distinct()
+    unreviewed = join_skewed(payments, tiers.verdicts, "id", "left_anti")
     return stratified_sample(unreviewed, ["kind"], one_in=100, seed=seed)

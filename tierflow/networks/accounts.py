@@ -1,5 +1,7 @@
 """The graph whose nodes are accounts and whose edges are transfers."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from tierflow.functions.sql import exprs
@@ -8,6 +10,8 @@ from tierflow.operators.graphs import connected_components, page_rank, propagate
 from tierflow.operators.joins import join_skewed, with_group_totals
 from tierflow.storage.scratch import RollingResult, materialise
 
+_PASSES_PER_LEAP = 12
+
 
 def transfers(payments: DataFrame) -> DataFrame:
     """The transfers between two different accounts, from ``src`` to ``dst``."""
@@ -47,44 +51,67 @@ def trace_funds(edges: DataFrame, within: int = DAY) -> DataFrame:
     """The accounts that fraudulent money could have reached, when, and by how many transfers.
 
     A transfer is tainted if it is fraud, or if it leaves an account at most ``within`` seconds after
-    a tainted one arrived. Each pass follows only the transfers that the last one tainted, until
-    there are none.
+    a tainted one arrived. Each pass follows the arrivals that the last one tainted, until there are
+    none. Every few passes a leap runs ahead, so that a long chain doesn't cost a pass per link.
     """
     moves = materialise(
         edges.where("amount > 0 AND event_date IS NOT NULL")
         .groupBy(*exprs("src", "dst", "unix_seconds(event_date) AS second", "fraud"))
         .count()
-    )
+    ).selectExpr("*", "struct(dst AS account, second) AS arrival")
+    frauds, others = moves.where("fraud"), moves.where("NOT fraud")
     state = RollingResult(edges.sparkSession)
-    tainted = frontier = moves.where("fraud")
-    while not frontier.isEmpty():
-        reached = _following(moves.where("NOT fraud"), frontier, within)
-        fresh = reached.join(tainted, ["src", "dst", "second", "fraud"], "left_anti")
-        both = state.replace(
-            tainted.selectExpr("*", "false AS fresh").unionByName(fresh.selectExpr("*", "true AS fresh"))
-        )
-        tainted, frontier = both.drop("fresh"), both.where("fresh").drop("fresh")
-    return tainted.groupBy(*exprs("dst AS account")).agg(
-        *exprs(
-            "timestamp_seconds(min(second)) AS reached_at",
-            "sum(count) AS tainted_transfers",
-            "any(fraud) AS direct",
+    tainted = frauds.selectExpr("arrival", "0 AS found_in")
+    for number in count(1):
+        frontier = tainted.where(f"found_in = {number - 1}")
+        if frontier.isEmpty():
+            break
+        reached = _funded_by(others, frontier, within).select("arrival")
+        if number % _PASSES_PER_LEAP == 0:
+            reached = reached.union(_leap(_funded_by(others, moves, within), tainted))
+        found = tainted.union(reached.selectExpr("arrival", str(number)))
+        tainted = state.replace(found.groupBy("arrival").agg(*exprs("min(found_in) AS found_in")))
+    passed_on = _funded_by(others, tainted, within).drop("source").distinct()
+    return (
+        frauds.unionByName(passed_on)
+        .groupBy(*exprs("dst AS account"))
+        .agg(
+            *exprs(
+                "timestamp_seconds(min(second)) AS reached_at",
+                "sum(count) AS tainted_transfers",
+                "any(fraud) AS direct",
+            )
         )
     )
 
 
-def _following(moves: DataFrame, arrivals: DataFrame, within: int) -> DataFrame:
-    """The moves that leave an account 1 to ``within`` seconds after one of the arrivals there.
+def _funded_by(moves: DataFrame, arrivals: DataFrame, within: int) -> DataFrame:
+    """The moves that leave an account 1 to ``within`` seconds after an arrival, its ``source``.
 
     Cut time into slots of that length. If any arrival in a slot is in range of a move, then so is
-    the slot's first or its last. A move thus meets at most four arrivals, however busy the account.
+    the slot's first or its last. A move thus comes back at most twice, however busy the account.
     """
     slot = f"floor(second / {within}) AS slot"
     extremes = (
-        arrivals.groupBy(*exprs("dst AS src", slot))
-        .agg(*exprs("array(min(second), max(second)) AS arrived"))
-        .selectExpr("src", "arrived", "explode(array(slot, slot + 1)) AS slot")
+        arrivals.select("arrival.*")
+        .groupBy(*exprs("account AS src", slot))
+        .agg(*exprs("min(second) AS earliest", "max(second) AS latest"))
+        .selectExpr("src", "earliest", "latest", "explode(array(slot, slot + 1)) AS slot")
     )
-    in_range = " OR ".join(f"second - arrived[{end}] BETWEEN 1 AND {within}" for end in (0, 1))
-    slotted = moves.selectExpr("*", slot)
-    return join_skewed(slotted, extremes, ["src", "slot"], "left_semi", in_range).drop("slot")
+    nearest = "if(latest < second, latest, earliest)"
+    in_range = f"second - {nearest} BETWEEN 1 AND {within}"
+    funded = join_skewed(moves.selectExpr("*", slot), extremes, ["src", "slot"], where=in_range)
+    return funded.selectExpr(*moves.columns, f"struct(src AS account, {nearest} AS second) AS source")
+
+
+def _leap(funded: DataFrame, tainted: DataFrame) -> DataFrame:
+    """Some of the arrivals that chains of any length lead to from tainted ones.
+
+    Each untainted arrival keeps one of its sources. That makes a forest in which a tainted arrival
+    can only be a root, so the whole of its component follows from it.
+    """
+    parents = funded.groupBy("arrival").agg(*exprs("max(source) AS source"))
+    forest = parents.join(tainted, "arrival", "left_anti").toDF("dst", "src")
+    trees = connected_components(forest).toDF("arrival", "tree")
+    tainted_trees = trees.join(tainted, "arrival", "left_semi").select("tree")
+    return join_skewed(trees, tainted_trees, "tree", "left_semi").select("arrival")

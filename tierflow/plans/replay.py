@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.operators.audit_columns import LOAD_DATE
+from tierflow.operators.audit_columns import LOAD_DATE, with_load_date
 from tierflow.plans.bronze import load_bronze
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.sources.feed import Feed
@@ -53,7 +53,10 @@ class Replay:
         """Run the bronze job after each of a feed's deliveries, and return the final table."""
         for day in self.deliveries(feed):
             load_bronze(self.lake, feed, self.source, day)
-        return self.lake.bronze(feed).read()
+        table = self.lake.bronze(feed)
+        # A feed without a schema has no table yet if nothing was delivered.
+        table.create(with_load_date(feed.declared_schema()))
+        return table.read()
 
     def restore_bronze(self, *feeds: Feed) -> None:
         """Put all recorded rows of some feeds into their bronze tables."""

@@ -71,7 +71,8 @@ class CsvFormat:
         """
         names = known.fieldNames()
         files_by_width: dict[int, list[str]] = {}
-        for file, header in self._headers(spark, exact_paths(files)):
+        for file, line in _first_lines(spark, exact_paths(files)).take(len(files)):
+            header = self._split(line)
             refuse_clashes(header)
             names.extend(map(sanitise, header[len(names) :]))
             files_by_width.setdefault(len(header), []).append(file)
@@ -92,10 +93,10 @@ class CsvFormat:
 
     def infer_schema(self, spark: SparkSession, folder: str) -> StructType:
         """The sanitised header of a folder's first file, with types that fit every file."""
-        headers = self._headers(spark, folder)
-        if not headers:
+        first_file = _first_lines(spark, folder).first()
+        if first_file is None:
             return StructType()
-        _, first_header = headers[0]
+        first_header = self._split(first_file.line)
         positions = as_text(map(str, range(len(first_header))))
         found = _infer(self.read(spark.read, folder, positions), positions.names, StructType())
         return StructType(
@@ -114,21 +115,6 @@ class CsvFormat:
             **self.options,
         }
 
-    def _headers(self, spark: SparkSession, paths: str | list[str]) -> list[tuple[str, list[str]]]:
-        """Each file with the fields of its header, in path order. One line per file is fetched."""
-        first_lines = (
-            spark.read.options(**WHOLE_FOLDER)
-            .text(paths)
-            .where("_metadata.file_block_start = 0 AND trim(value) != ''")
-            .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line")
-            .groupBy("file_path")
-            .agg(*exprs("min_by(value, line) AS header"))
-            .selectExpr(f"{percent_decoded('file_path')} AS file", "header")
-            .collect()
-        )
-        first_lines.sort(key=lambda row: row.file.split("/"))
-        return [(file, self._split(line)) for file, line in first_lines]
-
     def _split(self, header: str) -> list[str]:
         escape = None if self.escape == self.quote else self.escape
         (names,) = csv.reader(
@@ -146,6 +132,20 @@ def query_in_place(spark: SparkSession, folder: str, fields: int | None = None)
     return spark.read.options(**WHOLE_FOLDER).csv(folder, schema=schema)
 
 
+def _first_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each ``file`` with its first ``line`` that isn't blank, in the order of their paths."""
+    return (
+        spark.read.options(**WHOLE_FOLDER)
+        .text(paths)
+        .where("_metadata.file_block_start = 0 AND trim(value) != ''")
+        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS position")
+        .groupBy("file_path")
+        .agg(*exprs("min_by(value, position) AS line"))
+        .selectExpr(f"{percent_decoded('file_path')} AS file", "line")
+        .orderBy(*exprs("split(file, '/')"))
+    )
+
+
 def _infer(texts: DataFrame, names: Sequence[str], known: StructType) -> list[StructField]:
     """The narrowest types that hold the values of some text columns and any known before.
 

@@ -43,19 +43,20 @@ class JsonFormat:
         """
         refuse_clashes(schema.names)
         with_failure = StructType([*schema, StructField(CORRUPT_RECORD, StringType())])
-        parsed = (
-            read_lines(reader, paths)
-            .selectExpr("value", SOURCE)
-            .withColumn("record", F.from_json("value", with_failure, self._parser_options()))
-        )
-        # The parser reports ill-typed values like bad syntax. Only such lines are parsed again.
+        record = F.from_json("value", with_failure, self._parser_options())
+        outcome = F.struct(record.alias("record"), F.expr(ONE_OBJECT).alias("one_object"))
+        # Filters aren't pushed through a generator. Otherwise each would parse the line again.
+        lines = read_lines(reader, paths).selectExpr("value", SOURCE)
+        parsed = lines.select("*", F.inline_outer(F.array(outcome)))
+        # The parser reports ill-typed values like bad syntax. Only such lines get a second look.
         well_formed = f"record.{CORRUPT_RECORD} IS NULL OR try_parse_json(value) IS NOT NULL"
-        checked = parsed.selectExpr("*", f"{ONE_OBJECT} AND ({well_formed}) AS valid")
-        return checked.selectExpr(
-            *(f"if(valid, record.{quoted(k)}, NULL) AS {quoted(sanitise(k))}" for k in schema.names),
-            f"if(valid, NULL, value) AS {CORRUPT_RECORD}",
-            SOURCE_FILE,
-        )
+        values = [
+            f"if(valid, record.{quoted(key)}, NULL) AS {quoted(sanitise(key))}"
+            for key in schema.names
+        ]
+        checked = parsed.selectExpr("*", f"one_object AND ({well_formed}) AS valid")
+        corrupt = f"if(valid, NULL, value) AS {CORRUPT_RECORD}"
+        return checked.selectExpr(*values, corrupt, SOURCE_FILE)
 
     def read_new(
         self, spark: SparkSession, files: Sequence[str], known: StructType, declared: int
@@ -83,7 +84,9 @@ class JsonFormat:
 
     def query_in_place(self, spark: SparkSession, folder: str) -> DataFrame:
         """A folder's objects under their inferred types, without a table."""
-        return self.read(spark.read, folder, self.infer_schema(spark, folder))
+        has_files = read_lines(spark.read, folder).inputFiles()
+        schema = self.infer_schema(spark, folder) if has_files else StructType()
+        return self.read(spark.read, folder, schema)
 
     def _parser_options(self) -> dict[str, str]:
         return {**_STANDARD_JSON, **self.options, "columnNameOfCorruptRecord": CORRUPT_RECORD}
