@@ -4,6 +4,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 from itertools import count
+from math import nan
 from pathlib import Path
 
 import pyarrow as pa
@@ -128,7 +129,7 @@ def write_awkward_recording(folder: Path, seed: int = 7) -> str:
     """Bronze tables drawn from tiny domains, so that ties, exact boundaries and hot keys abound."""
     draw = random.Random(seed)
     codes = ["XAA", "XAA", "XBB", "XCC", "xaa", "", "004", "É/=%"]
-    money = [0.0, -0.0, 0.004, 9.0, 8.99, 10.0, 10.0, 10.005, -5.0, 1e9, float("nan")]
+    money = [0.0, -0.0, 0.004, 9.0, 8.99, 10.0, 10.0, 10.005, -5.0, 1e9, nan]
     offsets = [0, 0, 1, 299, 300, 600, 1_800, 1_801, 3_600, 3_601, 86_399]
     times = [stamp(days * 86_400 + offset) for days in (0, 1, 2, 8, 15) for offset in offsets]
     times += ["", "soon", "02-30-2024 09:00:00"]
@@ -153,12 +154,12 @@ def write_awkward_recording(folder: Path, seed: int = 7) -> str:
             ["", "a@mail.test", "1 Mill Lane", "1 MILL LANE ", "2 Mill Lane", "3 Mill Lane"],
             ["XAA"],
             [3],
-            [0.0, float("nan")],
+            [0.0, nan],
             ["active", "active", "dormant", "closed"],
             [stamp(0)] * 9 + ["never"],
             [stamp(0), stamp(1)],
         ],
-        COUNTRIES.name: [["Aria", "Brel"], codes, range(14), [0.0, 48.5, float("nan")], [0.0, 180.0]],
+        COUNTRIES.name: [["Aria", "Brel"], codes, range(14), [0.0, 48.5, nan], [0.0, 180.0]],
     }
     sizes = [(TRANSACTIONS, 900), (FRAUD_REPORTS, 200), (CUSTOMERS, 250), (COUNTRIES, 60)]
     for feed, size in sizes:

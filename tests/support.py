@@ -22,6 +22,8 @@ _DUCKDB_TYPES = {
 def duckdb_over(recording: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of a recording."""
     connection = duckdb.connect()
+    # Parquet statistics leave NaN out, from which this optimizer concludes that there is none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for table in Path(recording).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         connection.read_parquet(str(files)).create_view(table.stem)

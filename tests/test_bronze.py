@@ -44,7 +44,11 @@ def test_each_run_loads_only_unseen_files(lake, landing):
         load_bronze(lake, CSV, landing.source, day(number))
     table = lake.spark.table(f"{lake.database}.bronze_things")
     assert table.dtypes == [("n_code", "int"), ("text", "string"), ("ingestion_date", "date")]
-    assert rows_of(table) == [(4, 'two\nlines, "quoted"', day(0)), (5, None, day(1)), (6, "x", day(1))]
+    assert rows_of(table) == [
+        (4, 'two\nlines, "quoted"', day(0)),
+        (5, None, day(1)),
+        (6, "x", day(1)),
+    ]
 
 
 def test_a_file_gives_no_more_fields_than_its_header_names(landing, load):
@@ -104,7 +108,8 @@ def test_doubled_quotes_leave_backslashes_alone(landing, load):
 
 def test_lines_that_are_not_json_objects_are_kept_verbatim(landing, load):
     # Made-up damage, of the kinds that an interrupted export leaves.
-    corrupt = ['{"k": 2, "v', "retrying", "{'k': 3}", '{"k": NaN}', '{"k": 4} ok', '{"k": 5}{"k": 6}']
+    corrupt = ['{"k": 2, "v', "retrying", "{'k': 3}", '{"k": NaN}']
+    corrupt += ['{"k": 4} ok', '{"k": 5}{"k": 6}']
     landing.text(JSON, "a.json", ' {"k": 1} ', "", " \t", *corrupt)
     table = load(replace(JSON, schema="k bigint"))
     assert_same_rows(rows_of(table), [(1, None), *((None, line) for line in corrupt)])
@@ -119,7 +124,8 @@ def test_json_keys_are_read_under_their_own_names_as_they_change(landing, load):
     for number, line in enumerate(deliveries):
         landing.json(JSON, f"{number}.json", line)
         table = load(JSON)
-    assert rows_of(table.select("terminal", "fee_local")) == [("41", None), ("42", 2.0), ("T-9", 2.5)]
+    expected = [("41", None), ("42", 2.0), ("T-9", 2.5)]
+    assert rows_of(table.select("terminal", "fee_local")) == expected
 
 
 def test_capped_backfill_resumes_in_the_middle(lake, landing, load, monkeypatch):
@@ -142,7 +148,8 @@ def test_capped_backfill_resumes_in_the_middle(lake, landing, load, monkeypatch)
 
 def test_backfill_logs_every_recorded_file(spark, recording):
     logged = rows_of(rate_limited_backfill(spark, recording))
-    per_file = "SELECT file_name, landed_on, count(*), count(*) - count(j) FROM json_lines GROUP BY ALL"
+    per_file = """SELECT file_name, landed_on, count(*), count(*) - count(j)
+        FROM json_lines GROUP BY ALL"""
     assert_same_rows([row[:4] for row in logged], sql_rows(recording, "json_lines", per_file))
     files_per_batch = Counter(row[4] for row in logged)
     assert sorted(files_per_batch) == list(range(len(files_per_batch)))
@@ -164,7 +171,8 @@ def test_restored_files_keep_their_names_and_headers(spark, tmp_path):
     folder = Location(spark, str(tmp_path / "files"))
     assert list(restore_files(frame(spark, schema, *records), folder)) == [day(0), day(1)]
     files = spark.read.options(**WHOLE_FOLDER).text(folder.uri, wholetext=True)
-    assert rows_of(files.selectExpr("*", SOURCE).selectExpr(*original_file("_source_file"), "value")) == [
+    named = files.selectExpr("*", SOURCE).selectExpr(*original_file("_source_file"), "value")
+    assert rows_of(named) == [
         ("_hidden", day(1), "h\n3\n"),
         ("a+b %/c.csv", day(0), "g\n2\n"),
         ("a+b %/c.csv", day(0), "h\n1\n1\n"),

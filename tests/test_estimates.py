@@ -21,7 +21,8 @@ def test_active_customers_are_close_to_exact_counts(spark, recording):
             )
         FROM timed_payments""",
     )
-    estimated = {row[:2]: row[2:] for row in rows_of(queries.approx_active_customers(spark, recording))}
+    result = queries.approx_active_customers(spark, recording)
+    estimated = {row[:2]: row[2:] for row in rows_of(result)}
     assert set(estimated) == {row[:2] for row in exact}
     for row in exact:
         for estimate, truth in zip(estimated[row[:2]], row[2:]):
@@ -31,22 +32,27 @@ def test_active_customers_are_close_to_exact_counts(spark, recording):
 def test_sketches_of_separate_loads_combine(spark):
     first = clean_payments(spark, payment(1), payment(2, at=6 * DAY, customer_id=2))
     late = clean_payments(
-        spark, payment(1), payment(3, customer_id=3), payment(4, at=7 * DAY), payment(5, event_date="")
+        spark,
+        payment(1),
+        payment(3, customer_id=3),
+        payment(4, at=7 * DAY),
+        payment(5, event_date=""),
     )
     combined = active_customers(customer_sketches(first).union(customer_sketches(late)))
     assert rows_of(combined.drop("countryOrig")) == [(day(0), 2, 2), (day(6), 1, 3), (day(7), 1, 2)]
 
 
 def test_quantiles_stand_near_their_ranks(spark, recording):
-    groups = "SELECT kind, countryOrig, list(amount ORDER BY amount) FROM clean_payments GROUP BY ALL"
+    groups = "SELECT kind, countryOrig, list(amount) FROM clean_payments GROUP BY ALL"
     amounts_of = {row[:2]: row[2] for row in sql_rows(recording, "clean_payments", groups)}
     estimated = rows_of(queries.approx_amount_quantiles(spark, recording))
     assert len(estimated) == len(amounts_of)
     for kind, country, size, *estimates in estimated:
-        amounts = amounts_of[kind, country]
+        amounts = sorted(amounts_of[kind, country])
         assert size == len(amounts)
         for q, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert estimate in amounts[max(floor((q - 0.001) * size) - 1, 0) : ceil((q + 0.001) * size)]
+            lowest, highest = floor((q - 0.001) * size), ceil((q + 0.001) * size)
+            assert estimate in amounts[max(lowest - 1, 0) : highest]
 
 
 def test_sample_draws_a_hundredth_of_each_kind_from_the_unreviewed(spark, awkward_recording):

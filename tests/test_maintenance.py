@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import day, frame
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, sql_rows
 from tierflow.maintenance.erasure import CustomerData, erase_customers
+from tierflow.maintenance.queries import daily_table_compaction
 from tierflow.maintenance.sharing import export_by_country
 from tierflow.plans.tiers import Tiers
 from tierflow.storage.daily import DailyTable
@@ -20,9 +21,10 @@ def test_erasure_is_finished_after_the_payments_are_already_gone(spark, lake, mo
         table.append(content)
         return table
 
+    payments = [(10, 1, day(0)), (None, 1, None), (20, 2, None)]
     data = CustomerData(
         stored("people", "id int", (1, day(0)), (1, day(1)), (2, day(1)), (None, day(1))),
-        stored("payments", "id int, customer_id int", (10, 1, day(0)), (None, 1, None), (20, 2, None)),
+        stored("payments", "id int, customer_id int", *payments),
         stored("reports", "id int", (10, day(2)), (20, day(2)), (None, day(2))),
     )
     with monkeypatch.context() as patch, pytest.raises(TypeError):
@@ -50,3 +52,9 @@ def test_each_country_folder_holds_only_its_own_masked_rows(spark, recording, tm
     customer_id = gold.first().customer_id
     token = sha256(f"it's \\ ${{env:HOME}}:{customer_id}".encode()).hexdigest()
     assert not exported.where(f"customer_token = '{token}'").isEmpty()
+
+
+def test_compaction_keeps_every_row_and_leaves_one_file_per_small_day(spark, awkward_recording):
+    days = "SELECT event_day, row_count, 1 FROM partitioned_silver_table"
+    expected = sql_rows(awkward_recording, "partitioned_silver_table", days)
+    assert_same_rows(rows_of(daily_table_compaction(spark, awkward_recording)), expected)

@@ -16,6 +16,8 @@ from tierflow.storage.scratch import materialise
 
 DESIGN = """[1, ln(1 + abs(amount)), (kind = 'transfer')::INT, (kind = 'cash_out')::INT,
     (countryOrig <> countryDest)::INT, (hour(event_date) < 6)::INT]"""
+REVIEWED = """id IN (
+    SELECT id FROM raw_fraud_reports WHERE COLUMNS(*) IS NOT NULL AND report_date NOT LIKE '#%')"""
 
 
 def sigmoid(z):
@@ -29,8 +31,8 @@ def mean_log_loss(labels, probabilities):
 @pytest.fixture(scope="module")
 def best_weights(recording):
     """The screening model's optimum, by Newton's method."""
-    reviewed = f"""SELECT {DESIGN}, fraud FROM flagged_payments WHERE event_date IS NOT NULL AND id IN (
-        SELECT id FROM raw_fraud_reports WHERE is_fraud IS NOT NULL AND report_date NOT LIKE '#%')"""
+    reviewed = f"""SELECT {DESIGN}, fraud FROM flagged_payments
+        WHERE event_date IS NOT NULL AND {REVIEWED}"""
     x, y = map(np.array, zip(*sql_rows(recording, "flagged_payments", reviewed)))
     penalty, weights = np.diag([0] + [0.01] * 5), np.zeros(6)
     for _ in range(25):
@@ -68,8 +70,7 @@ def test_one_verdict_gives_no_model_and_no_scores(spark, lake):
 
 def test_classifier_beats_the_base_rate_and_never_sees_held_out_verdicts(spark, recording, lake):
     scored = rows_of(queries.fraud_classifier(spark, recording))
-    flags = """SELECT id, id IN (SELECT id FROM raw_fraud_reports
-        WHERE COLUMNS(*) IS NOT NULL AND report_date NOT LIKE '#%'), id % 5 = 0, bool_or(is_fraud)
+    flags = f"""SELECT id, {REVIEWED}, id % 5 = 0, bool_or(is_fraud)
         FROM gold_transactions GROUP BY id"""
     assert_same_rows([row[:4] for row in scored], sql_rows(recording, "gold_transactions", flags))
     _, reviewed, held_out, fraud, probability = map(np.array, zip(*scored))
@@ -79,8 +80,9 @@ def test_classifier_beats_the_base_rate_and_never_sees_held_out_verdicts(spark,
     assert mean_log_loss(fraud[test], probability[test]) < 0.75 * base_loss
 
     bronze = Tiers.recorded(spark, recording).bronze
-    contrary = bronze(FRAUD_REPORTS).where("id % 5 = 0").selectExpr("id", "7", "'soon'", "ingestion_date")
-    tiers = Tiers(lambda feed: bronze(feed).union(contrary) if feed is FRAUD_REPORTS else bronze(feed))
+    reports = bronze(FRAUD_REPORTS)
+    contrary = reports.where("id % 5 = 0").selectExpr("id", "7", "'soon'", "ingestion_date")
+    tiers = Tiers(lambda feed: reports.union(contrary) if feed is FRAUD_REPORTS else bronze(feed))
     examples = materialise(classifier.examples(tiers.gold, tiers.verdicts))
     model = classifier.train(lake, examples)
     rescored = dict(rows_of(classifier.score(model, examples).select("id", "fraud_probability")))
@@ -101,9 +103,22 @@ def test_contributions_add_up_to_the_distance_from_the_average_score(spark):
 
 
 def test_every_scored_payment_gets_three_reasons(spark, awkward_recording):
-    ids = sql_rows(awkward_recording, "gold_transactions", "SELECT DISTINCT id FROM gold_transactions")
-    reasons = queries.fraud_score_reasons(spark, awkward_recording).dropna().select("id", "reason_rank")
-    assert_same_rows(rows_of(reasons), [(key, rank) for (key,) in ids for rank in (1, 2, 3)])
+    ranks = "SELECT DISTINCT id, unnest([1, 2, 3]) FROM gold_transactions"
+    expected = sql_rows(awkward_recording, "gold_transactions", ranks)
+    reasons = queries.fraud_score_reasons(spark, awkward_recording).dropna()
+    assert_same_rows(rows_of(reasons.select("id", "reason_rank")), expected)
+
+
+def test_thresholds_count_the_held_out_alerts(spark, awkward_recording):
+    scored = queries.fraud_classifier(spark, awkward_recording).where("reviewed AND held_out")
+    *_, fraud, probability = map(np.array, zip(*rows_of(scored)))
+    expected = []
+    for threshold in (step / 20 for step in range(20)):
+        alerted = fraud[probability >= threshold]
+        alerts, caught = len(alerted), int(alerted.sum())
+        if alerts:
+            expected.append((threshold, alerts, caught, caught / alerts, caught / int(fraud.sum())))
+    assert_same_rows(rows_of(queries.fraud_alert_thresholds(spark, awkward_recording)), expected)
 
 
 def test_segments_are_compact_and_stable(spark, recording):
@@ -111,7 +126,8 @@ def test_segments_are_compact_and_stable(spark, recording):
     habits = """SELECT customer_id, ln(1 + count(*)), ln(1 + avg(abs(amount))),
         avg((countryOrig <> countryDest)::INT) FROM clean_payments GROUP BY customer_id"""
     assert_same_rows([row[:4] for row in segmented], sql_rows(recording, "clean_payments", habits))
-    points, segment = np.array([row[1:4] for row in segmented]), np.array([row[4] for row in segmented])
+    points = np.array([row[1:4] for row in segmented])
+    segment = np.array([row[4] for row in segmented])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segment) == set(range(5))
     means = np.array([points[segment == number].mean(axis=0) for number in range(5)])
@@ -123,7 +139,8 @@ def test_segments_are_compact_and_stable(spark, recording):
 @pytest.mark.parametrize("amounts, used", [([], 0), ([1, 1], 1), ([1] * 200 + [2, 3, 4, 500], 5)])
 def test_segments_with_few_distinct_customers(spark, amounts, used):
     payments = [payment(n, customer_id=n, amount=float(amount)) for n, amount in enumerate(amounts)]
-    assert segment_customers(clean_payments(spark, *payments)).select("segment").distinct().count() == used
+    segmented = segment_customers(clean_payments(spark, *payments))
+    assert segmented.select("segment").distinct().count() == used
 
 
 def test_forecast_is_the_least_squares_fit_and_needs_two_weeks(spark):

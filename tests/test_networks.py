@@ -15,6 +15,10 @@ from tierflow.networks import accounts, queries
 from tierflow.operators import graphs, similarity
 
 
+def hop(number, at):
+    return payment(number, at, accountOrig=f"A{number}", accountDest=f"A{number + 1}")
+
+
 def solve_page_rank(edges):
     nodes = {node: n for n, node in enumerate({node for edge in edges for node in edge[:2]})}
     flow = np.zeros((len(nodes), len(nodes)))
@@ -72,7 +76,8 @@ def test_results_are_the_same_when_a_hub_must_be_split(spark, monkeypatch):
     monkeypatch.setattr(graphs, "EDGES_PER_TASK", 5)
     weighted = [(0, n, float(n)) for n in range(1, 20)] + [(3, 4, 1.0), (3, 4, 2.0), (4, 30, 1.0)]
     edges = frame(spark, "src int, dst int, weight double", *weighted)
-    assert dict(rows_of(graphs.page_rank(edges))) == pytest.approx(solve_page_rank(weighted), rel=1e-3)
+    scores = dict(rows_of(graphs.page_rank(edges)))
+    assert scores == pytest.approx(solve_page_rank(weighted), rel=1e-3)
     assert dict(rows_of(graphs.propagate_labels(edges, 3))) == vote([e[:2] for e in weighted], 3)
 
 
@@ -85,7 +90,7 @@ def test_graphs_without_edges_have_no_nodes(spark):
 
 def test_taint_follows_a_chain_until_a_transfer_is_too_late(spark):
     times = [0, 1, 1 + DAY, 2 + DAY, 3 + DAY, 4 + 2 * DAY, 5 + 2 * DAY]
-    hops = [payment(n, at, accountOrig=f"A{n}", accountDest=f"A{n + 1}") for n, at in enumerate(times)]
+    hops = [hop(number, at) for number, at in enumerate(times)]
     hops.append(payment(9, at=0, accountOrig="A1", accountDest="same second"))
     edges = accounts.transfers(clean_payments(spark, *hops)).selectExpr("*", "id = 0 AS fraud")
     reached = accounts.trace_funds(edges).select("account", "direct")
@@ -119,7 +124,7 @@ def test_crowded_buckets_lose_no_pair(spark, monkeypatch):
 
 
 def test_a_chain_of_thousands_of_transfers_is_traced_without_a_pass_for_each(spark):
-    hops = [payment(n, at=n, accountOrig=f"A{n}", accountDest=f"A{n + 1}") for n in range(2_000)]
+    hops = [hop(number, at=number) for number in range(2_000)]
     edges = accounts.transfers(clean_payments(spark, *hops)).selectExpr("*", "id = 100 AS fraud")
     reached = accounts.trace_funds(edges).select("account", "tainted_transfers")
     assert_same_rows(rows_of(reached), [(f"A{n}", 1) for n in range(101, 2_001)])

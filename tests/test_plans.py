@@ -42,7 +42,8 @@ def test_gold_broadcasts_only_what_is_under_the_threshold(spark, recording, plan
 
 
 def test_ranking_is_cut_before_its_shuffle(spark, recording, plan_of):
-    assert "row_number(), 10, Partial" in plan_of(QUERIES["top_customers_by_country"](spark, recording))
+    ranking = QUERIES["top_customers_by_country"](spark, recording)
+    assert "row_number(), 10, Partial" in plan_of(ranking)
 
 
 def test_hot_key_is_split_where_a_plain_join_would_not_be(spark, plan_of, configure):
@@ -54,7 +55,8 @@ def test_hot_key_is_split_where_a_plain_join_would_not_be(spark, plan_of, config
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
-    rows = spark.range(90_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) k", "xxhash64(id) v")
+    numbers = spark.range(90_000, numPartitions=4)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS v")
     sizes = rows.groupBy("k").count()
 
     def executed(joined):

@@ -78,7 +78,8 @@ def test_silver_gains_a_column_only_by_a_rebuild_and_then_carries_on(lake, landi
     rebuild_silver(lake, CUSTOMERS, "risk_tier string")
     forget_catalog(lake)
     deliver(2, customer(2))
-    assert rows_of(lake.silver(CUSTOMERS).read().select("id", "risk_tier")) == [(1, "high"), (2, None)]
+    risk_tiers = lake.silver(CUSTOMERS).read().select("id", "risk_tier")
+    assert rows_of(risk_tiers) == [(1, "high"), (2, None)]
 
 
 def test_widened_column_stops_silver_until_it_is_rebuilt(lake, landing):

@@ -9,7 +9,7 @@ from tierflow.storage.daily import DailyTable
 from tierflow.storage.evolving import EvolvingTable
 from tierflow.storage.export import export_snapshot
 from tierflow.storage.filesystem import Location
-from tierflow.storage.scratch import materialise, shared_folder
+from tierflow.storage.scratch import materialise
 from tierflow.storage.tables import AppendTable, SnapshotTable, batch_label
 
 DATED = "k int, event_day date"
@@ -36,8 +36,8 @@ def test_only_paths_made_by_this_run_can_be_removed(spark, tmp_path):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialise(numbers(spark, 1)).inputFiles()
-    assert files and all(shared_folder(spark).name in file for file in files)
-    assert shared_folder(spark).uri == spark.sparkContext.getCheckpointDir()
+    shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    assert files and all(shared in file for file in files)
 
 
 def test_append_happens_once_and_a_failed_one_is_never_seen(spark, lake):
@@ -88,11 +88,11 @@ def test_columns_appear_and_widen_without_touching_old_files(spark, lake):
     table = lake.table(EvolvingTable, "area", "t")
     table.append("a", spark.sql("SELECT 7 AS v, struct(1 AS `x y`) AS s"))
     first_files = set(table.read().inputFiles())
-    table.append("b", spark.sql("SELECT 1.5D AS v, struct('p' AS z, 2L AS `x y`) AS s, true AS new"))
+    table.append("b", spark.sql("SELECT 1.5D AS v, struct('p' AS z, 2L AS `x y`) AS s, true AS b"))
     table.append("c", spark.sql("SELECT 'T9' AS v"))
     forget_catalog(lake)
     table.recover()
-    assert table.read().columns == ["v", "s", "new"]
+    assert table.read().columns == ["v", "s", "b"]
     assert rows_of(table.read()) == [
         ("1.5", {"x y": 2, "z": "p"}, True),
         ("7", {"x y": 1, "z": None}, None),

@@ -92,6 +92,7 @@ def pass_throughs(payments: DataFrame, within: int = HOUR, min_percent: int = 90
     """
 
     def band(amount: str) -> str:
+        # A band is a little wider than the range of matching amounts, which so spans at most two.
         return f"floor(ln({amount} + 1) / {log(101 / min_percent)}D)"
 
     moves = payments.where("amount > 0").selectExpr(
@@ -104,9 +105,12 @@ def pass_throughs(payments: DataFrame, within: int = HOUR, min_percent: int = 90
         f"{band('cents')} AS band",
     )
     slots = f"sequence(floor((second + 1) / {within}), floor(second / {within}) + 1)"
-    bands = f"sequence({band(f'(got.cents * {min_percent} DIV 100)')}, {band('got.cents')})"
+    least_cents = f"(got.cents * {min_percent} DIV 100)"
+    bands = f"sequence({band(least_cents)}, {band('got.cents')})"
     incoming = moves.selectExpr(
-        "accountDest AS account", "struct(id, amount, second, cents) AS got", f"explode({slots}) AS slot"
+        "accountDest AS account",
+        "struct(id, amount, second, cents) AS got",
+        f"explode({slots}) AS slot",
     ).selectExpr("*", f"explode({bands}) AS band")
     matches = f"""got.id != paid.id
         AND paid.second - got.second BETWEEN 1 AND {within}

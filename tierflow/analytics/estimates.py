@@ -24,9 +24,10 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers per country on each day and in the week that it ends, from sketches."""
     spread = sketches.selectExpr("*", "explode(sequence(0, 6)) AS days_later")
     weeks = spread.groupBy(*exprs("countryOrig", "date_add(event_day, days_later) AS event_day"))
+    same_day = "hll_union_agg(sketch) FILTER (WHERE days_later = 0)"
     estimates = weeks.agg(
         *exprs(
-            "hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE days_later = 0)) AS customers_1d",
+            f"hll_sketch_estimate({same_day}) AS customers_1d",
             "hll_sketch_estimate(hll_union_agg(sketch)) AS customers_7d",
             "min(days_later) = 0 AS active",
         )

@@ -8,7 +8,7 @@ from tierflow.operators.ordered import exact_median
 
 
 def risk_profiles(customers: DataFrame, payments: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Summarise each customer's clean payments. ``verdicts`` has one row per reviewed payment id."""
+    """Summarise each customer's clean payments. ``verdicts`` has one row per reviewed id."""
     per_destination = (
         join_skewed(payments, verdicts.where("fraud"), "id", "left")
         .groupBy("customer_id", "countryDest")

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.analytics import behaviour, estimates, reports
+from tierflow.analytics import behaviour, estimates, fraud_patterns, reports
 from tierflow.analytics.profiles import risk_profiles
 from tierflow.operators.joins import join_skewed
 from tierflow.operators.sampling import stratified_sample
-from tierflow.plans.feeds import TRANSACTIONS
+from tierflow.plans.feeds import FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.replay import Replay
 from tierflow.plans.tiers import Tiers
 from tierflow.storage.tables import AppendTable
@@ -50,6 +50,19 @@ def pass_through_payments(spark: SparkSession, recording: str) -> DataFrame:
     return behaviour.pass_throughs(Tiers.recorded(spark, recording).timed_payments)
 
 
+def compromised_payees(spark: SparkSession, recording: str) -> DataFrame:
+    """Per payee, how unusually many customers met their first fraud within a week of paying it."""
+    tiers = Tiers.recorded(spark, recording)
+    return fraud_patterns.points_of_compromise(tiers.timed_payments, tiers.verdicts)
+
+
+def fraud_label_maturity(spark: SparkSession, recording: str) -> DataFrame:
+    """Each day's known frauds, and how many to expect once the late reports are in."""
+    tiers = Tiers.recorded(spark, recording)
+    as_of = tiers.last_load(FRAUD_REPORTS)
+    return fraud_patterns.label_maturity(tiers.timed_payments, tiers.copies(FRAUD_REPORTS), as_of)
+
+
 def approx_active_customers(spark: SparkSession, recording: str) -> DataFrame:
     """Estimated paying customers per country, day and trailing week, from stored daily sketches."""
     sketches = estimates.customer_sketches(Tiers.recorded(spark, recording).copies(TRANSACTIONS))

@@ -1,5 +1,7 @@
 """Times in UTC, whatever the session's time zone."""
 
+from datetime import UTC, date, datetime
+
 from tierflow.functions.sql import literal
 
 HOUR = 3_600
@@ -9,6 +11,11 @@ DAY = 86_400
 FEED_TIME_FORMAT = "MM-dd-yyyy HH:mm:ss"
 
 
+def today() -> date:
+    """The current UTC date, as a Python value."""
+    return datetime.now(UTC).date()
+
+
 def parse_utc(text: str, layout: str = FEED_TIME_FORMAT) -> str:
     """Read text that names no zone as a UTC time; null if it doesn't follow the layout."""
     parsed = f"try_to_timestamp(concat({text}, ' Z'), {literal(layout + ' X')})"

@@ -1,5 +1,7 @@
 """What landed files hold, found out before anything is loaded."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from tierflow.functions.names import sanitised
@@ -55,9 +57,9 @@ def profile_json_keys(lines: DataFrame) -> DataFrame:
         f"coalesce(if({ONE_OBJECT}, try_parse_json(value), NULL), {corrupt}) AS object"
     )
     entries = objects.selectExpr("explode(CAST(object AS map<string, variant>))")
-    kind = """CASE substring(schema_of_variant(value), 1, 4)
-        WHEN 'VOID' THEN NULL WHEN 'BIGI' THEN 'bigint' WHEN 'STRI' THEN 'string'
-        WHEN 'BOOL' THEN 'boolean' WHEN 'OBJE' THEN 'struct' WHEN 'ARRA' THEN 'array'
+    kind = """CASE substring_index(schema_of_variant(value), '<', 1)
+        WHEN 'VOID' THEN NULL WHEN 'BIGINT' THEN 'bigint' WHEN 'STRING' THEN 'string'
+        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'struct' WHEN 'ARRAY' THEN 'array'
         ELSE 'double' END"""
     keys = (
         entries.selectExpr("key", f"{kind} AS kind")
@@ -76,7 +78,7 @@ def profile_json_keys(lines: DataFrame) -> DataFrame:
 
 def _header_names(csv: CsvFormat) -> str:
     """SQL that splits ``header_text`` into sanitised names."""
-    delimiter, quote, escape = (rf"\x{{{ord(c):x}}}" for c in (csv.delimiter, csv.quote, csv.escape))
+    delimiter, quote, escape = map(re.escape, (csv.delimiter, csv.quote, csv.escape))
     field = f"({quote}(?:{escape}{quote}|[^{quote}])*{quote}|[^{delimiter}]*){delimiter}"
     fields = f"regexp_extract_all(header_text || {literal(csv.delimiter)}, {literal(field)}, 1)"
     bare = f"regexp_replace(field, {literal(f'^{quote}(.*){quote}$')}, '$1')"

@@ -83,7 +83,8 @@ def csv_schema_growth(spark: SparkSession, recording: str) -> DataFrame:
 
 def json_schema_growth(spark: SparkSession, recording: str) -> DataFrame:
     """Bronze payments, showing two keys that appear and change type between deliveries."""
-    bronze = drop_corrupt(Replay(spark, recording).load_deliveries(replace(TRANSACTIONS, schema=None)))
+    all_inferred = replace(TRANSACTIONS, schema=None)
+    bronze = drop_corrupt(Replay(spark, recording).load_deliveries(all_inferred))
     return conform(bronze, "id bigint, fee_local double, terminal string, ingestion_date date")
 
 
@@ -98,7 +99,8 @@ def text_balance_deltas(spark: SparkSession, recording: str) -> DataFrame:
     feed = PARTNER_TRANSACTIONS
     csv = replace(feed.format, flag_malformed=False)
     schema = as_text(feed.declared_schema().names)
-    return with_balance_changes(clean(csv.read(spark.read, _landed(spark, recording, feed), schema)))
+    records = csv.read(spark.read, _landed(spark, recording, feed), schema)
+    return with_balance_changes(clean(records))
 
 
 def json_nested_cleaning(spark: SparkSession, recording: str) -> DataFrame:
@@ -107,8 +109,8 @@ def json_nested_cleaning(spark: SparkSession, recording: str) -> DataFrame:
     schema = as_schema(f"{TRANSACTIONS.schema}, {nested}")
     lines = TRANSACTIONS.format.read(spark.read, _landed(spark, recording, TRANSACTIONS), schema)
     # A missing device and one without fields look alike once flattened, so they must be copies.
-    lines = lines.selectExpr("* EXCEPT (device)", "struct(device.channel, device.trusted) AS device")
-    return clean(lines).selectExpr(
+    device = "struct(device.channel, device.trusted) AS device"
+    return clean(lines.selectExpr("* EXCEPT (device)", device)).selectExpr(
         "* EXCEPT (device, tags)",
         "device.channel AS device_channel",
         "device.trusted AS device_trusted",

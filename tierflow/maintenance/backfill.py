@@ -38,9 +38,8 @@ def describe_days(table: DataFrame) -> DataFrame:
     files = table.groupBy(*exprs("event_day", f"xxhash64({file}) AS file")).agg(
         *exprs("count(*) AS row_count", "sum(amount) AS amount_sum")
     )
-    return files.groupBy("event_day").agg(
-        *exprs("sum(row_count) AS row_count", "sum(amount_sum) AS amount_sum", "bit_xor(file) AS files")
-    )
+    totals = ["sum(row_count) AS row_count", "sum(amount_sum) AS amount_sum"]
+    return files.groupBy("event_day").agg(*exprs(*totals, "bit_xor(file) AS files"))
 
 
 def with_latest_verdict(payments: DataFrame, reports: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def backfill_labels(lake: Lakehouse, trigger: Trigger = DRAIN) -> StreamingQuery
     """
     target = verdicts_table(lake)
     payments = with_event_day(clean_stream(lake, TRANSACTIONS, target, trigger))
-    reported = clean_stream(lake, FRAUD_REPORTS, target, trigger).selectExpr("id", "true AS _report")
+    reported = clean_stream(lake, FRAUD_REPORTS, target, trigger)
     stored_columns = [quoted(name) for name in payments.columns if name != LOAD_DATE]
 
     def labelled(copies: DataFrame) -> DataFrame:
@@ -82,5 +81,6 @@ def backfill_labels(lake: Lakehouse, trigger: Trigger = DRAIN) -> StreamingQuery
         target.replace_days(batch_label(batch_id), days, labelled(stored.unionByName(arrived)))
 
     target.create(labelled(payments).schema)
-    arrivals = payments.unionByName(reported, allowMissingColumns=True)
+    notices = reported.selectExpr("id", "true AS _report")
+    arrivals = payments.unionByName(notices, allowMissingColumns=True)
     return for_each_batch(arrivals, target, merge, trigger)

@@ -66,7 +66,8 @@ def erase_customers(lake: Lakehouse, request: str, ids: DataFrame, data: Custome
 
 
 def _count_by_day(table: DailyTable, keys: DataFrame) -> DataFrame:
-    marked = join_skewed(table.read(), keys.selectExpr("*", "true AS _doomed"), keys.columns, "left")
+    flagged_keys = keys.selectExpr("*", "true AS _doomed")
+    marked = join_skewed(table.read(), flagged_keys, keys.columns, "left")
     days = marked.groupBy(*exprs(f"{literal(table.table)} AS table_name", f"{table.day} AS day"))
     return days.agg(*exprs("count(*) AS stored", "count(_doomed) AS doomed"))
 

@@ -20,11 +20,14 @@ from tierflow.sources.feed import Feed
 from tierflow.storage.tables import SnapshotTable, batch_label
 from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch
 
+_EFFECTS = ("inserted", "updated", "ignored")
+
 
 def versions(copies: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Turn loaded rows into versions with ``valid_from``, an exclusive ``valid_to`` and ``is_current``.
+    """Turn loaded rows into versions with ``valid_from``, ``valid_to`` and ``is_current``.
 
-    A day's greatest row per key opens a version unless it equals the one before.
+    A day's greatest row per key opens a version unless it equals the one before. ``valid_to`` is
+    the first day of the next version.
     """
     content = content_of(copies.schema).names
     row = f"struct({listed(content)})"
@@ -96,7 +99,7 @@ def count_changes(copies: DataFrame, keys: Sequence[str], loads: DataFrame) -> D
         f"""CASE WHEN {LOAD_DATE} = min({LOAD_DATE}) OVER (PARTITION BY {listed(keys)})
             THEN 'inserted' WHEN _has_news THEN 'updated' ELSE 'ignored' END AS effect""",
     )
-    counts = [f"count_if(effect = '{name}') AS {name}" for name in ("inserted", "updated", "ignored")]
+    counts = [f"count_if(effect = '{effect}') AS {effect}" for effect in _EFFECTS]
     per_day = (
         effects.unionByName(loads.select(LOAD_DATE), allowMissingColumns=True)
         .groupBy(LOAD_DATE)

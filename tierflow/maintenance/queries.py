@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.functions.sql import exprs
-from tierflow.maintenance import backfill, history, sharing
+from tierflow.maintenance import backfill, compaction, history, sharing
 from tierflow.maintenance.erasure import CustomerData, erase_customers
 from tierflow.operators.audit_columns import LOAD_DATE
-from tierflow.operators.cleaning import clean
 from tierflow.plans.feeds import CUSTOMERS, FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.replay import Replay
 from tierflow.plans.tiers import Tiers
@@ -73,8 +72,7 @@ def late_partition_backfill(
     table = backfill.daily_payments_table(lake)
     backfill.store_by_day(lake, tiers.as_of(cutoff).payments)
     before = cut_lineage(backfill.describe_days(table.read())).alias("before")
-    later_loads = tiers.bronze(TRANSACTIONS).where(f"{LOAD_DATE} > DATE'{cutoff}'")
-    backfill.store_by_day(lake, clean(later_loads))
+    backfill.store_by_day(lake, tiers.after(cutoff).payments)
     after = backfill.describe_days(table.read()).alias("after")
     return after.join(before, exprs("after.event_day <=> before.event_day"), "left").selectExpr(
         "after.event_day",
@@ -85,6 +83,18 @@ def late_partition_backfill(
     )
 
 
+def daily_table_compaction(
+    spark: SparkSession, recording: str, cutoff: date = FIRST_WEEK_END
+) -> DataFrame:
+    """Each day's rows and files after late payments were folded in and small files merged."""
+    lake, tiers = Replay(spark, recording).lake, Tiers.recorded(spark, recording)
+    for payments in (tiers.as_of(cutoff).payments, tiers.after(cutoff).payments):
+        backfill.store_by_day(lake, payments)
+    table = backfill.daily_payments_table(lake)
+    compaction.compact(table, "after-backfill")
+    return compaction.file_counts(table).select("event_day", "row_count", "files")
+
+
 def customer_erasure(spark: SparkSession, recording: str) -> DataFrame:
     """What erasing the closed customers removes from copies of the bronze tables."""
     lake, tiers = Replay(spark, recording).lake, Tiers.recorded(spark, recording)
@@ -98,7 +108,9 @@ def customer_erasure(spark: SparkSession, recording: str) -> DataFrame:
     return erase_customers(lake, "closed-customers", closed, CustomerData(*copies))
 
 
-def gold_change_feed(spark: SparkSession, recording: str, since: date = FIRST_WEEK_END) -> DataFrame:
+def gold_change_feed(
+    spark: SparkSession, recording: str, since: date = FIRST_WEEK_END
+) -> DataFrame:
     """The gold rows that were deleted or inserted since an earlier snapshot."""
     lake, tiers = Replay(spark, recording).lake, Tiers.recorded(spark, recording)
     return sharing.export_changes(tiers.as_of(since).gold, tiers.gold, lake.exports)

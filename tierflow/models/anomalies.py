@@ -29,6 +29,5 @@ def anomaly_scores(payments: DataFrame) -> DataFrame:
     )
     score = f"""CASE WHEN n >= {MIN_PAYMENTS} AND determinant >= {MIN_DETERMINANT}D
         THEN (yy * dx * dx - 2 * xy * dx * dy + xx * dy * dy) / determinant END"""
-    return centred.selectExpr(
-        "id", "kind", "amount", f"{score} AS score", f"(score > {UNUSUAL_ABOVE}D) IS TRUE AS unusual"
-    )
+    scored = centred.selectExpr("id", "kind", "amount", f"{score} AS score")
+    return scored.selectExpr("*", f"(score > {UNUSUAL_ABOVE}D) IS TRUE AS unusual")

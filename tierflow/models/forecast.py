@@ -1,9 +1,12 @@
 """Forecast daily payment counts from a weekly pattern and a straight trend."""
 
+from statistics import fmean
+
 from pyspark.sql import DataFrame
 
 from tierflow.functions.sql import exprs
 from tierflow.functions.times import DAY, time_slot
+from tierflow.operators.schemas import conform
 from tierflow.storage.scratch import cut_lineage
 
 MIN_DAYS = 14
@@ -19,23 +22,22 @@ def forecast_week(payments: DataFrame) -> DataFrame:
     days = payments.groupBy(*exprs("countryOrig", f"{time_slot('event_date', DAY)} AS day"))
     counts = cut_lineage(days.count().where("day IS NOT NULL"))
     first, last = counts.selectExpr("nvl(min(day), 0)", "nvl(max(day), 0)").first()
+    if last - first + 1 < MIN_DAYS:
+        return conform(counts.limit(0), "countryOrig string, forecast_day date, forecast double")
 
-    # Each day to forecast, with the days of the span that share its weekday.
+    # For each day to forecast, the days of the span that share its weekday, and their mean.
     peers = {day: range(day - 7, first - 1, -7) for day in range(last + 1, last + 8)}
-    centres = {day: sum(days) / max(len(days), 1) for day, days in peers.items()}
-    spread = sum((peer - centres[day]) ** 2 for day, days in peers.items() for peer in days)
-
-    centre = f"array({', '.join(f'{c}D' for c in centres.values())})[int(pmod(day - {last + 1}, 7))]"
-    slope = f"try_divide(sum((day - {centre}) * count), {spread}D)"
-    fits = [
-        f"""struct({day} AS day,
-            try_divide(sum(if(pmod(day - {day}, 7) = 0, count, 0)), {len(peers[day])})
-                + {slope} * {day - centres[day]}D AS fitted)"""
-        for day in peers
-    ]
-    countries = counts.where(f"{last - first + 1} >= {MIN_DAYS}").groupBy("countryOrig")
-    week = countries.agg(*exprs(f"array({', '.join(fits)}) AS week"))
-    return week.selectExpr("countryOrig", "inline(week)").selectExpr(
+    centres = {day: fmean(peers[day]) for day in peers}
+    spread = sum((peer - centres[day]) ** 2 for day in peers for peer in peers[day])
+
+    weekday_centres = " ".join(f"WHEN {day % 7} THEN {centres[day]}D" for day in peers)
+    slope = f"sum((day - CASE pmod(day, 7) {weekday_centres} END) * count) / {spread}D"
+    fits = []
+    for day in peers:
+        level = f"sum(if(pmod(day, 7) = {day % 7}, count, 0)) / {len(peers[day])}"
+        fits.append(f"struct({day} AS day, {level} + {slope} * {day - centres[day]}D AS fitted)")
+    weeks = counts.groupBy("countryOrig").agg(*exprs(f"array({', '.join(fits)}) AS week"))
+    return weeks.selectExpr("countryOrig", "inline(week)").selectExpr(
         "countryOrig",
         "date_from_unix_date(day) AS forecast_day",
         "round(greatest(fitted, 0D), 6) AS forecast",

@@ -4,11 +4,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.models import classifier, screening
+from tierflow.models import classifier, oversight, screening
 from tierflow.models.anomalies import anomaly_scores
 from tierflow.models.forecast import forecast_week
 from tierflow.models.logistic import LogisticModel
 from tierflow.models.segments import segment_customers
+from tierflow.operators.cleaning import FIRST_DAY
 from tierflow.plans.bronze import load_bronze
 from tierflow.plans.feeds import TRANSACTIONS
 from tierflow.plans.replay import Replay
@@ -43,6 +44,20 @@ def fraud_score_reasons(spark: SparkSession, recording: str) -> DataFrame:
     return classifier.reasons(*_trained_classifier(spark, recording))
 
 
+def fraud_alert_thresholds(spark: SparkSession, recording: str) -> DataFrame:
+    """The classifier's precision and recall at each threshold, on payments that it never saw."""
+    scored = classifier.score(*_trained_classifier(spark, recording))
+    return oversight.threshold_table(scored.where("reviewed AND held_out"))
+
+
+def payment_drift(spark: SparkSession, recording: str) -> DataFrame:
+    """How far the payments of the last seven load days differ from all earlier ones."""
+    tiers = Tiers.recorded(spark, recording)
+    recent = f"{FIRST_DAY} > date_sub(DATE'{tiers.last_load(TRANSACTIONS)}', 7)"
+    payments = tiers.with_first_day(TRANSACTIONS)
+    return oversight.population_drift(payments, recent, oversight.PAYMENT_BINS)
+
+
 def customer_segments(spark: SparkSession, recording: str) -> DataFrame:
     """Five segments of customers, by how often, how much and how far abroad they pay."""
     return segment_customers(Tiers.recorded(spark, recording).payments)

@@ -16,7 +16,7 @@ HABITS = {
 
 
 def segment_customers(payments: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Each paying customer's habits, and their ``segment`` by k-means on the standardised habits."""
+    """Each paying customer's habits, and their ``segment`` by k-means once those are scaled."""
     habits = payments.groupBy("customer_id").agg(
         *exprs(*(f"{sql} AS {name}" for name, sql in HABITS.items()))
     )

@@ -16,7 +16,7 @@ def balances_table(lake: Lakehouse) -> SnapshotTable:
 
 
 def track_balances(lake: Lakehouse, trigger: Trigger = DRAIN) -> StreamingQuery:
-    """Upsert each account's latest posting. Late rows and copies lose to it, so no state is needed."""
+    """Upsert each account's latest posting. Late rows and copies simply lose to it."""
     target = balances_table(lake)
     payments = clean_stream(lake, TRANSACTIONS, target, trigger).where("event_date IS NOT NULL")
     changes = postings(payments).selectExpr(

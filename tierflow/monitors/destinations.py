@@ -18,7 +18,7 @@ _COLUMNS = """customer_id bigint, countryDest string, first_seen date,
 
 
 def first_visits(copies: DataFrame, known: DataFrame) -> DataFrame:
-    """The pairs of customer and destination that aren't ``known``, as they stood on their first day.
+    """The pairs of customer and destination that aren't ``known``, as of their first day.
 
     A copy never comes before its original, so copies can't change the result and aren't removed.
     """
@@ -57,4 +57,5 @@ def track_destinations(lake: Lakehouse, trigger: Trigger = DRAIN) -> StreamingQu
 
     for table in (known, alerts):
         table.create(as_schema(_COLUMNS))
-    return for_each_batch(clean_stream(lake, TRANSACTIONS, alerts, trigger), alerts, append, trigger)
+    copies = clean_stream(lake, TRANSACTIONS, alerts, trigger)
+    return for_each_batch(copies, alerts, append, trigger)

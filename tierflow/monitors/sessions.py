@@ -82,4 +82,5 @@ def track_sessions(
                 target.replace_days(batch_label(batch_id), days, merged)
 
     target.create(sessions(spans(payments, gap)).schema)
-    return for_each_batch(payments.select("customer_id", "event_date", "amount"), target, merge, trigger)
+    needed = payments.select("customer_id", "event_date", "amount")
+    return for_each_batch(needed, target, merge, trigger)

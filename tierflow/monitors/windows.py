@@ -51,8 +51,7 @@ def track_bursts(
         .groupBy("customer_id", F.window("event_date", "10 minutes", "5 minutes"))
         .agg(*exprs(*_TOTALS))
         .where(f"payment_count >= {min_payments}")
-        .selectExpr(
-            "customer_id", "window.start AS window_start", "payment_count", "amount_sum", _WINDOW_DAY
-        )
+        .selectExpr("*", "window.start AS window_start", _WINDOW_DAY)
+        .select("customer_id", "window_start", "payment_count", "amount_sum", "event_day")
     )
     return upsert_stream_by_day(alerts, target, ["customer_id", "window_start"], trigger)

@@ -36,7 +36,7 @@ def rings(edges: DataFrame) -> DataFrame:
 
 
 def ranks(edges: DataFrame) -> DataFrame:
-    """Each account's PageRank when money flows along the transfers in proportion to their amounts."""
+    """Each account's PageRank, with transfers weighted by their amounts."""
     flows = edges.where("amount > 0").selectExpr("src", "dst", "amount AS weight")
     return page_rank(flows).toDF("account", "score")
 
@@ -50,9 +50,9 @@ def communities(edges: DataFrame, steps: int = 10) -> DataFrame:
 def trace_funds(edges: DataFrame, within: int = DAY) -> DataFrame:
     """The accounts that fraudulent money could have reached, when, and by how many transfers.
 
-    A transfer is tainted if it is fraud, or if it leaves an account at most ``within`` seconds after
-    a tainted one arrived. Each pass follows the arrivals that the last one tainted, until there are
-    none. Every few passes a leap runs ahead, so that a long chain doesn't cost a pass per link.
+    A transfer is tainted if it is fraud, or if it leaves an account at most ``within`` seconds
+    after a tainted one arrived. Each pass follows the arrivals that the last one tainted. Every few
+    passes a leap runs ahead, so that a long chain doesn't cost a pass per link.
     """
     moves = materialise(
         edges.where("amount > 0 AND event_date IS NOT NULL")
@@ -101,7 +101,8 @@ def _funded_by(moves: DataFrame, arrivals: DataFrame, within: int) -> DataFrame:
     nearest = "if(latest < second, latest, earliest)"
     in_range = f"second - {nearest} BETWEEN 1 AND {within}"
     funded = join_skewed(moves.selectExpr("*", slot), extremes, ["src", "slot"], where=in_range)
-    return funded.selectExpr(*moves.columns, f"struct(src AS account, {nearest} AS second) AS source")
+    source = f"struct(src AS account, {nearest} AS second) AS source"
+    return funded.selectExpr(*moves.columns, source)
 
 
 def _leap(funded: DataFrame, tainted: DataFrame) -> DataFrame:

@@ -101,7 +101,9 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node's smaller neighbours to the smallest of them."""
     relinked = join_skewed(links, _smallest_below(links), "high").selectExpr(
-        "if(low = smallest, high, low) AS high", "smallest AS low", "moved OR low != smallest AS moved"
+        "if(low = smallest, high, low) AS high",
+        "smallest AS low",
+        "moved OR low != smallest AS moved",
     )
     return relinked.groupBy("high", "low").agg(*exprs("any(moved) AS moved"))
 
@@ -139,7 +141,10 @@ def _network(edges: DataFrame) -> Iterator[_Network]:
         return
     busy_cores = min(session.sparkContext.defaultParallelism, ceil(total / _EDGES_WORTH_A_TASK))
     session.conf.set("spark.sql.shuffle.partitions", max(busy_cores, ceil(total / EDGES_PER_TASK)))
+    # Every step has the same small plan, so time spent on planning it again is wasted.
     session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.constraintPropagation.enabled", False)
+    session.conf.set("spark.sql.codegen.useIdInClassName", False)
     edges = edges.repartition("src").persist()
     try:
         yield _Network(edges, has_hubs=False)

@@ -23,7 +23,7 @@ CROWD_SIZE = 64
 
 
 def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.005) -> DataFrame:
-    """The pairs ``id_a < id_b`` of rows (``id``, ``text``) with ``similarity`` at or above a threshold.
+    """Pairs ``id_a < id_b`` of rows (``id``, ``text``) whose ``similarity`` reaches a threshold.
 
     A pair right at the threshold is missed with the chance ``miss_rate``. The chance falls quickly
     for closer pairs, and is zero for equal sets. Texts without trigrams match nothing.
@@ -47,7 +47,8 @@ def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.005)
     with_themselves = sets.where("shared").selectExpr("text", "text", "1D")
     alike = compared.where(f"similarity >= {threshold}D").union(with_themselves)
     pairs = join_skewed(alike, members.toDF("a", "text_a"), "text_a")
-    pairs = join_skewed(pairs, members.toDF("b", "text_b"), "text_b", where="text_a != text_b OR a < b")
+    each_once = "text_a != text_b OR a < b"
+    pairs = join_skewed(pairs, members.toDF("b", "text_b"), "text_b", where=each_once)
     return pairs.selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")
 
 

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierflow.functions.times import today
 from tierflow.operators.audit_columns import LOAD_DATE, with_load_date
 from tierflow.plans.bronze import load_bronze
 from tierflow.plans.lakehouse import Lakehouse
@@ -13,8 +14,7 @@ from tierflow.sources.feed import Feed
 from tierflow.sources.recording import Recording, restore_files
 from tierflow.storage.catalog import create_database
 from tierflow.storage.filesystem import Location
-from tierflow.storage.scratch import shared_folder
-from tierflow.streaming.ingest import today
+from tierflow.storage.scratch import new_scratch_folder
 
 
 class Replay:
@@ -22,7 +22,7 @@ class Replay:
 
     def __init__(self, spark: SparkSession, recording: str):
         self.recording = Recording(spark, recording)
-        self.folder = shared_folder(spark).new_child("replay")
+        self.folder = new_scratch_folder(spark, "replay")
         self.source = (self.folder / "landing").uri
         database = self.folder.name.replace("-", "_")
         create_database(spark, database, (self.folder / "warehouse").uri)

@@ -63,7 +63,7 @@ def clean_table(lake: Lakehouse, feed: Feed, target: Table) -> DataFrame:
 
 
 def load_silver(lake: Lakehouse, feed: Feed, trigger: Trigger = DRAIN) -> StreamingQuery:
-    """Clean a feed's new bronze rows. Upsert them if it has keys, or else append the unseen ones."""
+    """Clean a feed's new bronze rows. Upsert them by its keys, or else append unseen ones."""
     target = lake.silver(feed)
     rows = clean_stream(lake, feed, target, trigger)
     if not feed.keys:
@@ -89,7 +89,7 @@ def load_silver_transactions(
     """Append unseen payments to silver, with their fraud reports and balance changes.
 
     Each batch reads the reports afresh. A row keeps the label that it was written with.
-    ``after_write`` is called with a batch's number once its rows are stored, before its progress is.
+    ``after_write`` gets a batch's number once its rows are stored, before its progress is.
     """
     target = lake.silver(feed)
     lake.bronze(reports).recover()
@@ -110,7 +110,7 @@ def rebuild_silver(
     """Build a feed's silver table again from bronze, to gain columns or take up wider types.
 
     Added columns may be null, since older rows lack them. The table is empty until the job ``load``
-    has filled it. Later runs carry on from the new build, and finish it if this call is interrupted.
+    has filled it. Later runs carry on from the new build, and finish it after a failure.
     """
     bronze = lake.bronze(feed)
     bronze.recover()

@@ -15,7 +15,8 @@ SELECT ingestion_date, id, count(*) AS versions,
     ) AS differing_columns,
     count(*) FILTER (place = 1) = 1 AS resolvable
 FROM (
-    SELECT *, rank() OVER (PARTITION BY ingestion_date, id ORDER BY last_activity_date DESC) AS place
+    SELECT *,
+        rank() OVER (PARTITION BY ingestion_date, id ORDER BY last_activity_date DESC) AS place
     FROM (SELECT DISTINCT * FROM customer_copies)
 )
 GROUP BY ingestion_date, id

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.functions.sql import exprs
+from tierflow.functions.times import today
 from tierflow.operators.audit_columns import LOAD_DATE, with_load_date
 from tierflow.operators.cleaning import (
     FIRST_DAY,
@@ -58,6 +59,14 @@ class Tiers:
         """The tiers over only the rows that had been loaded by the end of a day."""
         return Tiers(lambda feed: self.bronze(feed).where(f"{LOAD_DATE} <= DATE'{day}'"))
 
+    def after(self, day: date) -> Tiers:
+        """The tiers over only the rows that were loaded after a day."""
+        return Tiers(lambda feed: self.bronze(feed).where(f"{LOAD_DATE} > DATE'{day}'"))
+
+    def last_load(self, feed: Feed) -> date:
+        """The day of a feed's latest load, or the current date if there was none."""
+        return self.bronze(feed).selectExpr(f"max({LOAD_DATE})").first()[0] or today()
+
     def copies(self, feed: Feed) -> DataFrame:
         """A feed's clean rows with their load dates, before copies are removed."""
         return clean_copies(self.bronze(feed), feed.cleaning)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from tierflow.functions.times import utc_day
 from tierflow.operators.ordered import with_previous
+from tierflow.operators.upsert import latest_per_key
 from tierflow.plans.silver import with_balance_changes
 
 HALF_A_CENT = 0.005
@@ -49,3 +51,19 @@ def chain_breaks(payments: DataFrame, tolerance: float = HALF_A_CENT) -> DataFra
         "previous.id AS previous_id",
         "previous.new_balance AS previous_balance",
     )
+
+
+def closing_balances(payments: DataFrame) -> DataFrame:
+    """Each account's balance at the end of each day on which it moved, and until when that holds.
+
+    ``valid_to`` is the account's next such day, or null. So a balance can be looked up for any
+    date, and checked against the bank's statements, without a row for every quiet day.
+    """
+    dated = postings(payments).selectExpr("*", f"{utc_day('event_date')} AS event_day")
+    order = ["event_date", "id", "is_dest", "new_balance"]
+    return latest_per_key(dated, ["account", "event_day"], order).selectExpr(
+        "account",
+        "event_day",
+        "new_balance AS closing_balance",
+        "lead(event_day) OVER (PARTITION BY account ORDER BY event_day) AS valid_to",
+    )

@@ -7,6 +7,7 @@ when the joins would explode.
 from pyspark.sql import DataFrame
 
 from tierflow.functions.sql import exprs
+from tierflow.functions.text import ascii_lower
 from tierflow.operators.audit_columns import LOAD_DATE
 from tierflow.operators.cleaning import FIRST_DAY
 from tierflow.operators.joins import join_skewed
@@ -77,10 +78,25 @@ def reconcile(bronze: DataFrame, matched: DataFrame) -> DataFrame:
         "gold_rows * amount AS gold_amount",
     )
     entries = loaded.unionByName(refined, allowMissingColumns=True)
-    totals = [f"coalesce(sum({name}), 0) AS {name}" for name in entries.columns if name != LOAD_DATE]
+    totals = [f"coalesce(sum({name}), 0) AS {name}" for name in entries.columns[1:]]
     return entries.groupBy(LOAD_DATE).agg(*exprs(*totals))
 
 
+def unknown_codes(payments: DataFrame, countries: DataFrame) -> DataFrame:
+    """The country codes that match no country, what they cost gold, and what was probably meant.
+
+    ``suggestion`` is the known code that differs only in case and outer spaces, if there is one.
+    """
+    sides = "stack(2, 'origin', countryOrig, 'destination', countryDest) AS (side, code)"
+    used = payments.selectExpr("amount", sides).groupBy("side", "code")
+    totals = used.agg(*exprs("count(*) AS payment_count", "sum(amount) AS amount_sum"))
+    known = countries.selectExpr("alpha3_code AS code")
+    folded = f"{ascii_lower('trim(code)')} AS folded"
+    spellings = known.groupBy(*exprs(folded)).agg(*exprs("min(code) AS suggestion"))
+    unknown = totals.join(known, "code", "left_anti").selectExpr("*", folded)
+    return unknown.join(spellings, "folded", "left").drop("folded")
+
+
 def audit_reports(reports: DataFrame, payment_copies: DataFrame) -> DataFrame:
     """The reported ids whose reports disagree, match no payment, or came after the payment.
 

@@ -67,7 +67,7 @@ def count_removals(rows: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
 def arrival_lags(rows: DataFrame, time: str) -> DataFrame:
     """How many rows were first loaded each number of days after the time that they carry."""
     lags = rows.selectExpr(f"datediff({FIRST_DAY}, {utc_day(quoted(time))}) AS lag_days")
-    return lags.where("lag_days IS NOT NULL").groupBy("lag_days").agg(*exprs("count(*) AS row_count"))
+    return lags.dropna().groupBy("lag_days").agg(*exprs("count(*) AS row_count"))
 
 
 def with_cumulative_share(lags: DataFrame) -> DataFrame:

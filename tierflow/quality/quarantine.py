@@ -34,10 +34,11 @@ def quarantine(lake: Lakehouse, feed: Feed, trigger: Trigger = DRAIN) -> Streami
     clean_values = _clean_values(judged, feed.cleaning)
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        label = batch_label(batch_id)
         with held(triage(batch, judged, feed.cleaning, accepted.read())) as verdicts:
             # Accepted rows go last: once they are stored, a replay would take them for copies.
-            removed.append(batch_label(batch_id), repeat_rows(verdicts.drop("_kept"), "_removed"))
-            accepted.append(batch_label(batch_id), verdicts.where("_kept").selectExpr(*clean_values))
+            removed.append(label, repeat_rows(verdicts.drop("_kept"), "_removed"))
+            accepted.append(label, verdicts.where("_kept").selectExpr(*clean_values))
 
     removed.create(StructType([*stream.schema]).add("reason", "string").add("bad_column", "string"))
     accepted.create(stream.selectExpr(*clean_values).schema)

@@ -61,6 +61,12 @@ def tier_reconciliation(spark: SparkSession, recording: str) -> DataFrame:
     return lookups.reconcile(tiers.bronze(TRANSACTIONS), _matched(tiers))
 
 
+def unknown_country_codes(spark: SparkSession, recording: str) -> DataFrame:
+    """The country codes that keep payments out of gold, with the code that was probably meant."""
+    tiers = Tiers.recorded(spark, recording)
+    return lookups.unknown_codes(tiers.payments, tiers.countries)
+
+
 def fraud_report_audit(spark: SparkSession, recording: str) -> DataFrame:
     """The fraud reports that contradict each other, match no payment or came too late."""
     tiers = Tiers.recorded(spark, recording)
@@ -74,9 +80,17 @@ def balance_mismatches(spark: SparkSession, recording: str) -> DataFrame:
 
 def balance_chain_breaks(spark: SparkSession, recording: str) -> DataFrame:
     """The gaps in each account's chain of balances, which point to lost or altered payments."""
-    # Copies make equal postings, which count once anyway.
-    copies = Tiers.recorded(spark, recording).copies(TRANSACTIONS)
-    return balances.chain_breaks(copies.where("event_date IS NOT NULL"))
+    return balances.chain_breaks(_timed_copies(spark, recording))
+
+
+def account_closing_balances(spark: SparkSession, recording: str) -> DataFrame:
+    """Each account's end-of-day balances, for checking against statements."""
+    return balances.closing_balances(_timed_copies(spark, recording))
+
+
+def _timed_copies(spark: SparkSession, recording: str) -> DataFrame:
+    # Copies make equal postings, which count once anyway, so they needn't be removed first.
+    return Tiers.recorded(spark, recording).copies(TRANSACTIONS).where("event_date IS NOT NULL")
 
 
 def _matched(tiers: Tiers) -> DataFrame:

@@ -1,12 +1,9 @@
 -- Every bronze row as a list of cells, each with its column's name and type.
-WITH objects AS (
-    SELECT 'raw_transactions' AS table_name, ingestion_date, to_json(r) AS j FROM raw_transactions AS r
-    UNION ALL
-    SELECT 'raw_fraud_reports' AS table_name, ingestion_date, to_json(r) AS j FROM raw_fraud_reports AS r
-    UNION ALL
-    SELECT 'raw_customers' AS table_name, ingestion_date, to_json(r) AS j FROM raw_customers AS r
-    UNION ALL
-    SELECT 'raw_countries' AS table_name, ingestion_date, to_json(r) AS j FROM raw_countries AS r
+WITH objects (table_name, ingestion_date, j) AS (
+    SELECT 'raw_transactions', ingestion_date, to_json(r) FROM raw_transactions AS r
+    UNION ALL SELECT 'raw_fraud_reports', ingestion_date, to_json(r) FROM raw_fraud_reports AS r
+    UNION ALL SELECT 'raw_customers', ingestion_date, to_json(r) FROM raw_customers AS r
+    UNION ALL SELECT 'raw_countries', ingestion_date, to_json(r) FROM raw_countries AS r
 )
 SELECT table_name, ingestion_date,
     list_transform(json_keys(j), lambda name: {

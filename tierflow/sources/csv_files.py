@@ -66,8 +66,8 @@ class CsvFormat:
     ) -> DataFrame | None:
         """Read files that may bring more columns, or wider types, than are known so far.
 
-        The first ``declared`` columns keep their types. Each file gives only as many fields as its
-        header names. Returns None if all the files are blank.
+        The first ``declared`` columns keep their types. Beyond those, a file gives only the fields
+        that its header names. Returns None if all the files are blank.
         """
         names = known.fieldNames()
         files_by_width: dict[int, list[str]] = {}
@@ -75,7 +75,7 @@ class CsvFormat:
             header = self._split(line)
             refuse_clashes(header)
             names.extend(map(sanitise, header[len(names) :]))
-            files_by_width.setdefault(len(header), []).append(file)
+            files_by_width.setdefault(max(len(header), declared), []).append(file)
         if not files_by_width:
             return None
         refuse_clashes(names)

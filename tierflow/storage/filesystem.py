@@ -74,7 +74,7 @@ class Location:
     def new_child(self, prefix: str) -> Location:
         """A path in this folder that nobody has used before."""
         child = self / f"{prefix}-{uuid4().hex}"
-        child._made_here = True
+        child._made_here, child._fs = True, self._fs
         return child
 
     def discard(self) -> None:

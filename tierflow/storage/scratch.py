@@ -3,33 +3,24 @@
 import atexit
 import shutil
 import tempfile
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.storage.filesystem import Location
 
 
-def shared_folder(spark: SparkSession) -> Location:
-    """This application's folder under ``spark.checkpoint.dir``.
-
-    A local session without that setting gets a temporary folder. On a cluster the setting is
-    required, because executors can't see each other's disks.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tierflow-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
-    return Location(spark, context.getCheckpointDir())
+def new_scratch_folder(spark: SparkSession, prefix: str) -> Location:
+    """An unused path under ``spark.checkpoint.dir``. It is removed when the application ends."""
+    folder = Location(spark, _checkpoint_folder(spark)).new_child(prefix)
+    atexit.register(_discard_if_possible, folder)
+    return folder
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
+    _checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -47,9 +38,32 @@ class RollingResult:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store rows, which may be derived from the previous step, and return them as a scan."""
-        folder = shared_folder(self._spark).new_child("rows")
+        folder = new_scratch_folder(self._spark, "rows")
         rows.write.parquet(folder.uri)
         if self._current is not None:
             self._current.discard()
         self._current = folder
         return self._spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder. On a cluster the setting is
+    required, because executors can't see each other's disks.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="tierflow-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def _discard_if_possible(folder: Location) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.discard()

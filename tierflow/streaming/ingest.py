@@ -1,11 +1,12 @@
 """Load the unseen files of a landing folder into an append-only table."""
 
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tierflow.functions.times import today
 from tierflow.operators.audit_columns import BATCH_NO, LOAD_DATE, SOURCE_FILE, content_of
 from tierflow.sources.feed import Feed
 from tierflow.sources.files import stream_file_names
@@ -17,10 +18,6 @@ from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch
 MAX_FILES_PER_BATCH = 10_000
 
 
-def today() -> date:
-    return datetime.now(UTC).date()
-
-
 def ingest(
     feed: Feed,
     folder: str,
