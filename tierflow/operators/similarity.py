@@ -3,7 +3,7 @@
 MinHash bands propose candidates, and each candidate's Jaccard similarity is then computed exactly.
 Two kinds of crowd would make the candidates explode, and both are handled without losing a pair:
 equal texts are compared as one, and the members of a crowded band meet only through the prefix
-filter of Bayardo et al. (2007).
+and position filters of Xiao et al. (2008).
 """
 
 from math import ceil, log
@@ -18,9 +18,11 @@ from tierflow.functions.text import trigrams
 from tierflow.operators.joins import join_skewed
 from tierflow.storage.scratch import materialise
 
-HASHES_PER_BAND = 7
 CROWD_SIZE = 64
 
+_MIN_HASHES_PER_BAND = 7
+_UNRELATED_SIMILARITY = 0.2
+
 
 def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.005) -> DataFrame:
     """Pairs ``id_a < id_b`` of rows (``id``, ``text``) whose ``similarity`` reaches a threshold.
@@ -30,12 +32,10 @@ def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.005)
     """
     members = materialise(texts.where("length(text) >= 3").select("id", "text"))
     distinct = members.groupBy("text").agg(*exprs("min(id) AS key", "count(*) > 1 AS shared"))
-    bands = ceil(log(miss_rate) / log(1 - threshold**HASHES_PER_BAND)) if threshold < 1 else 1
-    sets = materialise(
-        distinct.selectExpr("*", f"{trigrams('text')} AS grams").withColumn(
-            "buckets", _band_buckets(F.expr("transform(grams, gram -> xxhash64(gram))"), bands)
-        )
-    )
+    shape = _band_shape(members.count(), threshold, miss_rate)
+    buckets = _band_buckets(F.expr("transform(grams, gram -> xxhash64(gram))"), shape)
+    with_grams = distinct.selectExpr("*", f"{trigrams('text')} AS grams")
+    sets = materialise(with_grams.withColumn("buckets", buckets))
 
     def side(name: str) -> DataFrame:
         return sets.selectExpr(f"key AS key_{name}", f"text AS text_{name}", f"grams AS {name}")
@@ -52,9 +52,19 @@ def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.005)
     return pairs.selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")
 
 
-def _band_buckets(hashes: Column, bands: int) -> Column:
+def _band_shape(texts: int, threshold: float, miss_rate: float) -> tuple[int, int]:
+    """The number of bands and of hashes in each.
+
+    Bands lengthen with the input, so that a text meets about one unrelated text per band at most.
+    """
+    length = max(_MIN_HASHES_PER_BAND, ceil(log(texts + 1, 1 / _UNRELATED_SIMILARITY)))
+    bands = ceil(log(miss_rate, 1 - threshold**length)) if threshold < 1 else 1
+    return bands, length
+
+
+def _band_buckets(hashes: Column, shape: tuple[int, int]) -> Column:
     """For a non-empty set of 64-bit hashes, one bucket number per MinHash band."""
-    shape = (bands, HASHES_PER_BAND)
+    bands, _ = shape
     multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
 
     @F.arrow_udf("array<bigint>")
@@ -77,21 +87,28 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     entries = sets.selectExpr("key", "size(grams) AS size", "explode(buckets) AS bucket")
     shared = entries.groupBy("bucket").count().where("count > 1")
     entries = materialise(join_skewed(entries, shared, "bucket"))
-    meetings = entries.where(f"count <= {CROWD_SIZE}").select("bucket", "key", "size")
+    few = entries.where(f"count <= {CROWD_SIZE}")
+    meetings = few.selectExpr("bucket", "key", "size", "size AS rest")
     crowded = entries.where(f"count > {CROWD_SIZE}")
     if not crowded.isEmpty():
         prefixes = _rare_grams(sets.join(crowded, "key", "left_semi"), threshold)
         by_gram = join_skewed(crowded, prefixes, "key")
-        meetings = meetings.union(by_gram.selectExpr("xxhash64(bucket, gram)", "key", "size"))
-    possible = f"key_a < key_b AND least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}D"
-    a, b = (meetings.toDF("bucket", f"key_{name}", f"size_{name}") for name in "ab")
+        narrowed = by_gram.selectExpr("xxhash64(bucket, gram) AS bucket", "key", "size", "rest")
+        meetings = meetings.unionByName(narrowed)
+    a, b = (meetings.toDF("bucket", f"key_{x}", f"size_{x}", f"rest_{x}") for x in "ab")
+    most_shared = "least(rest_a, rest_b)"
+    best_case = f"{most_shared} / (size_a + size_b - {most_shared})"
+    possible = f"key_a < key_b AND {best_case} >= {threshold}D"
     return join_skewed(a, b, "bucket", where=possible).select("key_a", "key_b").distinct()
 
 
 def _rare_grams(sets: DataFrame, threshold: float) -> DataFrame:
-    """Enough of each set's rarest grams that any two sets at the threshold share one of them."""
+    """Enough of each set's rarest grams that any two sets at the threshold share one of them.
+
+    ``rest`` counts a gram and the commoner ones: all that can be shared if no rarer one is.
+    """
     grams = sets.selectExpr("key", "size(grams) AS size", "explode(grams) AS gram")
     ranked = join_skewed(grams, grams.groupBy("gram").count(), "gram").selectExpr(
-        "*", "row_number() OVER (PARTITION BY key ORDER BY count, gram) AS rarity"
+        "*", "row_number() OVER (PARTITION BY key ORDER BY count DESC, gram) AS rest"
     )
-    return ranked.where(f"(size - rarity + 1) / size >= {threshold}D").select("key", "gram")
+    return ranked.where(f"rest / size >= {threshold}D").select("key", "gram", "rest")

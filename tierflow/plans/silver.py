@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import StructType
 
 from tierflow.errors import TypeChanged
 from tierflow.functions.names import refuse_clashes
@@ -18,7 +18,7 @@ from tierflow.plans.bronze import load_bronze
 from tierflow.plans.feeds import FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.sources.feed import Dating, Feed
-from tierflow.storage.tables import Table, batch_label
+from tierflow.storage.tables import AppendTable, Table, batch_label
 from tierflow.streaming.dedup import drop_seen
 from tierflow.streaming.merge import upsert_stream
 from tierflow.streaming.runner import DRAIN, LiveStreams, Trigger, for_each_batch
@@ -32,21 +32,21 @@ def with_balance_changes(payments: DataFrame) -> DataFrame:
 
     Tag rows in a CSV file turn balances into text. Text that is no number gives null.
     """
-
-    def number(name: str) -> str:
-        is_number = isinstance(payments.schema[name].dataType, NumericType)
-        return name if is_number else f"try_cast({name} AS double)"
-
-    changes = [
-        f"{number(f'newBalance{side}')} - {number(f'oldBalance{side}')} AS diff{side}"
-        for side in ("Orig", "Dest")
-    ]
+    text = {name.lower() for name, kind in payments.dtypes if kind == "string"}
+    changes = []
+    for side in ("Orig", "Dest"):
+        new, old = (
+            f"try_cast({name} AS double)" if name.lower() in text else name
+            for name in (f"newBalance{side}", f"oldBalance{side}")
+        )
+        changes.append(f"{new} - {old} AS diff{side}")
     return payments.selectExpr("*", *changes)
 
 
 def label_payments(payments: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per clean payment and report on it, or one with nulls if it has no report."""
     labelled = join_skewed(payments, reports, "id", "left").selectExpr("id", "* EXCEPT (id)")
+    refuse_clashes(labelled.columns)
     return with_balance_changes(labelled)
 
 
@@ -54,12 +54,12 @@ def clean_stream(lake: Lakehouse, feed: Feed, target: Table, trigger: Trigger =
     """A feed's bronze rows as a stream for a target: cleaned, with load dates and with copies."""
     if trigger.interval and not feed.schema:
         raise ValueError(f"A running stream can't follow type changes; give {feed.name} a schema")
-    return _cleaned_for(target, feed, lake.bronze(feed).stream(**trigger.source_options()))
+    return _cleaned_for(target, feed, lake.bronze(feed).scan(trigger.reader(lake.spark)))
 
 
 def clean_table(lake: Lakehouse, feed: Feed, target: Table) -> DataFrame:
     """As :func:`clean_stream`, but all the rows that bronze holds now."""
-    return _cleaned_for(target, feed, lake.bronze(feed).read())
+    return _cleaned_for(target, feed, lake.bronze(feed).scan(lake.spark.read))
 
 
 def load_silver(lake: Lakehouse, feed: Feed, trigger: Trigger = DRAIN) -> StreamingQuery:
@@ -92,7 +92,6 @@ def load_silver_transactions(
     ``after_write`` gets a batch's number once its rows are stored, before its progress is.
     """
     target = lake.silver(feed)
-    lake.bronze(reports).recover()
 
     def labelled(batch: DataFrame) -> DataFrame:
         return label_payments(batch, clean_table(lake, reports, target).drop(LOAD_DATE).distinct())
@@ -112,9 +111,7 @@ def rebuild_silver(
     Added columns may be null, since older rows lack them. The table is empty until the job ``load``
     has filled it. Later runs carry on from the new build, and finish it after a failure.
     """
-    bronze = lake.bronze(feed)
-    bronze.recover()
-    offered = _offered(feed, bronze.read())
+    offered = _offered(feed, lake.bronze(feed).scan(lake.spark.read))
     types = {column.name: column.dataType for column in offered}
     schema = StructType()
     for column in lake.silver(feed).pin_input(feed.name, offered):
@@ -164,7 +161,7 @@ def _cleaned_for(target: Table, feed: Feed, bronze: DataFrame) -> DataFrame:
 
 def _append_unseen(
     copies: DataFrame,
-    target: Table,
+    target: AppendTable,
     enrich: Callable[[DataFrame], DataFrame],
     trigger: Trigger,
     after_write: Callable[[int], None] | None = None,
@@ -175,5 +172,8 @@ def _append_unseen(
             after_write(batch_id)
 
     unseen = drop_seen(copies.drop(LOAD_DATE))
-    target.create(enrich(unseen).schema)
+    schema = enrich(unseen).schema
+    target.create(schema)
+    if target.stored_schema().names != schema.names:
+        raise ValueError(f"{target.name} was built by another job; rebuild it with this one")
     return for_each_batch(unseen, target, append, trigger)

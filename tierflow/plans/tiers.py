@@ -49,9 +49,8 @@ class Tiers:
         """The tiers over the bronze tables of a lakehouse."""
 
         def declared_columns(feed: Feed) -> DataFrame:
-            table = lake.bronze(feed)
-            table.recover()
-            return conform(drop_corrupt(table.read()), with_load_date(feed.declared_schema()))
+            rows = lake.bronze(feed).scan(lake.spark.read)
+            return conform(drop_corrupt(rows), with_load_date(feed.declared_schema()))
 
         return cls(declared_columns)
 

@@ -12,13 +12,14 @@ from tierflow.operators.joins import join_skewed
 from tierflow.operators.multisets import repeat_rows
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.sources.feed import Feed
+from tierflow.storage.evolving import EvolvingTable
 from tierflow.storage.tables import AppendTable, batch_label
 from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch, held
 
 
-def quarantine_table(lake: Lakehouse, feed: Feed) -> AppendTable:
+def quarantine_table(lake: Lakehouse, feed: Feed) -> EvolvingTable:
     """The removed bronze rows, whole, with their ``reason`` and ``bad_column``."""
-    return lake.table(AppendTable, "quality", feed.table_in("quarantined"))
+    return lake.table(EvolvingTable, "quality", feed.table_in("quarantined"))
 
 
 def accepted_table(lake: Lakehouse, feed: Feed) -> AppendTable:
@@ -29,7 +30,7 @@ def accepted_table(lake: Lakehouse, feed: Feed) -> AppendTable:
 def quarantine(lake: Lakehouse, feed: Feed, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Send each new bronze row of a feed to either its accepted table or its quarantine table."""
     removed, accepted = quarantine_table(lake, feed), accepted_table(lake, feed)
-    stream = lake.bronze(feed).stream(**trigger.source_options())
+    stream = lake.bronze(feed).scan(trigger.reader(lake.spark))
     judged = accepted.pin_input(feed.name, feed.declared_schema() or content_of(stream.schema))
     clean_values = _clean_values(judged, feed.cleaning)
 

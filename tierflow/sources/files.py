@@ -10,7 +10,7 @@ from tierflow.operators.audit_columns import SOURCE_FILE
 
 Reader = DataFrameReader | DataStreamReader
 
-# Senders arrange deliveries in subfolders as they please; folder names never become columns.
+# Read the files of all subfolders, and don't turn the subfolders' names into columns.
 WHOLE_FOLDER = {"recursiveFileLookup": "true"}
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructField, StructType
 from tierflow.functions.names import refuse_clashes
 from tierflow.functions.sql import quoted
 from tierflow.operators.schemas import converted, wider_type
+from tierflow.sources.files import WHOLE_FOLDER, Reader
 from tierflow.storage import catalog
 from tierflow.storage.tables import AppendTable
 
@@ -40,14 +41,17 @@ class EvolvingTable(AppendTable):
         super().append(label, rows.selectExpr(*values))
         self.spark.catalog.refreshTable(self._files_name(extended))
 
-    def stream(self, **options: str) -> DataFrame:
-        """The existing rows and then each append, as a stream."""
-        self.recover()
-        reader = self.spark.readStream.options(**options)
+    def scan(self, reader: Reader) -> DataFrame:
+        """The rows through a batch reader, or those and each later append through a stream reader.
+
+        This goes by the folder, so it works while the writer is registering new columns. A table
+        that somebody else stores is read by its name.
+        """
         stored = self.stored_schema()
         if stored is None:
             return reader.table(self.name)
-        return reader.table(self._files_name(stored)).selectExpr(*_unified(stored))
+        files = reader.schema(stored).options(**WHOLE_FOLDER).parquet(self.data.uri)
+        return files.selectExpr(*_unified(stored))
 
     def _files_name(self, stored: StructType) -> str:
         if any(_CONTINUES in field.metadata for field in stored):
@@ -56,7 +60,7 @@ class EvolvingTable(AppendTable):
 
     def _register(self, schema: StructType) -> None:
         files = self._files_name(schema)
-        catalog.repoint(self.spark, files, self.data.uri, schema, self._READ_OPTIONS)
+        catalog.repoint(self.spark, files, self.data.uri, schema, WHOLE_FOLDER)
         if files != self.name:
             query = f"SELECT {', '.join(_unified(schema))} FROM {files}"
             catalog.replace_view(self.spark, self.name, query)

@@ -13,6 +13,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tierflow.sources.files import WHOLE_FOLDER
 from tierflow.storage import catalog
 from tierflow.storage.filesystem import Location
 
@@ -88,8 +89,6 @@ class Table:
 class AppendTable(Table):
     """A table that grows by one folder per batch."""
 
-    _READ_OPTIONS = {"recursiveFileLookup": "true"}
-
     def append(self, label: str, rows: DataFrame) -> None:
         """Add rows, unless rows were added under this label before.
 
@@ -109,7 +108,7 @@ class AppendTable(Table):
         return self.spark.read.schema(self.stored_schema()).parquet((self.data / label).uri)
 
     def _register(self, schema: StructType) -> None:
-        catalog.repoint(self.spark, self.name, self.data.uri, schema, self._READ_OPTIONS)
+        catalog.repoint(self.spark, self.name, self.data.uri, schema, WHOLE_FOLDER)
 
 
 class SnapshotTable(Table):

@@ -52,7 +52,7 @@ def ingest(
             append_rows(rows, batch_id)
 
     trigger = replace(trigger, max_files=trigger.max_files or MAX_FILES_PER_BATCH)
-    reader = spark.readStream.options(**trigger.source_options())
+    reader = trigger.reader(spark)
     if feed.evolve:
         stream, write = stream_file_names(reader, folder), append_files
     else:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tierflow.errors import LostProgress
 from tierflow.storage.tables import Table
@@ -46,12 +46,11 @@ class Trigger:
     interval: str | None = None
     max_files: int | None = None
 
-    def source_options(self) -> dict[str, str]:
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader for a stream of files under this trigger."""
         # By default Spark ignores a file that is a week older than the newest one it has seen.
-        options = {"maxFileAge": "36500d"}
-        if self.max_files:
-            options["maxFilesPerTrigger"] = str(self.max_files)
-        return options
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader
 
 
 DRAIN = Trigger()
