@@ -12,6 +12,7 @@ from tierflow.functions.sql import exprs
 from tierflow.functions.times import DAY, HOUR, seconds_between
 from tierflow.operators.joins import join_skewed
 from tierflow.operators.ordered import with_previous
+from tierflow.storage.scratch import materialise
 
 
 def with_velocity(payments: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def with_velocity(payments: DataFrame) -> DataFrame:
     the day before, which is at most 172,801 rows however busy the customer is. Every frame starts
     at the first row, so Spark adds each row once; a sliding frame would be summed anew per row.
     """
-    stamped = payments.selectExpr("*", "unix_seconds(event_date) AS _second")
+    stamped = materialise(payments.selectExpr("*", "unix_seconds(event_date) AS _second"))
     seconds = (
         stamped.groupBy("customer_id", "_second")
         .agg(*exprs("count(*) AS payments", "sum(abs(amount)) AS money"))
@@ -95,9 +96,9 @@ def pass_throughs(payments: DataFrame, within: int = HOUR, min_percent: int = 90
         # A band is a little wider than the range of matching amounts, which so spans at most two.
         return f"floor(ln({amount} + 1) / {log(101 / min_percent)}D)"
 
-    moves = payments.where("amount > 0").selectExpr(
-        "*", "unix_seconds(event_date) AS second", f"{cents('amount')} AS cents"
-    )
+    positive = payments.where("amount > 0")
+    measures = ["amount", f"{cents('amount')} AS cents", "unix_seconds(event_date) AS second"]
+    moves = materialise(positive.selectExpr("id", "accountOrig", "accountDest", *measures))
     outgoing = moves.selectExpr(
         "accountOrig AS account",
         "struct(id, amount, second, cents) AS paid",

@@ -9,7 +9,7 @@ from tierflow.functions.sql import exprs
 from tierflow.functions.times import DAY, seconds_between, utc_day
 from tierflow.operators.audit_columns import LOAD_DATE
 from tierflow.operators.joins import join_skewed
-from tierflow.storage.scratch import cut_lineage
+from tierflow.storage.scratch import cut_lineage, materialise
 
 
 def points_of_compromise(
@@ -21,6 +21,7 @@ def points_of_compromise(
     account before any fraud of theirs; for ``victims`` one followed within some seconds.
     ``z_score`` is how many standard errors the share of victims lies above that of all payees.
     """
+    payments = materialise(payments.select("id", "customer_id", "accountDest", "event_date"))
     frauds = join_skewed(payments, verdicts.where("fraud"), "id", "left_semi")
     first_frauds = frauds.groupBy("customer_id").agg(*exprs("min(event_date) AS first_fraud"))
     visits = (

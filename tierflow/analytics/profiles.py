@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame
 from tierflow.functions.sql import exprs
 from tierflow.operators.joins import join_skewed
 from tierflow.operators.ordered import exact_median
+from tierflow.storage.scratch import materialise
 
 
 def risk_profiles(customers: DataFrame, payments: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Summarise each customer's clean payments. ``verdicts`` has one row per reviewed id."""
+    needed = ["id", "customer_id", "countryDest", "amount", "event_date"]
+    payments = materialise(payments.select(needed))
     per_destination = (
         join_skewed(payments, verdicts.where("fraud"), "id", "left")
         .groupBy("customer_id", "countryDest")

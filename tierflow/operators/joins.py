@@ -31,7 +31,7 @@ def join_skewed(
     keys = [keys] if isinstance(keys, str) else list(keys)
     theirs = {key: f"_lookup_{key}" for key in keys}
     equal = [f"{quoted(ours)} = {quoted(other)}" for ours, other in theirs.items()]
-    equal.append(f"hash({listed(keys)}) % 1 = hash({listed(theirs.values())}) % 1")
+    equal.append(f"(hash({listed(keys)}) & 0) = (hash({listed(theirs.values())}) & 0)")
     condition = F.expr(" AND ".join([*equal, f"({where})"]))
     return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 

@@ -13,6 +13,7 @@ from tierflow.operators.multisets import repeat_rows
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.sources.feed import Feed
 from tierflow.storage.evolving import EvolvingTable
+from tierflow.storage.scratch import materialise
 from tierflow.storage.tables import AppendTable, batch_label
 from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch, held
 
@@ -35,50 +36,57 @@ def quarantine(lake: Lakehouse, feed: Feed, trigger: Trigger = DRAIN) -> Streami
     clean_values = _clean_values(judged, feed.cleaning)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        with held(triage(batch, judged, feed.cleaning, accepted.read())) as verdicts:
+        with held(_judge(batch, judged, feed.cleaning)) as marked:
+            decided = _choose_survivors(marked, accepted.read())
             # Accepted rows go last: once they are stored, a replay would take them for copies.
-            removed.append(label, repeat_rows(verdicts.drop("_kept"), "_removed"))
-            accepted.append(label, verdicts.where("_kept").selectExpr(*clean_values))
+            removed.append(batch_label(batch_id), _removed_rows(decided, batch.columns))
+            accepted.append(batch_label(batch_id), decided.where("_kept").selectExpr(*clean_values))
 
     removed.create(StructType([*stream.schema]).add("reason", "string").add("bad_column", "string"))
     accepted.create(stream.selectExpr(*clean_values).schema)
     return for_each_batch(stream, accepted, route, trigger)
 
 
-def triage(
-    rows: DataFrame, judged: StructType, rules: CleaningRules, accepted: DataFrame
-) -> DataFrame:
-    """Per distinct bronze row: whether one is ``_kept``, how many are ``_removed``, and why.
+def _judge(rows: DataFrame, judged: StructType, rules: CleaningRules) -> DataFrame:
+    """Each distinct bronze row with its number of copies, its fault and its clean form's print.
 
-    Only the ``judged`` columns decide. Of the copies of a clean row that isn't ``accepted`` yet,
-    one with the earliest load date is kept. Identical rows travel as one row with a count.
+    Only the ``judged`` columns decide. From here on, identical rows travel as one.
     """
-    rank = f"struct({LOAD_DATE}, xxhash64({listed(rows.columns)}))"
-    marked = (
-        rows.groupBy(*columns(rows.columns))
-        .agg(*exprs("count(*) AS _copies"))
-        .selectExpr(
-            "*",
-            f"{rules.first_fault(judged)} AS _fault",
-            f"{rank} AS _rank",
-            *fingerprint(map(rules.standard_value, judged)),
-        )
+    counted = rows.groupBy(*columns(rows.columns)).agg(*exprs("count(*) AS _copies"))
+    marked = counted.selectExpr(
+        "*",
+        f"{rules.first_fault(judged)} AS _fault",
+        f"struct({', '.join(_clean_values(judged, rules))}) AS _clean",
+        # Earlier loads rank first. The hash decides between spellings of a row on the same day.
+        f"unix_date({LOAD_DATE}) * {2**64}BD + xxhash64({listed(rows.columns)}) AS _rank",
     )
-    survivors = (
-        marked.where("_fault IS NULL")
+    clean_form = (f"_clean.{quoted(name)}" for name in judged.names)
+    return marked.selectExpr("* EXCEPT (_clean)", *fingerprint(clean_form))
+
+
+def _choose_survivors(marked: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Add ``_kept``: true for the first-ranked form of each clean row that isn't accepted yet."""
+    claims = marked.where("_fault IS NULL").select(*FINGERPRINT, "_rank")
+    taken = accepted.selectExpr(*fingerprint(map(quoted, accepted.columns)), "NULL AS _rank")
+    contested = (
+        claims.union(taken)
         .groupBy(*FINGERPRINT)
-        .agg(*exprs("min(_rank) AS _survivor"))
-        .join(accepted.selectExpr(*fingerprint(map(quoted, judged.names))), [*FINGERPRINT], "anti")
+        .agg(*exprs("count(*) AS _claims", "count(_rank) AS _new", "min(_rank) AS _best"))
+        .where("_claims > 1")
     )
-    kept = "(_fault IS NULL AND _rank <=> _survivor)"
-    return join_skewed(marked, survivors, FINGERPRINT, "left").selectExpr(
-        *map(quoted, rows.columns),
+    wins = "_claims IS NULL OR _claims = _new AND _rank = _best"
+    decided = join_skewed(marked, materialise(contested), FINGERPRINT, "left")
+    return decided.selectExpr("*", f"_fault IS NULL AND ({wins}) AS _kept")
+
+
+def _removed_rows(decided: DataFrame, names: list[str]) -> DataFrame:
+    reasons = decided.selectExpr(
+        *map(quoted, names),
         "coalesce(_fault.reason, 'duplicate') AS reason",
         "_fault.bad_column",
-        f"{kept} AS _kept",
-        f"_copies - int({kept}) AS _removed",
+        "_copies - int(_kept) AS _removed",
     )
+    return repeat_rows(reasons, "_removed")
 
 
 def _clean_values(judged: StructType, rules: CleaningRules) -> list[str]:

@@ -152,21 +152,23 @@ def _infer(texts: DataFrame, names: Sequence[str], known: StructType) -> list[St
     Spark's ``inferSchema`` won't do: it calls a column without values text, which would widen a
     known number, and it takes the decimal comma in ``12,5`` for a separator of thousands.
     """
-    kinds = texts.selectExpr(*(f"collect_set({_kind(quoted(name))})" for name in names)).first()
+    kinds = texts.selectExpr(*(f"bit_or({_type_bit(quoted(name))})" for name in names)).first()
     inferred = []
     for name, found in zip(names, kinds):
-        types = [DataType.fromDDL(kind) for kind in found]
+        occurring = (kind for bit, kind in enumerate(_SHAPES) if (found or 0) & 1 << bit)
+        types = list(map(DataType.fromDDL, occurring))
         if name in known.names:
             types.append(known[name].dataType)
         inferred.append(StructField(name, reduce(wider_type, types or [StringType()])))
     return inferred
 
 
-def _kind(text: str) -> str:
-    """SQL for the name of the narrowest type that holds a field."""
+def _type_bit(text: str) -> str:
+    """SQL for the narrowest type that holds a field, as the bit at its position in the shapes."""
+    bits = {kind: 1 << position for position, kind in enumerate(_SHAPES)}
     cases = []
     for kind, shape in _SHAPES.items():
         whole = literal(rf"\A(?:{shape})\z")
         fits = f"{text} RLIKE {whole} AND try_cast({text} AS {kind}) IS NOT NULL"
-        cases.append(f"WHEN {fits} THEN '{kind}'")
-    return f"CASE WHEN {text} IS NULL THEN NULL {' '.join(cases)} ELSE 'string' END"
+        cases.append(f"WHEN {fits} THEN {bits[kind]}")
+    return f"CASE WHEN {text} IS NULL THEN 0 {' '.join(cases)} ELSE {bits['string']} END"
