@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, forget_catalog, rows_of, sql_rows
 from tierflow.errors import LostProgress
 from tierflow.landing.inspection import header_usage, judge_headers, profile_json_keys
 from tierflow.landing.queries import rate_limited_backfill
+from tierflow.operators.schemas import as_text
 from tierflow.plans.bronze import load_bronze, load_log
 from tierflow.sources.csv_files import CsvFormat
 from tierflow.sources.feed import Feed
@@ -38,7 +39,7 @@ def test_each_run_loads_only_unseen_files(lake, landing):
     landing.text(CSV, "a.csv", "n (code),text", '004,"two', 'lines, \\"quoted\\""')
     load_bronze(lake, CSV, landing.source, day(0))
     forget_catalog(lake)
-    old_file = landing.text(CSV, "later/b.csv", "n (code),text", "5", "", "6,x,surplus")
+    old_file = landing.text(CSV, "later/b.csv", "n (code),text", "5", "", " \t", "6,x,surplus")
     os.utime(old_file, (1e9, 1e9))
     for number in (1, 2):
         load_bronze(lake, CSV, landing.source, day(number))
@@ -51,6 +52,14 @@ def test_each_run_loads_only_unseen_files(lake, landing):
     ]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_blank_records_are_skipped_but_those_of_empty_fields_stay(spark, landing, multi_line):
+    file = landing.text(CSV, "a.csv", "k,v", "  ", ",", '""', "", "x,1")
+    records = CsvFormat(multi_line=multi_line).read(spark.read, str(file), as_text("kv"))
+    assert records.count() == 3
+    assert rows_of(records.select("k", "v")) == [("x", "1"), (None, None), (None, None)]
+
+
 def test_a_file_gives_no_more_fields_than_its_header_names(landing, load):
     landing.text(CSV, "a.csv", "k", "1")
     assert load(CSV).columns == ["k"]
@@ -109,7 +118,7 @@ def test_doubled_quotes_leave_backslashes_alone(landing, load):
 def test_lines_that_are_not_json_objects_are_kept_verbatim(landing, load):
     # Made-up damage, of the kinds that an interrupted export leaves.
     corrupt = ['{"k": 2, "v', "retrying", "{'k': 3}", '{"k": NaN}']
-    corrupt += ['{"k": 4} ok', '{"k": 5}{"k": 6}']
+    corrupt += ['{"k": 4} ok', '{"k": 5}{"k": 6}', '{"k": 7}]', "[8]"]
     landing.text(JSON, "a.json", ' {"k": 1} ', "", " \t", *corrupt)
     table = load(replace(JSON, schema="k bigint"))
     assert_same_rows(rows_of(table), [(1, None), *((None, line) for line in corrupt)])

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import clean_payments, customer, frame, payment, report
+from tests.builders import add_to_bronze, clean_payments, customer, frame, payment, report
 from tests.support import forget_catalog, rows_of
 from tierflow.cli import main
 from tierflow.errors import ColumnClash, RefreshFailed
@@ -82,6 +82,16 @@ def test_stages_run_as_separate_commands(lake, landing, command, capsys):
     assert "countryLatDest_lat: double" in capsys.readouterr().out
 
 
+def test_followers_and_queries_run_on_a_live_lakehouse(spark, lake, command, capsys, tmp_path):
+    add_to_bronze(lake, TRANSACTIONS, 0, payment(1), payment(2, at=1, newBalanceOrig=77.25))
+    command("follow", "account-balances")
+    command("preview", "account_balances")
+    assert "77.25" in capsys.readouterr().out
+    output = str(tmp_path / "mismatches")
+    main(["query", "balance_mismatches", "--input", lake.storage, "--output", output])
+    assert rows_of(spark.read.parquet(output).select("id")) == [(2,)]
+
+
 def test_preview_gives_five_whole_rows(spark, recording):
     table = spark.read.parquet(f"{recording}/raw_transactions.parquet")
     shown = table_preview(spark, recording)

@@ -10,7 +10,8 @@ from tierflow.storage.evolving import EvolvingTable
 from tierflow.storage.export import export_snapshot
 from tierflow.storage.filesystem import Location
 from tierflow.storage.scratch import materialise
-from tierflow.storage.tables import AppendTable, SnapshotTable, batch_label
+from tierflow.storage.tables import AppendTable, SnapshotTable, Table, batch_label
+from tierflow.streaming.runner import append_stream
 
 DATED = "k int, event_day date"
 
@@ -70,6 +71,15 @@ def test_append_finishes_a_move_that_stopped_halfway(spark, lake, monkeypatch):
     assert rows_of(table.read()) == [(0,), (1,), (2,)]
 
 
+def test_file_sink_table_hides_what_a_lost_task_left_behind(spark, lake, tmp_path):
+    source, rows = str(tmp_path / "source"), numbers(spark, 1)
+    rows.write.parquet(source)
+    table = lake.table(Table, "area", "t")
+    append_stream(spark.readStream.schema(rows.schema).parquet(source), table)
+    rows.write.mode("append").parquet(table.data.uri)
+    assert rows_of(table.read()) == [(1,)]
+
+
 def test_snapshot_survives_replays_failures_and_a_lost_catalog(spark, lake):
     table = lake.table(SnapshotTable, "area", "t")
     table.create(numbers(spark).schema)

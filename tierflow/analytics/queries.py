@@ -65,8 +65,9 @@ def fraud_label_maturity(spark: SparkSession, recording: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, recording: str) -> DataFrame:
     """Estimated paying customers per country, day and trailing week, from stored daily sketches."""
-    sketches = estimates.customer_sketches(Tiers.recorded(spark, recording).copies(TRANSACTIONS))
-    table = Replay(spark, recording).lake.table(AppendTable, "summaries", "customer_sketches")
+    replay = Replay(spark, recording)
+    sketches = estimates.customer_sketches(replay.tiers.copies(TRANSACTIONS))
+    table = replay.lake.table(AppendTable, "summaries", "customer_sketches")
     table.create(sketches.schema)
     table.append("recorded", sketches)
     return estimates.active_customers(table.read())

@@ -8,12 +8,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.landing.feeds import INDICATORS, PARTNER_TRANSACTIONS
-from tierflow.maintenance.backfill import backfill_labels
-from tierflow.maintenance.history import keep_history
-from tierflow.models.screening import score_stream, train
-from tierflow.monitors import balances, destinations, recent_copies, sessions, verdicts, windows
+from tierflow.models.screening import train
 from tierflow.plans.bronze import load_bronze
-from tierflow.plans.feeds import CUSTOMERS, PAYMENT_FEEDS, TRANSACTIONS, PaymentFeeds
+from tierflow.plans.feeds import PAYMENT_FEEDS, TRANSACTIONS, PaymentFeeds
 from tierflow.plans.gold import build_gold, publish
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.refresh import recover_tables, refresh
@@ -24,8 +21,7 @@ from tierflow.plans.silver import (
     rebuild_silver,
 )
 from tierflow.plans.tiers import Tiers
-from tierflow.quality.quarantine import quarantine
-from tierflow.registry import all_queries
+from tierflow.registry import FOLLOWERS, all_queries
 from tierflow.session import build_session
 from tierflow.sources.feed import Feed
 from tierflow.storage.catalog import preview
@@ -33,20 +29,6 @@ from tierflow.streaming.runner import Trigger
 
 OTHER_FEEDS = (INDICATORS, PARTNER_TRANSACTIONS)
 
-FOLLOWERS = {
-    "account-balances": balances.track_balances,
-    "bursts": windows.track_bursts,
-    "customer-history": partial(keep_history, feed=CUSTOMERS),
-    "fraud-scores": score_stream,
-    "hourly-totals": windows.track_hourly_totals,
-    "latest-verdicts": backfill_labels,
-    "new-destinations": destinations.track_destinations,
-    "quarantine": partial(quarantine, feed=TRANSACTIONS),
-    "recent-copies": recent_copies.drop_recent_copies,
-    "report-matches": verdicts.track_matches,
-    "sessions": sessions.track_sessions,
-}
-
 ARGUMENTS = {
     "feed": {"choices": [feed.name for feed in (*PAYMENT_FEEDS, *OTHER_FEEDS)]},
     "job": {"choices": list(FOLLOWERS)},
@@ -60,7 +42,7 @@ ARGUMENTS = {
     "--interval": {"help": "keep running, with a batch as often as this, e.g. '2 minutes'"},
     "--max-files": {"type": int, "help": "the most files in one batch"},
     "--add-columns": {"help": "bronze columns for silver to gain, e.g. 'risk_tier string'"},
-    "--recording": {"required": True, "help": "a folder of raw_* and landing_* tables"},
+    "--input": {"required": True, "help": "a recording, or the storage path of a lakehouse"},
     "--output": {"help": "a new folder for the result, which is otherwise shown"},
 }
 
@@ -109,7 +91,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Update one of the other tables that follow bronze."""
-    FOLLOWERS[args.job](_lake(spark, args), trigger=_trigger(args)).awaitTermination()
+    FOLLOWERS[args.job].run(_lake(spark, args), trigger=_trigger(args)).awaitTermination()
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -125,8 +107,8 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a recording."""
-    result = all_queries()[args.name](spark, args.recording)
+    """Run a ready-made query. Its input is only read."""
+    result = all_queries()[args.name](spark, args.input)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -144,7 +126,7 @@ COMMANDS = {
     "follow": (_follow, "job --storage --database --interval --max-files"),
     "train": (_train, "--storage --database"),
     "preview": (_preview, "table --storage --database"),
-    "query": (_query, "name --recording --output"),
+    "query": (_query, "name --input --output"),
 }
 
 
@@ -168,6 +150,8 @@ def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
 def _recovered(spark: SparkSession, args: Namespace) -> Lakehouse:
     lake = _lake(spark, args)
     recover_tables(lake, (*PAYMENT_FEEDS, *OTHER_FEEDS))
+    for follower in FOLLOWERS.values():
+        follower.table(lake).recover()
     return lake
 
 

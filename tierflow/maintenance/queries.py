@@ -10,6 +10,7 @@ from tierflow.maintenance import backfill, compaction, history, sharing
 from tierflow.maintenance.erasure import CustomerData, erase_customers
 from tierflow.operators.audit_columns import LOAD_DATE
 from tierflow.plans.feeds import CUSTOMERS, FRAUD_REPORTS, TRANSACTIONS
+from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.replay import Replay
 from tierflow.plans.tiers import Tiers
 from tierflow.storage.catalog import register, table_name
@@ -54,8 +55,8 @@ def late_label_backfill(spark: SparkSession, recording: str) -> DataFrame:
 
 def partitioned_silver_table(spark: SparkSession, recording: str) -> DataFrame:
     """Rows and money per day of the daily payment table, read under a second name."""
-    lake = Replay(spark, recording).lake
-    backfill.store_by_day(lake, Tiers.recorded(spark, recording).payments)
+    lake, tiers = _scratch_lake_and_tiers(spark, recording)
+    backfill.store_by_day(lake, tiers.payments)
     table = backfill.daily_payments_table(lake)
     schema = table.stored_schema()
     table.create(schema)
@@ -68,7 +69,7 @@ def late_partition_backfill(
     spark: SparkSession, recording: str, cutoff: date = FIRST_WEEK_END
 ) -> DataFrame:
     """Each day of the daily payment table, before and after the later loads are folded in."""
-    lake, tiers = Replay(spark, recording).lake, Tiers.recorded(spark, recording)
+    lake, tiers = _scratch_lake_and_tiers(spark, recording)
     table = backfill.daily_payments_table(lake)
     backfill.store_by_day(lake, tiers.as_of(cutoff).payments)
     before = cut_lineage(backfill.describe_days(table.read())).alias("before")
@@ -87,7 +88,7 @@ def daily_table_compaction(
     spark: SparkSession, recording: str, cutoff: date = FIRST_WEEK_END
 ) -> DataFrame:
     """Each day's rows and files after late payments were folded in and small files merged."""
-    lake, tiers = Replay(spark, recording).lake, Tiers.recorded(spark, recording)
+    lake, tiers = _scratch_lake_and_tiers(spark, recording)
     for payments in (tiers.as_of(cutoff).payments, tiers.after(cutoff).payments):
         backfill.store_by_day(lake, payments)
     table = backfill.daily_payments_table(lake)
@@ -97,7 +98,7 @@ def daily_table_compaction(
 
 def customer_erasure(spark: SparkSession, recording: str) -> DataFrame:
     """What erasing the closed customers removes from copies of the bronze tables."""
-    lake, tiers = Replay(spark, recording).lake, Tiers.recorded(spark, recording)
+    lake, tiers = _scratch_lake_and_tiers(spark, recording)
     copies = []
     for feed in (CUSTOMERS, TRANSACTIONS, FRAUD_REPORTS):
         copy = lake.table(DailyTable, "copies", f"raw_{feed.name}", day=LOAD_DATE)
@@ -112,7 +113,7 @@ def gold_change_feed(
     spark: SparkSession, recording: str, since: date = FIRST_WEEK_END
 ) -> DataFrame:
     """The gold rows that were deleted or inserted since an earlier snapshot."""
-    lake, tiers = Replay(spark, recording).lake, Tiers.recorded(spark, recording)
+    lake, tiers = _scratch_lake_and_tiers(spark, recording)
     return sharing.export_changes(tiers.as_of(since).gold, tiers.gold, lake.exports)
 
 
@@ -120,5 +121,10 @@ def masked_country_exports(
     spark: SparkSession, recording: str, secret: str = "example-secret"
 ) -> DataFrame:
     """What the per-country exports of gold hold. The default secret is only an example."""
-    lake, tiers = Replay(spark, recording).lake, Tiers.recorded(spark, recording)
+    lake, tiers = _scratch_lake_and_tiers(spark, recording)
     return sharing.export_by_country(tiers.gold, lake.exports, secret)
+
+
+def _scratch_lake_and_tiers(spark: SparkSession, recording: str) -> tuple[Lakehouse, Tiers]:
+    replay = Replay(spark, recording)
+    return replay.lake, replay.tiers

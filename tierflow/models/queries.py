@@ -74,12 +74,12 @@ def daily_volume_forecast(spark: SparkSession, recording: str) -> DataFrame:
 
 
 def _with_screening_model(spark: SparkSession, recording: str) -> Replay:
-    replay, tiers = Replay(spark, recording), Tiers.recorded(spark, recording)
-    screening.train(replay.lake, tiers.payments, tiers.verdicts)
+    replay = Replay(spark, recording)
+    screening.train(replay.lake, replay.tiers.payments, replay.tiers.verdicts)
     return replay
 
 
 def _trained_classifier(spark: SparkSession, recording: str) -> tuple[LogisticModel, DataFrame]:
-    tiers = Tiers.recorded(spark, recording)
-    examples = materialise(classifier.examples(tiers.gold, tiers.verdicts))
-    return classifier.train(Replay(spark, recording).lake, examples), examples
+    replay = Replay(spark, recording)
+    examples = materialise(classifier.examples(replay.tiers.gold, replay.tiers.verdicts))
+    return classifier.train(replay.lake, examples), examples

@@ -2,7 +2,8 @@
 
 A plain window sorts each key's rows in a single task. Here the rows are first cut into slices of
 similar size along (key, order), so a hot key spans many slices. Windows run within a slice, and one
-summary row per key and slice carries the rest across the cuts.
+summary row per key and slice carries the rest across the cuts. Equal rows share a slice, so
+remove or count copies first.
 """
 
 from collections.abc import Sequence

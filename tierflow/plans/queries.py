@@ -25,7 +25,6 @@ from tierflow.plans.silver import (
 )
 from tierflow.plans.tiers import Tiers
 from tierflow.sources.feed import Dating, Feed
-from tierflow.sources.recording import Recording
 from tierflow.storage.catalog import preview, register, replace_table, table_name
 
 YEAR_END = date(2023, 12, 31)
@@ -74,7 +73,7 @@ def upsert_key_conflicts(spark: SparkSession, recording: str) -> DataFrame:
 
 def clean_keeping_nulls(spark: SparkSession, recording: str) -> DataFrame:
     """All customer versions under the lenient rules, which require only a country."""
-    return clean(Recording(spark, recording).raw(CUSTOMERS.name), LENIENT)
+    return clean(Tiers.recorded(spark, recording).bronze(CUSTOMERS), LENIENT)
 
 
 def silver_rebuild_new_column(spark: SparkSession, recording: str) -> DataFrame:
@@ -137,8 +136,8 @@ def wide_payments(spark: SparkSession, recording: str) -> DataFrame:
 
 def gold_transactions(spark: SparkSession, recording: str) -> DataFrame:
     """The gold table, built from stored silver tables."""
-    database = Replay(spark, recording).lake.database
-    tiers = Tiers.recorded(spark, recording)
+    replay = Replay(spark, recording)
+    database, tiers = replay.lake.database, replay.tiers
     for feed, rows in (
         (COUNTRIES, tiers.countries),
         (CUSTOMERS, tiers.customers),
@@ -151,8 +150,8 @@ def gold_transactions(spark: SparkSession, recording: str) -> DataFrame:
 
 def publish_gold(spark: SparkSession, recording: str, cutoff: date = YEAR_END) -> DataFrame:
     """What a consumer reads after an earlier snapshot of gold was replaced by the current one."""
-    lake = Replay(spark, recording).lake
-    tiers = Tiers.recorded(spark, recording)
+    replay = Replay(spark, recording)
+    lake, tiers = replay.lake, replay.tiers
     for gold in (tiers.as_of(cutoff).gold, tiers.gold):
         replace_table(gold, lake.database, GOLD_TABLE)
         publish(spark, lake.database, lake.exports)

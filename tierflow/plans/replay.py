@@ -10,6 +10,7 @@ from tierflow.functions.times import today
 from tierflow.operators.audit_columns import LOAD_DATE, with_load_date
 from tierflow.plans.bronze import load_bronze
 from tierflow.plans.lakehouse import Lakehouse
+from tierflow.plans.tiers import Tiers
 from tierflow.sources.feed import Feed
 from tierflow.sources.recording import Recording, restore_files
 from tierflow.storage.catalog import create_database
@@ -22,6 +23,7 @@ class Replay:
 
     def __init__(self, spark: SparkSession, recording: str):
         self.recording = Recording(spark, recording)
+        self.tiers = Tiers.recorded(spark, recording)
         self.folder = new_scratch_folder(spark, "replay")
         self.source = (self.folder / "landing").uri
         database = self.folder.name.replace("-", "_")
@@ -61,7 +63,7 @@ class Replay:
     def restore_bronze(self, *feeds: Feed) -> None:
         """Put all recorded rows of some feeds into their bronze tables."""
         for feed in feeds:
-            self.lake.bronze(feed).append("recorded", self.recording.raw(feed.name))
+            self.lake.bronze(feed).append("recorded", self.tiers.bronze(feed))
 
     def in_two_runs(
         self, job: Callable[[Lakehouse], object], *feeds: Feed, cutoff: date | None = None
@@ -74,13 +76,13 @@ class Replay:
         cutoff = cutoff or self._middle_day(feeds)
         for label, comparison in (("recorded-early", "<="), ("recorded-late", ">")):
             for feed in feeds:
-                rows = self.recording.raw(feed.name)
+                rows = self.tiers.bronze(feed)
                 loaded = rows.where(f"{LOAD_DATE} {comparison} DATE'{cutoff}'")
                 self.lake.bronze(feed).append(label, loaded)
             job(self.lake)
 
     def _middle_day(self, feeds: tuple[Feed, ...]) -> date:
-        days = [self.recording.raw(feed.name).select(LOAD_DATE) for feed in feeds]
+        days = [self.tiers.bronze(feed).select(LOAD_DATE) for feed in feeds]
         span = reduce(DataFrame.union, days).selectExpr(f"min({LOAD_DATE})", f"max({LOAD_DATE})")
         first, last = span.first()
         return first + (last - first) // 2 if first else today()

@@ -40,7 +40,10 @@ class Tiers:
 
     @classmethod
     def recorded(cls, spark: SparkSession, folder: str) -> Tiers:
-        """The tiers over the bronze rows of a recording."""
+        """The tiers over the bronze rows in a folder: a recording, or a lakehouse's storage."""
+        lake = Lakehouse(spark, folder, "default")
+        if lake.folder("bronze").exists():
+            return cls.stored(lake)
         recording = Recording(spark, folder)
         return cls(lambda feed: recording.raw(feed.name))
 

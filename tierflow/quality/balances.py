@@ -38,11 +38,8 @@ def postings(payments: DataFrame) -> DataFrame:
 def chain_breaks(payments: DataFrame, tolerance: float = HALF_A_CENT) -> DataFrame:
     """The postings that don't start from the balance at which the account's last one ended."""
     order = ["event_date", "id", "is_dest", "old_balance", "new_balance"]
-    chained = with_previous(postings(payments), ["account"], order)
-    # Equal postings are neighbours in this order, so they need no shuffle of their own.
-    is_repeat = f"previous = struct({', '.join(order)})"
-    breaks = chained.where(f"abs(old_balance - previous.new_balance) > {tolerance}")
-    return breaks.where(f"NOT {is_repeat}").selectExpr(
+    chained = with_previous(postings(payments).distinct(), ["account"], order)
+    return chained.where(f"abs(old_balance - previous.new_balance) > {tolerance}").selectExpr(
         "account",
         "id",
         "if(is_dest, 'dest', 'orig') AS side",

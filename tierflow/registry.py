@@ -1,16 +1,54 @@
-"""Every ready-made query by name. Each takes a session and the folder of a recording."""
+"""The ready-made queries and the jobs that follow bronze, by name."""
 
 from collections.abc import Callable
+from functools import partial
 from importlib import import_module
 from inspect import getmembers, isfunction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tierflow.maintenance import backfill, history
+from tierflow.models import screening
+from tierflow.monitors import balances, destinations, recent_copies, sessions, verdicts, windows
+from tierflow.plans.feeds import CUSTOMERS, TRANSACTIONS
+from tierflow.plans.lakehouse import Lakehouse
+from tierflow.quality.quarantine import quarantine, quarantine_table
+from tierflow.storage.tables import Table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = "plans landing quality maintenance analytics monitors networks models".split()
 
 
+class Follower(NamedTuple):
+    """A job that takes a lakehouse and a trigger, and the table that it keeps up to date."""
+
+    run: Callable[..., StreamingQuery]
+    table: Callable[[Lakehouse], Table]
+
+
+FOLLOWERS = {
+    "account-balances": Follower(balances.track_balances, balances.balances_table),
+    "bursts": Follower(windows.track_bursts, windows.bursts_table),
+    "customer-history": Follower(
+        partial(history.keep_history, feed=CUSTOMERS),
+        partial(history.history_table, feed=CUSTOMERS),
+    ),
+    "fraud-scores": Follower(screening.score_stream, screening.scores_table),
+    "hourly-totals": Follower(windows.track_hourly_totals, windows.hourly_totals_table),
+    "latest-verdicts": Follower(backfill.backfill_labels, backfill.verdicts_table),
+    "new-destinations": Follower(destinations.track_destinations, destinations.alerts_table),
+    "quarantine": Follower(
+        partial(quarantine, feed=TRANSACTIONS), partial(quarantine_table, feed=TRANSACTIONS)
+    ),
+    "recent-copies": Follower(recent_copies.drop_recent_copies, recent_copies.deduplicated_table),
+    "report-matches": Follower(verdicts.track_matches, verdicts.matches_table),
+    "sessions": Follower(sessions.track_sessions, sessions.sessions_table),
+}
+
+
 def all_queries() -> dict[str, Query]:
     """The public functions of each package's ``queries`` module."""
     modules = [import_module(f"tierflow.{package}.queries") for package in _PACKAGES]

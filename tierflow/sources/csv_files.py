@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tierflow.functions.names import refuse_clashes, sanitise
 from tierflow.functions.sql import exprs, literal, quoted, type_sql
-from tierflow.operators.audit_columns import MALFORMED
+from tierflow.operators.audit_columns import CORRUPT_RECORD, MALFORMED, SOURCE_FILE
 from tierflow.operators.schemas import as_text, wider_type
 from tierflow.sources.files import SOURCE, WHOLE_FOLDER, Reader, exact_paths, percent_decoded
 
@@ -48,9 +48,8 @@ class CsvFormat:
 
     def read(self, reader: Reader, paths: str | list[str], schema: StructType) -> DataFrame:
         """Read records under a schema. Empty, missing and ill-typed fields are null."""
-        reader = reader.options(**self._reader_options())
         if not self.flag_malformed:
-            return reader.schema(schema).csv(paths).selectExpr("*", SOURCE)
+            return self._records(reader, paths, schema)
         # Short and overlong records would raise Spark's own flag too, so the types are tried here.
         values, misfits = [], []
         for column in schema:
@@ -58,8 +57,8 @@ class CsvFormat:
             typed = f"try_cast({text} AS {type_sql(column.dataType)})"
             values.append(f"{typed} AS {text}")
             misfits.append(f"{text} IS NOT NULL AND {typed} IS NULL")
-        texts = reader.schema(as_text(schema.names)).csv(paths)
-        return texts.selectExpr(*values, f"{' OR '.join(misfits)} AS {MALFORMED}", SOURCE)
+        texts = self._records(reader, paths, as_text(schema.names))
+        return texts.selectExpr(*values, f"{' OR '.join(misfits)} AS {MALFORMED}", SOURCE_FILE)
 
     def read_new(
         self, spark: SparkSession, files: Sequence[str], known: StructType, declared: int
@@ -103,6 +102,15 @@ class CsvFormat:
             [StructField(sanitise(name), f.dataType) for name, f in zip(first_header, found)]
         )
 
+    def _records(self, reader: Reader, paths: str | list[str], schema: StructType) -> DataFrame:
+        with_text = StructType([*schema, StructField(CORRUPT_RECORD, StringType())])
+        records = reader.options(**self._reader_options()).schema(with_text).csv(paths)
+        # Where fields can span lines, Spark takes a line of spaces for a short record. It refuses
+        # to scan for the raw text alone, so the test takes in the first field too.
+        content = f"concat_ws('', {CORRUPT_RECORD}, string({quoted(schema[0].name)}))"
+        kept = records.where(rf"{CORRUPT_RECORD} IS NULL OR {content} RLIKE '\\S'")
+        return kept.selectExpr(f"* EXCEPT ({CORRUPT_RECORD})", SOURCE)
+
     def _reader_options(self) -> dict[str, str]:
         return {
             **WHOLE_FOLDER,
@@ -113,6 +121,7 @@ class CsvFormat:
             "multiLine": str(self.multi_line),
             "timeZone": "UTC",
             **self.options,
+            "columnNameOfCorruptRecord": CORRUPT_RECORD,
         }
 
     def _split(self, header: str) -> list[str]:

@@ -17,7 +17,7 @@ from tierflow.sources.files import SOURCE, WHOLE_FOLDER, Reader, exact_paths
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Parsers stop after a line's first value and ignore the rest. Inside brackets the rest shows.
-ONE_OBJECT = r"value RLIKE '^\\s*\\{' AND json_array_length(concat('[', value, ']')) <=> 1"
+ONE_OBJECT = r"btrim(value, ' \t') LIKE '{%}' AND json_array_length('[' || value || ']') <=> 1"
 
 
 def read_lines(reader: Reader, paths: str | list[str]) -> DataFrame:
