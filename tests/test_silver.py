@@ -7,6 +7,7 @@ from tests.builders import add_to_bronze, customer, day, payment, report
 from tests.support import forget_catalog, rows_of
 from tierflow.errors import TypeChanged
 from tierflow.landing.feeds import INDICATORS
+from tierflow.operators.cleaning import LENIENT
 from tierflow.plans.bronze import load_bronze
 from tierflow.plans.feeds import CUSTOMERS, FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.silver import (
@@ -17,6 +18,7 @@ from tierflow.plans.silver import (
 )
 from tierflow.sources.csv_files import CsvFormat
 from tierflow.sources.feed import Dating, Feed
+from tierflow.sources.json_files import JsonFormat
 
 THINGS = Feed("things", CsvFormat(), schema="id int, v string", keys=("id",))
 
@@ -56,6 +58,17 @@ def test_labels_are_fixed_when_a_payment_is_written(lake):
     assert rows_of(labels) == [(1, None), (2, 0), (2, 1), (3, 1)]
 
 
+def test_rows_that_differ_only_in_where_their_nulls_are_both_stay(lake, landing):
+    schema = "a string, b string, s struct<x: string, y: string>, tags array<string>"
+    feed = Feed("things", JsonFormat(), schema=schema, cleaning=LENIENT)
+    rows = [{"a": "v"}, {"b": "v"}, {"s": {"x": "v"}}, {"s": {"y": "v"}}]
+    rows += [{"tags": []}, {"tags": [None]}]
+    landing.json(feed, "a.json", *rows, *rows)
+    load_bronze(lake, feed, landing.source)
+    load_silver(lake, feed)
+    assert lake.silver(feed).read().count() == len(rows)
+
+
 def test_tag_row_stays_in_bronze_and_sparse_rows_reach_silver(lake, landing):
     rows = [f"M{number},,{number or ''}" for number in range(6)]
     landing.text(INDICATORS, "a.csv", "MEASURE (CODE),Remarks,Low", "#measure+key,,", *rows)

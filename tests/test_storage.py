@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import day, frame
 from tests.support import forget_catalog, rows_of
-from tierflow.storage.catalog import replace_table
+from tierflow.storage.catalog import create_database, create_table, register, replace_table
 from tierflow.storage.daily import DailyTable
 from tierflow.storage.evolving import EvolvingTable
 from tierflow.storage.export import export_snapshot
@@ -145,6 +145,18 @@ def test_replacing_days_can_empty_one_and_is_finished_after_a_crash(spark, lake,
     assert rows_of(table.read()) == [(10, day(1)), (20, day(1)), (3, day(2))]
 
 
+def test_table_with_any_partition_columns_is_created_once_and_found_again(spark, lake):
+    rows = frame(spark, "v int, country string, year int", (1, "004", 2023), (2, None, 2024))
+    first, second = f"{lake.database}.first", f"{lake.database}.second"
+    create_database(spark, lake.database)
+    create_table(spark, first, lake.storage, rows.schema, ["country", "year"])
+    assert spark.table(first).dtypes == rows.dtypes and spark.table(first).isEmpty()
+    rows.write.insertInto(first)
+    create_table(spark, first, lake.storage, rows.schema, ["country", "year"])
+    register(spark, second, lake.storage, rows.schema, ["country", "year"])
+    assert rows_of(spark.table(first)) == rows_of(spark.table(second)) == rows_of(rows)
+
+
 def test_replacing_a_table_changes_its_schema_even_without_the_old_catalog(spark, lake):
     replace_table(numbers(spark, 1), lake.database, "t")
     replace_table(frame(spark, "s string", ("a",)), lake.database, "t")

@@ -1,8 +1,9 @@
 """Run the jobs from the command line."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +34,7 @@ ARGUMENTS = {
     "feed": {"choices": [feed.name for feed in (*PAYMENT_FEEDS, *OTHER_FEEDS)]},
     "job": {"choices": list(FOLLOWERS)},
     "table": {"help": "a table of the database"},
-    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "a query listed below"},
     "--source": {"required": True, "help": "holds one landing folder per feed"},
     "--storage": {"required": True, "help": "holds the tables and their progress"},
     "--database": {"required": True, "help": "where the tables are registered"},
@@ -41,6 +42,7 @@ ARGUMENTS = {
     "--infer-schema": {"action": "store_true", "help": "take whatever columns the files have"},
     "--interval": {"help": "keep running, with a batch as often as this, e.g. '2 minutes'"},
     "--max-files": {"type": int, "help": "the most files in one batch"},
+    "--max-lateness": {"help": "bound a monitor's state by ignoring later rows, e.g. '15 days'"},
     "--add-columns": {"help": "bronze columns for silver to gain, e.g. 'risk_tier string'"},
     "--input": {"required": True, "help": "a recording, or the storage path of a lakehouse"},
     "--output": {"help": "a new folder for the result, which is otherwise shown"},
@@ -91,7 +93,12 @@ def _live(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Update one of the other tables that follow bronze."""
-    FOLLOWERS[args.job].run(_lake(spark, args), trigger=_trigger(args)).awaitTermination()
+    job = FOLLOWERS[args.job].run
+    if args.max_lateness:
+        if "max_lateness" not in signature(job).parameters:
+            raise SystemExit(f"{args.job} takes rows of any age; leave out --max-lateness")
+        job = partial(job, max_lateness=args.max_lateness)
+    job(_lake(spark, args), trigger=_trigger(args)).awaitTermination()
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -123,7 +130,7 @@ COMMANDS = {
     "gold": (_gold, "--storage --database"),
     "publish": (_publish, "--storage --database --destination"),
     "live": (_live, "--source --storage --database --interval"),
-    "follow": (_follow, "job --storage --database --interval --max-files"),
+    "follow": (_follow, "job --storage --database --interval --max-files --max-lateness"),
     "train": (_train, "--storage --database"),
     "preview": (_preview, "table --storage --database"),
     "query": (_query, "name --input --output"),
@@ -139,6 +146,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(run=run)
         for argument in arguments.split():
             command.add_argument(argument, **ARGUMENTS[argument])
+    commands.choices["query"].formatter_class = RawDescriptionHelpFormatter
+    commands.choices["query"].epilog = "\n".join(
+        f"{name}\n    {query.__doc__}" for name, query in all_queries().items()
+    )
     args = parser.parse_args(argv)
     args.run(SparkSession.getActiveSession() or build_session(args.master), args)
 

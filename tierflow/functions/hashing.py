@@ -1,20 +1,32 @@
 """Short stand-ins for rows and for personal values."""
 
-from collections.abc import Iterable
+from pyspark.sql.types import AtomicType, StructType
 
-from tierflow.functions.sql import literal
+from tierflow.functions.sql import literal, quoted
 
 FINGERPRINT = ("_print_high", "_print_low")
 
 
-def fingerprint(values: Iterable[str]) -> list[str]:
-    """Two columns, named by ``FINGERPRINT``, that identify a row's values in 128 bits.
+def row_hash(schema: StructType, seed: int = 0, prefix: str = "") -> str:
+    """A 64-bit hash of some columns, or of the fields of a struct if ``prefix`` is ``"struct."``.
 
-    Spark's hash functions skip nulls, so each value is hashed with a flag that says whether it is
-    there. Among 10^12 different rows, two share a fingerprint with a chance of about 10^-15.
+    Spark's hash functions skip nulls. So each value is hashed with a flag that says whether it is
+    there, and nested values are hashed as JSON.
     """
-    hashed = ", ".join(f"{value} IS NULL, {value}" for value in values)
-    return [f"xxhash64({seed}, {hashed}) AS {half}" for seed, half in enumerate(FINGERPRINT)]
+    parts = []
+    for field in schema:
+        value = prefix + quoted(field.name)
+        spelled = value if isinstance(field.dataType, AtomicType) else f"to_json({value})"
+        parts.append(f"{value} IS NULL, {spelled}")
+    return f"xxhash64({seed}, {', '.join(parts)})"
+
+
+def fingerprint(schema: StructType, prefix: str = "") -> list[str]:
+    """Two columns, named by ``FINGERPRINT``, that identify a row in 128 bits.
+
+    Among 10^12 different rows, two share a fingerprint by accident with a chance of about 10^-15.
+    """
+    return [f"{row_hash(schema, seed, prefix)} AS {half}" for seed, half in enumerate(FINGERPRINT)]
 
 
 def token(secret: str, value: str) -> str:

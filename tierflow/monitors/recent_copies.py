@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.functions.hashing import FINGERPRINT, fingerprint
-from tierflow.functions.sql import quoted
 from tierflow.operators.audit_columns import LOAD_DATE, content_of
 from tierflow.operators.cleaning import FIRST_DAY, first_sightings
 from tierflow.operators.joins import join_skewed
@@ -19,7 +18,7 @@ from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch
 
 def not_seen_lately(copies: DataFrame, recent: DataFrame, horizon_days: int) -> DataFrame:
     """The earliest copy of each row, unless ``recent`` has one loaded within the horizon of it."""
-    identity = fingerprint(map(quoted, content_of(copies.schema).names))
+    identity = fingerprint(content_of(copies.schema))
     earliest = first_sightings(copies).withColumnRenamed(FIRST_DAY, LOAD_DATE)
     memory = recent.selectExpr(*identity, f"{LOAD_DATE} AS _seen_on")
     lately = f"abs(datediff({LOAD_DATE}, _seen_on)) <= {horizon_days}"

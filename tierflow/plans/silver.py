@@ -21,7 +21,7 @@ from tierflow.sources.feed import Dating, Feed
 from tierflow.storage.tables import AppendTable, Table, batch_label
 from tierflow.streaming.dedup import drop_seen
 from tierflow.streaming.merge import upsert_stream
-from tierflow.streaming.runner import DRAIN, LiveStreams, Trigger, for_each_batch
+from tierflow.streaming.runner import DRAIN, LiveStreams, Trigger, for_each_batch, held
 
 _VERSION_DAY = "_version_day"
 _OPTIONAL = "optional"
@@ -67,7 +67,7 @@ def load_silver(lake: Lakehouse, feed: Feed, trigger: Trigger = DRAIN) -> Stream
     target = lake.silver(feed)
     rows = clean_stream(lake, feed, target, trigger)
     if not feed.keys:
-        return _append_unseen(rows, target, lambda batch: batch, trigger)
+        return _append_unseen(rows, target, trigger)
     order_by = [_VERSION_DAY, *feed.order_by]
     if feed.dating is Dating.FIRST_LOAD:
         # The aggregate's state remembers every version, and reports a resent one under its old day.
@@ -92,12 +92,23 @@ def load_silver_transactions(
     ``after_write`` gets a batch's number once its rows are stored, before its progress is.
     """
     target = lake.silver(feed)
+    payments = drop_seen(clean_stream(lake, feed, target, trigger).drop(LOAD_DATE))
 
-    def labelled(batch: DataFrame) -> DataFrame:
-        return label_payments(batch, clean_table(lake, reports, target).drop(LOAD_DATE).distinct())
+    def all_reports() -> DataFrame:
+        return clean_table(lake, reports, target).drop(LOAD_DATE)
 
-    payments = clean_stream(lake, feed, target, trigger)
-    return _append_unseen(payments, target, labelled, trigger, after_write)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with held(batch):
+            # Once it is counted, Spark knows the batch's size. The ids of a small one are then
+            # broadcast, and the history of reports is scanned but not shuffled.
+            batch.count()
+            relevant = join_skewed(all_reports(), batch.select("id").distinct(), "id", "left_semi")
+            target.append(batch_label(batch_id), label_payments(batch, relevant.distinct()))
+        if after_write:
+            after_write(batch_id)
+
+    _create(target, label_payments(payments, all_reports()).schema)
+    return for_each_batch(payments, target, append, trigger)
 
 
 def rebuild_silver(
@@ -159,21 +170,16 @@ def _cleaned_for(target: Table, feed: Feed, bronze: DataFrame) -> DataFrame:
     return clean_copies(conform(drop_corrupt(bronze), with_load_date(schema)), rules)
 
 
-def _append_unseen(
-    copies: DataFrame,
-    target: AppendTable,
-    enrich: Callable[[DataFrame], DataFrame],
-    trigger: Trigger,
-    after_write: Callable[[int], None] | None = None,
-) -> StreamingQuery:
+def _append_unseen(copies: DataFrame, target: AppendTable, trigger: Trigger) -> StreamingQuery:
     def append(batch: DataFrame, batch_id: int) -> None:
-        target.append(batch_label(batch_id), enrich(batch))
-        if after_write:
-            after_write(batch_id)
+        target.append(batch_label(batch_id), batch)
 
     unseen = drop_seen(copies.drop(LOAD_DATE))
-    schema = enrich(unseen).schema
+    _create(target, unseen.schema)
+    return for_each_batch(unseen, target, append, trigger)
+
+
+def _create(target: AppendTable, schema: StructType) -> None:
     target.create(schema)
     if target.stored_schema().names != schema.names:
         raise ValueError(f"{target.name} was built by another job; rebuild it with this one")
-    return for_each_batch(unseen, target, append, trigger)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tierflow.functions.hashing import FINGERPRINT, fingerprint
-from tierflow.functions.sql import columns, exprs, listed, quoted
+from tierflow.functions.hashing import FINGERPRINT, fingerprint, row_hash
+from tierflow.functions.sql import columns, exprs, quoted
 from tierflow.operators.audit_columns import LOAD_DATE, content_of
 from tierflow.operators.cleaning import CleaningRules
 from tierflow.operators.joins import join_skewed
@@ -13,7 +13,7 @@ from tierflow.operators.multisets import repeat_rows
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.sources.feed import Feed
 from tierflow.storage.evolving import EvolvingTable
-from tierflow.storage.scratch import materialise
+from tierflow.storage.scratch import RollingResult
 from tierflow.storage.tables import AppendTable, batch_label
 from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch, held
 
@@ -34,10 +34,11 @@ def quarantine(lake: Lakehouse, feed: Feed, trigger: Trigger = DRAIN) -> Streami
     stream = lake.bronze(feed).scan(trigger.reader(lake.spark))
     judged = accepted.pin_input(feed.name, feed.declared_schema() or content_of(stream.schema))
     clean_values = _clean_values(judged, feed.cleaning)
+    scratch = RollingResult(lake.spark)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         with held(_judge(batch, judged, feed.cleaning)) as marked:
-            decided = _choose_survivors(marked, accepted.read())
+            decided = _choose_survivors(marked, accepted.read(), scratch)
             # Accepted rows go last: once they are stored, a replay would take them for copies.
             removed.append(batch_label(batch_id), _removed_rows(decided, batch.columns))
             accepted.append(batch_label(batch_id), decided.where("_kept").selectExpr(*clean_values))
@@ -58,16 +59,15 @@ def _judge(rows: DataFrame, judged: StructType, rules: CleaningRules) -> DataFra
         f"{rules.first_fault(judged)} AS _fault",
         f"struct({', '.join(_clean_values(judged, rules))}) AS _clean",
         # Earlier loads rank first. The hash decides between spellings of a row on the same day.
-        f"unix_date({LOAD_DATE}) * {2**64}BD + xxhash64({listed(rows.columns)}) AS _rank",
+        f"unix_date({LOAD_DATE}) * {2**64}BD + {row_hash(rows.schema)} AS _rank",
     )
-    clean_form = (f"_clean.{quoted(name)}" for name in judged.names)
-    return marked.selectExpr("* EXCEPT (_clean)", *fingerprint(clean_form))
+    return marked.selectExpr("* EXCEPT (_clean)", *fingerprint(judged, "_clean."))
 
 
-def _choose_survivors(marked: DataFrame, accepted: DataFrame) -> DataFrame:
+def _choose_survivors(marked: DataFrame, accepted: DataFrame, scratch: RollingResult) -> DataFrame:
     """Add ``_kept``: true for the first-ranked form of each clean row that isn't accepted yet."""
     claims = marked.where("_fault IS NULL").select(*FINGERPRINT, "_rank")
-    taken = accepted.selectExpr(*fingerprint(map(quoted, accepted.columns)), "NULL AS _rank")
+    taken = accepted.selectExpr(*fingerprint(accepted.schema), "NULL AS _rank")
     contested = (
         claims.union(taken)
         .groupBy(*FINGERPRINT)
@@ -75,7 +75,7 @@ def _choose_survivors(marked: DataFrame, accepted: DataFrame) -> DataFrame:
         .where("_claims > 1")
     )
     wins = "_claims IS NULL OR _claims = _new AND _rank = _best"
-    decided = join_skewed(marked, materialise(contested), FINGERPRINT, "left")
+    decided = join_skewed(marked, scratch.replace(contested), FINGERPRINT, "left")
     return decided.selectExpr("*", f"_fault IS NULL AND ({wins}) AS _kept")
 
 

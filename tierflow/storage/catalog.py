@@ -44,6 +44,14 @@ def register(
         spark.catalog.refreshTable(name)
 
 
+def create_table(
+    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+) -> None:
+    """Create an empty table in a folder. A name or files that exist already are left alone."""
+    Location(spark, path).make_folder()
+    register(spark, name, path, schema, partition_by)
+
+
 def repoint(
     spark: SparkSession,
     name: str,

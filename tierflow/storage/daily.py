@@ -103,4 +103,4 @@ class DailyTable(Table):
         return f"{self.day}={day or _NULL_PARTITION}"
 
     def _register(self, schema: StructType) -> None:
-        catalog.register(self.spark, self.name, self.data.uri, schema, [self.day])
+        catalog.create_table(self.spark, self.name, self.data.uri, schema, [self.day])

@@ -60,7 +60,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now, read by its name."""
-        self.spark.catalog.refreshTable(self.name)
+        self._refresh()
         return self.spark.table(self.name)
 
     def pin_input(self, source: str, schema: StructType) -> StructType:
@@ -78,8 +78,14 @@ class Table:
             return True
         return bool((self.data / "_spark_metadata").children())
 
+    def _refresh(self) -> None:
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self.recover()
+
     def _register(self, schema: StructType) -> None:
-        catalog.register(self.spark, self.name, self.data.uri, schema)
+        catalog.create_table(self.spark, self.name, self.data.uri, schema)
 
     def _record_schema(self, schema: StructType) -> None:
         self.data.make_folder()
@@ -101,7 +107,7 @@ class AppendTable(Table):
             rows.write.parquet(attempt.uri)
             receipt.write_text(attempt.name)
         _finish_move(self._staging / receipt.read_text(), self.data / label)
-        self.spark.catalog.refreshTable(self.name)
+        self._refresh()
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that were added under a label."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.hashing import FINGERPRINT, fingerprint
-from tierflow.functions.sql import quoted
 
 
 def drop_seen(rows: DataFrame, watermark: tuple[str, str] | None = None) -> DataFrame:
@@ -17,7 +16,7 @@ def drop_seen(rows: DataFrame, watermark: tuple[str, str] | None = None) -> Data
     if they still arrive.
     """
     identity = list(FINGERPRINT)
-    marked = _thin_out_copies(rows.selectExpr("*", *fingerprint(map(quoted, rows.columns))))
+    marked = _thin_out_copies(rows.selectExpr("*", *fingerprint(rows.schema)))
     if watermark:
         marked = marked.withWatermark(*watermark)
         identity.append(watermark[0])
