@@ -123,6 +123,15 @@ def test_live_streams_resume_and_raise_a_failure(spark, lake, landing):
     assert rows_of(lake.silver(TRANSACTIONS).read().select("id", "is_fraud")) == [(1, 1), (2, None)]
 
 
+def test_a_batch_updates_its_state_only_once(lake):
+    add_to_bronze(lake, CUSTOMERS, 0, customer(1))
+    add_to_bronze(lake, FRAUD_REPORTS, 0, report(1, 0))
+    add_to_bronze(lake, TRANSACTIONS, 0, payment(1))
+    for query in (load_silver(lake, CUSTOMERS), load_silver_transactions(lake)):
+        (state,) = query.lastProgress.stateOperators
+        assert state.numRowsUpdated == 1
+
+
 def test_streams_leave_the_session_settings_alone(spark, lake):
     add_to_bronze(lake, THINGS, 0, {"id": 1, "v": "a"})
     before = spark.conf.getAll

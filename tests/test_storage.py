@@ -9,7 +9,7 @@ from tierflow.storage.daily import DailyTable
 from tierflow.storage.evolving import EvolvingTable
 from tierflow.storage.export import export_snapshot
 from tierflow.storage.filesystem import Location
-from tierflow.storage.scratch import materialise
+from tierflow.storage.scratch import materialise, stored_briefly
 from tierflow.storage.tables import AppendTable, SnapshotTable, Table, batch_label
 from tierflow.streaming.runner import append_stream
 
@@ -41,6 +41,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_briefly_stored_rows_are_removed_afterwards(spark):
+    with stored_briefly(numbers(spark, 1)) as rows:
+        files = [Location(spark, file) for file in rows.inputFiles()]
+        assert rows_of(rows) == [(1,)]
+    assert files and not any(file.exists() for file in files)
+
+
 def test_append_happens_once_and_a_failed_one_is_never_seen(spark, lake):
     table = lake.table(AppendTable, "area", "t")
     table.create(numbers(spark).schema)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierflow.functions.sql import columns, exprs, listed, quoted
 from tierflow.functions.times import utc_day
 from tierflow.operators.audit_columns import LOAD_DATE, content_of
-from tierflow.operators.joins import join_skewed
+from tierflow.operators.joins import join_skewed, split_by_keys
 from tierflow.operators.upsert import latest_per_key
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.silver import clean_stream
@@ -48,10 +48,11 @@ def versions(copies: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
 def extend_history(
     history: DataFrame, copies: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """Fold later loads into a history. Closed versions pass through without a shuffle."""
-    current = history.where("is_current").drop("valid_to", "is_current")
-    loads = current.withColumnRenamed("valid_from", LOAD_DATE).unionByName(copies)
-    return history.where("NOT is_current").unionByName(versions(loads, keys, order_by))
+    """Fold later loads into a history. Only the current versions of their keys are reworked."""
+    reopened, untouched = split_by_keys(history.where("is_current"), copies, keys)
+    earlier = reopened.drop("valid_to", "is_current").withColumnRenamed("valid_from", LOAD_DATE)
+    reworked = versions(earlier.unionByName(copies), keys, order_by)
+    return history.where("NOT is_current").unionByName(untouched).unionByName(reworked)
 
 
 def history_table(lake: Lakehouse, feed: Feed) -> SnapshotTable:

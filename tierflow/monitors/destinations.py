@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.functions.sql import exprs
 from tierflow.operators.audit_columns import LOAD_DATE
-from tierflow.operators.joins import join_skewed
+from tierflow.operators.joins import join_skewed, split_by_keys
 from tierflow.operators.schemas import as_schema
 from tierflow.plans.feeds import TRANSACTIONS
 from tierflow.plans.lakehouse import Lakehouse
@@ -23,6 +23,7 @@ def first_visits(copies: DataFrame, known: DataFrame) -> DataFrame:
     A copy never comes before its original, so copies can't change the result and aren't removed.
     """
     pair = ["customer_id", "countryDest"]
+    known, _ = split_by_keys(known, copies, ["customer_id"])
     visits = (
         copies.groupBy(*pair)
         .agg(*exprs(f"min(struct({LOAD_DATE}, -amount AS rank, amount)) AS first"))

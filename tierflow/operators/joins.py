@@ -43,5 +43,20 @@ def with_group_totals(rows: DataFrame, key: str, totals: Sequence[str]) -> DataF
 
 def without_rows(rows: DataFrame, others: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
     """The rows that equal none of the others, in some columns or in all. Nulls are equal."""
-    equal = " AND ".join(f"l.{name} <=> r.{name}" for name in map(quoted, on or rows.columns))
-    return rows.alias("l").join(others.alias("r"), F.expr(equal), "left_anti")
+    return _compared(rows, others, on or rows.columns, "left_anti")
+
+
+def split_by_keys(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys occur among some changes, and the others. Null keys are equal.
+
+    If Spark knows the changes to be few, neither part needs the rows to be shuffled.
+    """
+    changed = changes.selectExpr(*map(quoted, keys)).distinct()
+    return _compared(rows, changed, keys, "left_semi"), without_rows(rows, changed, keys)
+
+
+def _compared(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    equal = " AND ".join(f"l.{name} <=> r.{name}" for name in map(quoted, on))
+    return rows.alias("l").join(others.alias("r"), F.expr(equal), how)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tierflow.errors import KeyConflict
 from tierflow.functions.sql import columns, exprs, listed, literal, quoted
-from tierflow.operators.joins import join_skewed, without_rows
+from tierflow.operators.joins import join_skewed, split_by_keys, without_rows
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -35,7 +35,8 @@ def upsert(
     about a key raise :class:`KeyConflict`. Either way, applying them again changes nothing.
     """
     if order_by:
-        return latest_per_key(current.unionByName(changes), keys, order_by)
+        contested, untouched = split_by_keys(current, changes, keys)
+        return untouched.unionByName(latest_per_key(contested.unionByName(changes), keys, order_by))
     changes = changes.distinct()
     conflicts = changes.groupBy(*columns(keys)).count().where("count > 1").drop("count").take(5)
     if conflicts:

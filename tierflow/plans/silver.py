@@ -18,6 +18,7 @@ from tierflow.plans.bronze import load_bronze
 from tierflow.plans.feeds import FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.sources.feed import Dating, Feed
+from tierflow.storage.scratch import stored_briefly
 from tierflow.storage.tables import AppendTable, Table, batch_label
 from tierflow.streaming.dedup import drop_seen
 from tierflow.streaming.merge import upsert_stream
@@ -98,11 +99,9 @@ def load_silver_transactions(
         return clean_table(lake, reports, target).drop(LOAD_DATE)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with held(batch):
-            # Once it is counted, Spark knows the batch's size. The ids of a small one are then
-            # broadcast, and the history of reports is scanned but not shuffled.
-            batch.count()
-            relevant = join_skewed(all_reports(), batch.select("id").distinct(), "id", "left_semi")
+        with held(batch), stored_briefly(batch.select("id").distinct()) as ids:
+            # If the ids are few, Spark broadcasts them and the reports aren't shuffled.
+            relevant = join_skewed(all_reports(), ids, "id", "left_semi")
             target.append(batch_label(batch_id), label_payments(batch, relevant.distinct()))
         if after_write:
             after_write(batch_id)

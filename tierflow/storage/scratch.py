@@ -3,18 +3,21 @@
 import atexit
 import shutil
 import tempfile
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.storage.filesystem import Location
 
+_in_use: set[Location] = set()
+
 
 def new_scratch_folder(spark: SparkSession, prefix: str) -> Location:
     """An unused path under ``spark.checkpoint.dir``. It is removed when the application ends."""
     folder = Location(spark, _checkpoint_folder(spark)).new_child(prefix)
-    atexit.register(_discard_if_possible, folder)
+    _in_use.add(folder)
     return folder
 
 
@@ -29,6 +32,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     return RollingResult(rows.sparkSession).replace(rows)
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialise`, for the length of a ``with`` block."""
+    result = RollingResult(rows.sparkSession)
+    try:
+        yield result.replace(rows)
+    finally:
+        result.discard()
+
+
 class RollingResult:
     """The state of an iteration, stored as Parquet. Only the newest step is kept."""
 
@@ -40,11 +53,16 @@ class RollingResult:
         """Store rows, which may be derived from the previous step, and return them as a scan."""
         folder = new_scratch_folder(self._spark, "rows")
         rows.write.parquet(folder.uri)
-        if self._current is not None:
-            self._current.discard()
+        self.discard()
         self._current = folder
         return self._spark.read.schema(rows.schema).parquet(folder.uri)
 
+    def discard(self) -> None:
+        if self._current is not None:
+            self._current.discard()
+            _in_use.remove(self._current)
+            self._current = None
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -64,6 +82,8 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _discard_if_possible(folder: Location) -> None:
+@atexit.register
+def _discard_what_is_left() -> None:
     with suppress(Py4JError, ConnectionError):
-        folder.discard()
+        while _in_use:
+            _in_use.pop().discard()
