@@ -21,6 +21,17 @@ def new_scratch_folder(spark: SparkSession, prefix: str) -> Location:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, prefix: str) -> Iterator[Location]:
+    """As :func:`new_scratch_folder`, for the length of a ``with`` block."""
+    folder = new_scratch_folder(spark, prefix)
+    try:
+        yield folder
+    finally:
+        folder.discard()
+        _in_use.remove(folder)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a reliable checkpoint."""
     _checkpoint_folder(rows.sparkSession)
