@@ -10,7 +10,7 @@ from tierflow.llm.line_templates import drop_template_lines
 from tierflow.llm.neighbours import nearest_neighbours
 from tierflow.llm.packing import pack
 from tierflow.llm.quality import fit_quality, with_quality_score, with_statistics
-from tierflow.llm.token_store import TokenStore, write_token_store
+from tierflow.llm.token_store import TokenStore, fetch_documents, write_token_store
 from tierflow.llm.tokenizing import JsonTokenizer, tokenizer_file
 from tierflow.sources.recording import Recording
 from tierflow.storage.scratch import materialise, new_scratch_folder
@@ -47,7 +47,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     target = new_scratch_folder(spark, "tokens").uri
     tokenizer = JsonTokenizer.load(tokenizer_file(TOKENIZER))
     keys = write_token_store(_documents(spark, folder), target, tokenizer, end_id=2)
-    stored = TokenStore.open(target).fetch(keys)
+    stored = fetch_documents(TokenStore.open(target), keys)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
