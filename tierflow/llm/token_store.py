@@ -162,7 +162,8 @@ def fetch_documents(store: TokenStore, keys: DataFrame) -> DataFrame:
     """
     wanted = keys.selectExpr("bigint(doc_id) AS doc_id", "bigint(copy) AS copy").distinct()
     by_index = _with_hashes(wanted, len(store.index_sizes)).groupBy("index")
-    places = materialise(by_index.applyInArrow(store.locate, f"doc_id long, copy long, {_PLACE}"))
+    schema = f"doc_id long, copy long, {_PLACE}"
+    places = materialise(by_index.applyInArrow(lambda hashed: store.locate(hashed), schema))
     in_order = places.repartitionByRange(max(len(store.shard_sizes), 1), "shard", "offset")
     return in_order.sortWithinPartitions("shard", "offset").mapInArrow(
         store.load, "doc_id long, copy long, start long, n_tokens long, ids binary"
