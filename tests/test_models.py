@@ -2,13 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from tests.builders import add_to_bronze, clean_payments, day, frame, payment
 from tests.support import assert_same_rows, rows_of, sql_rows
 from tierflow.functions.times import DAY
 from tierflow.models import classifier, queries, screening
 from tierflow.models.forecast import forecast_week
-from tierflow.models.logistic import LogisticModel
+from tierflow.models.logistic import LogisticModel, fit_logistic
 from tierflow.models.segments import segment_customers
 from tierflow.plans.feeds import FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.tiers import Tiers
@@ -152,3 +153,12 @@ def test_forecast_is_the_least_squares_fit_and_needs_two_weeks(spark):
     rows = clean_payments(spark, *payments)
     assert_same_rows(rows_of(forecast_week(rows)), expected)
     assert forecast_week(clean_payments(spark, payment(1), payment(2, at=12 * DAY))).isEmpty()
+
+
+def test_a_rare_destination_among_a_thousand_raises_the_score(spark):
+    common = spark.range(10_000).selectExpr("string(id % 1000) AS destination", "id % 7 = 0 AS fraud")
+    rare = spark.range(6).selectExpr("'rare'", "true")
+    examples = common.union(rare).selectExpr("destination", "double(fraud) AS label")
+    model = fit_logistic(LogisticRegression(regParam=0.1, maxIter=15), examples, [], ["destination"])
+    scores = dict(rows_of(examples.selectExpr("destination", model.probability()).distinct()))
+    assert scores.pop("rare") > 2 * np.median(list(scores.values()))

@@ -72,8 +72,14 @@ def test_communities_follow_ten_votes(spark, recording):
     assert_same_rows(rows_of(queries.account_communities(spark, recording)), expected)
 
 
-def test_results_are_the_same_when_a_hub_must_be_split(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 5)
+def test_results_are_the_same_when_a_hub_must_be_split(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        }
+    )
     weighted = [(0, n, float(n)) for n in range(1, 20)] + [(3, 4, 1.0), (3, 4, 2.0), (4, 30, 1.0)]
     edges = frame(spark, "src int, dst int, weight double", *weighted)
     scores = dict(rows_of(graphs.page_rank(edges)))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.sql import exprs
@@ -38,20 +38,19 @@ def points_of_compromise(
     return payees.selectExpr("*", f"{excess} AS z_score")
 
 
-def label_maturity(
-    payments: DataFrame, report_copies: DataFrame, as_of: date, horizon_days: int = 60
-) -> DataFrame:
+def label_maturity(payments: DataFrame, report_copies: DataFrame, as_of: date) -> DataFrame:
     """Per day with fraud: the cases known by ``as_of``, and how many there will be in the end.
 
     Reports trail their payments, so recent days look safer than they are. This is the chain-ladder
     estimate: each delay's share is measured on just the days that are old enough to show it.
-    Delays beyond the horizon count as the horizon.
+    Delays of any length count. One before which those days knew no case at all, as with a stray
+    date, says nothing about how known cases grow and is passed over.
     """
     known = report_copies.where(f"is_fraud != 0 AND {LOAD_DATE} <= DATE'{as_of}'")
     reported = known.groupBy("id").agg(*exprs(f"min({LOAD_DATE}) AS reported_on"))
 
     def days_until(day: str) -> str:
-        return f"least(greatest(datediff({day}, event_day), 0), {horizon_days})"
+        return f"greatest(datediff({day}, event_day), 0)"
 
     cases = (
         join_skewed(payments, reported, "id")
@@ -66,16 +65,16 @@ def label_maturity(
         .where("days > 0")
         .groupBy("days")
         .agg(*exprs("sum(if(delay < days, count, 0)) / sum(count) AS known_sooner"))
-    )
-    shares = (
-        steps.selectExpr("known_sooner", "explode(sequence(0, days - 1)) AS age")
-        .groupBy("age")
-        .agg(F.product("known_sooner").alias("share"))
+        .where("known_sooner > 0")
+        .selectExpr("days - 1 AS age", "known_sooner")
     )
     days = cases.groupBy("event_day", "age").agg(*exprs("sum(count) AS known_frauds"))
-    return days.join(shares, "age", "left").selectExpr(
+    # A row per day and one per delay are left, so the calendar bounds this window.
+    still_ahead = F.product("known_sooner").over(Window.orderBy(F.desc("age")))
+    shares = days.unionByName(steps, allowMissingColumns=True).withColumn("share", still_ahead)
+    return shares.where("known_frauds IS NOT NULL").selectExpr(
         "event_day",
         "known_frauds",
         "coalesce(share, 1) AS share_known",
-        "try_divide(known_frauds, share_known) AS expected_frauds",
+        "known_frauds / share_known AS expected_frauds",
     )

@@ -8,14 +8,15 @@ WITH reported AS (
     GROUP BY id
 ),
 cases AS (
-    SELECT event_date::DATE AS event_day, least(greatest(reported_on - event_day, 0), 60) AS delay,
-        least(greatest(as_of - event_day, 0), 60) AS age
+    SELECT event_date::DATE AS event_day, greatest(reported_on - event_day, 0) AS delay,
+        greatest(as_of - event_day, 0) AS age
     FROM timed_payments JOIN reported USING (id)
 ),
 steps AS (
     SELECT days, avg((delay < days)::INT) AS known_sooner
-    FROM generate_series(1, 60) AS series (days) JOIN cases ON days BETWEEN delay AND age
+    FROM (SELECT DISTINCT delay AS days FROM cases) JOIN cases ON days BETWEEN delay AND age
     GROUP BY days
+    HAVING known_sooner > 0
 ),
 shares AS (
     SELECT event_day, count(*) AS known_frauds,
@@ -23,4 +24,4 @@ shares AS (
     FROM cases
     GROUP BY event_day, age
 )
-SELECT *, known_frauds / nullif(share_known, 0) AS expected_frauds FROM shares
+SELECT *, known_frauds / share_known AS expected_frauds FROM shares

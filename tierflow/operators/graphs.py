@@ -4,22 +4,14 @@ No step gathers a node's neighbours. What reaches a node is aggregated before th
 leaves it goes through a join, so a hub with a large share of the edges is no bottleneck.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from math import ceil
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tierflow.functions.sql import exprs
 from tierflow.operators.joins import join_skewed
-from tierflow.session import fork_session
-from tierflow.storage.scratch import RollingResult, cut_lineage
-
-EDGES_PER_TASK = 4_000_000
+from tierflow.storage.scratch import RollingResult, stored_briefly
 
-_EDGES_WORTH_A_TASK = 20_000
-_STEPS_PER_CHECKPOINT = 8
+# The steps between two stored states share one shuffle of the edges.
+_STEPS_PER_STATE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,8 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.where("src != dst").selectExpr("greatest(src, dst) high", "least(src, dst) low")
     links = state.replace(ordered.distinct())
     while True:
-        links = state.replace(_small_star(_large_star(links)))
-        if links.where("moved").isEmpty():
+        progress = Observation()
+        relinked = _small_star(_large_star(links))
+        links = state.replace(relinked.observe(progress, *exprs("count_if(moved) AS moves")))
+        if not progress.get["moves"]:
             members = links.selectExpr("explode(array(high, low)) AS node", "low AS component")
             return members.distinct()
 
@@ -55,17 +49,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
         "src", "dst", f"coalesce(try_divide(weight, sent), 0) * {damping}D AS share"
     )
     step = exprs("1 + sum(share * value) AS value", "max(if(src = dst, value, NULL)) AS before")
-    with _network(shares) as network:
-        values, growth, total = network.nodes().selectExpr("src", "1D AS value"), 1.0, 0.0
+    state, growth, total = RollingResult(edges.sparkSession), 1.0, 0.0
+    with stored_briefly(shares) as network:
+        values = network.where("src = dst").selectExpr("src", "1D AS value")
         while growth > tolerance:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                values = network.send(values).groupBy(*exprs("dst AS node")).agg(*step)
-                values = values.withColumnRenamed("node", "src")
-            values = cut_lineage(values)
-            progress = values.selectExpr("nvl(max(value - before), 0)", "nvl(sum(value), 0)")
-            growth, total = progress.first()
-        scores = values.selectExpr("src AS node", f"value / {total}D AS score")
-        return RollingResult(edges.sparkSession).replace(scores)
+            for _ in range(_STEPS_PER_STATE):
+                values = join_skewed(network, values, "src").groupBy("dst").agg(*step)
+                values = values.withColumnRenamed("dst", "src")
+            progress = Observation()
+            measures = exprs("nvl(max(value - before), 0) AS growth", "nvl(sum(value), 0) AS total")
+            values = state.replace(values.observe(progress, *measures))
+            growth, total = progress.get["growth"], progress.get["total"]
+    return values.selectExpr("src AS node", f"value / {total}D AS score")
 
 
 def propagate_labels(edges: DataFrame, steps: int) -> DataFrame:
@@ -76,14 +71,15 @@ def propagate_labels(edges: DataFrame, steps: int) -> DataFrame:
     """
     neighbours = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)")
     winner = exprs("min(struct(-count, label)).label AS label")
-    with _network(neighbours.distinct()) as network:
-        labels = network.nodes().selectExpr("src", "src AS label")
+    state = RollingResult(edges.sparkSession)
+    with stored_briefly(neighbours.distinct()) as network:
+        labels = network.where("src = dst").selectExpr("src", "src AS label")
         for done in range(steps):
-            if done and done % _STEPS_PER_CHECKPOINT == 0:
-                labels = cut_lineage(labels)
-            votes = network.send(labels).groupBy("dst", "label").count()
+            if done and done % _STEPS_PER_STATE == 0:
+                labels = state.replace(labels)
+            votes = join_skewed(network, labels, "src").groupBy("dst", "label").count()
             labels = votes.groupBy(*exprs("dst AS src")).agg(*winner)
-        return RollingResult(edges.sparkSession).replace(labels.withColumnRenamed("src", "node"))
+        return state.replace(labels.withColumnRenamed("src", "node"))
 
 
 def _smallest_below(links: DataFrame) -> DataFrame:
@@ -106,47 +102,3 @@ def _small_star(links: DataFrame) -> DataFrame:
         "moved OR low != smallest AS moved",
     )
     return relinked.groupBy("high", "low").agg(*exprs("any(moved) AS moved"))
-
-
-@dataclass(frozen=True)
-class _Network:
-    """Stored edges, among them a loop on every node."""
-
-    edges: DataFrame
-    has_hubs: bool
-
-    def nodes(self) -> DataFrame:
-        return self.edges.where("src = dst").select("src")
-
-    def send(self, values: DataFrame) -> DataFrame:
-        """Each edge with the values of its ``src``."""
-        if self.has_hubs:
-            return join_skewed(self.edges, values, "src")
-        return self.edges.join(values.hint("shuffle_hash"), "src")
-
-
-@contextmanager
-def _network(edges: DataFrame) -> Iterator[_Network]:
-    """Prepare edges for many steps, in a session of their own.
-
-    Normally they are partitioned by sender once and cached, and a step shuffles only its messages.
-    If one sender has too many edges for a task, each step uses a join that can be split instead.
-    """
-    session = fork_session(edges.sparkSession)
-    edges = RollingResult(session).replace(edges)
-    degrees = edges.groupBy("src").count()
-    largest, total = degrees.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 1)").first()
-    if largest > EDGES_PER_TASK:
-        yield _Network(edges, has_hubs=True)
-        return
-    busy_cores = min(session.sparkContext.defaultParallelism, ceil(total / _EDGES_WORTH_A_TASK))
-    session.conf.set("spark.sql.shuffle.partitions", max(busy_cores, ceil(total / EDGES_PER_TASK)))
-    # Every step has the same small plan, so time spent on planning it again is wasted.
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.constraintPropagation.enabled", False)
-    session.conf.set("spark.sql.codegen.useIdInClassName", False)
-    edges = edges.repartition("src").persist()
-    try:
-        yield _Network(edges, has_hubs=False)
-    finally:
-        edges.unpersist()

@@ -20,20 +20,20 @@ from tierflow.storage.scratch import materialise
 
 CROWD_SIZE = 64
 
-_MIN_HASHES_PER_BAND = 7
-_UNRELATED_SIMILARITY = 0.2
 
-
-def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.005) -> DataFrame:
+def similar_pairs(
+    texts: DataFrame, threshold: float, miss_rate: float = 0.005, band_length: int = 8
+) -> DataFrame:
     """Pairs ``id_a < id_b`` of rows (``id``, ``text``) whose ``similarity`` reaches a threshold.
 
     A pair right at the threshold is missed with the chance ``miss_rate``. The chance falls quickly
     for closer pairs, and is zero for equal sets. Texts without trigrams match nothing.
+    Longer bands of MinHashes propose fewer unrelated pairs, but more bands are then needed.
     """
     members = materialise(texts.where("length(text) >= 3").select("id", "text"))
     distinct = members.groupBy("text").agg(*exprs("min(id) AS key", "count(*) > 1 AS shared"))
-    shape = _band_shape(members.count(), threshold, miss_rate)
-    buckets = _band_buckets(F.expr("transform(grams, gram -> xxhash64(gram))"), shape)
+    bands = ceil(log(miss_rate, 1 - threshold**band_length)) if threshold < 1 else 1
+    buckets = _band_buckets(F.expr("transform(grams, gram -> xxhash64(gram))"), (bands, band_length))
     with_grams = distinct.selectExpr("*", f"{trigrams('text')} AS grams")
     sets = materialise(with_grams.withColumn("buckets", buckets))
 
@@ -52,16 +52,6 @@ def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.005)
     return pairs.selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")
 
 
-def _band_shape(texts: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands and of hashes in each.
-
-    Bands lengthen with the input, so that a text meets about one unrelated text per band at most.
-    """
-    length = max(_MIN_HASHES_PER_BAND, ceil(log(texts + 1, 1 / _UNRELATED_SIMILARITY)))
-    bands = ceil(log(miss_rate, 1 - threshold**length)) if threshold < 1 else 1
-    return bands, length
-
-
 def _band_buckets(hashes: Column, shape: tuple[int, int]) -> Column:
     """For a non-empty set of 64-bit hashes, one bucket number per MinHash band."""
     bands, _ = shape
