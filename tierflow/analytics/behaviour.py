@@ -3,6 +3,7 @@
 All take clean payments whose time is known, to the second.
 """
 
+from itertools import pairwise
 from math import log
 
 from pyspark.sql import DataFrame
@@ -88,39 +89,49 @@ def impossible_journeys(
 def pass_throughs(payments: DataFrame, within: int = HOUR, min_percent: int = 90) -> DataFrame:
     """Pairs in which money enters an account and leaves it, nearly whole, within some seconds.
 
-    Payments meet on account, time slot and band of amount. An incoming one visits just the slots
-    and bands that could hold a match, so a busy account isn't compared with itself pair by pair.
+    Outgoing payments are summarised per account, band of amount and span of time, as the box around
+    their times and amounts. An incoming one descends from long spans to single seconds, through just
+    the boxes that its range touches. A band is narrower than that range, so such a box nearly always
+    holds a match, and the work follows the matches and not the near misses.
     """
 
     def band(amount: str) -> str:
-        # A band is a little wider than the range of matching amounts, which so spans at most two.
-        return f"floor(ln({amount} + 1) / {log(101 / min_percent)}D)"
+        return f"floor(ln({amount} + 1) / {log(max(100 / min_percent, 1.001))}D)"
+
+    def touches(first: str, last: str, least: str, most: str) -> str:
+        return f"""{last} > got.second AND {first} <= got.second + {within}
+            AND {most} * 100 >= got.cents * {min_percent} AND {least} <= got.cents"""
 
-    positive = payments.where("amount > 0")
     measures = ["amount", f"{cents('amount')} AS cents", "unix_seconds(event_date) AS second"]
+    positive = payments.where("amount > 0")
     moves = materialise(positive.selectExpr("id", "accountOrig", "accountDest", *measures))
-    outgoing = moves.selectExpr(
-        "accountOrig AS account",
-        "struct(id, amount, second, cents) AS paid",
-        f"floor(second / {within}) AS slot",
-        f"{band('cents')} AS band",
-    )
-    slots = f"sequence(floor((second + 1) / {within}), floor(second / {within}) + 1)"
-    least_cents = f"(got.cents * {min_percent} DIV 100)"
-    bands = f"sequence({band(least_cents)}, {band('got.cents')})"
+    spans = [1]
+    while spans[0] < within:
+        spans.insert(0, 60 * spans[0])
+
+    cell = ["account", "band", "span"]
+    outgoing = moves.selectExpr("*", "accountOrig AS account", f"{band('cents')} AS band")
+    reached = f"floor((second + 1) / {spans[0]}), floor((second + {within}) / {spans[0]})"
+    bands = f"{band(f'(got.cents * {min_percent} DIV 100)')}, {band('got.cents')}"
     incoming = moves.selectExpr(
         "accountDest AS account",
         "struct(id, amount, second, cents) AS got",
-        f"explode({slots}) AS slot",
-    ).selectExpr("*", f"explode({bands}) AS band")
-    matches = f"""got.id != paid.id
-        AND paid.second - got.second BETWEEN 1 AND {within}
-        AND paid.cents * 100 BETWEEN got.cents * {min_percent} AND got.cents * 100"""
-    return join_skewed(incoming, outgoing, ["account", "slot", "band"], where=matches).selectExpr(
+        f"explode(sequence({reached})) AS span",
+    ).selectExpr("*", f"explode(sequence({bands})) AS band")
+    corners = exprs("min(second) first", "max(second) last", "min(cents) least", "max(cents) most")
+    for outer, inner in pairwise([spans[0], *spans]):
+        inside = exprs(f"floor(second / {outer}) AS span", f"floor(second / {inner}) AS part")
+        boxes = outgoing.groupBy("account", "band", *inside).agg(*corners)
+        entered = join_skewed(incoming, boxes, cell, where=touches("first", "last", "least", "most"))
+        incoming = entered.selectExpr("account", "band", "part AS span", "got")
+
+    matches = f"got.id != id AND {touches('second', 'second', 'cents', 'cents')}"
+    pairs = join_skewed(incoming, outgoing.selectExpr("*", "second AS span"), cell, where=matches)
+    return pairs.selectExpr(
         "account",
         "got.id AS in_id",
-        "paid.id AS out_id",
+        "id AS out_id",
         "got.amount AS in_amount",
-        "paid.amount AS out_amount",
-        "paid.second - got.second AS gap_seconds",
+        "amount AS out_amount",
+        "second - got.second AS gap_seconds",
     )
