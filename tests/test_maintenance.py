@@ -58,3 +58,22 @@ def test_compaction_keeps_every_row_and_leaves_one_file_per_small_day(spark, awk
     days = "SELECT event_day, row_count, 1 FROM partitioned_silver_table"
     expected = sql_rows(awkward_recording, "partitioned_silver_table", days)
     assert_same_rows(rows_of(daily_table_compaction(spark, awkward_recording)), expected)
+
+
+def test_a_resumed_erasure_leaves_no_copy_for_the_next_one_to_miss(spark, lake, monkeypatch):
+    tables = [lake.table(DailyTable, "copies", name) for name in ("people", "payments", "reports")]
+    schema = "id int, customer_id int, event_day date"
+    for table in tables:
+        table.create(frame(spark, schema).schema)
+    data = CustomerData(*tables)
+    data.customers.append(frame(spark, schema, *((n, None, day(0)) for n in (1, 2, 3))))
+    first, second = (frame(spark, "id int", (n,)) for n in (1, 2))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(data.customers, "_overwrite", None)
+        erase_customers(lake, "first", first, data)
+    erase_customers(lake, "first", first, data)
+    account = erase_customers(lake, "second", second, data)
+
+    assert rows_of(account) == [("payments", 0, 0, 0), ("people", 2, 1, 1), ("reports", 0, 0, 0)]
+    files = Path(lake.storage, "copies").rglob("*.parquet")
+    assert [pq.ParquetFile(file).read()["id"].to_pylist() for file in files] == [[3]]

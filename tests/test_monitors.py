@@ -45,10 +45,10 @@ def test_a_lateness_bound_frees_state_and_keeps_finished_hours(lake):
     assert rows_of(totals) == [(moment(0), 1), (moment(5 * DAY), 2)]
 
 
-def test_report_waits_for_its_payment_under_a_lateness_bound(lake):
+def test_report_waits_for_its_payment(lake):
     add_to_bronze(lake, FRAUD_REPORTS, 0, report(1, 1, at=7 * DAY), report(1, 0, at=7 * DAY + 1))
     for number, arrived in enumerate([payment(2), payment(1)]):
         add_to_bronze(lake, TRANSACTIONS, number, arrived)
-        verdicts.track_matches(lake, max_lateness="15 days")
+        verdicts.track_matches(lake)
     matches = verdicts.matches_table(lake).read().select("id", "is_fraud", "delay_seconds")
     assert rows_of(matches) == [(1, 1, 7 * DAY)]

@@ -1,15 +1,16 @@
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import add_to_bronze, customer, day, payment, report
+from tests.builders import add_to_bronze, customer, day, payment, report, stamp
 from tests.support import forget_catalog, rows_of
 from tierflow.errors import TypeChanged
 from tierflow.landing.feeds import INDICATORS
 from tierflow.operators.cleaning import LENIENT
 from tierflow.plans.bronze import load_bronze
-from tierflow.plans.feeds import CUSTOMERS, FRAUD_REPORTS, TRANSACTIONS
+from tierflow.plans.feeds import CUSTOMERS, FRAUD_REPORTS, PAYMENT_FEEDS, TRANSACTIONS
 from tierflow.plans.silver import (
     live_payments,
     load_silver,
@@ -127,9 +128,11 @@ def test_a_batch_updates_its_state_only_once(lake):
     add_to_bronze(lake, CUSTOMERS, 0, customer(1))
     add_to_bronze(lake, FRAUD_REPORTS, 0, report(1, 0))
     add_to_bronze(lake, TRANSACTIONS, 0, payment(1))
-    for query in (load_silver(lake, CUSTOMERS), load_silver_transactions(lake)):
-        (state,) = query.lastProgress.stateOperators
-        assert state.numRowsUpdated == 1
+    (state,) = load_silver(lake, CUSTOMERS).lastProgress.stateOperators
+    assert state.numRowsUpdated == 1
+    load_silver_transactions(lake)
+    remembered = lake.silver(TRANSACTIONS).folder / "memory" / "seen"
+    assert lake.spark.read.parquet(remembered.uri).count() == 1
 
 
 def test_streams_leave_the_session_settings_alone(spark, lake):
@@ -137,3 +140,35 @@ def test_streams_leave_the_session_settings_alone(spark, lake):
     before = spark.conf.getAll
     load_silver(lake, THINGS)
     assert spark.conf.getAll == before
+
+
+def test_inferred_feed_keeps_its_ordering_or_refuses_to_guess(lake, landing):
+    feed = PAYMENT_FEEDS.inferred().customers
+    newer = customer(1, status="active", last_activity_date=stamp(9))
+    landing.csv(feed, "a.csv", newer, customer(1, status="dormant"))
+    load_bronze(lake, feed, landing.source)
+    load_silver(lake, feed)
+    assert rows_of(lake.silver(feed).read().select("status")) == [("active",)]
+
+    unordered = replace(feed, name="people")
+    landing.csv(unordered, "a.csv", {"id": 1, "status": "active"}, {"id": 1, "status": "closed"})
+    load_bronze(lake, unordered, landing.source)
+    with pytest.raises(StreamingQueryException, match="KeyConflict"):
+        load_silver(lake, unordered)
+
+
+@pytest.mark.parametrize("keys", [("id",), ()])
+def test_partition_columns_change_no_row_and_one_value_is_read_alone(lake, keys):
+    plain = replace(CUSTOMERS, keys=keys)
+    partitioned = replace(plain, name="by_country", partition_by=("country", "age_group"))
+    codes = ["XAA", "xaa", "", " ", "004", "É/=%*~+", "__HIVE_DEFAULT_PARTITION__"]
+    loads = [[customer(n, country=code) for n, code in enumerate(codes)], [customer(1), customer(9)]]
+    for number, load in enumerate(loads):
+        for feed in (plain, partitioned):
+            add_to_bronze(lake, feed, number, *load)
+            load_silver(lake, feed)
+    table = lake.silver(partitioned)
+    assert rows_of(table.read()) == rows_of(lake.silver(plain).read())
+    for file in Path(table.data.uri, "by_country=-004").rglob("*.parquet"):
+        file.write_text("made-up damage")
+    assert rows_of(table.read().where("country = ''").select("id")) == [(2,)]

@@ -4,7 +4,14 @@ import pytest
 
 from tests.builders import day, frame
 from tests.support import forget_catalog, rows_of
-from tierflow.storage.catalog import create_database, create_table, register, replace_table
+from tierflow.errors import UnfinishedWrite
+from tierflow.storage.catalog import (
+    create_database,
+    create_table,
+    recover_table,
+    register,
+    replace_table,
+)
 from tierflow.storage.daily import DailyTable
 from tierflow.storage.evolving import EvolvingTable
 from tierflow.storage.export import export_snapshot
@@ -98,7 +105,16 @@ def test_snapshot_survives_replays_failures_and_a_lost_catalog(spark, lake):
     reopened = lake.table(SnapshotTable, "area", "t")
     reopened.recover()
     assert rows_of(reopened.read()) == [(0,), (1,), (2,)]
-    assert len(reopened.obsolete_paths()) == 1
+
+
+def test_versions_do_not_pile_up_over_separate_runs(spark, lake):
+    for batch in range(4):
+        table = lake.table(SnapshotTable, "area", "t")
+        table.create(numbers(spark).schema)
+        earlier = table.current()
+        table.replace(batch_label(batch), numbers(spark, batch))
+    assert (rows_of(earlier), rows_of(table.read())) == ([(2,)], [(3,)])
+    assert len(table.data.children()) == 2
 
 
 def test_columns_appear_and_widen_without_touching_old_files(spark, lake):
@@ -147,6 +163,8 @@ def test_replacing_days_can_empty_one_and_is_finished_after_a_crash(spark, lake,
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(table, "_overwrite", lose_a_partition)
         move_to_second_day()
+    with pytest.raises(UnfinishedWrite):
+        table.replace_days("other", [day(2)], table.read_days([day(2)]))
     move_to_second_day()
     move_to_second_day()
     assert rows_of(table.read()) == [(10, day(1)), (20, day(1)), (3, day(2))]
@@ -192,3 +210,25 @@ def test_export_replaces_its_own_snapshot_and_nothing_else(spark, tmp_path, conf
     with pytest.raises(FileExistsError):
         export_snapshot(rows, str(tmp_path), "theirs")
     assert (tmp_path / "theirs" / "notes.txt").exists()
+
+
+def test_consumers_keep_the_previous_snapshot_when_a_write_fails(spark, tmp_path):
+    folder = export_snapshot(numbers(spark, 1), str(tmp_path), "ours")
+    with pytest.raises(Exception, match="made-up failure"):
+        export_snapshot(failing(spark.range(2).toDF("k")), str(tmp_path), "ours")
+    assert rows_of(spark.read.parquet(folder)) == [(1,)]
+    for number in (2, 3, 4):
+        export_snapshot(numbers(spark, number), str(tmp_path), "ours")
+    assert rows_of(spark.read.parquet(folder)) == [(4,)]
+    assert len({file.parent for file in tmp_path.rglob("*.parquet")}) == 2
+
+
+@pytest.mark.parametrize(("moves", "shown"), [(1, 1), (2, 2), (3, 2)])
+def test_an_interrupted_switch_leaves_a_whole_snapshot(spark, lake, monkeypatch, moves, shown):
+    replace_table(numbers(spark, 1), lake.database, "t", lake.storage)
+    allowed, move_to = iter(range(moves)), Location.move_to
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Location, "move_to", lambda *ends: (next(allowed), move_to(*ends)))
+        replace_table(numbers(spark, 2), lake.database, "t", lake.storage)
+    forget_catalog(lake)
+    assert rows_of(recover_table(spark, lake.database, "t", lake.storage)) == [(shown,)]

@@ -19,3 +19,7 @@ class LostProgress(RuntimeError):
 
 class RefreshFailed(RuntimeError):
     """At least one stage of a refresh failed."""
+
+
+class UnfinishedWrite(RuntimeError):
+    """A table's last rewrite stopped halfway, and another write would build on its gaps."""

@@ -6,6 +6,9 @@ from tierflow.functions.sql import literal, quoted
 
 FINGERPRINT = ("_print_high", "_print_low")
 
+# Stored tables are laid out by this, so it can't change without rebuilding them.
+_BUCKETS = 32
+
 
 def row_hash(schema: StructType, seed: int = 0, prefix: str = "") -> str:
     """A 64-bit hash of some columns, or of the fields of a struct if ``prefix`` is ``"struct."``.
@@ -29,6 +32,11 @@ def fingerprint(schema: StructType, prefix: str = "") -> list[str]:
     return [f"{row_hash(schema, seed, prefix)} AS {half}" for seed, half in enumerate(FINGERPRINT)]
 
 
+def bucket(key: str) -> str:
+    """One of a fixed number of buckets, by a hash."""
+    return f"pmod(xxhash64({key}), {_BUCKETS})"
+
+
 def token(secret: str, value: str) -> str:
     """A repeatable pseudonym: the hexadecimal SHA-256 of the secret, a colon and the value."""
     return f"sha2(concat({literal(secret + ':')}, string({value})), 256)"

@@ -7,13 +7,16 @@ from tierflow.functions.sql import exprs, quoted
 from tierflow.functions.times import utc_day
 from tierflow.operators.audit_columns import LOAD_DATE
 from tierflow.operators.cleaning import FIRST_DAY, first_sightings
-from tierflow.operators.joins import join_skewed
+from tierflow.operators.joins import join_skewed, split_by_keys
+from tierflow.operators.schemas import no_rows
 from tierflow.operators.upsert import latest_per_key
 from tierflow.plans.feeds import FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.lakehouse import Lakehouse
-from tierflow.plans.silver import clean_stream, clean_table
+from tierflow.plans.silver import clean_stream
 from tierflow.storage.daily import DailyTable
+from tierflow.storage.scratch import stored_briefly
 from tierflow.storage.tables import batch_label
+from tierflow.streaming.memory import Memory, on_key_shelf
 from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch
 
 
@@ -61,26 +64,37 @@ def verdicts_table(lake: Lakehouse) -> DailyTable:
 def backfill_labels(lake: Lakehouse, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Keep one row per clean payment, under the latest verdict, whichever of the two came first.
 
-    A batch rewrites the days on which its payments fall and the days whose payments it reports on.
+    Reports, and the days of each payment id, are remembered by a hash of the id. A batch looks up
+    just its own ids, reads the days that hold them, and writes those on which a row changes.
     """
     target = verdicts_table(lake)
     payments = with_event_day(clean_stream(lake, TRANSACTIONS, target, trigger))
-    reported = clean_stream(lake, FRAUD_REPORTS, target, trigger)
+    reports = clean_stream(lake, FRAUD_REPORTS, target, trigger)
+    known_days = Memory(target, "days", "id bigint, event_day date")
+    known_reports = Memory(target, "reports", reports.schema)
     stored_columns = [quoted(name) for name in payments.columns if name != LOAD_DATE]
+    shelf = on_key_shelf("id")
 
-    def labelled(copies: DataFrame) -> DataFrame:
-        reports = first_sightings(clean_table(lake, FRAUD_REPORTS, target))
-        return with_latest_verdict(first_sightings(copies), reports)
+    def labelled(paid: DataFrame, reported: DataFrame) -> DataFrame:
+        return with_latest_verdict(first_sightings(paid), first_sightings(reported))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("_report IS NULL").drop("_report")
-        ids = batch.where("_report").select("id").distinct()
-        relabelled = join_skewed(target.read(), ids, "id", "left_semi")
-        days = target.days_in(arrived.select("event_day").union(relabelled.select("event_day")))
-        stored = target.read_days(days).selectExpr(*stored_columns, f"{FIRST_DAY} AS {LOAD_DATE}")
-        target.replace_days(batch_label(batch_id), days, labelled(stored.unionByName(arrived)))
-
-    target.create(labelled(payments).schema)
-    notices = reported.selectExpr("id", "true AS _report")
-    arrivals = payments.unionByName(notices, allowMissingColumns=True)
+        with stored_briefly(batch.distinct()) as rows:
+            paid = rows.where("payment IS NOT NULL").select("payment.*")
+            reported = rows.where("report IS NOT NULL").select("report.*")
+            ids = rows.selectExpr("coalesce(payment.id, report.id) AS id").selectExpr("id", shelf)
+            days = target.days_in(known_days.recall(batch_id, ids, ["id"]))
+            stored, _ = split_by_keys(target.read_days(days), ids, ["id"])
+            all_paid = stored.selectExpr(*stored_columns, f"{FIRST_DAY} AS {LOAD_DATE}")
+            all_reported = known_reports.recall(batch_id, ids, ["id"]).unionByName(reported)
+            relabelled = labelled(all_paid.unionByName(paid), all_reported)
+            target.exchange(batch_label(batch_id), stored, relabelled)
+            known_days.remember(batch_id, paid.selectExpr("id", "event_day", shelf).distinct())
+            known_reports.remember(batch_id, reported.selectExpr("*", shelf))
+
+    sides = (no_rows(lake.spark, side.schema) for side in (payments, reports))
+    target.create(labelled(*sides).schema)
+    arrivals = payments.selectExpr("struct(*) AS payment").unionByName(
+        reports.selectExpr("struct(*) AS report"), allowMissingColumns=True
+    )
     return for_each_batch(arrivals, target, merge, trigger)

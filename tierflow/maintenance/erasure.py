@@ -51,15 +51,20 @@ def erase_customers(lake: Lakehouse, request: str, ids: DataFrame, data: Custome
         survivors = join_skewed(table.read_days(days), keys, keys.columns, "left_anti")
         table.replace_days(f"erasure-{request}", days, survivors)
 
-    left = _union([t.read().selectExpr(f"{literal(t.table)} AS table_name") for t, _ in removals])
+    left = _union(
+        [
+            table.read().selectExpr(f"{literal(table.table)} AS table_name", "count(*) AS remaining")
+            for table, _ in removals
+        ]
+    )
     return (
         before.unionByName(left, allowMissingColumns=True)
         .groupBy("table_name")
         .agg(
             *exprs(
-                "sum(stored) AS rows_before",
-                "sum(doomed) AS rows_removed",
-                "count_if(stored IS NULL) AS rows_after",
+                "coalesce(sum(stored), 0) AS rows_before",
+                "coalesce(sum(doomed), 0) AS rows_removed",
+                "sum(remaining) AS rows_after",
             )
         )
     )

@@ -5,6 +5,7 @@ by the calendar and not by how often a key is sent.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,9 +18,13 @@ from tierflow.operators.upsert import latest_per_key
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.silver import clean_stream
 from tierflow.sources.feed import Feed
-from tierflow.storage.tables import SnapshotTable, batch_label
+from tierflow.storage.daily import DailyTable
+from tierflow.storage.scratch import stored_briefly
+from tierflow.storage.tables import batch_label
+from tierflow.streaming.memory import SHELF, Memory
 from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch
 
+_EPOCH = date(1970, 1, 1)
 _EFFECTS = ("inserted", "updated", "ignored")
 
 
@@ -45,30 +50,42 @@ def versions(copies: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     )
 
 
-def extend_history(
-    history: DataFrame, copies: DataFrame, keys: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """Fold later loads into a history. Only the current versions of their keys are reworked."""
-    reopened, untouched = split_by_keys(history.where("is_current"), copies, keys)
-    earlier = reopened.drop("valid_to", "is_current").withColumnRenamed("valid_from", LOAD_DATE)
-    reworked = versions(earlier.unionByName(copies), keys, order_by)
-    return history.where("NOT is_current").unionByName(untouched).unionByName(reworked)
-
-
-def history_table(lake: Lakehouse, feed: Feed) -> SnapshotTable:
-    return lake.table(SnapshotTable, "history", feed.table_in("history"))
+def history_table(lake: Lakehouse, feed: Feed) -> DailyTable:
+    """Versions by the day on which they were closed. The current ones share a partition."""
+    return lake.table(DailyTable, "history", feed.table_in("history"), day="valid_to")
 
 
 def keep_history(lake: Lakehouse, feed: Feed, trigger: Trigger = DRAIN) -> StreamingQuery:
-    """Bring a keyed feed's history table up to date with its new bronze rows."""
+    """Bring a keyed feed's history table up to date with its new bronze rows.
+
+    Each day's winning rows are remembered, also those that open no version, since more rows of that
+    day may follow. A batch reworks its own keys from its first load day on, so versions that were
+    closed before that day are neither read nor written.
+    """
     target = history_table(lake, feed)
     copies = clean_stream(lake, feed, target, trigger)
+    keys, order_by = list(feed.keys), feed.order_by
+    winners = Memory(target, "winners", copies.schema)
+
+    def rework(arrived: DataFrame, since: date, batch_id: int) -> None:
+        open_days = [day for day in target.stored_days() if day is None or day >= since]
+        stored, _ = split_by_keys(target.read_days(open_days), arrived, keys)
+        begun = stored.where(f"valid_from < DATE'{since}'").drop("valid_to", "is_current")
+        loads = (
+            winners.recall_from(batch_id, (since - _EPOCH).days, arrived, keys)
+            .unionByName(begun.withColumnRenamed("valid_from", LOAD_DATE))
+            .unionByName(arrived)
+        )
+        target.exchange(batch_label(batch_id), stored, versions(loads, keys, order_by))
+        winners.remember(batch_id, arrived.selectExpr("*", f"unix_date({LOAD_DATE}) AS {SHELF}"))
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        extended = extend_history(target.current(), batch, feed.keys, feed.order_by)
-        target.replace(batch_label(batch_id), extended)
+        with stored_briefly(latest_per_key(batch, [*keys, LOAD_DATE], order_by)) as arrived:
+            (since,) = arrived.selectExpr(f"min({LOAD_DATE})").first()
+            if since is not None:
+                rework(arrived, since, batch_id)
 
-    target.create(versions(copies, feed.keys, feed.order_by).schema)
+    target.create(versions(copies, keys, order_by).schema)
     return for_each_batch(copies, target, extend, trigger)
 
 

@@ -6,13 +6,13 @@ from tierflow.plans.feeds import TRANSACTIONS
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.silver import clean_stream
 from tierflow.quality.balances import postings
-from tierflow.storage.tables import SnapshotTable
+from tierflow.storage.partitioned import BucketedTable
 from tierflow.streaming.merge import upsert_stream
 from tierflow.streaming.runner import DRAIN, Trigger
 
 
-def balances_table(lake: Lakehouse) -> SnapshotTable:
-    return lake.table(SnapshotTable, "monitors", "account_balances")
+def balances_table(lake: Lakehouse) -> BucketedTable:
+    return lake.table(BucketedTable, "monitors", "account_balances", key="account")
 
 
 def track_balances(lake: Lakehouse, trigger: Trigger = DRAIN) -> StreamingQuery:

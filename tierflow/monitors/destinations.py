@@ -5,58 +5,65 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.functions.sql import exprs
 from tierflow.operators.audit_columns import LOAD_DATE
-from tierflow.operators.joins import join_skewed, split_by_keys
-from tierflow.operators.schemas import as_schema
+from tierflow.operators.joins import join_skewed
+from tierflow.operators.schemas import no_rows
 from tierflow.plans.feeds import TRANSACTIONS
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.silver import clean_stream
-from tierflow.storage.tables import AppendTable, batch_label
+from tierflow.storage.daily import DailyTable
+from tierflow.storage.scratch import stored_briefly
+from tierflow.storage.tables import batch_label
+from tierflow.streaming.memory import SHELF, Memory, on_key_shelf
 from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch
 
-_COLUMNS = """customer_id bigint, countryDest string, first_seen date,
-    known_destinations bigint, max_amount double"""
+_VISIT = f"customer_id bigint, countryDest string, {LOAD_DATE} date, amount double"
 
 
-def first_visits(copies: DataFrame, known: DataFrame) -> DataFrame:
-    """The pairs of customer and destination that aren't ``known``, as of their first day.
+def first_visits(copies: DataFrame) -> DataFrame:
+    """Per customer and destination, the first load day and that day's greatest amount.
 
     A copy never comes before its original, so copies can't change the result and aren't removed.
     """
-    pair = ["customer_id", "countryDest"]
-    known, _ = split_by_keys(known, copies, ["customer_id"])
-    visits = (
-        copies.groupBy(*pair)
-        .agg(*exprs(f"min(struct({LOAD_DATE}, -amount AS rank, amount)) AS first"))
-        .join(known, pair, "left_anti")
-        .selectExpr(*pair, f"first.{LOAD_DATE} AS first_seen", "first.amount AS max_amount")
-    )
-    day = ["customer_id", "first_seen"]
-    so_far = "sum(count) OVER (PARTITION BY customer_id ORDER BY first_seen)"
-    earlier = (
-        visits.select(*day)
-        .union(known.select(*day))
-        .groupBy(*day)
-        .count()
-        .selectExpr(*day, f"{so_far} - count AS known_destinations")
+    first = f"min(struct({LOAD_DATE}, -amount AS rank, amount)) AS first"
+    pairs = copies.groupBy("customer_id", "countryDest").agg(*exprs(first))
+    return pairs.select("customer_id", "countryDest", f"first.{LOAD_DATE}", "first.amount")
+
+
+def alerts_for(visits: DataFrame) -> DataFrame:
+    """The first visits of customers who had ``known_destinations`` on an earlier day."""
+    day = ["customer_id", LOAD_DATE]
+    so_far = f"sum(count) OVER (PARTITION BY customer_id ORDER BY {LOAD_DATE})"
+    earlier = visits.groupBy(*day).count().selectExpr(*day, f"{so_far} - count AS known")
+    return join_skewed(visits, earlier.where("known > 0"), day).selectExpr(
+        "customer_id",
+        "countryDest",
+        f"{LOAD_DATE} AS first_seen",
+        "known AS known_destinations",
+        "amount AS max_amount",
     )
-    return join_skewed(visits, earlier, day)
 
 
-def alerts_table(lake: Lakehouse) -> AppendTable:
-    return lake.table(AppendTable, "monitors", "new_destination_alerts")
+def alerts_table(lake: Lakehouse) -> DailyTable:
+    return lake.table(DailyTable, "monitors", "new_destination_alerts", day="first_seen")
 
 
 def track_destinations(lake: Lakehouse, trigger: Trigger = DRAIN) -> StreamingQuery:
-    """Remember each customer's destinations, and alert on new ones after their first day."""
+    """Remember each customer's destinations, and alert on new ones after their first day.
+
+    A pair has one alert. It is revised if more rows of its day, or of an earlier one, come later.
+    """
     alerts = alerts_table(lake)
-    known = lake.table(AppendTable, "monitors", "known_destinations")
+    memory, shelf = Memory(alerts, "visits", _VISIT), on_key_shelf("customer_id")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        known.append(label, first_visits(batch, known.read()))
-        alerts.append(label, known.read_batch(label).where("known_destinations > 0"))
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        with (
+            stored_briefly(first_visits(batch).selectExpr("*", shelf)) as arrived,
+            stored_briefly(first_visits(memory.recall(batch_id, arrived, ["customer_id"]))) as known,
+            stored_briefly(first_visits(known.union(arrived.drop(SHELF)))) as visits,
+        ):
+            alerts.exchange(batch_label(batch_id), alerts_for(known), alerts_for(visits))
+            memory.remember(batch_id, visits.subtract(known).selectExpr("*", shelf))
 
-    for table in (known, alerts):
-        table.create(as_schema(_COLUMNS))
+    alerts.create(alerts_for(no_rows(lake.spark, _VISIT)).schema)
     copies = clean_stream(lake, TRANSACTIONS, alerts, trigger)
-    return for_each_batch(copies, alerts, append, trigger)
+    return for_each_batch(copies, alerts, revise, trigger)

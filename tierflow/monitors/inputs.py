@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tierflow.operators.audit_columns import LOAD_DATE
-from tierflow.plans.feeds import FRAUD_REPORTS, TRANSACTIONS
+from tierflow.plans.feeds import TRANSACTIONS
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.silver import clean_stream
+from tierflow.sources.feed import Feed
 from tierflow.storage.tables import Table
 from tierflow.streaming.dedup import drop_seen
 from tierflow.streaming.runner import Trigger
@@ -19,16 +20,10 @@ def timed_payments(
     By default no payment is too late, and state is kept for ever. With ``max_lateness``, such as
     ``"15 days"``, state is bounded and payments that are later than that are left out.
     """
-    return _timed(clean_stream(lake, TRANSACTIONS, target, trigger), "event_date", max_lateness)
+    copies = timed_copies(lake, TRANSACTIONS, "event_date", target, trigger)
+    return drop_seen(copies, ("event_date", max_lateness) if max_lateness else None)
 
 
-def timed_reports(
-    lake: Lakehouse, target: Table, trigger: Trigger, max_lateness: str | None = None
-) -> DataFrame:
-    """Each clean fraud report whose time is known, once."""
-    return _timed(clean_stream(lake, FRAUD_REPORTS, target, trigger), "report_date", max_lateness)
-
-
-def _timed(copies: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
-    rows = copies.drop(LOAD_DATE).where(f"{time} IS NOT NULL")
-    return drop_seen(rows, (time, max_lateness) if max_lateness else None)
+def timed_copies(lake: Lakehouse, feed: Feed, time: str, target: Table, trigger: Trigger) -> DataFrame:
+    """A feed's clean rows whose time is known, with their copies."""
+    return clean_stream(lake, feed, target, trigger).drop(LOAD_DATE).where(f"{time} IS NOT NULL")

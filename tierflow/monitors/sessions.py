@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tierflow.functions.sql import exprs
 from tierflow.functions.times import seconds_between, time_slot, utc_day
 from tierflow.monitors.inputs import timed_payments
+from tierflow.operators.joins import split_by_keys
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.storage.daily import DailyTable
+from tierflow.storage.scratch import stored_briefly
 from tierflow.storage.tables import batch_label
-from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch, held
+from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch
 
 SESSION_GAP_SECONDS = 1_800
 
@@ -64,7 +66,11 @@ def track_sessions(
     max_lateness: str | None = None,
     gap: int = SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
-    """Keep the sessions up to date. Those that ended well before a batch began aren't read."""
+    """Keep the sessions up to date.
+
+    Days that ended before a batch began aren't read, only its own customers are merged, and only
+    days on which a session changes are written.
+    """
     target = sessions_table(lake)
     payments = timed_payments(lake, target, trigger, max_lateness)
 
@@ -72,14 +78,17 @@ def track_sessions(
         return merge_spans(rows, gap).selectExpr("*", f"{utc_day('last_event')} AS end_day")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with held(spans(batch, gap)) as arrived:
-            earliest_reach = utc_day(f"min(first_event) - INTERVAL {gap} SECONDS")
-            (since,) = arrived.selectExpr(earliest_reach).first()
+        with stored_briefly(spans(batch, gap)) as arrived:
+            since, until = arrived.selectExpr(
+                utc_day(f"min(first_event) - INTERVAL {gap} SECONDS"),
+                f"unix_seconds(max(last_event)) + {gap}",
+            ).first()
             if since is not None:
-                days = [day for day in target.stored_days() if day >= since]
-                stored = target.read_days(days).drop("end_day")
-                merged = sessions(stored.unionByName(arrived))
-                target.replace_days(batch_label(batch_id), days, merged)
+                later = target.read_days([day for day in target.stored_days() if day >= since])
+                near = later.where(f"first_event <= timestamp_seconds({until})")
+                stored, _ = split_by_keys(near, arrived, ["customer_id"])
+                merged = sessions(stored.drop("end_day").unionByName(arrived))
+                target.exchange(batch_label(batch_id), stored, merged)
 
     target.create(sessions(spans(payments, gap)).schema)
     needed = payments.select("customer_id", "event_date", "amount")

@@ -1,55 +1,75 @@
-"""Match payments with the reports on them, whichever arrives first."""
+"""Match payments with the reports on them, whichever arrives first.
+
+Spark can't split a hot key in a join of two streams. So both sides wait in stored files, by day, and
+each batch is joined with the days that it can reach.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierflow.functions.times import DAY, seconds_between
-from tierflow.monitors.inputs import timed_payments, timed_reports
+from tierflow.functions.hashing import row_hash
+from tierflow.functions.times import DAY, seconds_between, time_slot
+from tierflow.monitors.inputs import timed_copies
+from tierflow.operators.joins import join_skewed
+from tierflow.operators.schemas import no_rows
+from tierflow.plans.feeds import FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.lakehouse import Lakehouse
-from tierflow.storage.tables import Table
-from tierflow.streaming.runner import DRAIN, Trigger, append_stream
-
+from tierflow.storage.tables import AppendTable, batch_label
+from tierflow.streaming.memory import SHELF, Memory, SeenRows, on_day_shelf
+from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch
 
-def match_reports(payments: DataFrame, reports: DataFrame, within: int, lanes: int) -> DataFrame:
-    """The pairs of a payment and a report on its id that follows it within some seconds.
+# The version tells payments apart that differ only in other columns.
+_PAYMENT = "id bigint, customer_id bigint, amount double, event_date timestamp, version bigint"
 
-    Spark can't split a hot key in a join of two streams. So the payments of an id are spread over
-    ``lanes`` keys, and each of the much fewer and smaller reports is sent to all of them.
-    """
-    paid = payments.selectExpr(
-        "id", "customer_id", "amount", "event_date", f"pmod(hash(*), {lanes}) AS lane"
-    )
-    reported = reports.selectExpr(
-        "id AS report_id",
-        "report_date",
-        "is_fraud",
-        f"explode(sequence(0, {lanes - 1})) AS report_lane",
-    )
-    matches = f"""id = report_id AND lane = report_lane
-        AND report_date >= event_date AND report_date <= event_date + INTERVAL {within} SECONDS"""
-    return paid.join(reported, F.expr(matches)).selectExpr(
-        "* EXCEPT (lane, report_id, report_lane)",
-        f"{seconds_between('event_date', 'report_date')} AS delay_seconds",
-    )
 
+def match_reports(payments: DataFrame, reports: DataFrame, within: int) -> DataFrame:
+    """The pairs of a payment and a report on its id that follows it within some seconds."""
+    delay = seconds_between("event_date", "report_date")
+    paid = payments.select("id", "customer_id", "amount", "event_date")
+    reported = reports.select("id", "report_date", "is_fraud")
+    pairs = join_skewed(paid, reported, "id", where=f"{delay} BETWEEN 0 AND {within}")
+    return pairs.selectExpr("*", f"{delay} AS delay_seconds")
 
-def matches_table(lake: Lakehouse) -> Table:
-    return lake.table(Table, "monitors", "report_matches")
 
+def matches_table(lake: Lakehouse) -> AppendTable:
+    return lake.table(AppendTable, "monitors", "report_matches")
 
-def track_matches(
-    lake: Lakehouse,
-    trigger: Trigger = DRAIN,
-    max_lateness: str | None = None,
-    within: int = 7 * DAY,
-    lanes: int = 4,
-) -> StreamingQuery:
-    """Append each payment and report pair once. Rows wait for their partners in Spark's state.
 
-    The first run fixes ``lanes``, because the waiting rows are keyed by it.
-    """
+def track_matches(lake: Lakehouse, trigger: Trigger = DRAIN, within: int = 7 * DAY) -> StreamingQuery:
+    """Append each pair of a payment and a report once, however late either comes."""
     target = matches_table(lake)
-    payments = timed_payments(lake, target, trigger, max_lateness)
-    reports = timed_reports(lake, target, trigger, max_lateness)
-    return append_stream(match_reports(payments, reports, within, lanes), target, trigger)
+    payments = timed_copies(lake, TRANSACTIONS, "event_date", target, trigger)
+    reports = timed_copies(lake, FRAUD_REPORTS, "report_date", target, trigger)
+    seen_payments = SeenRows(target, payments.schema)
+    waiting_payments = Memory(target, "payments", _PAYMENT)
+    waiting_reports = Memory(target, "reports", reports.schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        paid = batch.where("payment IS NOT NULL").select("payment.*")
+        reported = batch.where("report IS NOT NULL").select("report.*").distinct()
+        shelved = reported.selectExpr("*", on_day_shelf("report_date"))
+        new_reports = reported.subtract(waiting_reports.recall(batch_id, shelved, ["id"]))
+        with seen_payments.unseen(paid, batch_id) as new_payments:
+            after = _days_in_reach(new_payments, "event_date", 0, within)
+            before = _days_in_reach(reported, "report_date", -within, 0)
+            all_reports = waiting_reports.recall(batch_id, after, ["id"]).union(new_reports)
+            old_payments = waiting_payments.recall(batch_id, before, ["id"])
+            pairs = match_reports(new_payments, all_reports, within)
+            late_pairs = match_reports(old_payments, new_reports, within)
+            target.append(batch_label(batch_id), pairs.union(late_pairs))
+            marks = [f"{row_hash(payments.schema)} AS version", on_day_shelf("event_date")]
+            waiting_payments.remember(batch_id, new_payments.selectExpr("*", *marks))
+        waiting_reports.remember(batch_id, shelved)
+
+    sides = (no_rows(lake.spark, side.schema) for side in (payments, reports))
+    target.create(match_reports(*sides, within).schema)
+    arrivals = payments.selectExpr("struct(*) AS payment").unionByName(
+        reports.selectExpr("struct(*) AS report"), allowMissingColumns=True
+    )
+    return for_each_batch(arrivals, target, append, trigger)
+
+
+def _days_in_reach(rows: DataFrame, time: str, first: int, last: int) -> DataFrame:
+    """Each row's id, on the shelf of every day from ``first`` to ``last`` seconds after its time."""
+    ends = (time_slot(f"{time} + INTERVAL {seconds} SECONDS", DAY) for seconds in (first, last))
+    return rows.selectExpr("id", f"explode(sequence({', '.join(ends)})) AS {SHELF}")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -76,3 +76,8 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
             value = f"CAST(NULL AS {type_sql(wanted.dataType)})"
         values.append(f"{value} AS {quoted(wanted.name)}")
     return rows.selectExpr(*values)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return conform(spark.range(0).limit(0).select(), schema)

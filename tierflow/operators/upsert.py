@@ -26,22 +26,27 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 
 
 def upsert(
-    current: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
+    current: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str] = (),
+    refuse_ties: bool = False,
 ) -> DataFrame:
     """Replace the rows of known keys and insert the others. Nothing is deleted.
 
     With an ordering, the greatest row of each key wins, whether it is stored or new, so an old row
     that arrives late changes nothing. Without one, changes always win, and changes that disagree
     about a key raise :class:`KeyConflict`. Either way, applying them again changes nothing.
+    The other columns settle ties in the ordering, unless ``refuse_ties`` makes those conflicts too.
     """
     if order_by:
         contested, untouched = split_by_keys(current, changes, keys)
-        return untouched.unionByName(latest_per_key(contested.unionByName(changes), keys, order_by))
+        versions = contested.unionByName(changes)
+        if refuse_ties:
+            _refuse_conflicts(versions.distinct(), [*keys, *order_by])
+        return untouched.unionByName(latest_per_key(versions, keys, order_by))
     changes = changes.distinct()
-    conflicts = changes.groupBy(*columns(keys)).count().where("count > 1").drop("count").take(5)
-    if conflicts:
-        examples = [row.asDict() for row in conflicts]
-        raise KeyConflict(f"Keys such as {examples} have several versions; give an ordering")
+    _refuse_conflicts(changes, keys)
     return without_rows(current, changes, keys).unionByName(changes)
 
 
@@ -68,3 +73,10 @@ def key_conflicts(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     leaders = join_skewed(versions, conflicts.where("versions > 1"), keys, where=f"{rank} = _best")
     report = leaders.groupBy(*columns([*keys, "versions", "differing_columns"]))
     return report.agg(*exprs("count(*) = 1 AS resolvable"))
+
+
+def _refuse_conflicts(versions: DataFrame, keys: Sequence[str]) -> None:
+    conflicts = versions.groupBy(*columns(keys)).count().where("count > 1").drop("count").take(5)
+    if conflicts:
+        examples = [row.asDict() for row in conflicts]
+        raise KeyConflict(f"Keys such as {examples} have several versions; give an ordering")

@@ -9,6 +9,7 @@ from tierflow.functions.sql import exprs
 from tierflow.operators.audit_columns import BATCH_NO, CORRUPT_RECORD, SOURCE_FILE
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.sources.feed import Feed
+from tierflow.sources.json_files import is_valid_json
 from tierflow.storage.catalog import create_database
 from tierflow.storage.filesystem import Location
 from tierflow.streaming.ingest import ingest
@@ -29,8 +30,12 @@ def load_bronze(
 
 
 def load_log(bronze: DataFrame) -> DataFrame:
-    """Per file, the batch that loaded it and its rows. The feed must trace its files."""
-    corrupt = f"count({CORRUPT_RECORD})" if CORRUPT_RECORD in bronze.columns else "0L"
+    """Per file, the batch that loaded it and its rows. The feed must trace its files.
+
+    Bronze sets aside every line that isn't a JSON object, but only invalid JSON counts as corrupt.
+    """
+    invalid = f"count_if({CORRUPT_RECORD} IS NOT NULL AND NOT {is_valid_json(CORRUPT_RECORD)})"
+    corrupt = invalid if CORRUPT_RECORD in bronze.columns else "0L"
     return bronze.groupBy(SOURCE_FILE, BATCH_NO).agg(
         *exprs("count(*) AS row_count", f"{corrupt} AS corrupt_rows")
     )

@@ -61,7 +61,7 @@ class PaymentFeeds(NamedTuple):
 
     def inferred(self) -> "PaymentFeeds":
         """The same feeds, taking whatever columns their files have."""
-        return PaymentFeeds(*(replace(feed, schema=None, order_by=()) for feed in self))
+        return PaymentFeeds(*(replace(feed, schema=None) for feed in self))
 
 
 PAYMENT_FEEDS = PaymentFeeds()

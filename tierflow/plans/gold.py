@@ -1,15 +1,17 @@
 """The wide table of payments, and its publication."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierflow.functions.names import refuse_clashes
 from tierflow.functions.sql import quoted
 from tierflow.operators.joins import join_skewed
 from tierflow.plans.feeds import PAYMENT_FEEDS, PaymentFeeds
-from tierflow.storage.catalog import replace_table, table_name
+from tierflow.storage.catalog import recover_table, replace_table, table_name
 from tierflow.storage.export import export_snapshot
 
 GOLD_TABLE = "gold_aggregated_transactions"
+FIXES_TABLE = "gold_country_fixes"
 
 
 def widen_payments(payments: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
@@ -31,30 +33,54 @@ def widen_payments(payments: DataFrame, customers: DataFrame, countries: DataFra
     return wide.selectExpr(*map(quoted, leading), flag, *trailing)
 
 
+def with_fixed_codes(payments: DataFrame, countries: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Replace each unknown country code that is a ``wrong_code`` by its ``right_code``, once.
+
+    ``repaired`` tells the payments that changed.
+    """
+    known = countries.selectExpr("alpha3_code AS wrong_code")
+    usable = fixes.join(known, "wrong_code", "left_anti").select("wrong_code", "right_code")
+    payments = payments.selectExpr("*", "false AS repaired")
+    for code in ("countryOrig", "countryDest"):
+        fixed = {code: F.coalesce("_fix", code), "repaired": F.expr("repaired OR _fix IS NOT NULL")}
+        with_fix = join_skewed(payments, usable.toDF(code, "_fix"), code, "left")
+        payments = with_fix.withColumns(fixed).drop("_fix")
+    return payments
+
+
 def build_gold(
     spark: SparkSession,
     database: str,
     under: str | None = None,
     feeds: PaymentFeeds = PAYMENT_FEEDS,
+    unless_current: bool = False,
 ) -> None:
     """Replace the gold table with what the three silver tables now hold.
 
-    It is stored under the given path, or else under the database's own.
+    It is stored under the given path, or else under the database's own. Once country fixes are
+    stored there, they are applied, and gold ends in the column ``repaired``.
     """
-    silver = [
+    payments, customers, countries = (
         spark.table(table_name(database, feed.table_in("silver")))
         for feed in (feeds.transactions, feeds.customers, feeds.countries)
-    ]
-    replace_table(widen_payments(*silver), database, GOLD_TABLE, under)
+    )
+    fixes = recover_table(spark, database, FIXES_TABLE, under)
+    if fixes is None:
+        gold = widen_payments(payments, customers, countries)
+    else:
+        gold = widen_payments(with_fixed_codes(payments, countries, fixes), customers, countries)
+        gold = gold.selectExpr("* EXCEPT (repaired)", "repaired")
+    replace_table(gold, database, GOLD_TABLE, under, unless_current)
 
 
 def read_gold(spark: SparkSession, database: str) -> DataFrame:
     return spark.table(table_name(database, GOLD_TABLE))
 
 
-def publish(spark: SparkSession, database: str, destination: str) -> str:
+def publish(spark: SparkSession, database: str, destination: str, unless_current: bool = False) -> str:
     """Replace the snapshot of gold under ``destination``, and return the folder to read."""
-    return export_snapshot(read_gold(spark, database), destination, GOLD_TABLE)
+    gold = read_gold(spark, database)
+    return export_snapshot(gold, destination, GOLD_TABLE, unless_current=unless_current)
 
 
 def _in_role(countries: DataFrame, role: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tierflow.sources.feed import Feed
 from tierflow.storage.evolving import EvolvingTable
 from tierflow.storage.filesystem import Location
+from tierflow.storage.partitioned import ByColumnsTable
 from tierflow.storage.tables import AppendTable, SnapshotTable, Table
 
 T = TypeVar("T", bound=Table)
@@ -31,7 +32,9 @@ class Lakehouse:
         folder = self.folder("bronze", feed.folder_name)
         return EvolvingTable(self.spark, self.database, feed.table_in("bronze"), folder.uri)
 
-    def silver(self, feed: Feed, new_build: bool = False) -> SnapshotTable | AppendTable:
+    def silver(
+        self, feed: Feed, new_build: bool = False
+    ) -> SnapshotTable | AppendTable | ByColumnsTable:
         """A feed's clean rows, in the newest build or in one that starts afresh.
 
         A build is a folder with its own rows, progress and remembered rows, so starting one
@@ -40,8 +43,10 @@ class Lakehouse:
         builds = self.folder("silver", feed.folder_name)
         newest = max((int(name.partition("-")[2]) for name in builds.children()), default=1)
         folder = builds / f"build-{newest + new_build:04d}"
-        kind = SnapshotTable if feed.keys else AppendTable
-        return kind(self.spark, self.database, feed.table_in("silver"), folder.uri)
+        place = self.spark, self.database, feed.table_in("silver"), folder.uri
+        if feed.partition_by:
+            return ByColumnsTable(*place, feed.partition_by)
+        return SnapshotTable(*place) if feed.keys else AppendTable(*place)
 
     def table(self, kind: type[T], area: str, name: str, **settings) -> T:
         """Any other table, stored under ``area/name``."""

@@ -20,9 +20,9 @@ from tierflow.plans.lakehouse import Lakehouse
 from tierflow.sources.feed import Dating, Feed
 from tierflow.storage.scratch import stored_briefly
 from tierflow.storage.tables import AppendTable, Table, batch_label
-from tierflow.streaming.dedup import drop_seen
+from tierflow.streaming.memory import SeenRows
 from tierflow.streaming.merge import upsert_stream
-from tierflow.streaming.runner import DRAIN, LiveStreams, Trigger, for_each_batch, held
+from tierflow.streaming.runner import DRAIN, LiveStreams, Trigger, for_each_batch
 
 _VERSION_DAY = "_version_day"
 _OPTIONAL = "optional"
@@ -68,16 +68,18 @@ def load_silver(lake: Lakehouse, feed: Feed, trigger: Trigger = DRAIN) -> Stream
     target = lake.silver(feed)
     rows = clean_stream(lake, feed, target, trigger)
     if not feed.keys:
-        return _append_unseen(rows, target, trigger)
-    order_by = [_VERSION_DAY, *feed.order_by]
+        return _append_unseen(rows.drop(LOAD_DATE), target, trigger)
+    own_order = [name for name in feed.order_by if name in rows.columns]
+    order_by = [_VERSION_DAY, *own_order]
     if feed.dating is Dating.FIRST_LOAD:
         # The aggregate's state remembers every version, and reports a resent one under its old day.
         versions = first_sightings(rows).withColumnRenamed(FIRST_DAY, _VERSION_DAY)
     elif feed.dating is Dating.EACH_LOAD:
         versions = rows.withColumnRenamed(LOAD_DATE, _VERSION_DAY)
     else:
-        versions, order_by = rows.drop(LOAD_DATE), feed.order_by
-    return upsert_stream(versions, target, feed.keys, order_by, trigger)
+        versions, order_by = rows.drop(LOAD_DATE), own_order
+    incomplete = len(own_order) < len(feed.order_by)
+    return upsert_stream(versions, target, feed.keys, order_by, trigger, refuse_ties=incomplete)
 
 
 def load_silver_transactions(
@@ -93,16 +95,17 @@ def load_silver_transactions(
     ``after_write`` gets a batch's number once its rows are stored, before its progress is.
     """
     target = lake.silver(feed)
-    payments = drop_seen(clean_stream(lake, feed, target, trigger).drop(LOAD_DATE))
+    payments = clean_stream(lake, feed, target, trigger).drop(LOAD_DATE)
+    seen = SeenRows(target, payments.schema)
 
     def all_reports() -> DataFrame:
         return clean_table(lake, reports, target).drop(LOAD_DATE)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with held(batch), stored_briefly(batch.select("id").distinct()) as ids:
+        with seen.unseen(batch, batch_id) as unseen:
             # If the ids are few, Spark broadcasts them and the reports aren't shuffled.
-            relevant = join_skewed(all_reports(), ids, "id", "left_semi")
-            target.append(batch_label(batch_id), label_payments(batch, relevant.distinct()))
+            relevant = join_skewed(all_reports(), unseen.select("id").distinct(), "id", "left_semi")
+            target.append(batch_label(batch_id), label_payments(unseen, relevant.distinct()))
         if after_write:
             after_write(batch_id)
 
@@ -170,12 +173,14 @@ def _cleaned_for(target: Table, feed: Feed, bronze: DataFrame) -> DataFrame:
 
 
 def _append_unseen(copies: DataFrame, target: AppendTable, trigger: Trigger) -> StreamingQuery:
+    seen = SeenRows(target, copies.schema)
+
     def append(batch: DataFrame, batch_id: int) -> None:
-        target.append(batch_label(batch_id), batch)
+        with seen.unseen(batch, batch_id) as unseen:
+            target.append(batch_label(batch_id), unseen)
 
-    unseen = drop_seen(copies.drop(LOAD_DATE))
-    _create(target, unseen.schema)
-    return for_each_batch(unseen, target, append, trigger)
+    _create(target, copies.schema)
+    return for_each_batch(copies, target, append, trigger)
 
 
 def _create(target: AppendTable, schema: StructType) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tierflow.functions.hashing import FINGERPRINT, fingerprint, row_hash
+from tierflow.functions.hashing import FINGERPRINT, row_hash
 from tierflow.functions.sql import columns, exprs, quoted
 from tierflow.operators.audit_columns import LOAD_DATE, content_of
 from tierflow.operators.cleaning import CleaningRules
@@ -13,9 +13,10 @@ from tierflow.operators.multisets import repeat_rows
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.sources.feed import Feed
 from tierflow.storage.evolving import EvolvingTable
-from tierflow.storage.scratch import RollingResult
+from tierflow.storage.scratch import stored_briefly
 from tierflow.storage.tables import AppendTable, batch_label
-from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch, held
+from tierflow.streaming.memory import SeenRows
+from tierflow.streaming.runner import DRAIN, Trigger, for_each_batch
 
 
 def quarantine_table(lake: Lakehouse, feed: Feed) -> EvolvingTable:
@@ -34,21 +35,25 @@ def quarantine(lake: Lakehouse, feed: Feed, trigger: Trigger = DRAIN) -> Streami
     stream = lake.bronze(feed).scan(trigger.reader(lake.spark))
     judged = accepted.pin_input(feed.name, feed.declared_schema() or content_of(stream.schema))
     clean_values = _clean_values(judged, feed.cleaning)
-    scratch = RollingResult(lake.spark)
+    seen = SeenRows(accepted, stream.selectExpr(*clean_values).schema)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        with held(_judge(batch, judged, feed.cleaning)) as marked:
-            decided = _choose_survivors(marked, accepted.read(), scratch)
-            # Accepted rows go last: once they are stored, a replay would take them for copies.
-            removed.append(batch_label(batch_id), _removed_rows(decided, batch.columns))
-            accepted.append(batch_label(batch_id), decided.where("_kept").selectExpr(*clean_values))
+        with stored_briefly(_judge(batch, judged, feed.cleaning, seen)) as marked:
+            claims = marked.where("_fault IS NULL")
+            taken = seen.memory.recall(batch_id, claims, FINGERPRINT)
+            with stored_briefly(_contested(claims, taken)) as contested:
+                decided = _choose_survivors(marked, contested)
+                kept = decided.where("_kept")
+                removed.append(batch_label(batch_id), _removed_rows(decided, batch.columns))
+                accepted.append(batch_label(batch_id), kept.selectExpr(*clean_values))
+                seen.memory.remember(batch_id, kept)
 
     removed.create(StructType([*stream.schema]).add("reason", "string").add("bad_column", "string"))
     accepted.create(stream.selectExpr(*clean_values).schema)
     return for_each_batch(stream, accepted, route, trigger)
 
 
-def _judge(rows: DataFrame, judged: StructType, rules: CleaningRules) -> DataFrame:
+def _judge(rows: DataFrame, judged: StructType, rules: CleaningRules, seen: SeenRows) -> DataFrame:
     """Each distinct bronze row with its number of copies, its fault and its clean form's print.
 
     Only the ``judged`` columns decide. From here on, identical rows travel as one.
@@ -61,21 +66,24 @@ def _judge(rows: DataFrame, judged: StructType, rules: CleaningRules) -> DataFra
         # Earlier loads rank first. The hash decides between spellings of a row on the same day.
         f"unix_date({LOAD_DATE}) * {2**64}BD + {row_hash(rows.schema)} AS _rank",
     )
-    return marked.selectExpr("* EXCEPT (_clean)", *fingerprint(judged, "_clean."))
+    return marked.selectExpr("* EXCEPT (_clean)", *seen.marks("_clean."))
 
 
-def _choose_survivors(marked: DataFrame, accepted: DataFrame, scratch: RollingResult) -> DataFrame:
-    """Add ``_kept``: true for the first-ranked form of each clean row that isn't accepted yet."""
-    claims = marked.where("_fault IS NULL").select(*FINGERPRINT, "_rank")
-    taken = accepted.selectExpr(*fingerprint(accepted.schema), "NULL AS _rank")
-    contested = (
-        claims.union(taken)
+def _contested(claims: DataFrame, taken: DataFrame) -> DataFrame:
+    """The clean forms that several rows claim, or that an earlier batch has accepted."""
+    return (
+        claims.select(*FINGERPRINT, "_rank")
+        .unionByName(taken, allowMissingColumns=True)
         .groupBy(*FINGERPRINT)
         .agg(*exprs("count(*) AS _claims", "count(_rank) AS _new", "min(_rank) AS _best"))
         .where("_claims > 1")
     )
+
+
+def _choose_survivors(marked: DataFrame, contested: DataFrame) -> DataFrame:
+    """Add ``_kept``: true for the first-ranked form of each clean row that isn't accepted yet."""
     wins = "_claims IS NULL OR _claims = _new AND _rank = _best"
-    decided = join_skewed(marked, scratch.replace(contested), FINGERPRINT, "left")
+    decided = join_skewed(marked, contested, FINGERPRINT, "left")
     return decided.selectExpr("*", f"_fault IS NULL AND ({wins}) AS _kept")
 
 

@@ -61,12 +61,18 @@ class CsvFormat:
         return texts.selectExpr(*values, f"{' OR '.join(misfits)} AS {MALFORMED}", SOURCE_FILE)
 
     def read_new(
-        self, spark: SparkSession, files: Sequence[str], known: StructType, declared: int
+        self,
+        spark: SparkSession,
+        files: Sequence[str],
+        known: StructType,
+        declared: int,
+        pinned: StructType,
     ) -> DataFrame | None:
         """Read files that may bring more columns, or wider types, than are known so far.
 
         The first ``declared`` columns keep their types. Beyond those, a file gives only the fields
-        that its header names. Returns None if all the files are blank.
+        that its header names, under their ``pinned`` types. The others are text if any column is
+        declared, and otherwise inferred. Returns None if all the files are blank.
         """
         names = known.fieldNames()
         files_by_width: dict[int, list[str]] = {}
@@ -87,8 +93,10 @@ class CsvFormat:
             return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
         undeclared = names[declared : max(files_by_width)]
-        inferred = _infer(read_as(as_text(names)), undeclared, known) if undeclared else []
-        return read_as(StructType([*known[:declared], *inferred]))
+        free = [] if declared else [name for name in undeclared if name not in pinned.names]
+        inferred = _infer(read_as(as_text(names)), free, known) if free else []
+        typed = {column.name: column for column in (*as_text(undeclared), *inferred, *pinned)}
+        return read_as(StructType([*known[:declared], *map(typed.get, undeclared)]))
 
     def infer_schema(self, spark: SparkSession, folder: str) -> StructType:
         """The sanitised header of a folder's first file, with types that fit every file."""

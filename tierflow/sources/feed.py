@@ -34,13 +34,17 @@ class Feed:
         folder: Its folder under the source path and in each tier. By default, its name.
         table: Its tables' name after ``bronze_`` or ``silver_``. By default, its name.
         schema: Columns with fixed types, which are also what silver takes. Inferred if absent.
-        evolve: Whether bronze takes columns beyond the schema. If not, nothing is inferred.
+        evolve: Whether bronze takes columns beyond the schema. If not, nothing is inferred. CSV
+            fields beyond a schema are kept as text, so that no code loses its leading zeros.
+        pinned: Fixed types for any other columns, by name, wherever and whenever files have them.
         trace_files: Whether bronze rows name the file and the batch that brought them.
         cleaning: The rules for silver.
         keys: If given, silver keeps one row per key. Otherwise it keeps every distinct row.
         dating: Whether load dates rank the versions of a key.
         order_by: Columns that rank them next. The remaining columns settle ties. With neither
             dating nor ordering, a later batch wins, and a batch with two versions is refused.
+            If the files lack one of these columns, versions that tie without it are refused too.
+        partition_by: Columns by whose values silver is stored, so that one can be read alone.
     """
 
     name: str
@@ -49,11 +53,13 @@ class Feed:
     table: str | None = None
     schema: StructType | str | None = None
     evolve: bool = True
+    pinned: StructType | str | None = None
     trace_files: bool = False
     cleaning: CleaningRules = STRICT
     keys: tuple[str, ...] = ()
     dating: Dating = Dating.FIRST_LOAD
     order_by: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
     def __post_init__(self):
         if not self.evolve and not self.schema:
@@ -68,3 +74,6 @@ class Feed:
 
     def declared_schema(self) -> StructType:
         return as_schema(self.schema) if self.schema else StructType()
+
+    def pinned_types(self) -> StructType:
+        return as_schema(self.pinned) if self.pinned else StructType()

@@ -5,10 +5,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tierflow.functions.names import refuse_clashes, sanitise
-from tierflow.functions.sql import quoted
+from tierflow.functions.sql import literal, quoted
 from tierflow.operators.audit_columns import CORRUPT_RECORD, SOURCE_FILE, content_of
 from tierflow.operators.schemas import wider_type
 from tierflow.sources.files import SOURCE, WHOLE_FOLDER, Reader, exact_paths
@@ -16,8 +16,20 @@ from tierflow.sources.files import SOURCE, WHOLE_FOLDER, Reader, exact_paths
 # Spark's parser accepts these departures from standard JSON unless told not to.
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Parsers stop after a line's first value and ignore the rest. Inside brackets the rest shows.
-ONE_OBJECT = r"btrim(value, ' \t') LIKE '{%}' AND json_array_length('[' || value || ']') <=> 1"
+# Parsers stop after a line's first value and ignore the rest. Inside a list the rest shows.
+ONE_OBJECT = r"btrim(value, ' \t') LIKE '{%}' AND json_array_length('[' || value || ',0]') <=> 2"
+
+
+def is_valid_json(text: str) -> str:
+    """SQL for whether text is exactly one standard JSON value, of any kind. Keys may repeat.
+
+    Only such a text can stand both as an item of a list and as a value in an object.
+    """
+    options = ", ".join(literal(part) for option in _STANDARD_JSON.items() for part in option)
+    in_object = f"""'{{"line":' || {text} || ',"end":true}}'"""
+    parsed = f"from_json({in_object}, 'end boolean, {CORRUPT_RECORD} string', map({options}))"
+    in_list = f"json_array_length('[' || {text} || ',0]') <=> 2"
+    return f"({in_list} AND {parsed} <=> struct(true AS end, string(NULL) AS {CORRUPT_RECORD}))"
 
 
 def read_lines(reader: Reader, paths: str | list[str]) -> DataFrame:
@@ -49,7 +61,7 @@ class JsonFormat:
         lines = read_lines(reader, paths).selectExpr("value", SOURCE)
         parsed = lines.select("*", F.inline_outer(F.array(outcome)))
         # The parser reports ill-typed values like bad syntax. Only such lines get a second look.
-        well_formed = f"record.{CORRUPT_RECORD} IS NULL OR try_parse_json(value) IS NOT NULL"
+        well_formed = f"record.{CORRUPT_RECORD} IS NULL OR {is_valid_json('value')}"
         values = [
             f"if(valid, record.{quoted(key)}, NULL) AS {quoted(sanitise(key))}"
             for key in schema.names
@@ -59,11 +71,16 @@ class JsonFormat:
         return checked.selectExpr(*values, corrupt, SOURCE_FILE)
 
     def read_new(
-        self, spark: SparkSession, files: Sequence[str], known: StructType, declared: int
+        self,
+        spark: SparkSession,
+        files: Sequence[str],
+        known: StructType,
+        declared: int,
+        pinned: StructType,
     ) -> DataFrame:
         """Read files that may bring more keys, or wider types, than are known so far.
 
-        The first ``declared`` columns keep their types.
+        The first ``declared`` columns keep their types, and ``pinned`` ones get theirs.
         """
         found = self.infer_schema(spark, exact_paths(files))
         refuse_clashes(found.names)
@@ -72,15 +89,23 @@ class JsonFormat:
         for key in found:
             name = sanitise(key.name)
             data_type = keys.get(name, key).dataType
-            if name not in fixed:
+            if name in pinned.names:
+                data_type = pinned[name].dataType
+            elif name not in fixed:
                 data_type = wider_type(data_type, key.dataType)
             keys[name] = StructField(key.name, data_type)
         return self.read(spark.read, exact_paths(files), StructType(list(keys.values())))
 
     def infer_schema(self, spark: SparkSession, paths: str | list[str]) -> StructType:
-        """Every key that has a value somewhere, as it is written, with a type that fits all."""
-        reader = spark.read.options(**WHOLE_FOLDER, **self._parser_options())
-        return content_of(reader.json(paths, dropFieldIfAllNull=True).schema)
+        """Every key that has a value in a whole line, as it is written, with a type that fits all.
+
+        Read as files, a line with more after its object would count too. Python's reader takes
+        chosen lines only through Python workers, so they are handed over within the JVM.
+        """
+        lines = read_lines(spark.read, paths).where(ONE_OBJECT)
+        strings = getattr(lines._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        reader = spark.read.options(**self._parser_options(), dropFieldIfAllNull=True)
+        return _each_key_once(content_of(DataFrame(reader._jreader.json(strings), spark).schema))
 
     def query_in_place(self, spark: SparkSession, folder: str) -> DataFrame:
         """A folder's objects under their inferred types, without a table."""
@@ -90,3 +115,13 @@ class JsonFormat:
 
     def _parser_options(self) -> dict[str, str]:
         return {**_STANDARD_JSON, **self.options, "columnNameOfCorruptRecord": CORRUPT_RECORD}
+
+
+def _each_key_once(inferred: DataType) -> DataType:
+    """Merge the fields that Spark infers for a key that one object has twice."""
+    if isinstance(inferred, ArrayType):
+        return ArrayType(_each_key_once(inferred.elementType))
+    if isinstance(inferred, StructType):
+        keys = [StructField(key.name, _each_key_once(key.dataType)) for key in inferred]
+        return wider_type(StructType(), StructType(keys))
+    return inferred

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierflow.functions.sql import listed, literal, quoted, schema_sql
-from tierflow.storage.export import export_snapshot
+from tierflow.storage.export import export_snapshot, settled_snapshot
 from tierflow.storage.filesystem import Location
 
 
@@ -82,15 +82,32 @@ def replace_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def replace_table(rows: DataFrame, database: str, table: str, under: str | None = None) -> None:
-    """Replace the rows and the schema of a table. Readers see a gap while it is written.
+def replace_table(
+    rows: DataFrame,
+    database: str,
+    table: str,
+    under: str | None = None,
+    unless_current: bool = False,
+) -> None:
+    """Replace the rows and the schema of a table, as :func:`export_snapshot` does for a folder.
 
     Its folder lies under the given path, or else under the database's own.
     """
     spark = rows.sparkSession
-    create_database(spark, database)
-    parent = under or unquote(spark.catalog.getDatabase(_namespace(database)).locationUri)
-    repoint(spark, table_name(database, table), export_snapshot(rows, parent, table), rows.schema)
+    parent = _parent_folder(spark, database, under)
+    folder = export_snapshot(rows, parent.uri, table, unless_current=unless_current)
+    repoint(spark, table_name(database, table), folder, rows.schema)
+
+
+def recover_table(
+    spark: SparkSession, database: str, table: str, under: str | None = None
+) -> DataFrame | None:
+    """Register and return a table that :func:`replace_table` stored, if there is one."""
+    folder = settled_snapshot(_parent_folder(spark, database, under), table)
+    if not folder.children():
+        return None
+    register(spark, table_name(database, table), folder.uri)
+    return spark.table(table_name(database, table))
 
 
 def preview(spark: SparkSession, database: str, table: str, rows: int = 5) -> DataFrame:
@@ -100,6 +117,12 @@ def preview(spark: SparkSession, database: str, table: str, rows: int = 5) -> Da
     return content.limit(rows)
 
 
+def _parent_folder(spark: SparkSession, database: str, under: str | None) -> Location:
+    create_database(spark, database)
+    own = unquote(spark.catalog.getDatabase(_namespace(database)).locationUri)
+    return Location(spark, under or own)
+
+
 def _namespace(database: str) -> str:
     return ".".join(map(quoted, database.split(".")))
 

@@ -1,53 +1,41 @@
 """A table partitioned by day, where a write costs only the days that it touches."""
 
-import json
 from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tierflow.functions.sql import quoted
 from tierflow.operators.joins import without_rows
-from tierflow.storage import catalog
-from tierflow.storage.scratch import cut_lineage
-from tierflow.storage.tables import Table
+from tierflow.storage.partitioned import NULL_PARTITION, PartitionedTable
 
 Day = date | None
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-
-class DailyTable(Table):
+class DailyTable(PartitionedTable):
     """Rows stored in one folder per value of a date column. Null dates share a folder."""
 
     def __init__(
         self, spark: SparkSession, database: str, table: str, path: str, day: str = "event_day"
     ):
-        super().__init__(spark, database, table, path)
+        super().__init__(spark, database, table, path, [day])
         self.day = day
 
     def stored_days(self) -> list[Day]:
         """The partitions that exist."""
         values = (name.partition("=")[2] for name in self.data.children())
-        return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
+        return [None if value == NULL_PARTITION else date.fromisoformat(value) for value in values]
 
     def days_in(self, rows: DataFrame) -> list[Day]:
-        """The partitions that rows belong to. The calendar bounds their number."""
-        return [row[0] for row in rows.select(self.day).distinct().collect()]
+        """The partitions that rows belong to."""
+        return [day for (day,) in self.partitions_in(rows)]
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
-        """The rows of some days. The files of other days aren't opened."""
-        dates = ", ".join(f"DATE'{day}'" for day in days if day is not None)
-        tests = [f"{quoted(self.day)} IN ({dates})"] if dates else []
-        if None in days:
-            tests.append(f"{quoted(self.day)} IS NULL")
-        return self.read().where(" OR ".join(tests) or "false")
+        """The rows of some days. The files of other days aren't listed."""
+        return self.read_partitions(list(zip(days)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
-        self._writer(rows).mode("append").parquet(self.data.uri)
-        self.spark.catalog.recoverPartitions(self.name)
+        self._add(rows)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add those of some distinct rows that aren't stored yet.
@@ -55,9 +43,9 @@ class DailyTable(Table):
         This can be repeated, even after a write that stopped halfway.
         """
         if self.stored_days():
-            rows = cut_lineage(rows)
-            rows = without_rows(rows, self.read_days(self.days_in(rows)))
-        self.append(rows)
+            self._add_missing(rows)
+        else:
+            self._add(rows)
 
     def upsert(self, label: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace or insert rows by key. Keys must be unique and must determine the day."""
@@ -66,41 +54,5 @@ class DailyTable(Table):
         self.replace_days(label, days, kept.unionByName(changes))
 
     def replace_days(self, label: str, days: Collection[Day], rows: DataFrame) -> None:
-        """Make rows the whole content of some days, once per label.
-
-        The rows usually derive from the days that they replace. So they are first stored aside,
-        and a write that stops halfway is finished from that copy on the next call.
-        """
-        receipt, done = self._receipts / label, self._receipts / f"{label}.done"
-        if done.exists():
-            return
-        attempt = None
-        if not receipt.exists():
-            attempt = self._staging.new_child(label)
-            rows.write.parquet(attempt.uri)
-            folders = [self._folder_name(day) for day in days]
-            receipt.write_text(json.dumps({"rows": attempt.name, "folders": folders}))
-        plan = json.loads(receipt.read_text())
-        staged = self.spark.read.schema(rows.schema).parquet((self._staging / plan["rows"]).uri)
-        self._overwrite(staged, plan["folders"])
-        done.write_text("")
-        if attempt is not None:
-            attempt.discard()
-
-    def _overwrite(self, rows: DataFrame, folders: Collection[str]) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.data.uri)
-        # A dynamic overwrite passes over the days that are left without rows.
-        for emptied in set(folders) - set(map(self._folder_name, self.days_in(rows))):
-            rows.drop(self.day).limit(0).write.mode("overwrite").parquet((self.data / emptied).uri)
-        self.spark.catalog.recoverPartitions(self.name)
-
-    def _writer(self, rows: DataFrame):
-        # Rebalancing gives each day few files, and spreads a very large day over many tasks.
-        return rows.hint("rebalance", self.day).write.partitionBy(self.day)
-
-    def _folder_name(self, day: Day) -> str:
-        return f"{self.day}={day or _NULL_PARTITION}"
-
-    def _register(self, schema: StructType) -> None:
-        catalog.create_table(self.spark, self.name, self.data.uri, schema, [self.day])
+        """Make rows the whole content of some days, once per label."""
+        self.replace_partitions(label, list(zip(days)), rows)

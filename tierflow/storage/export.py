@@ -1,28 +1,61 @@
 """Snapshots in plain folders, which can be read without the producer's catalog."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
+from tierflow import __version__
 from tierflow.storage.filesystem import Location
 
 
 def export_snapshot(
-    rows: DataFrame, destination: str, name: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    destination: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    unless_current: bool = False,
 ) -> str:
-    """Write rows as plain Parquet to ``destination/name``, in place of the previous snapshot.
+    """Write rows as plain Parquet to ``destination/name``, and return that folder's path.
+
+    The previous snapshot stays readable until the new one is complete in a hidden spare folder. The
+    two then change places, so at most two copies exist. With ``unless_current``, nothing is written
+    if the snapshot was made from the very files that the rows come from.
 
     A marker beside the folder records that it is an export. A folder with content and no marker
-    belongs to somebody else and is refused. Returns the folder's path.
+    belongs to somebody else and is refused.
     """
     parent = Location(rows.sparkSession, destination)
-    folder, marker = parent / name, parent / f"_{name}.export"
+    folder, marker = settled_snapshot(parent, name), parent / f"_{name}.export"
     if not marker.exists():
         if folder.children():
             raise FileExistsError(f"{folder.uri} holds files that no export wrote")
         marker.write_text("")
+    origin, recorded_origin = _origin_of(rows) if unless_current else "", folder / "_origin"
+    if origin and recorded_origin.exists() and recorded_origin.read_text() == origin:
+        return folder.uri
+
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(folder.uri)
-    return folder.uri
+    spare = parent.written_child(f"_{name}.spare", rows.write.partitionBy(*partition_by))
+    (spare / recorded_origin.name).write_text(origin)
+    if folder.exists():
+        folder.move_to(parent / f"_{name}.leaving")
+    spare.move_to(folder)
+    return settled_snapshot(parent, name).uri
+
+
+def settled_snapshot(parent: Location, name: str) -> Location:
+    """A snapshot's folder, after finishing a change of places that was interrupted."""
+    folder, spare, leaving = parent / name, parent / f"_{name}.spare", parent / f"_{name}.leaving"
+    if leaving.exists():
+        if not folder.exists():
+            spare.move_to(folder)
+        leaving.move_to(spare)
+    return folder
+
+
+def _origin_of(rows: DataFrame) -> str:
+    """A digest of what rows are made from. Spark never gives two files the same name."""
+    parts = [__version__, rows.schema.json(), *sorted(rows.inputFiles())]
+    return sha256("\n".join(parts).encode()).hexdigest()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Location:
@@ -77,8 +77,16 @@ class Location:
         child._made_here, child._fs = True, self._fs
         return child
 
+    def written_child(self, name: str, writer: DataFrameWriter) -> Location:
+        """A working folder with a fixed name, once Spark has made some Parquet its whole content."""
+        child = self / name
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(child.uri)
+        child._made_here = True
+        return child
+
     def discard(self) -> None:
-        """Remove a path that :meth:`new_child` gave out. No other path can be removed."""
+        """Remove a child that this run made or wrote. No other path can be removed."""
         if not self._made_here:
             raise PermissionError(f"{self.uri} was not made by this run")
         self._fs.delete(self._path, True)

@@ -13,11 +13,13 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tierflow.functions.sql import quoted
 from tierflow.sources.files import WHOLE_FOLDER
 from tierflow.storage import catalog
 from tierflow.storage.filesystem import Location
 
 _STREAMED = "batch-"
+_TURNS = ("even", "odd")
 
 
 def batch_label(batch_id: int) -> str:
@@ -63,6 +65,11 @@ class Table:
         self._refresh()
         return self.spark.table(self.name)
 
+    def stored_rows(self) -> DataFrame | None:
+        """The table as it is now, read without the catalog; None if it was never created."""
+        schema = self.stored_schema()
+        return None if schema is None else self._files().selectExpr(*self._shown(schema))
+
     def pin_input(self, source: str, schema: StructType) -> StructType:
         """The columns this table takes from a source: those offered when it first asked."""
         pin = self.folder / "inputs" / f"{source}.json"
@@ -78,6 +85,12 @@ class Table:
             return True
         return bool((self.data / "_spark_metadata").children())
 
+    def _files(self) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema()).parquet(self.data.uri)
+
+    def _shown(self, schema: StructType) -> list[str]:
+        return [quoted(name) for name in schema.names if not name.startswith("_")]
+
     def _refresh(self) -> None:
         if self.spark.catalog.tableExists(self.name):
             self.spark.catalog.refreshTable(self.name)
@@ -113,6 +126,9 @@ class AppendTable(Table):
         """The rows that were added under a label."""
         return self.spark.read.schema(self.stored_schema()).parquet((self.data / label).uri)
 
+    def _files(self) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema()).parquet(self.data.uri, **WHOLE_FOLDER)
+
     def _register(self, schema: StructType) -> None:
         catalog.repoint(self.spark, self.name, self.data.uri, schema, WHOLE_FOLDER)
 
@@ -120,41 +136,38 @@ class AppendTable(Table):
 class SnapshotTable(Table):
     """A table that each batch rewrites. Its name switches to the new version in one step.
 
-    Columns whose names start with an underscore are stored for the next batch, but the catalog
-    doesn't show them.
+    Versions take turns in two folders, so the one before the newest stays for readers that are still
+    on it, and no older one piles up. Columns whose names start with an underscore are stored for the
+    next batch, but the catalog doesn't show them.
     """
 
-    _VERSIONS_KEPT = 2
-
-    def __init__(self, spark: SparkSession, database: str, table: str, path: str):
-        super().__init__(spark, database, table, path)
-        self._written: list[Location] = []
-
     def current(self) -> DataFrame:
         """The newest complete version, with its hidden columns."""
-        return self.spark.read.schema(self.stored_schema()).parquet(self._newest().uri)
+        return self._files()
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make rows the table's content, unless the newest version has this label already."""
-        if not self._newest().name.startswith(label):
-            version = self.data.new_child(label)
-            rows.write.parquet(version.uri)
-            self._written.append(version)
+        number, newest_label = self._newest_version()
+        if label != newest_label:
+            version = self.data.written_child(_TURNS[(number + 1) % 2], rows.write)
+            (version / "_version").write_text(json.dumps([number + 1, label]))
         self._register(self.stored_schema())
-        # The version before the newest stays, for readers that are still on it.
-        while len(self._written) > self._VERSIONS_KEPT:
-            self._written.pop(0).discard()
 
-    def obsolete_paths(self) -> list[str]:
-        """Versions that earlier runs left behind, for a retention job to remove."""
-        newest = self._newest().name
-        return [(self.data / name).uri for name in self.data.children() if name < newest]
+    def holds_streamed_batches(self) -> bool:
+        return self._newest_version()[1].startswith(_STREAMED)
+
+    def _newest_version(self) -> tuple[int, str]:
+        """The number, from 1, and the label of the newest complete version."""
+        records = (self.data / turn / "_version" for turn in _TURNS)
+        versions = [tuple(json.loads(record.read_text())) for record in records if record.exists()]
+        return max(versions, default=(0, ""))
 
     def _newest(self) -> Location:
-        for name in reversed(self.data.children()):
-            if (self.data / name / "_SUCCESS").exists():
-                return self.data / name
-        return self.folder / "empty"
+        number, _ = self._newest_version()
+        return self.data / _TURNS[number % 2] if number else self.folder / "empty"
+
+    def _files(self) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema()).parquet(self._newest().uri)
 
     def _record_schema(self, schema: StructType) -> None:
         (self.folder / "empty").make_folder()

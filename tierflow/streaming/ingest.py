@@ -46,8 +46,8 @@ def ingest(
 
     def append_files(listing: DataFrame, batch_id: int) -> None:
         files = [row.path for row in listing.collect()]
-        known = content_of(target.schema())
-        rows = feed.format.read_new(spark, files, known, len(declared)) if files else None
+        known, pinned = content_of(target.schema()), feed.pinned_types()
+        rows = feed.format.read_new(spark, files, known, len(declared), pinned) if files else None
         if rows is not None:
             append_rows(rows, batch_id)
 

@@ -85,19 +85,6 @@ def for_each_batch(
     return _run(writer, target, trigger)
 
 
-@contextmanager
-def held(batch: DataFrame) -> Iterator[DataFrame]:
-    """Cache a micro-batch that several plans read, each of them once.
-
-    A second use within one plan misses the cache and runs the stream's stateful steps again. For
-    that, see :func:`~tierflow.storage.scratch.stored_briefly`.
-    """
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 class LiveStreams:
     """Streams that run together, upstream first. Leaving the ``with`` block stops them all."""
 
