@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tierflow.landing.feeds import PARTNER_PAYMENTS
 from tierflow.operators.cleaning import clean
 from tierflow.plans.feeds import COUNTRIES, CUSTOMERS, FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.lakehouse import Lakehouse
@@ -160,9 +161,16 @@ def write_awkward_recording(folder: Path, seed: int = 7) -> str:
             [stamp(0), stamp(1)],
         ],
         COUNTRIES.name: [["Aria", "Brel"], codes, range(14), [0.0, 48.5, nan], [0.0, 180.0]],
+        PARTNER_PAYMENTS.name: [
+            range(900),
+            [None] * 300 + list(range(-10, 100)),
+            *[accounts[:5]] * 2,
+            money,
+            times,
+        ],
     }
     sizes = [(TRANSACTIONS, 900), (FRAUD_REPORTS, 200), (CUSTOMERS, 250), (COUNTRIES, 60)]
-    for feed, size in sizes:
+    for feed, size in [*sizes, (PARTNER_PAYMENTS, 1200)]:
         rows = [[draw.choice(domain) for domain in domains[feed.name]] for _ in range(size)]
         for row in draw.sample(rows[1:], size // 10):
             position = draw.randrange(len(row))
@@ -171,4 +179,8 @@ def write_awkward_recording(folder: Path, seed: int = 7) -> str:
         dated = [(*row, day(draw.choice([0, 1, 2, 6, 7, 13, 14, 20]))) for row in rows]
         table = arrow_table(dated, f"{feed.schema}, ingestion_date date")
         pq.write_table(table, folder / f"raw_{feed.name}.parquet")
+    choices = [[*codes, None], [*codes, None], [True, True, True, False, None], [day(0), day(1)]]
+    decisions = [tuple(map(draw.choice, choices)) for _ in range(30)]
+    schema = "wrong_code string, right_code string, approved boolean, decided_on date"
+    pq.write_table(arrow_table(decisions, schema), folder / "country_code_fixes.parquet")
     return str(folder)

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import add_to_bronze, clean_payments, customer, frame, payment, report
+from tests.builders import add_to_bronze, clean_payments, customer, day, frame, payment, report
 from tests.support import forget_catalog, rows_of
 from tierflow.cli import main
 from tierflow.errors import ColumnClash, RefreshFailed
@@ -11,6 +11,7 @@ from tierflow.plans.gold import GOLD_TABLE, widen_payments
 from tierflow.plans.queries import table_preview
 from tierflow.plans.refresh import refresh
 from tierflow.plans.tiers import Tiers
+from tierflow.quality.queries import tier_reconciliation
 
 COUNTRY_LINES = (
     "country,alpha3 code,numeric code,lat (avg),long (avg)",
@@ -77,7 +78,8 @@ def test_stages_run_as_separate_commands(lake, landing, command, capsys):
     command("gold")
     command("publish")
     assert rows_of(published(lake).select("id", "is_fraud")) == [(1, True), (2, False)]
-    assert rows_of(published(lake)) == rows_of(Tiers.stored(lake).gold)
+    tiers = Tiers.stored(lake)
+    assert rows_of(published(lake)) == rows_of(tiers.expected.gold) == rows_of(tiers.gold)
     command("preview", GOLD_TABLE)
     assert "countryLatDest_lat: double" in capsys.readouterr().out
 
@@ -96,3 +98,52 @@ def test_preview_gives_five_whole_rows(spark, recording):
     table = spark.read.parquet(f"{recording}/raw_transactions.parquet")
     shown = table_preview(spark, recording)
     assert shown.count() == 5 and shown.exceptAll(table).isEmpty()
+
+
+def deliver_all_feeds(landing, *payments):
+    landing.text(COUNTRIES, "a.csv", *COUNTRY_LINES)
+    landing.csv(CUSTOMERS, "a.csv", customer(1))
+    landing.csv(FRAUD_REPORTS, "a.csv", report(1, 1))
+    landing.json(TRANSACTIONS, "a.json", *payments)
+
+
+def test_audits_see_tables_that_lag_and_current_gold_is_not_rewritten(lake, landing, command):
+    def audited():
+        counts = tier_reconciliation(lake.spark, lake.storage)
+        return counts.groupBy().sum("clean_rows", "silver_rows", "gold_rows").first()
+
+    deliver_all_feeds(landing, payment(1))
+    for feed in ("transactions", "fraud_reports"):
+        command("bronze", feed, "--source", landing.source)
+    assert audited() == (1, 0, 0)
+    command("refresh", "--source", landing.source)
+    files = published(lake).inputFiles()
+    command("refresh", "--source", landing.source)
+    assert published(lake).inputFiles() == files
+
+    landing.json(TRANSACTIONS, "b.json", payment(2))
+    command("bronze", "transactions", "--source", landing.source)
+    assert audited() == (2, 1, 1)
+    command("silver", "transactions")
+    assert audited() == (2, 2, 1)
+
+
+def test_later_refreshes_keep_a_repair(spark, lake, landing, command, tmp_path):
+    deliver_all_feeds(landing, payment(1), payment(2, countryDest="xbb"))
+    command("refresh", "--source", landing.source)
+    schema = "wrong_code string, right_code string, approved boolean, decided_on date"
+    decisions = frame(spark, schema, ("xbb", "XBB", True, day(0)), ("XAA", "XBB", True, day(0)))
+    decisions.write.parquet(str(tmp_path / "decisions"))
+    command("repair", "--decisions", str(tmp_path / "decisions"))
+    landing.json(TRANSACTIONS, "b.json", payment(3, countryOrig="xbb"))
+    command("refresh", "--source", landing.source)
+    gold = published(lake).select("id", "countryOrig", "repaired")
+    assert rows_of(gold) == [(1, "XAA", False), (2, "XAA", True), (3, "XBB", True)]
+
+
+def test_a_real_folder_is_inspected_from_the_command_line(spark, landing, capsys):
+    landing.text(CUSTOMERS, "1.csv", "id;name", "1;Ona")
+    folder = landing.text(CUSTOMERS, "2.csv", "name;id", "Ona;1").parent
+    main(["inspect", str(folder), "--delimiter", ";", "--sample"])
+    shown = capsys.readouterr().out
+    assert "reordered" in shown and "1;Ona" in shown and "name: string" in shown

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.analytics import behaviour, estimates, fraud_patterns, reports
+from tierflow.analytics import behaviour, charges, estimates, fraud_patterns, reports
 from tierflow.analytics.profiles import risk_profiles
+from tierflow.landing.feeds import PARTNER_PAYMENTS
 from tierflow.operators.joins import join_skewed
 from tierflow.operators.sampling import stratified_sample
 from tierflow.plans.feeds import FRAUD_REPORTS, TRANSACTIONS
@@ -50,6 +51,16 @@ def pass_through_payments(spark: SparkSession, recording: str) -> DataFrame:
     return behaviour.pass_throughs(Tiers.recorded(spark, recording).timed_payments)
 
 
+def duplicate_charges(spark: SparkSession, recording: str, within: int = 600) -> DataFrame:
+    """Charges that were booked again under a new id minutes later, by us or by the partner."""
+    return charges.repeated_charges(_both_books(spark, recording), within)
+
+
+def recurring_payments(spark: SparkSession, recording: str) -> DataFrame:
+    """Standing orders and subscriptions in both banks' books, and when each is next due."""
+    return charges.regular_series(_both_books(spark, recording))
+
+
 def compromised_payees(spark: SparkSession, recording: str) -> DataFrame:
     """Per payee, how unusually many customers met their first fraud within a week of paying it."""
     tiers = Tiers.recorded(spark, recording)
@@ -89,3 +100,10 @@ def review_sample(spark: SparkSession, recording: str, seed: int = 0) -> DataFra
     payments = tiers.copies(TRANSACTIONS).select("kind", "id").distinct()
     unreviewed = join_skewed(payments, tiers.verdicts, "id", "left_anti")
     return stratified_sample(unreviewed, ["kind"], one_in=100, seed=seed)
+
+
+def _both_books(spark: SparkSession, recording: str) -> DataFrame:
+    tiers = Tiers.recorded(spark, recording)
+    ours = tiers.latest(TRANSACTIONS).selectExpr("'ours' AS source", "*")
+    theirs = tiers.latest(PARTNER_PAYMENTS).selectExpr("'partner' AS source", "*")
+    return ours.unionByName(theirs, allowMissingColumns=True)

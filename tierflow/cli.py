@@ -5,10 +5,12 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from inspect import signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tierflow.landing.feeds import INDICATORS, PARTNER_TRANSACTIONS
+from tierflow.landing.feeds import INDICATORS, PARTNER_PAYMENTS, PARTNER_TRANSACTIONS
+from tierflow.landing.inspection import inspect_folder
+from tierflow.maintenance.repair import repair_gold
 from tierflow.models.screening import train
 from tierflow.plans.bronze import load_bronze
 from tierflow.plans.feeds import PAYMENT_FEEDS, TRANSACTIONS, PaymentFeeds
@@ -24,17 +26,24 @@ from tierflow.plans.silver import (
 from tierflow.plans.tiers import Tiers
 from tierflow.registry import FOLLOWERS, all_queries
 from tierflow.session import build_session
+from tierflow.sources.csv_files import CsvFormat
 from tierflow.sources.feed import Feed
+from tierflow.sources.json_files import JsonFormat, read_lines
 from tierflow.storage.catalog import preview
 from tierflow.streaming.runner import Trigger
 
-OTHER_FEEDS = (INDICATORS, PARTNER_TRANSACTIONS)
+OTHER_FEEDS = (INDICATORS, PARTNER_PAYMENTS, PARTNER_TRANSACTIONS)
 
 ARGUMENTS = {
     "feed": {"choices": [feed.name for feed in (*PAYMENT_FEEDS, *OTHER_FEEDS)]},
     "job": {"choices": list(FOLLOWERS)},
     "table": {"help": "a table of the database"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "a query listed below"},
+    "folder": {"help": "any folder of landed files"},
+    "--format": {"choices": ["csv", "json"], "default": "csv"},
+    "--delimiter": {"default": ",", "help": "separates the fields of CSV files"},
+    "--sample": {"action": "store_true", "help": "also show five raw lines and the inferred schema"},
+    "--decisions": {"required": True, "help": "Parquet with decisions on wrong country codes"},
     "--source": {"required": True, "help": "holds one landing folder per feed"},
     "--storage": {"required": True, "help": "holds the tables and their progress"},
     "--database": {"required": True, "help": "where the tables are registered"},
@@ -113,13 +122,24 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
     preview(spark, _recovered(spark, args).database, args.table).show()
 
 
+def _inspect(spark: SparkSession, args: Namespace) -> None:
+    """Check the headers and records of a landing folder's files, without loading them."""
+    layout = JsonFormat() if args.format == "json" else CsvFormat(args.delimiter)
+    if args.sample:
+        read_lines(spark.read, args.folder).show(5, truncate=False)
+        print(layout.infer_schema(spark, args.folder).treeString())
+    _deliver(inspect_folder(spark, args.folder, layout), args, truncate=False)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Apply approved fixes of country codes to gold, now and in every later refresh."""
+    lake = _recovered(spark, args)
+    repair_gold(lake.database, spark.read.parquet(args.decisions), lake.folder("gold").uri)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query. Its input is only read."""
-    result = all_queries()[args.name](spark, args.input)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _deliver(all_queries()[args.name](spark, args.input), args, truncate=True)
 
 
 COMMANDS = {
@@ -133,6 +153,8 @@ COMMANDS = {
     "follow": (_follow, "job --storage --database --interval --max-files --max-lateness"),
     "train": (_train, "--storage --database"),
     "preview": (_preview, "table --storage --database"),
+    "inspect": (_inspect, "folder --format --delimiter --sample --output"),
+    "repair": (_repair, "--storage --database --decisions"),
     "query": (_query, "name --input --output"),
 }
 
@@ -154,6 +176,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.getActiveSession() or build_session(args.master), args)
 
 
+def _deliver(result: DataFrame, args: Namespace, truncate: bool) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=truncate)
+
+
 def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
     return Lakehouse(spark, args.storage, args.database)
 

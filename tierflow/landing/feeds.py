@@ -1,11 +1,20 @@
 """Feeds that are loaded beside the payment pipeline."""
 
-from tierflow.operators.cleaning import LENIENT
+from tierflow.operators.cleaning import LENIENT, CleaningRules
 from tierflow.sources.csv_files import CsvFormat
 from tierflow.sources.feed import Feed
 
 # Health figures. Nearly every row has empty fields, so the strict rules would leave nothing.
-INDICATORS = Feed("indicators", CsvFormat(), cleaning=LENIENT)
+# Names come from the header, but codes such as 004 must stay text whatever a delivery holds.
+INDICATORS = Feed(
+    "indicators",
+    CsvFormat(),
+    pinned="""MEASURE_CODE string, MEASURE_LABEL string, MEASURE_LINK string,
+        YEAR_CODE int, YEAR_LABEL string, COUNTRY_CODE string, COUNTRY_LABEL string,
+        AGE_BAND_CODE string, SEX_CODE string, Shown_Value string, Exact_Value string,
+        Low double, High double, Remarks string""",
+    cleaning=LENIENT,
+)
 
 # Payments from another bank. Tag rows would make every inferred type text, so none is inferred.
 PARTNER_TRANSACTIONS = Feed(
@@ -16,3 +25,13 @@ PARTNER_TRANSACTIONS = Feed(
         oldBalanceDest double, newBalanceDest double""",
     evolve=False,
 )
+
+# The clearing partner's own books. A booking may quote no payment of ours.
+PARTNER_PAYMENTS = Feed(
+    "partner_payments",
+    CsvFormat(),
+    schema="""id bigint, payment_id bigint, accountOrig string, accountDest string, amount double,
+        event_date string""",
+    cleaning=CleaningRules(optional=("payment_id",), unfilled=("payment_id",)),
+    keys=("id",),
+)

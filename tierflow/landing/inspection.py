@@ -2,15 +2,44 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.functions.names import sanitised
 from tierflow.functions.sql import exprs, literal
 from tierflow.functions.text import ascii_lower
-from tierflow.operators.audit_columns import CORRUPT_RECORD
+from tierflow.operators.audit_columns import CORRUPT_RECORD, SOURCE_FILE
 from tierflow.operators.joins import join_skewed
+from tierflow.operators.schemas import conform
 from tierflow.sources.csv_files import CsvFormat
-from tierflow.sources.json_files import ONE_OBJECT
+from tierflow.sources.files import SOURCE, WHOLE_FOLDER
+from tierflow.sources.json_files import JsonFormat, is_valid_json
+from tierflow.storage.scratch import materialise
+
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_FILE_REPORT = f"""{SOURCE_FILE} string, header_text string, verdict string, record_count bigint,
+    short_records bigint, long_records bigint, marker_records bigint, corrupt_records bigint"""
+
+
+def inspect_folder(spark: SparkSession, folder: str, layout: CsvFormat | JsonFormat) -> DataFrame:
+    """A row for each file under a folder, from the files alone. Nothing is loaded or changed.
+
+    A CSV file's header is judged against that of the first file by path, and its records are counted
+    as short or long against its own. A JSON file's lines are counted as corrupt if they aren't valid.
+    """
+    lines = spark.read.options(**WHOLE_FOLDER).text(folder)
+    if isinstance(layout, JsonFormat):
+        filled = r"value RLIKE r'\S'"
+        corrupt = f"count_if({filled} AND NOT {is_valid_json('value')}) AS corrupt_records"
+        counts = exprs(f"count_if({filled}) AS record_count", corrupt)
+        return conform(lines.groupBy(*exprs(SOURCE)).agg(*counts), _FILE_REPORT)
+    files = materialise(_count_records(_csv_records(lines, layout)))
+    totals = ["count(*) AS file_count", "sum(record_count) AS record_count"]
+    headers = files.groupBy("header_text").agg(
+        *exprs(f"min(split({SOURCE_FILE}, '/')) AS first_file", *totals)
+    )
+    judged = judge_headers(headers.selectExpr("'' AS feed", "*", f"{_header_names(layout)} AS names"))
+    verdicts = judged.select("header_text", "verdict")
+    return conform(join_skewed(files, verdicts, "header_text"), _FILE_REPORT)
 
 
 def header_usage(archive: DataFrame, feed: str, csv: CsvFormat) -> DataFrame:
@@ -49,22 +78,26 @@ def judge_headers(usage: DataFrame) -> DataFrame:
 def profile_json_keys(lines: DataFrame) -> DataFrame:
     """Each top-level key of some JSON lines, with the type that fits it and how often it is filled.
 
-    Lines that aren't JSON objects count under ``_corrupt_record``. It takes one pass, and unlike
-    Spark's own inference it copes with keys that differ only in case.
+    Invalid lines count under ``_corrupt_record``, and valid ones that aren't objects have no keys.
+    Unlike Spark's own inference, it copes with keys that repeat or differ only in case.
     """
-    corrupt = f"to_variant_object(named_struct('{CORRUPT_RECORD}', ''))"
-    objects = lines.selectExpr(
-        f"coalesce(if({ONE_OBJECT}, try_parse_json(value), NULL), {corrupt}) AS object"
-    )
-    entries = objects.selectExpr("explode(CAST(object AS map<string, variant>))")
-    kind = """CASE substring_index(schema_of_variant(value), '<', 1)
-        WHEN 'VOID' THEN NULL WHEN 'BIGINT' THEN 'bigint' WHEN 'STRING' THEN 'string'
-        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'struct' WHEN 'ARRAY' THEN 'array'
-        ELSE 'double' END"""
+    # Values are read as text, so every string first gets a mark that tells "12" from 12.
+    marked = f"""regexp_replace(value, {literal(_JSON_STRING)}, '"s$1"')"""
+    corrupt = literal(f'{{"s{CORRUPT_RECORD}": "s"}}')
+    entries = f"from_json(if({is_valid_json('value')}, {marked}, {corrupt}), 'map<string, string>')"
+    kind = r"""CASE WHEN entry.value LIKE 's%' THEN 'string' WHEN entry.value LIKE '{%' THEN 'struct'
+        WHEN entry.value LIKE '[%' THEN 'array' WHEN entry.value IN ('true', 'false') THEN 'boolean'
+        WHEN entry.value RLIKE r'^-?\d+$' THEN 'bigint' WHEN entry.value != '' THEN 'double' END"""
+    described = f"entry -> struct(substr(entry.key, 2) AS key, {kind} AS kind)"
+    # Nulls sort first, so a key's last entry in a line tells whether the line fills it.
+    filled = "count_if(kind IS NOT NULL AND NOT get(entries, place + 1).key <=> key) AS filled_rows"
     keys = (
-        entries.selectExpr("key", f"{kind} AS kind")
+        lines.selectExpr(f"sort_array(transform(map_entries({entries}), {described})) AS entries")
+        .selectExpr("entries", "posexplode_outer(entries) AS (place, entry)")
+        .selectExpr("entries", "place", "entry.*")
+        .where("key IS NOT NULL")
         .groupBy("key")
-        .agg(*exprs("sort_array(collect_set(kind)) AS kinds", "count(kind) AS filled_rows"))
+        .agg(*exprs("sort_array(collect_set(kind)) AS kinds", filled))
     )
     return keys.selectExpr(
         "key AS field_name",
@@ -76,6 +109,66 @@ def profile_json_keys(lines: DataFrame) -> DataFrame:
     )
 
 
+def _csv_records(lines: DataFrame, csv: CsvFormat) -> DataFrame:
+    """Each record that isn't blank, with its ``first_line``, its ``fields`` and any ``marker``.
+
+    Spark's CSV reader can't tell an empty field from a missing one. So quotes are counted along each
+    file, which shows the lines that go on with a record. As in a load, a file is one task's work.
+    """
+    delimiter, quote, escape = map(re.escape, (csv.delimiter, csv.quote, csv.escape))
+    escaped = literal(f"{escape}[{escape}{quote}]")
+    enclosed = literal(f"{quote}(#?)[^{quote}]*{quote}?")
+
+    def shape(text: str) -> str:
+        bare = f"regexp_replace({text}, {enclosed}, '$1x')"
+        marker = f"{bare} RLIKE {literal(f'(^|{delimiter})#')} AS marker"
+        return f"struct(regexp_count({bare}, {literal(delimiter)}) AS delimiters, {marker})"
+
+    so_far = f"OVER (PARTITION BY {SOURCE_FILE} ORDER BY place)"
+    return (
+        lines.where(r"value RLIKE r'\S'")
+        .selectExpr(
+            SOURCE,
+            "value",
+            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+            f"regexp_replace(value, {escaped}, 'x') AS plain",
+        )
+        .selectExpr("*", f"regexp_count(plain, {literal(quote)}) AS quotes")
+        .selectExpr("*", f"(sum(quotes) {so_far} - quotes) % 2 = 1 AND {csv.multi_line} AS goes_on")
+        .selectExpr(
+            SOURCE_FILE,
+            f"count_if(NOT goes_on) {so_far} AS number",
+            "if(goes_on, NULL, value) AS first_line",
+            shape(f"if(goes_on, {literal(csv.quote + 'x')} || plain, plain)") + " AS shape",
+        )
+        .groupBy(SOURCE_FILE, "number")
+        .agg(
+            *exprs(
+                "max(first_line) AS first_line",
+                "sum(shape.delimiters) + 1 AS fields",
+                "any(shape.marker) AS marker",
+            )
+        )
+    )
+
+
+def _count_records(records: DataFrame) -> DataFrame:
+    width = f"first(fields) OVER (PARTITION BY {SOURCE_FILE} ORDER BY number) AS width"
+    return (
+        records.selectExpr("*", width)
+        .groupBy(SOURCE_FILE)
+        .agg(
+            *exprs(
+                "min_by(first_line, number) AS header_text",
+                "count(*) - 1 AS record_count",
+                "count_if(fields < width) AS short_records",
+                "count_if(fields > width) AS long_records",
+                "count_if(marker AND number > 1) AS marker_records",
+            )
+        )
+    )
+
+
 def _header_names(csv: CsvFormat) -> str:
     """SQL that splits ``header_text`` into sanitised names."""
     delimiter, quote, escape = map(re.escape, (csv.delimiter, csv.quote, csv.escape))

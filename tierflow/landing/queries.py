@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.functions.sql import exprs
 from tierflow.landing.feeds import INDICATORS, PARTNER_TRANSACTIONS
-from tierflow.landing.inspection import header_usage, judge_headers, profile_json_keys
-from tierflow.operators.audit_columns import BATCH_NO, MALFORMED, SOURCE_FILE
+from tierflow.landing.inspection import (
+    header_usage,
+    inspect_folder,
+    judge_headers,
+    profile_json_keys,
+)
+from tierflow.operators.audit_columns import BATCH_NO, MALFORMED, SOURCE_FILE, with_load_date
 from tierflow.operators.cleaning import clean, drop_corrupt
 from tierflow.operators.schemas import as_schema, as_text, conform
 from tierflow.plans.bronze import load_bronze, load_log
@@ -24,12 +29,6 @@ from tierflow.streaming.runner import Trigger
 
 CSV_FEEDS = (COUNTRIES, CUSTOMERS, FRAUD_REPORTS, PARTNER_TRANSACTIONS, INDICATORS)
 
-# The indicator columns that consumers rely on, whatever a delivery's values make inference say.
-INDICATOR_COLUMNS = """MEASURE_CODE string, MEASURE_LABEL string, MEASURE_LINK string,
-    YEAR_CODE int, YEAR_LABEL string, COUNTRY_CODE string, COUNTRY_LABEL string,
-    AGE_BAND_CODE string, SEX_CODE string, Shown_Value string, Exact_Value string,
-    Low double, High double, Remarks string"""
-
 
 def csv_schema_inference(spark: SparkSession, recording: str) -> DataFrame:
     """The column names and types that each CSV feed's files suggest."""
@@ -57,6 +56,19 @@ def csv_header_drift(spark: SparkSession, recording: str) -> DataFrame:
     return judge_headers(reduce(DataFrame.unionByName, usage))
 
 
+def landing_folder_inspection(spark: SparkSession, recording: str) -> DataFrame:
+    """Each landed file's header verdict, and its ragged, tagged or corrupt records."""
+    replay, feeds = Replay(spark, recording), (*CSV_FEEDS, TRANSACTIONS)
+    replay.land_all(*feeds)
+    reports = [
+        inspect_folder(spark, replay.landing_folder(feed).uri, feed.format).selectExpr(
+            f"'{feed.name}' AS feed", *original_file(SOURCE_FILE), f"* EXCEPT ({SOURCE_FILE})"
+        )
+        for feed in feeds
+    ]
+    return reduce(DataFrame.union, reports)
+
+
 def raw_csv_query(spark: SparkSession, recording: str) -> DataFrame:
     """The landed report files as they lie: three fields of text, headers included."""
     return query_in_place(spark, _landed(spark, recording, FRAUD_REPORTS), fields=3)
@@ -119,18 +131,19 @@ def json_nested_cleaning(spark: SparkSession, recording: str) -> DataFrame:
 
 
 def bronze_indicators(spark: SparkSession, recording: str) -> DataFrame:
-    """The bronze indicator table after one run per delivery, with names and types inferred."""
+    """The bronze indicator table after one run per delivery, under the names of its header."""
     bronze = Replay(spark, recording).load_deliveries(INDICATORS)
-    return conform(bronze, f"{INDICATOR_COLUMNS}, ingestion_date date")
+    return conform(bronze, with_load_date(INDICATORS.pinned_types()))
 
 
 def silver_indicators(spark: SparkSession, recording: str) -> DataFrame:
     """The indicators without tag rows and copies. Rows with empty fields stay."""
     replay = Replay(spark, recording)
-    feed = replace(INDICATORS, schema=INDICATOR_COLUMNS)
-    load_bronze(replay.lake, feed, replay.source, replay.land_all(feed))
-    load_silver(replay.lake, feed)
-    return replay.lake.silver(feed).read()
+    replay.load_deliveries(INDICATORS)
+    silver = replay.lake.silver(INDICATORS)
+    silver.pin_input(INDICATORS.name, INDICATORS.pinned_types())
+    load_silver(replay.lake, INDICATORS)
+    return silver.read()
 
 
 def rate_limited_backfill(

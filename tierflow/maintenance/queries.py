@@ -1,5 +1,6 @@
 """The maintenance jobs, each run on the bronze rows of a recording."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -8,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tierflow.functions.sql import exprs
 from tierflow.maintenance import backfill, compaction, history, sharing
 from tierflow.maintenance.erasure import CustomerData, erase_customers
+from tierflow.maintenance.repair import repair_gold
 from tierflow.operators.audit_columns import LOAD_DATE
 from tierflow.plans.feeds import CUSTOMERS, FRAUD_REPORTS, TRANSACTIONS
+from tierflow.plans.gold import build_gold, read_gold
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.replay import Replay
+from tierflow.plans.silver import load_silver
 from tierflow.plans.tiers import Tiers
 from tierflow.storage.catalog import register, table_name
 from tierflow.storage.daily import DailyTable
-from tierflow.storage.scratch import cut_lineage
+from tierflow.storage.scratch import cut_lineage, materialise
 
 FIRST_WEEK_END = date(2024, 1, 7)
 
@@ -24,7 +28,8 @@ def customer_history(spark: SparkSession, recording: str) -> DataFrame:
     """Every version of each customer, with its period of validity."""
     replay = Replay(spark, recording)
     replay.in_two_runs(partial(history.keep_history, feed=CUSTOMERS), CUSTOMERS)
-    return history.history_table(replay.lake, CUSTOMERS).read()
+    versions = history.history_table(replay.lake, CUSTOMERS).read()
+    return versions.selectExpr("* EXCEPT (is_current)", "is_current")
 
 
 def point_in_time_customers(spark: SparkSession, recording: str) -> DataFrame:
@@ -109,6 +114,31 @@ def customer_erasure(spark: SparkSession, recording: str) -> DataFrame:
     return erase_customers(lake, "closed-customers", closed, CustomerData(*copies))
 
 
+def orphan_repair(spark: SparkSession, recording: str) -> DataFrame:
+    """The gold table after approved fixes have brought back payments with wrong country codes."""
+    replay = Replay(spark, recording)
+    replay.restore_silver()
+    build_gold(spark, replay.lake.database)
+    repair_gold(replay.lake.database, replay.recording.table("country_code_fixes"))
+    return read_gold(spark, replay.lake.database)
+
+
+def partitioned_feed_upsert(
+    spark: SparkSession, recording: str, cutoff: date = FIRST_WEEK_END
+) -> DataFrame:
+    """Silver customers stored by country, each with the country that they had after a first run."""
+    replay, countries = Replay(spark, recording), []
+    feed = replace(CUSTOMERS, partition_by=("country",))
+
+    def load(lake: Lakehouse) -> None:
+        load_silver(lake, feed)
+        countries.append(materialise(lake.silver(feed).read().select("id", "country")))
+
+    replay.in_two_runs(load, feed, cutoff=cutoff)
+    previous = countries[0].withColumnRenamed("country", "previous_country")
+    return replay.lake.silver(feed).read().join(previous, "id", "left")
+
+
 def gold_change_feed(
     spark: SparkSession, recording: str, since: date = FIRST_WEEK_END
 ) -> DataFrame:

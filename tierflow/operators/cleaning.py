@@ -34,6 +34,7 @@ class CleaningRules:
         keep_nulls: If false, a null in any column drops the row.
         required: Columns in which a null drops the row under either policy, where they exist.
         optional: Columns in which a null is allowed under either policy. Nested ones always are.
+        unfilled: Columns whose values are left as they are, so that a null number doesn't become 0.
         date_columns: The columns to parse. By default, those whose name contains ``date``.
         date_format: Their layout, read as UTC.
         drop_bad_dates: Whether a date that fails to parse drops the row, or just becomes null.
@@ -44,6 +45,7 @@ class CleaningRules:
     keep_nulls: bool = False
     required: tuple[str, ...] = ("country",)
     optional: tuple[str, ...] = ()
+    unfilled: tuple[str, ...] = ()
     date_columns: tuple[str, ...] | None = None
     date_format: str = FEED_TIME_FORMAT
     drop_bad_dates: bool = False
@@ -92,6 +94,8 @@ class CleaningRules:
     def standard_value(self, field: StructField) -> str:
         """SQL for a column's clean value: dates become timestamps, missing numbers become 0."""
         value = quoted(field.name)
+        if field.name in self.unfilled:
+            return value
         if self._is_date(field):
             if isinstance(field.dataType, DateType):
                 return f"timestamp_seconds(unix_date({value}) * {DAY}L)"

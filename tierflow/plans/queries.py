@@ -4,10 +4,12 @@ from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierflow.functions.sql import literal
+from tierflow.functions.sql import exprs, literal
 from tierflow.operators.audit_columns import CORRUPT_RECORD, LOAD_DATE
 from tierflow.operators.cleaning import LENIENT, clean
 from tierflow.operators.upsert import key_conflicts
@@ -26,9 +28,13 @@ from tierflow.plans.silver import (
 from tierflow.plans.tiers import Tiers
 from tierflow.sources.feed import Dating, Feed
 from tierflow.storage.catalog import preview, register, replace_table, table_name
+from tierflow.storage.export import export_snapshot
+from tierflow.storage.scratch import materialise
 
 YEAR_END = date(2023, 12, 31)
 
+_DRILL = "Stopped by the recovery drill"
+
 
 def bronze_countries(spark: SparkSession, recording: str) -> DataFrame:
     """The bronze country table after one run per delivery."""
@@ -97,17 +103,16 @@ def silver_transactions_restart(
     spark: SparkSession, recording: str, cutoff: date = YEAR_END
 ) -> DataFrame:
     """A recovery drill: silver payments, after the first run dies between write and commit."""
-    drill = "Stopped by the recovery drill"
 
     def stop_first_batch(batch_id: int) -> None:
         if batch_id == 0:
-            raise InterruptedError(drill)
+            raise InterruptedError(_DRILL)
 
     def run_and_restart(lake: Lakehouse) -> None:
         try:
             load_silver_transactions(lake, after_write=stop_first_batch)
         except StreamingQueryException as failure:
-            if drill not in str(failure):
+            if _DRILL not in str(failure):
                 raise
             load_silver_transactions(lake)
 
@@ -137,15 +142,9 @@ def wide_payments(spark: SparkSession, recording: str) -> DataFrame:
 def gold_transactions(spark: SparkSession, recording: str) -> DataFrame:
     """The gold table, built from stored silver tables."""
     replay = Replay(spark, recording)
-    database, tiers = replay.lake.database, replay.tiers
-    for feed, rows in (
-        (COUNTRIES, tiers.countries),
-        (CUSTOMERS, tiers.customers),
-        (TRANSACTIONS, tiers.labelled_payments),
-    ):
-        replace_table(rows, database, feed.table_in("silver"))
-    build_gold(spark, database)
-    return read_gold(spark, database)
+    replay.restore_silver()
+    build_gold(spark, replay.lake.database)
+    return read_gold(spark, replay.lake.database)
 
 
 def publish_gold(spark: SparkSession, recording: str, cutoff: date = YEAR_END) -> DataFrame:
@@ -158,6 +157,30 @@ def publish_gold(spark: SparkSession, recording: str, cutoff: date = YEAR_END) -
     return _published(lake)
 
 
+def gold_failed_refresh(spark: SparkSession, recording: str, cutoff: date = YEAR_END) -> DataFrame:
+    """A recovery drill: what readers see when a write of gold, and then one of its export, fails."""
+    replay = Replay(spark, recording)
+    lake, old, new = replay.lake, replay.tiers.as_of(cutoff).gold, materialise(replay.tiers.gold)
+    (last_id,) = new.selectExpr("coalesce(max(id), 0)").first()
+
+    def attempt(rows: DataFrame, fails: bool) -> DataFrame:
+        stopping = F.expr(f"if(id = {last_id}, raise_error('{_DRILL}'), amount)")
+        return rows.withColumn("amount", stopping) if fails else rows
+
+    readings = []
+    for run_no, (rows, fault) in enumerate([(old, ""), (new, "gold"), (new, "export"), (new, "")], 1):
+        try:
+            replace_table(attempt(rows, fault == "gold"), lake.database, GOLD_TABLE)
+            gold = attempt(read_gold(spark, lake.database), fault == "export")
+            export_snapshot(gold, lake.exports, GOLD_TABLE)
+        except (PySparkException, Py4JJavaError) as failure:
+            if _DRILL not in str(failure):
+                raise
+        seen = {"gold": read_gold(spark, lake.database), "export": _published(lake)}
+        readings += [_totals_by_origin(seen[target], run_no, target) for target in seen]
+    return reduce(DataFrame.union, readings)
+
+
 def full_refresh(spark: SparkSession, recording: str) -> DataFrame:
     """The published snapshot after one refresh of empty storage, with all files landed."""
     replay = Replay(spark, recording)
@@ -212,6 +235,13 @@ def _published(lake: Lakehouse) -> DataFrame:
     return lake.spark.read.parquet(f"{lake.exports}/{GOLD_TABLE}")
 
 
+def _totals_by_origin(gold: DataFrame, run_no: int, target: str) -> DataFrame:
+    """What a reader finds at this moment."""
+    totals = ["count(*) AS row_count", "count_if(is_fraud) AS fraud_rows", "sum(amount) AS amount_sum"]
+    by_origin = gold.groupBy("countryOrig").agg(*exprs(*totals))
+    return materialise(by_origin.selectExpr(f"{run_no} AS run_no", f"'{target}' AS target", "*"))
+
+
 def _output_sizes(lake: Lakehouse, report: RefreshReport) -> dict[str, int]:
     """The number of rows in the output of each stage that succeeded."""
     outputs = {

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tierflow.functions.times import today
 from tierflow.operators.audit_columns import LOAD_DATE, with_load_date
 from tierflow.plans.bronze import load_bronze
+from tierflow.plans.feeds import COUNTRIES, CUSTOMERS, TRANSACTIONS
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.tiers import Tiers
 from tierflow.sources.feed import Feed
 from tierflow.sources.recording import Recording, restore_files
-from tierflow.storage.catalog import create_database
+from tierflow.storage.catalog import create_database, replace_table
 from tierflow.storage.filesystem import Location
 from tierflow.storage.scratch import new_scratch_folder
 
@@ -65,6 +66,15 @@ class Replay:
         for feed in feeds:
             self.lake.bronze(feed).append("recorded", self.tiers.bronze(feed))
 
+    def restore_silver(self) -> None:
+        """Store the three silver tables as they would be after loading all recorded rows at once."""
+        for feed, rows in (
+            (COUNTRIES, self.tiers.countries),
+            (CUSTOMERS, self.tiers.customers),
+            (TRANSACTIONS, self.tiers.labelled_payments),
+        ):
+            replace_table(rows, self.lake.database, feed.table_in("silver"))
+
     def in_two_runs(
         self, job: Callable[[Lakehouse], object], *feeds: Feed, cutoff: date | None = None
     ) -> None:

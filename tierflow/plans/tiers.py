@@ -1,7 +1,8 @@
 """Silver and gold as plain batch plans over bronze rows.
 
 They give the rows that the incremental jobs would hold after loading everything at once. Audits and
-reports use them to look at any span of history without storing a table.
+reports use them to look at any span of history without storing a table. Given a lakehouse, they get
+the silver and gold that it really holds.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from tierflow.operators.cleaning import (
     clean_with_first_day,
     drop_corrupt,
 )
-from tierflow.operators.schemas import conform
+from tierflow.operators.schemas import conform, no_rows
 from tierflow.operators.upsert import latest_per_key
 from tierflow.plans.feeds import COUNTRIES, CUSTOMERS, FRAUD_REPORTS, TRANSACTIONS
-from tierflow.plans.gold import widen_payments
+from tierflow.plans.gold import GOLD_TABLE, widen_payments
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.plans.silver import label_payments
 from tierflow.sources.feed import Feed
@@ -48,14 +49,16 @@ class Tiers:
         return cls(lambda feed: recording.raw(feed.name))
 
     @classmethod
-    def stored(cls, lake: Lakehouse) -> Tiers:
-        """The tiers over the bronze tables of a lakehouse."""
+    def stored(cls, lake: Lakehouse) -> StoredTiers:
+        """The tables of a lakehouse."""
 
         def declared_columns(feed: Feed) -> DataFrame:
-            rows = lake.bronze(feed).scan(lake.spark.read)
-            return conform(drop_corrupt(rows), with_load_date(feed.declared_schema()))
+            table, schema = lake.bronze(feed), with_load_date(feed.declared_schema())
+            if table.stored_schema() is None and not lake.spark.catalog.tableExists(table.name):
+                return no_rows(lake.spark, schema)
+            return conform(drop_corrupt(table.scan(lake.spark.read)), schema)
 
-        return cls(declared_columns)
+        return StoredTiers(declared_columns, lake)
 
     def as_of(self, day: date) -> Tiers:
         """The tiers over only the rows that had been loaded by the end of a day."""
@@ -99,11 +102,11 @@ class Tiers:
 
     @cached_property
     def countries(self) -> DataFrame:
-        return self._dimension(COUNTRIES)
+        return self.latest(COUNTRIES)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._dimension(CUSTOMERS)
+        return self.latest(CUSTOMERS)
 
     @cached_property
     def labelled_payments(self) -> DataFrame:
@@ -114,6 +117,39 @@ class Tiers:
     def gold(self) -> DataFrame:
         return widen_payments(self.labelled_payments, self.customers, self.countries)
 
-    def _dimension(self, feed: Feed) -> DataFrame:
+    def latest(self, feed: Feed) -> DataFrame:
+        """Per ``id``, the clean row of a feed that was first loaded last."""
         versions = self.with_first_day(feed)
-        return latest_per_key(versions, feed.keys, [FIRST_DAY, *feed.order_by]).drop(FIRST_DAY)
+        return latest_per_key(versions, ["id"], [FIRST_DAY, *feed.order_by]).drop(FIRST_DAY)
+
+
+class StoredTiers(Tiers):
+    """Tiers whose silver and gold are read from storage, and are empty until they are built."""
+
+    def __init__(self, bronze: Callable[[Feed], DataFrame], lake: Lakehouse):
+        super().__init__(bronze)
+        self._lake = lake
+        self.expected = Tiers(bronze)
+
+    @cached_property
+    def countries(self) -> DataFrame:
+        return self._silver(COUNTRIES, lambda: self.expected.countries)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._silver(CUSTOMERS, lambda: self.expected.customers)
+
+    @cached_property
+    def labelled_payments(self) -> DataFrame:
+        return self._silver(TRANSACTIONS, lambda: self.expected.labelled_payments)
+
+    @cached_property
+    def gold(self) -> DataFrame:
+        folder = self._lake.folder("gold", GOLD_TABLE)
+        if folder.children():
+            return self._lake.spark.read.parquet(folder.uri)
+        return self.expected.gold.limit(0)
+
+    def _silver(self, feed: Feed, expected: Callable[[], DataFrame]) -> DataFrame:
+        rows = self._lake.silver(feed).stored_rows()
+        return expected().limit(0) if rows is None else rows

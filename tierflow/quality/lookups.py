@@ -5,13 +5,16 @@ when the joins would explode.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from tierflow.functions.hashing import FINGERPRINT, fingerprint
 from tierflow.functions.sql import exprs
 from tierflow.functions.text import ascii_lower
 from tierflow.operators.audit_columns import LOAD_DATE
 from tierflow.operators.cleaning import FIRST_DAY
 from tierflow.operators.joins import join_skewed
 from tierflow.operators.multisets import repeat_rows
+from tierflow.operators.schemas import conform
 
 
 def count_matches(
@@ -34,6 +37,21 @@ def count_matches(
     )
 
 
+def with_stored_counts(
+    matched: DataFrame, payment: StructType, silver: DataFrame, gold: DataFrame
+) -> DataFrame:
+    """Replace the rows that each payment should make by those that silver and gold really hold.
+
+    Payments are compared whole, so one whose country code was repaired still counts as an orphan.
+    """
+    prints = fingerprint(payment)
+    matched = matched.selectExpr("* EXCEPT (silver_rows, gold_rows)", *prints)
+    for name, table in (("silver_rows", silver), ("gold_rows", gold)):
+        counts = conform(table, payment).groupBy(*exprs(*prints)).agg(*exprs(f"count(*) AS {name}"))
+        matched = matched.join(counts, list(FINGERPRINT), "left").fillna(0, name)
+    return matched.drop(*FINGERPRINT)
+
+
 def orphans(matched: DataFrame) -> DataFrame:
     """The silver rows that gold loses, and which lookups failed."""
     lost = matched.where("gold_rows = 0").selectExpr(

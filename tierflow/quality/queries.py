@@ -1,15 +1,16 @@
-"""The audits, each run on the bronze rows of a recording."""
+"""The audits, each run on the bronze rows of a recording or on the tables of a lakehouse."""
 
 from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierflow.landing.feeds import PARTNER_PAYMENTS
 from tierflow.operators.audit_columns import LOAD_DATE
 from tierflow.plans.feeds import FRAUD_REPORTS, PAYMENT_FEEDS, TRANSACTIONS
 from tierflow.plans.replay import Replay
-from tierflow.plans.tiers import Tiers
-from tierflow.quality import balances, lookups, profiling
+from tierflow.plans.tiers import StoredTiers, Tiers
+from tierflow.quality import balances, lookups, partner, profiling
 from tierflow.quality.quarantine import quarantine, quarantine_table
 
 
@@ -61,6 +62,12 @@ def tier_reconciliation(spark: SparkSession, recording: str) -> DataFrame:
     return lookups.reconcile(tiers.bronze(TRANSACTIONS), _matched(tiers))
 
 
+def partner_reconciliation(spark: SparkSession, recording: str) -> DataFrame:
+    """Our payments paired with the partner bank's, with those that differ or that one side lacks."""
+    tiers = Tiers.recorded(spark, recording)
+    return partner.reconcile_with_partner(tiers.latest(TRANSACTIONS), tiers.latest(PARTNER_PAYMENTS))
+
+
 def unknown_country_codes(spark: SparkSession, recording: str) -> DataFrame:
     """The country codes that keep payments out of gold, with the code that was probably meant."""
     tiers = Tiers.recorded(spark, recording)
@@ -95,7 +102,11 @@ def _timed_copies(spark: SparkSession, recording: str) -> DataFrame:
 
 def _matched(tiers: Tiers) -> DataFrame:
     payments = tiers.with_first_day(TRANSACTIONS)
-    return lookups.count_matches(payments, tiers.reports, tiers.customers, tiers.countries)
+    matched = lookups.count_matches(payments, tiers.reports, tiers.customers, tiers.countries)
+    if not isinstance(tiers, StoredTiers):
+        return matched
+    stored = tiers.labelled_payments, tiers.gold
+    return lookups.with_stored_counts(matched, tiers.payments.schema, *stored)
 
 
 def _by_table(results: Mapping[str, DataFrame]) -> DataFrame:
