@@ -25,7 +25,9 @@ AWKWARD = [
 
 def documents(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -> DataFrame:
     """Rows of id and text over several partitions, beside columns that could be in the way."""
-    return with_clashes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(partitions))
+    return with_clashes(
+        spark.createDataFrame(rows, "doc_id long, text string").coalesce(partitions)
+    )
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(lang, prose(n, 200, letters)) for lang, letters in ALPHABETS.items() for n in range(150)]
+    rows = [(lang, prose(n, 200, ALPHABETS[lang])) for lang in ALPHABETS for n in range(150)]
     return fit_languages(labelled(spark, [*rows, (None, "no label"), ("dd", None), ("ee", "1 2")]))
 
 

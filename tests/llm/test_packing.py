@@ -40,7 +40,9 @@ def test_awkward_rows_are_packed_whole(spark, tokenizer, library_ids):
         for placed in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
     )
     wholes = [(doc_id, [*library_ids(text), 0]) for doc_id, text in AWKWARD]
-    assert packed == Counter((i, len(ids), *placed) for i, ids in wholes for placed in enumerate(ids))
+    assert packed == Counter(
+        (i, len(ids), *placed) for i, ids in wholes for placed in enumerate(ids)
+    )
 
 
 def test_no_rows_give_no_sequences(spark, tokenizer):

@@ -10,8 +10,12 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def write_tables(spark, folder, rows, labels, lang="aa"):
     full = [(doc_id, text, lang, None, text and len(text) or None) for doc_id, text in rows]
-    with_clashes(spark.createDataFrame(full, DOCUMENTS)).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    with_clashes(spark.createDataFrame(full, DOCUMENTS)).write.parquet(
+        f"{folder}/documents.parquet"
+    )
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
     return str(folder)
 
 
@@ -33,7 +37,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_id
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         results.append(docs.collect())
-    good, identified, stripped, distinct = ({r.doc_id: r.text for r in rows} for rows in results[:4])
+    good, identified, stripped, distinct = (
+        {r.doc_id: r.text for r in rows} for rows in results[:4]
+    )
 
     bodies = {doc_id: text.partition("\n")[0] for doc_id, text in footed.items() if doc_id > 300}
     assert good == clean | numbers | footed | copies

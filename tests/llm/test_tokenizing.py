@@ -80,7 +80,9 @@ def test_awkward_rows_round_trip(spark, vocabulary, expected_ids):
 
 
 def test_unknown_ids_decode_to_the_replacement_character(spark, vocabulary):
-    lists = spark.createDataFrame([(1, None), (2, [-1, None, 10**6])], "doc_id long, ids array<int>")
+    lists = spark.createDataFrame(
+        [(1, None), (2, [-1, None, 10**6])], "doc_id long, ids array<int>"
+    )
     assert rows_of(decode(lists, vocabulary)) == [(1, b""), (2, "�".encode() * 3)]
 
 
@@ -100,7 +102,9 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer, library_ids
     @given(TEXTS)
     def check(texts):
         ids, bounds = encoder(pa.array(texts))
-        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(library_ids, texts))
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(
+            map(library_ids, texts)
+        )
 
     assert tokenizer.is_gpt2_like
     check()

@@ -131,8 +131,8 @@ def _serialise(ranks: dict[bytes, int]) -> bytes:
 
     pieces = [{text: f"<free{rank}>", kind: control} for rank in range(max(ranks.values()) + 1)]
     for token, rank in ranks.items():
-        matches = len(token) == 1 or SEPARATOR not in token
-        pieces[rank] = {text: _spell(token), score: -1.0 * rank, kind: normal if matches else control}
+        own_kind = normal if len(token) == 1 or SEPARATOR not in token else control
+        pieces[rank] = {text: _spell(token), score: -1.0 * rank, kind: own_kind}
     pieces.append({text: "<unk>", kind: unknown})
     identity = {name: "identity", add_dummy_prefix: 0, remove_extra_whitespaces: 0}
     settings = _message({trainer_spec: {model_type: bpe}, normalizer_spec: identity})

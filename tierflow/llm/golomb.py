@@ -1,7 +1,7 @@
 """Golomb codes for sorted numbers, with a power of two as the divisor (Rice's form).
 
-A code is a header, then every gap's remainder in binary, then every gap's quotient in unary. Keeping
-the two parts apart costs no bit and lets both be read without a loop.
+A code is a header, then every gap's remainder in binary, then every gap's quotient in unary.
+Keeping the two parts apart costs no bit and lets both be read without a loop.
 """
 
 import struct

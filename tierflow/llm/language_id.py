@@ -8,7 +8,7 @@ pass (McDonald, Hall and Mann, 2010).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.sql import exprs
-from tierflow.llm.batches import as_lists, bounds_of, owners_of, starts_of_runs, sums_of, text_slices
+from tierflow.llm.batches import (
+    as_lists,
+    bounds_of,
+    owners_of,
+    starts_of_runs,
+    sums_of,
+    text_slices,
+)
 from tierflow.llm.frames import WHOLE_TEXT
 from tierflow.llm.linear_chain import Posteriors, forward_backward
 from tierflow.llm.word_features import FEATURES, features_of, spell
@@ -48,7 +55,7 @@ class _Text(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each of the ``languages``, a lexicon, feature weights and scores of moving to the others."""
+    """For each of the ``languages``, a lexicon, feature weights and transition scores."""
 
     languages: list[str]
     lexicons: list[np.ndarray]
@@ -178,7 +185,8 @@ def _sample_runs(documents: DataFrame, texts: int, runs: int) -> DataFrame:
     limits = drawn.groupBy("lang").agg(*exprs("max(draw) AS last_draw"))
     sample = labelled.join(F.broadcast(limits), "lang").where("draw <= last_draw").distinct()
     length = f"int({_SHORTEST_RUN} + pmod(draw, {_LONGEST_RUN - _SHORTEST_RUN + 1}))"
-    cut = "transform(sequence(1, size(words), length), i -> array_join(slice(words, i, length), ' '))"
+    run = "array_join(slice(words, first, length), ' ')"
+    cut = f"transform(sequence(1, size(words), length), first -> {run})"
     all_runs = (
         sample.selectExpr("lang", r"split(text, r'\s+') AS words", f"{length} AS length")
         .selectExpr("lang", f"explode({cut}) AS text")
@@ -225,8 +233,8 @@ def _mixed_pass(model: LanguageModel, runs: DataFrame, number: int) -> LanguageM
     )
 
 
-def _mean(buffers: Iterator[bytes], like: np.ndarray) -> np.ndarray:
-    return np.mean([np.frombuffer(data, like.dtype) for data in buffers], axis=0).reshape(like.shape)
+def _mean(buffers: Iterable[bytes], like: np.ndarray) -> np.ndarray:
+    return np.frombuffer(b"".join(buffers), like.dtype).reshape(-1, *like.shape).mean(axis=0)
 
 
 def _structs(**fields: np.ndarray | pa.Array) -> pa.Array:

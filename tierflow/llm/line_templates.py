@@ -68,7 +68,7 @@ def drop_template_lines(
 
 
 def find_template_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """A row for each recurring ``template`` and each text that has it, by the text's MD5 ``digest``.
+    """A row for each recurring ``template`` and each text that has it, by its MD5 ``digest``.
 
     ``numbers`` are the matching lines, from 0. ``documents`` counts the template's texts, and
     ``is_first`` marks the one with the smallest id.

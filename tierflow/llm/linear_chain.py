@@ -16,8 +16,8 @@ class Posteriors(NamedTuple):
 def forward_backward(scores: np.ndarray, begins: np.ndarray, transitions: np.ndarray) -> Posteriors:
     """Infer labels on chains that are laid end to end; ``begins`` marks the first item of each.
 
-    ``scores`` has a row per label and a column per item. ``transitions[a, b]`` is the score of label
-    ``b`` right after ``a``.
+    ``scores`` has a row per label and a column per item. ``transitions[a, b]`` is the score of
+    label ``b`` right after ``a``.
     """
     emissions = np.exp(scores - scores.max(axis=0))
     moves = np.exp(transitions - transitions.max())

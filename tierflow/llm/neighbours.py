@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine, on shifted Hilbert curves.
 
-After Liao, Lopez and Leutenegger (2001). Each curve orders the vectors by the Hilbert key of its own
-random, randomly shifted projection. A query is scored against a window of rows around its position
-on every curve, and the windows' best rows are merged and ranked by exact cosine.
+After Liao, Lopez and Leutenegger (2001). Each curve orders the vectors by the Hilbert key of its
+own random, randomly shifted projection. A query is scored against a window of rows around its
+position on every curve, and the windows' best rows are merged and ranked by exact cosine.
 
 How wide a window must be depends on the data: narrow if the vectors lie near a surface of few
 dimensions, and wide if they fill their space. So the width is measured against brute force.
@@ -56,7 +56,7 @@ def nearest_neighbours(
     sample_size: int = 256,
     seed: int = 0,
 ) -> Search:
-    """For the rows whose ``vec_id`` is among ``queries``, the ``k`` others nearest by ``embedding``.
+    """For each ``vec_id`` among ``queries``, the ``k`` other rows nearest by ``embedding``.
 
     Neighbours have ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine of the
     original vectors in double precision. Ties go to the smaller id. Every row is indexed; at most
@@ -76,11 +76,13 @@ def nearest_neighbours(
 
     gaps = _gaps_to_true_neighbours(index, _sample(probes, sample_size), k)
     window = max(int(np.quantile(gaps, target_recall, method="higher")), k)
-    nearest = _best(_score_windows(index, probes, window, k + 1).distinct(), "probe", "point", k + 1)
+    merged = _score_windows(index, probes, window, k + 1).distinct()
+    nearest = _best(merged, "probe", "point", k + 1)
     members = join_skewed(nearest, index.select("point", "members"), "point")
     found = members.selectExpr("probe", "explode(members) AS vec_id", "score")
     others = join_skewed(asked, found, "probe").where("vec_id != query_id")
-    neighbours = _best(others, "query_id", "vec_id", k).select("query_id", "rank", "vec_id", "score")
+    ranked = _best(others, "query_id", "vec_id", k)
+    neighbours = ranked.select("query_id", "rank", "vec_id", "score")
     return Search(neighbours, window, float(np.mean(gaps <= window)))
 
 
@@ -118,7 +120,7 @@ def _usable_rows(vectors: DataFrame) -> DataFrame:
 
 
 def _distinct_points(rows: DataFrame, k: int) -> DataFrame:
-    """Each vector once. Of its copies, only the ``k + 1`` smallest ids can be anyone's neighbours."""
+    """Each vector once. Of its copies, only the ``k + 1`` smallest ids can be neighbours."""
     copy = "row_number() OVER (PARTITION BY embedding ORDER BY vec_id) AS copy"
     by_vector = rows.selectExpr("*", copy).where(f"copy <= {k + 1}").groupBy("embedding")
     points = by_vector.agg(*exprs("min(vec_id) AS point", "collect_list(vec_id) AS members"))
@@ -209,7 +211,7 @@ def _sample(points: DataFrame, size: int) -> pa.Table:
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Vectors as doubles, scaled by powers of two so that their squares can't overflow or vanish."""
+    """Vectors as doubles, scaled by powers of two so that no square overflows or vanishes."""
     values = pa.table(rows)["embedding"].combine_chunks().flatten().to_numpy()
     matrix = values.astype(np.float64).reshape(len(rows), -1)
     return np.ldexp(matrix, -np.frexp(abs(matrix).max(axis=1, keepdims=True))[1])

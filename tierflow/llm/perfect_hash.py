@@ -1,8 +1,8 @@
 """A minimal perfect hash function by hashing and displacing (Belazzougui et al., 2009).
 
 Keys are rows of two unsigned 64-bit hashes. They fall into groups of about two, and each group
-stores one number: a seed under which its keys reach free slots or, for a lone key, the complement of
-its slot. So ``n`` keys fill exactly ``n`` slots, and finding a slot takes one read.
+stores one number: a seed under which its keys reach free slots or, for a lone key, the complement
+of its slot. So ``n`` keys fill exactly ``n`` slots, and finding a slot takes one read.
 """
 
 from itertools import count

@@ -42,9 +42,10 @@ def format_preferences(
     endless conversation; joining a column's parts in order gives its whole text.
 
     Equal sides give empty completions, and a missing side an empty prompt and completion. A null
-    role is ``unknown``, a null text is empty and a null turn number is -1. A row without ``conv_id``
-    belongs to no pair. Of a side's rows with one turn number, repeated or not, the greatest role and
-    text counts. Texts are never cut, other columns are ignored, and no rows give no rows.
+    role is ``unknown``, a null text is empty and a null turn number is -1. A row without
+    ``conv_id`` belongs to no pair. Of a side's rows with one turn number, repeated or not, the
+    greatest role and text counts. Texts are never cut, other columns are ignored, and no rows give
+    no rows.
     """
     messages = _messages(chosen, "chosen").unionByName(
         _messages(rejected, "rejected"), allowMissingColumns=True

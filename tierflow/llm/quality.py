@@ -44,7 +44,7 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge ``weights``, and the ``chances`` of a good document at some ridge scores, the ``knots``."""
+    """Ridge ``weights``, and the ``chances`` of a good document at the ridge scores ``knots``."""
 
     features: FourierFeatures
     weights: np.ndarray
@@ -68,7 +68,7 @@ def with_statistics(documents: DataFrame) -> DataFrame:
 
 
 def with_quality_score(measured: DataFrame, model: QualityModel) -> DataFrame:
-    """Add or replace ``score``: the chance, from 0 to 1, that a row with its ``statistics`` is good.
+    """Add or replace ``score``: the chance, from 0 to 1, that a row with ``statistics`` is good.
 
     It depends on the text alone, so repeated rows tie and null ids don't matter. Empty texts are
     scored too. Other columns stay, and no rows give no rows.
@@ -106,7 +106,7 @@ def fit_quality(
 
 
 def isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The non-decreasing sequence nearest to some weighted values, by pooling adjacent violators."""
+    """The non-decreasing sequence nearest to weighted values, by pooling adjacent violators."""
     means, masses, lengths = [], [], []
     for mean, mass in zip(values, weights):
         length = 1

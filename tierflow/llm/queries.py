@@ -80,7 +80,9 @@ def without_template_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good, by a model for which a quarter are held out."""
-    measured = materialise(with_statistics(_documents(spark, folder)).select("doc_id", "statistics"))
+    measured = materialise(
+        with_statistics(_documents(spark, folder)).select("doc_id", "statistics")
+    )
     held_out = _held_out(folds=4, fold=2)
     model = fit_quality(measured, Recording(spark, folder).table("labels").where(f"NOT {held_out}"))
     return with_quality_score(measured, model).selectExpr(

@@ -105,7 +105,9 @@ def count_private_shingles(texts: DataFrame, width: int, share: float, total: in
         shingles = flat_bytes(messages["shingles"].combine_chunks())[0].view(np.uint32)
         holders = flat_bytes(messages["holders"].combine_chunks())[0].view(np.int64)
         _, holders = _sole_holders(shingles, holders)
-        return pa.table(list(np.unique_counts(holders[holders != _SEVERAL])), [DIGEST[0], "private"])
+        return pa.table(
+            list(np.unique_counts(holders[holders != _SEVERAL])), [DIGEST[0], "private"]
+        )
 
     messages = texts.select("text").mapInArrow(send, "owner long, shingles binary, holders binary")
     counts = messages.groupBy("owner").applyInArrow(count, f"{DIGEST[0]} long, private long")

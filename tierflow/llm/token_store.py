@@ -100,7 +100,7 @@ class TokenStore:
             return cls(folder, **json.loads(manifest.read()))
 
     def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray | None:
-        """One document's ids, or None. This needs no Spark session, so a data loader can call it."""
+        """One document's ids, or None. It needs no Spark session, so it suits a data loader."""
         key = f"{copy}" if doc_id is None else f"{copy}:{doc_id}"
         hashes = [xxh64_intdigest(f"{use}:{key}".encode(), _SPARK_SEED) for use in _HASH_USES]
         keys = np.array([hashes], np.uint64).view(np.int64)

@@ -25,7 +25,8 @@ class Spellings(NamedTuple):
         return np.diff(self.bounds) > 2
 
     def hashes(self) -> np.ndarray:
-        return sums_of(mix(self.codes + (places_in(self.bounds).view(np.uint64) << 21)), self.bounds)
+        places = places_in(self.bounds).view(np.uint64)
+        return sums_of(mix(self.codes + (places << 21)), self.bounds)
 
 
 def spell(words: pa.Array) -> Spellings:
