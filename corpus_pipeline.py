@@ -63,7 +63,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its ids, its place in a sequence, and its training step."""
+    """A row per piece of a document, with its ids, its place in a sequence and its step."""
     packing = pack(docs, JsonTokenizer.load(tokenizer_file(TOKENIZER)), end_id=0)
     return packing.pieces().join(packing.schedule(), "sequence_id")
 
