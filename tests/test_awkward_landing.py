@@ -93,7 +93,9 @@ EXPECTED = {
         "_c0 NOT LIKE 'i%'",
         [("1", "1", None), ("2", None, None), ("3", "0", "x"), ("0", "4", "#tag")],
     ),
-    "raw_json_query": ("kind row_count amount_sum", "true", [("transfer", 1, 10.0), (None, 1, None)]),
+    "raw_json_query": (
+        "kind row_count amount_sum", "true", [("transfer", 1, 10.0), (None, 1, None)]
+    ),
     "json_nested_cleaning": ("id device_channel tags", "true", [(1, None, None)]),
     "json_schema_growth": ("id fee_local terminal", "true", [(1, None, "12"), (3, 2.0, "007")]),
     "json_schema_inference": (
@@ -135,7 +137,9 @@ EXPECTED = {
 def results(spark, tmp_path_factory):
     folder, file = tmp_path_factory.mktemp("landing"), "file_name string, landed_on date"
     for feed, files in CSV_FILES.items():
-        rows = [("a.csv", on, header, record) for on, header, records in files for record in records]
+        rows = [
+            ("a.csv", on, header, record) for on, header, records in files for record in records
+        ]
         table = arrow_table(rows, f"{file}, header_text string, record_text string")
         pq.write_table(table, folder / f"landing_{feed}.parquet")
     lines = [("a.json.gz", on, line) for on in JSON_FILES for line in JSON_FILES[on]]
@@ -144,7 +148,8 @@ def results(spark, tmp_path_factory):
 
     def run(name):
         columns, condition, _ = EXPECTED[name]
-        return rows_of(all_queries()[name](spark, str(folder)).where(condition).select(columns.split()))
+        result = all_queries()[name](spark, str(folder))
+        return rows_of(result.where(condition).select(columns.split()))
 
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in EXPECTED}

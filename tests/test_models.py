@@ -156,9 +156,13 @@ def test_forecast_is_the_least_squares_fit_and_needs_two_weeks(spark):
 
 
 def test_a_rare_destination_among_a_thousand_raises_the_score(spark):
-    common = spark.range(10_000).selectExpr("string(id % 1000) AS destination", "id % 7 = 0 AS fraud")
+    common = spark.range(10_000).selectExpr(
+        "string(id % 1000) AS destination", "id % 7 = 0 AS fraud"
+    )
     rare = spark.range(6).selectExpr("'rare'", "true")
     examples = common.union(rare).selectExpr("destination", "double(fraud) AS label")
-    model = fit_logistic(LogisticRegression(regParam=0.1, maxIter=15), examples, [], ["destination"])
+    model = fit_logistic(
+        LogisticRegression(regParam=0.1, maxIter=15), examples, [], ["destination"]
+    )
     scores = dict(rows_of(examples.selectExpr("destination", model.probability()).distinct()))
     assert scores.pop("rare") > 2 * np.median(list(scores.values()))

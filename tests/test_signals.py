@@ -33,7 +33,8 @@ def test_near_misses_of_a_hot_account_are_not_compared_pair_by_pair(spark):
         payments = rows.toDF("id", "accountOrig", "accountDest", "amount", "at")
         started = perf_counter()
         pairs = pass_throughs(payments.selectExpr("*", "timestamp_seconds(at) AS event_date"))
-        assert sorted(rows_of(pairs.select("in_id", "out_id"))) == [(size - n, -1) for n in (3, 2, 1)]
+        found = sorted(rows_of(pairs.select("in_id", "out_id")))
+        assert found == [(size - 3, -1), (size - 2, -1), (size - 1, -1)]
         return perf_counter() - started
 
     assert timed(20_000) * 8 > timed(160_000)

@@ -162,7 +162,9 @@ def test_partition_columns_change_no_row_and_one_value_is_read_alone(lake, keys)
     plain = replace(CUSTOMERS, keys=keys)
     partitioned = replace(plain, name="by_country", partition_by=("country", "age_group"))
     codes = ["XAA", "xaa", "", " ", "004", "É/=%*~+", "__HIVE_DEFAULT_PARTITION__"]
-    loads = [[customer(n, country=code) for n, code in enumerate(codes)], [customer(1), customer(9)]]
+    loads = [
+        [customer(n, country=code) for n, code in enumerate(codes)], [customer(1), customer(9)]
+    ]
     for number, load in enumerate(loads):
         for feed in (plain, partitioned):
             add_to_bronze(lake, feed, number, *load)

@@ -90,9 +90,9 @@ def pass_throughs(payments: DataFrame, within: int = HOUR, min_percent: int = 90
     """Pairs in which money enters an account and leaves it, nearly whole, within some seconds.
 
     Outgoing payments are summarised per account, band of amount and span of time, as the box around
-    their times and amounts. An incoming one descends from long spans to single seconds, through just
-    the boxes that its range touches. A band is narrower than that range, so such a box nearly always
-    holds a match, and the work follows the matches and not the near misses.
+    their times and amounts. An incoming one descends from long spans to single seconds, through
+    just the boxes that its range touches. A band is narrower than that range, so such a box nearly
+    always holds a match, and the work follows the matches and not the near misses.
     """
 
     def band(amount: str) -> str:
@@ -122,7 +122,9 @@ def pass_throughs(payments: DataFrame, within: int = HOUR, min_percent: int = 90
     for outer, inner in pairwise([spans[0], *spans]):
         inside = exprs(f"floor(second / {outer}) AS span", f"floor(second / {inner}) AS part")
         boxes = outgoing.groupBy("account", "band", *inside).agg(*corners)
-        entered = join_skewed(incoming, boxes, cell, where=touches("first", "last", "least", "most"))
+        entered = join_skewed(
+            incoming, boxes, cell, where=touches("first", "last", "least", "most")
+        )
         incoming = entered.selectExpr("account", "band", "part AS span", "got")
 
     matches = f"got.id != id AND {touches('second', 'second', 'cents', 'cents')}"

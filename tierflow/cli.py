@@ -42,7 +42,7 @@ ARGUMENTS = {
     "folder": {"help": "any folder of landed files"},
     "--format": {"choices": ["csv", "json"], "default": "csv"},
     "--delimiter": {"default": ",", "help": "separates the fields of CSV files"},
-    "--sample": {"action": "store_true", "help": "also show five raw lines and the inferred schema"},
+    "--sample": {"action": "store_true", "help": "show five raw lines and the inferred schema"},
     "--decisions": {"required": True, "help": "Parquet with decisions on wrong country codes"},
     "--source": {"required": True, "help": "holds one landing folder per feed"},
     "--storage": {"required": True, "help": "holds the tables and their progress"},

@@ -23,8 +23,9 @@ _FILE_REPORT = f"""{SOURCE_FILE} string, header_text string, verdict string, rec
 def inspect_folder(spark: SparkSession, folder: str, layout: CsvFormat | JsonFormat) -> DataFrame:
     """A row for each file under a folder, from the files alone. Nothing is loaded or changed.
 
-    A CSV file's header is judged against that of the first file by path, and its records are counted
-    as short or long against its own. A JSON file's lines are counted as corrupt if they aren't valid.
+    A CSV file's header is judged against that of the first file by path, and its records are
+    counted as short or long against its own. A JSON file's lines are counted as corrupt if they
+    aren't valid.
     """
     lines = spark.read.options(**WHOLE_FOLDER).text(folder)
     if isinstance(layout, JsonFormat):
@@ -37,7 +38,9 @@ def inspect_folder(spark: SparkSession, folder: str, layout: CsvFormat | JsonFor
     headers = files.groupBy("header_text").agg(
         *exprs(f"min(split({SOURCE_FILE}, '/')) AS first_file", *totals)
     )
-    judged = judge_headers(headers.selectExpr("'' AS feed", "*", f"{_header_names(layout)} AS names"))
+    judged = judge_headers(
+        headers.selectExpr("'' AS feed", "*", f"{_header_names(layout)} AS names")
+    )
     verdicts = judged.select("header_text", "verdict")
     return conform(join_skewed(files, verdicts, "header_text"), _FILE_REPORT)
 
@@ -85,7 +88,8 @@ def profile_json_keys(lines: DataFrame) -> DataFrame:
     marked = f"""regexp_replace(value, {literal(_JSON_STRING)}, '"s$1"')"""
     corrupt = literal(f'{{"s{CORRUPT_RECORD}": "s"}}')
     entries = f"from_json(if({is_valid_json('value')}, {marked}, {corrupt}), 'map<string, string>')"
-    kind = r"""CASE WHEN entry.value LIKE 's%' THEN 'string' WHEN entry.value LIKE '{%' THEN 'struct'
+    kind = r"""CASE
+        WHEN entry.value LIKE 's%' THEN 'string' WHEN entry.value LIKE '{%' THEN 'struct'
         WHEN entry.value LIKE '[%' THEN 'array' WHEN entry.value IN ('true', 'false') THEN 'boolean'
         WHEN entry.value RLIKE r'^-?\d+$' THEN 'bigint' WHEN entry.value != '' THEN 'double' END"""
     described = f"entry -> struct(substr(entry.key, 2) AS key, {kind} AS kind)"
@@ -112,8 +116,9 @@ def profile_json_keys(lines: DataFrame) -> DataFrame:
 def _csv_records(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     """Each record that isn't blank, with its ``first_line``, its ``fields`` and any ``marker``.
 
-    Spark's CSV reader can't tell an empty field from a missing one. So quotes are counted along each
-    file, which shows the lines that go on with a record. As in a load, a file is one task's work.
+    Spark's CSV reader can't tell an empty field from a missing one. So quotes are counted along
+    each file, which shows the lines that go on with a record. As in a load, a file is one task's
+    work.
     """
     delimiter, quote, escape = map(re.escape, (csv.delimiter, csv.quote, csv.escape))
     escaped = literal(f"{escape}[{escape}{quote}]")

@@ -53,7 +53,9 @@ def erase_customers(lake: Lakehouse, request: str, ids: DataFrame, data: Custome
 
     left = _union(
         [
-            table.read().selectExpr(f"{literal(table.table)} AS table_name", "count(*) AS remaining")
+            table.read().selectExpr(
+                f"{literal(table.table)} AS table_name", "count(*) AS remaining"
+            )
             for table, _ in removals
         ]
     )

@@ -53,12 +53,13 @@ def track_destinations(lake: Lakehouse, trigger: Trigger = DRAIN) -> StreamingQu
     A pair has one alert. It is revised if more rows of its day, or of an earlier one, come later.
     """
     alerts = alerts_table(lake)
-    memory, shelf = Memory(alerts, "visits", _VISIT), on_key_shelf("customer_id")
+    memory, key = Memory(alerts, "visits", _VISIT), ["customer_id"]
+    shelf = on_key_shelf(*key)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         with (
             stored_briefly(first_visits(batch).selectExpr("*", shelf)) as arrived,
-            stored_briefly(first_visits(memory.recall(batch_id, arrived, ["customer_id"]))) as known,
+            stored_briefly(first_visits(memory.recall(batch_id, arrived, key))) as known,
             stored_briefly(first_visits(known.union(arrived.drop(SHELF)))) as visits,
         ):
             alerts.exchange(batch_label(batch_id), alerts_for(known), alerts_for(visits))

@@ -24,6 +24,8 @@ def timed_payments(
     return drop_seen(copies, ("event_date", max_lateness) if max_lateness else None)
 
 
-def timed_copies(lake: Lakehouse, feed: Feed, time: str, target: Table, trigger: Trigger) -> DataFrame:
+def timed_copies(
+    lake: Lakehouse, feed: Feed, time: str, target: Table, trigger: Trigger
+) -> DataFrame:
     """A feed's clean rows whose time is known, with their copies."""
     return clean_stream(lake, feed, target, trigger).drop(LOAD_DATE).where(f"{time} IS NOT NULL")

@@ -45,7 +45,9 @@ def stream_new_destinations(spark: SparkSession, recording: str) -> DataFrame:
     """The first payments of known customers to countries they had never paid to."""
     lake = _streamed(spark, recording, destinations.track_destinations)
     alerts = destinations.alerts_table(lake).read()
-    return alerts.select("customer_id", "countryDest", "first_seen", "known_destinations", "max_amount")
+    return alerts.select(
+        "customer_id", "countryDest", "first_seen", "known_destinations", "max_amount"
+    )
 
 
 def stream_account_balances(spark: SparkSession, recording: str) -> DataFrame:

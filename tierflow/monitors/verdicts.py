@@ -1,7 +1,7 @@
 """Match payments with the reports on them, whichever arrives first.
 
-Spark can't split a hot key in a join of two streams. So both sides wait in stored files, by day, and
-each batch is joined with the days that it can reach.
+Spark can't split a hot key in a join of two streams. So both sides wait in stored files, by day,
+and each batch is joined with the days that it can reach.
 """
 
 from pyspark.sql import DataFrame
@@ -35,7 +35,9 @@ def matches_table(lake: Lakehouse) -> AppendTable:
     return lake.table(AppendTable, "monitors", "report_matches")
 
 
-def track_matches(lake: Lakehouse, trigger: Trigger = DRAIN, within: int = 7 * DAY) -> StreamingQuery:
+def track_matches(
+    lake: Lakehouse, trigger: Trigger = DRAIN, within: int = 7 * DAY
+) -> StreamingQuery:
     """Append each pair of a payment and a report once, however late either comes."""
     target = matches_table(lake)
     payments = timed_copies(lake, TRANSACTIONS, "event_date", target, trigger)
@@ -70,6 +72,6 @@ def track_matches(lake: Lakehouse, trigger: Trigger = DRAIN, within: int = 7 * D
 
 
 def _days_in_reach(rows: DataFrame, time: str, first: int, last: int) -> DataFrame:
-    """Each row's id, on the shelf of every day from ``first`` to ``last`` seconds after its time."""
+    """Each id, on the shelf of every day from ``first`` to ``last`` seconds after its time."""
     ends = (time_slot(f"{time} + INTERVAL {seconds} SECONDS", DAY) for seconds in (first, last))
     return rows.selectExpr("id", f"explode(sequence({', '.join(ends)})) AS {SHELF}")

@@ -33,7 +33,9 @@ def similar_pairs(
     members = materialise(texts.where("length(text) >= 3").select("id", "text"))
     distinct = members.groupBy("text").agg(*exprs("min(id) AS key", "count(*) > 1 AS shared"))
     bands = ceil(log(miss_rate, 1 - threshold**band_length)) if threshold < 1 else 1
-    buckets = _band_buckets(F.expr("transform(grams, gram -> xxhash64(gram))"), (bands, band_length))
+    buckets = _band_buckets(
+        F.expr("transform(grams, gram -> xxhash64(gram))"), (bands, band_length)
+    )
     with_grams = distinct.selectExpr("*", f"{trigrams('text')} AS grams")
     sets = materialise(with_grams.withColumn("buckets", buckets))
 

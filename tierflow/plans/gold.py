@@ -77,7 +77,9 @@ def read_gold(spark: SparkSession, database: str) -> DataFrame:
     return spark.table(table_name(database, GOLD_TABLE))
 
 
-def publish(spark: SparkSession, database: str, destination: str, unless_current: bool = False) -> str:
+def publish(
+    spark: SparkSession, database: str, destination: str, unless_current: bool = False
+) -> str:
     """Replace the snapshot of gold under ``destination``, and return the folder to read."""
     gold = read_gold(spark, database)
     return export_snapshot(gold, destination, GOLD_TABLE, unless_current=unless_current)

@@ -158,7 +158,7 @@ def publish_gold(spark: SparkSession, recording: str, cutoff: date = YEAR_END) -
 
 
 def gold_failed_refresh(spark: SparkSession, recording: str, cutoff: date = YEAR_END) -> DataFrame:
-    """A recovery drill: what readers see when a write of gold, and then one of its export, fails."""
+    """A recovery drill: what readers see when a write of gold, and then its export, fails."""
     replay = Replay(spark, recording)
     lake, old, new = replay.lake, replay.tiers.as_of(cutoff).gold, materialise(replay.tiers.gold)
     (last_id,) = new.selectExpr("coalesce(max(id), 0)").first()
@@ -167,8 +167,8 @@ def gold_failed_refresh(spark: SparkSession, recording: str, cutoff: date = YEAR
         stopping = F.expr(f"if(id = {last_id}, raise_error('{_DRILL}'), amount)")
         return rows.withColumn("amount", stopping) if fails else rows
 
-    readings = []
-    for run_no, (rows, fault) in enumerate([(old, ""), (new, "gold"), (new, "export"), (new, "")], 1):
+    runs, readings = [(old, None), (new, "gold"), (new, "export"), (new, None)], []
+    for run_no, (rows, fault) in enumerate(runs, 1):
         try:
             replace_table(attempt(rows, fault == "gold"), lake.database, GOLD_TABLE)
             gold = attempt(read_gold(spark, lake.database), fault == "export")
@@ -237,7 +237,9 @@ def _published(lake: Lakehouse) -> DataFrame:
 
 def _totals_by_origin(gold: DataFrame, run_no: int, target: str) -> DataFrame:
     """What a reader finds at this moment."""
-    totals = ["count(*) AS row_count", "count_if(is_fraud) AS fraud_rows", "sum(amount) AS amount_sum"]
+    totals = [
+        "count(*) AS row_count", "count_if(is_fraud) AS fraud_rows", "sum(amount) AS amount_sum"
+    ]
     by_origin = gold.groupBy("countryOrig").agg(*exprs(*totals))
     return materialise(by_origin.selectExpr(f"{run_no} AS run_no", f"'{target}' AS target", "*"))
 

@@ -67,7 +67,7 @@ class Replay:
             self.lake.bronze(feed).append("recorded", self.tiers.bronze(feed))
 
     def restore_silver(self) -> None:
-        """Store the three silver tables as they would be after loading all recorded rows at once."""
+        """Store the three silver tables as one load of all recorded rows would leave them."""
         for feed, rows in (
             (COUNTRIES, self.tiers.countries),
             (CUSTOMERS, self.tiers.customers),

@@ -23,14 +23,17 @@ def reconcile_with_partner(payments: DataFrame, bookings: DataFrame) -> DataFram
     """Pair our payments one to one with the partner's bookings. Both have one row per id.
 
     A payment takes the booking with the smallest id that quotes it. Those left, of the kinds that
-    the partner clears, meet the bookings that quote nothing on accounts, amount and day, in the order
-    of their times. Pairs list their ``differences``, and rows without a partner are returned too.
+    the partner clears, meet the bookings that quote nothing on accounts, amount and day, in the
+    order of their times. Pairs list their ``differences``, and rows without a partner are returned
+    too.
     """
     details = f"struct({', '.join(f'{sql} AS {name}' for name, sql in _DETAILS.items())}) AS details"
     ours = materialise(payments.selectExpr("id", "kind", "amount", "event_date", details))
     theirs = materialise(bookings.selectExpr("id", "payment_id", "amount", "event_date", details))
 
-    quoting = theirs.groupBy("payment_id").agg(*exprs("min(struct(id, amount, details)) AS partner"))
+    quoting = theirs.groupBy("payment_id").agg(
+        *exprs("min(struct(id, amount, details)) AS partner")
+    )
     referenced = materialise(
         ours.join(quoting.withColumnRenamed("payment_id", "id"), "id", "left").where(
             f"partner IS NOT NULL OR kind IN {CLEARED_KINDS}"

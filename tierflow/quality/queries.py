@@ -63,9 +63,11 @@ def tier_reconciliation(spark: SparkSession, recording: str) -> DataFrame:
 
 
 def partner_reconciliation(spark: SparkSession, recording: str) -> DataFrame:
-    """Our payments paired with the partner bank's, with those that differ or that one side lacks."""
+    """Our payments paired with the partner bank's, and those that differ or one side lacks."""
     tiers = Tiers.recorded(spark, recording)
-    return partner.reconcile_with_partner(tiers.latest(TRANSACTIONS), tiers.latest(PARTNER_PAYMENTS))
+    return partner.reconcile_with_partner(
+        tiers.latest(TRANSACTIONS), tiers.latest(PARTNER_PAYMENTS)
+    )
 
 
 def unknown_country_codes(spark: SparkSession, recording: str) -> DataFrame:

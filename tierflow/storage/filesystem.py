@@ -78,7 +78,7 @@ class Location:
         return child
 
     def written_child(self, name: str, writer: DataFrameWriter) -> Location:
-        """A working folder with a fixed name, once Spark has made some Parquet its whole content."""
+        """A working folder with a fixed name, after Spark has written its whole content anew."""
         child = self / name
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(child.uri)

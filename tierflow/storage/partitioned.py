@@ -62,8 +62,8 @@ class PartitionedTable(Table):
         """Make rows the whole content of some partitions, once per label.
 
         The rows usually derive from those that they replace. So they are first stored aside, and a
-        write that stops halfway is finished from that copy on the next call. There is only one place
-        for the copy, so one that an interrupted run left never outlasts the next write.
+        write that stops halfway is finished from that copy on the next call. There is only one
+        place for the copy, so one that an interrupted run left never outlasts the next write.
         """
         receipt, plan_file = self._receipts / label, self._staging / "_plan.json"
         if receipt.exists():
@@ -187,7 +187,9 @@ class ByColumnsTable(DerivedPartitionTable):
     value after a hyphen, with a tilde for the percent sign, and the view decodes it.
     """
 
-    def __init__(self, spark: SparkSession, database: str, table: str, path: str, by: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, database: str, table: str, path: str, by: Sequence[str]
+    ):
         self._encoded = {name: f"by_{name}" for name in by}
         super().__init__(spark, database, table, path, list(self._encoded.values()))
 

@@ -136,9 +136,9 @@ class AppendTable(Table):
 class SnapshotTable(Table):
     """A table that each batch rewrites. Its name switches to the new version in one step.
 
-    Versions take turns in two folders, so the one before the newest stays for readers that are still
-    on it, and no older one piles up. Columns whose names start with an underscore are stored for the
-    next batch, but the catalog doesn't show them.
+    Versions take turns in two folders, so the one before the newest stays for readers that are
+    still on it, and no older one piles up. Columns whose names start with an underscore are stored
+    for the next batch, but the catalog doesn't show them.
     """
 
     def current(self) -> DataFrame:

@@ -67,7 +67,8 @@ class Memory:
         present = [folder.uri for folder in folders if folder.exists()]
         if not present:
             return no_rows(spark, self._schema)
-        filed = spark.read.schema(StructType([*self._schema]).add("_batch", "long")).parquet(*present)
+        schema = StructType([*self._schema]).add("_batch", "long")
+        filed = spark.read.schema(schema).parquet(*present)
         earlier = filed.where(f"_batch < {batch_id}").drop("_batch")
         return join_skewed(earlier, wanted.select(*keys).distinct(), keys, "left_semi").distinct()
 
@@ -86,13 +87,13 @@ class SeenRows:
         self.memory = Memory(target, "seen", ", ".join(f"{half} bigint" for half in FINGERPRINT))
 
     def marks(self, prefix: str = "") -> list[str]:
-        """SQL for the ``FINGERPRINT`` and ``SHELF`` of a row, or of the struct that a prefix names."""
+        """SQL for the ``FINGERPRINT`` and ``SHELF`` of a row, or of a struct by its prefix."""
         shelf = on_day_shelf(prefix + self._time) if self._time else on_key_shelf(FINGERPRINT[0])
         return [*fingerprint(self._schema, prefix), shelf]
 
     @contextmanager
     def unseen(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """A batch's distinct rows that no earlier batch had. They are remembered after the block."""
+        """The distinct rows that no earlier batch had. They are remembered after the block."""
         with stored_briefly(batch.distinct().selectExpr("*", *self.marks())) as rows:
             with stored_briefly(self.memory.recall(batch_id, rows, FINGERPRINT)) as seen:
                 fresh = rows.join(seen, list(FINGERPRINT), "left_anti")
