@@ -96,15 +96,14 @@ def _with_leaders(documents: DataFrame, threshold: float, width: int) -> DataFra
     classes = materialise(equal_sets.agg(*exprs(f"min({_ROW_NAME}) AS first_row")))
 
     sets = _sets_that_may_link(texts, classes, rule, width)
-    ordered = _rarest_first(sets, rule)
-    members = _families(ordered, rule)
-    links = _links_between(_candidate_families(ordered, members, rule), ordered, members, rule)
+    members = _families(_rarest_first(sets, rule), rule)
+    links = _links_between(_candidate_families(members, rule), members, rule)
     edges = members.selectExpr("set_id AS src", "pivot AS dst").unionByName(links)
 
     components = connected_components(edges).withColumnRenamed("node", "set_id")
     linked = sets.select("set_id", "first_row", *DIGEST).join(components, "set_id")
     leaders = with_group_totals(linked, "component", ["min(first_row) AS leader"])
-    classes = classes.drop("size").join(leaders.select(*DIGEST, "leader"), DIGEST, "left")
+    classes = classes.drop("size").join(leaders.select(*DIGEST, "leader").distinct(), DIGEST, "left")
     return join_skewed(rows, classes, DIGEST, "left").selectExpr(
         "doc_id", "row_hash", "size", f"coalesce(leader, first_row, {_ROW_NAME}) AS leader"
     )
@@ -125,25 +124,25 @@ def _sets_that_may_link(
         .select("first_row.row_hash")
     )
     sets = as_sets(with_key_among(texts, undecided, "row_hash"), width, with_shingles=True)
-    return materialise(
-        sets.dropDuplicates(DIGEST).selectExpr(
-            "monotonically_increasing_id() AS set_id", f"{_ROW_NAME} AS first_row", "*"
-        )
-    )
+    # The hash of a single long is one to one, so ids stay unique and can feed a Bloom filter.
+    set_id = "xxhash64(monotonically_increasing_id()) AS set_id"
+    return materialise(sets.selectExpr(set_id, f"{_ROW_NAME} AS first_row", "*"))
 
 
 def _rarest_first(sets: DataFrame, rule: _Threshold) -> DataFrame:
     """Each set's ``shared`` shingles, those that another set has too, from the rarest on.
 
-    Its other shingles would come before them, and count only in its ``size``. ``centrality`` is
-    highest for the set that resembles most others, and similar sets agree in their ``sketch``.
+    From here on, a shingle's first byte is its frequency on a log scale. A set's other shingles
+    would come before them all, and count only in its ``size``. ``centrality`` is highest for the
+    set that resembles most others, and similar sets agree in their ``sketch``.
     """
     entries = sets.selectExpr("set_id", "size", "explode(shingles) AS shingle")
     shared = join_skewed(entries, entries.groupBy("shingle").count().where("count > 1"), "shingle")
     min_hashes = ", ".join(f"min(xxhash64({seed}, shingle))" for seed in range(_PIVOT_PROPOSALS))
+    ranked = "shiftleft(floor(3 * log2(count)), 56) | shiftrightunsigned(shingle, 8)"
     ordered = shared.groupBy("set_id", "size").agg(
         *exprs(
-            "sort_array(collect_list(struct(count, shingle))).shingle AS shared",
+            f"sort_array(collect_list({ranked})) AS shared",
             "sum(count) / sqrt(size) AS centrality",
             f"array({min_hashes}) AS sketch",
         )
@@ -174,14 +173,17 @@ def _families(sets: DataFrame, rule: _Threshold) -> DataFrame:
         "centrality",
         "array_except(shared, pivot_shared) AS extra",
         "array_except(pivot_shared, shared) AS missing",
+        "NULL AS shared",
     )
-    alone = sets.selectExpr("set_id", "size", "set_id", "0D", "array()", "array()")
+    alone = sets.selectExpr("set_id", "size", "set_id", "0D", "array()", "array()", "shared")
     choice = "max(struct(centrality, pivot, extra, missing)) AS choice"
-    chosen = adopted.union(alone).groupBy("set_id", "size").agg(*exprs(choice))
-    return materialise(chosen.select("set_id", "size", "choice.*").drop("centrality"))
+    chosen = adopted.union(alone).groupBy("set_id", "size").agg(
+        *exprs(choice, "max(shared) AS shared")
+    )
+    return materialise(chosen.select("set_id", "size", "shared", "choice.*").drop("centrality"))
 
 
-def _candidate_families(sets: DataFrame, members: DataFrame, rule: _Threshold) -> DataFrame:
+def _candidate_families(members: DataFrame, rule: _Threshold) -> DataFrame:
     """The pairs of pivots, ``one`` and ``other``, whose families pass the prefix and position filters.
 
     Two sets can't overlap by more than either has left at the first shingle that they share. The
@@ -189,8 +191,7 @@ def _candidate_families(sets: DataFrame, members: DataFrame, rule: _Threshold) -
     earliest position among its members.
     """
     entries = materialise(
-        sets.join(members.select("set_id", "pivot"), "set_id")
-        .selectExpr("pivot", "size", "size - size(shared) AS own", "shared")
+        members.selectExpr("pivot", "size", "size - size(shared) AS own", "shared")
         .selectExpr("pivot", "size", "own", "posexplode(shared) AS (place, shingle)")
         .where(rule.allows("size - own - place", "size"))
         .groupBy("shingle", "size", "pivot")
@@ -220,18 +221,19 @@ def _candidate_families(sets: DataFrame, members: DataFrame, rule: _Threshold) -
     pairs = join_skewed(opened, listed, block, where=matching).selectExpr(
         "least(pivot, listed_pivot) AS one", "greatest(pivot, listed_pivot) AS other"
     )
-    return pairs.distinct()
+    return materialise(pairs.distinct())
 
 
-def _links_between(
-    candidates: DataFrame, sets: DataFrame, members: DataFrame, rule: _Threshold
-) -> DataFrame:
+def _links_between(candidates: DataFrame, members: DataFrame, rule: _Threshold) -> DataFrame:
     """The candidate pairs of families that some link joins, as ``src`` and ``dst``.
 
     If the pivots link, nothing more is asked. Otherwise each set of the smaller family, a *guest*,
     gets its overlap with the *host*, the larger family's pivot, from that of its own pivot. Where the
     host's members could make up the difference, their overlaps are derived from the host's.
     """
+    involved = candidates.selectExpr("explode(array(one, other)) AS pivot").distinct()
+    pivots = materialise(with_key_among(members, involved.toDF("set_id"), "set_id"))
+    members = materialise(with_key_among(members, involved, "pivot"))
     gain = rule.margin("size(extra)", "size")
     families = members.groupBy("pivot").agg(*exprs("count(*) AS members", f"max({gain}) AS gain"))
     for side in ("one", "other"):
@@ -244,7 +246,7 @@ def _links_between(
     )
     for side in ("pivot", "host"):
         columns = [f"set_id AS {side}", f"size AS {side}_size", f"shared AS {side}_shared"]
-        pairs = join_skewed(pairs, sets.selectExpr(*columns), side)
+        pairs = join_skewed(pairs, pivots.selectExpr(*columns), side)
     overlap = "size(array_intersect(pivot_shared, host_shared))"
     pairs = materialise(
         pairs.selectExpr(
@@ -256,11 +258,11 @@ def _links_between(
     # Each test first grants a set all its extra shingles, which needs no comparison.
     hopeful = f"{rule.margin('overlap + size(extra)', 'size')} + best_gain >= 0"
     guests = join_skewed(pairs.where(f"NOT {pivots_link}"), members, "pivot", where=hopeful)
-    guests = join_skewed(guests, sets.selectExpr("set_id AS host", "shared"), "host")
+    guests = join_skewed(guests.drop("shared"), pivots.selectExpr("set_id AS host", "shared"), "host")
     margin = rule.margin(f"overlap + {_CHANGE}", "size")
     guests = guests.selectExpr("set_id", "pivot", "host", "best_gain", f"{margin} AS margin")
     guests = guests.where("margin + best_gain >= 0")
-    guests = join_skewed(guests, sets.select("set_id", "shared"), "set_id")
+    guests = join_skewed(guests, members.select("set_id", "shared"), "set_id")
     hosts = members.selectExpr("pivot AS host", "size", "extra", "missing")
     linked = f"margin + {gain} >= 0 AND margin + {rule.margin(_CHANGE, 'size')} >= 0"
     members_link = join_skewed(guests, hosts, "host", "left_semi", where=linked)
