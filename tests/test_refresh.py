@@ -6,6 +6,7 @@ from tests.builders import add_to_bronze, clean_payments, customer, day, frame,
 from tests.support import forget_catalog, rows_of
 from tierflow.cli import main
 from tierflow.errors import ColumnClash, RefreshFailed
+from tierflow.maintenance import rollback
 from tierflow.plans.feeds import COUNTRIES, CUSTOMERS, FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.gold import GOLD_TABLE, widen_payments
 from tierflow.plans.queries import table_preview
@@ -147,3 +148,23 @@ def test_a_real_folder_is_inspected_from_the_command_line(spark, landing, capsys
     main(["inspect", str(folder), "--delimiter", ";", "--sample"])
     shown = capsys.readouterr().out
     assert "reordered" in shown and "1;Ona" in shown and "name: string" in shown
+
+
+def test_a_stopped_rollback_is_finished_and_its_rows_can_come_again(lake, landing, monkeypatch):
+    deliver_all_feeds(landing, payment(1))
+    refresh(lake, landing.source, load_date=day(0)).raise_for_failure()
+    landing.json(TRANSACTIONS, "bad.json", payment(1), payment(2), payment(3))
+    refresh(lake, landing.source, load_date=day(1)).raise_for_failure()
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(rollback, "rebuild_silver", None)
+        rollback.withdraw_load(lake, day(1))
+    rollback.withdraw_load(lake, day(1))
+    files = published(lake).inputFiles()
+    rollback.withdraw_load(lake, day(1))
+    assert published(lake).inputFiles() == files
+    for table in (published(lake), lake.bronze(TRANSACTIONS).read()):
+        assert rows_of(table.select("id")) == [(1,)]
+
+    landing.json(TRANSACTIONS, "again.json", payment(1), payment(2))
+    refresh(lake, landing.source, load_date=day(1)).raise_for_failure()
+    assert rows_of(published(lake).select("id")) == [(1,), (2,)]

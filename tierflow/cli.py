@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 from inspect import signature
 
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierflow.landing.feeds import INDICATORS, PARTNER_PAYMENTS, PARTNER_TRANSACTIONS
 from tierflow.landing.inspection import inspect_folder
 from tierflow.maintenance.repair import repair_gold
+from tierflow.maintenance.rollback import withdraw_load
 from tierflow.models.screening import train
 from tierflow.plans.bronze import load_bronze
 from tierflow.plans.feeds import PAYMENT_FEEDS, TRANSACTIONS, PaymentFeeds
@@ -39,6 +41,7 @@ ARGUMENTS = {
     "job": {"choices": list(FOLLOWERS)},
     "table": {"help": "a table of the database"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "a query listed below"},
+    "day": {"type": date.fromisoformat, "help": "a load day, e.g. 2024-01-01"},
     "folder": {"help": "any folder of landed files"},
     "--format": {"choices": ["csv", "json"], "default": "csv"},
     "--delimiter": {"default": ",", "help": "separates the fields of CSV files"},
@@ -137,6 +140,11 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     repair_gold(lake.database, spark.read.parquet(args.decisions), lake.folder("gold").uri)
 
 
+def _rollback(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw one day's load from bronze, silver, gold and the published snapshot."""
+    withdraw_load(_lake(spark, args), args.day, args.destination, _feeds(args))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query. Its input is only read."""
     _deliver(all_queries()[args.name](spark, args.input), args, truncate=True)
@@ -155,6 +163,7 @@ COMMANDS = {
     "preview": (_preview, "table --storage --database"),
     "inspect": (_inspect, "folder --format --delimiter --sample --output"),
     "repair": (_repair, "--storage --database --decisions"),
+    "rollback": (_rollback, "day --storage --database --destination --infer-schema"),
     "query": (_query, "name --input --output"),
 }
 

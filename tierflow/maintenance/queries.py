@@ -10,10 +10,12 @@ from tierflow.functions.sql import exprs
 from tierflow.maintenance import backfill, compaction, history, sharing
 from tierflow.maintenance.erasure import CustomerData, erase_customers
 from tierflow.maintenance.repair import repair_gold
+from tierflow.maintenance.rollback import withdraw_load
 from tierflow.operators.audit_columns import LOAD_DATE
-from tierflow.plans.feeds import CUSTOMERS, FRAUD_REPORTS, TRANSACTIONS
-from tierflow.plans.gold import build_gold, read_gold
+from tierflow.plans.feeds import CUSTOMERS, FRAUD_REPORTS, PAYMENT_FEEDS, TRANSACTIONS
+from tierflow.plans.gold import GOLD_TABLE, build_gold, read_gold
 from tierflow.plans.lakehouse import Lakehouse
+from tierflow.plans.refresh import refresh
 from tierflow.plans.replay import Replay
 from tierflow.plans.silver import load_silver
 from tierflow.plans.tiers import Tiers
@@ -21,6 +23,7 @@ from tierflow.storage.catalog import register, table_name
 from tierflow.storage.daily import DailyTable
 from tierflow.storage.scratch import cut_lineage, materialise
 
+NEW_YEAR = date(2024, 1, 1)
 FIRST_WEEK_END = date(2024, 1, 7)
 
 
@@ -114,6 +117,17 @@ def customer_erasure(spark: SparkSession, recording: str) -> DataFrame:
     return erase_customers(lake, "closed-customers", closed, CustomerData(*copies))
 
 
+def bad_load_rollback(spark: SparkSession, recording: str, day: date = NEW_YEAR) -> DataFrame:
+    """The published snapshot after one day's load was withdrawn from all four feeds."""
+    replay = Replay(spark, recording)
+    replay.restore_bronze(*PAYMENT_FEEDS)
+    for feed in PAYMENT_FEEDS:
+        replay.landing_folder(feed).make_folder()
+    refresh(replay.lake, replay.source).raise_for_failure()
+    withdraw_load(replay.lake, day)
+    return spark.read.parquet(f"{replay.lake.exports}/{GOLD_TABLE}")
+
+
 def orphan_repair(spark: SparkSession, recording: str) -> DataFrame:
     """The gold table after approved fixes have brought back payments with wrong country codes."""
     replay = Replay(spark, recording)

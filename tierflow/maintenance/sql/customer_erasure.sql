@@ -7,7 +7,9 @@ fates AS (
     UNION ALL SELECT 'raw_transactions', customer_id IN (FROM closed) FROM raw_transactions
     UNION ALL SELECT 'raw_fraud_reports', id IN (FROM paid) FROM raw_fraud_reports
 )
-SELECT table_name, count(*) AS rows_before, count(*) FILTER (removed) AS rows_removed,
+SELECT names.table_name, count(fates.table_name) AS rows_before,
+    count(*) FILTER (removed) AS rows_removed,
     rows_before - rows_removed AS rows_after
-FROM fates
-GROUP BY table_name
+FROM (VALUES ('raw_customers'), ('raw_transactions'), ('raw_fraud_reports')) AS names (table_name)
+LEFT JOIN fates ON fates.table_name = names.table_name
+GROUP BY names.table_name

@@ -18,7 +18,6 @@ from tierflow.plans.bronze import load_bronze
 from tierflow.plans.feeds import FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.sources.feed import Dating, Feed
-from tierflow.storage.scratch import stored_briefly
 from tierflow.storage.tables import AppendTable, Table, batch_label
 from tierflow.streaming.memory import SeenRows
 from tierflow.streaming.merge import upsert_stream
@@ -185,5 +184,5 @@ def _append_unseen(copies: DataFrame, target: AppendTable, trigger: Trigger) ->
 
 def _create(target: AppendTable, schema: StructType) -> None:
     target.create(schema)
-    if target.stored_schema().names != schema.names:
+    if target.own_columns() != schema.names:
         raise ValueError(f"{target.name} was built by another job; rebuild it with this one")

@@ -27,7 +27,8 @@ def reconcile_with_partner(payments: DataFrame, bookings: DataFrame) -> DataFram
     order of their times. Pairs list their ``differences``, and rows without a partner are returned
     too.
     """
-    details = f"struct({', '.join(f'{sql} AS {name}' for name, sql in _DETAILS.items())}) AS details"
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in _DETAILS.items())
+    details = f"struct({fields}) AS details"
     ours = materialise(payments.selectExpr("id", "kind", "amount", "event_date", details))
     theirs = materialise(bookings.selectExpr("id", "payment_id", "amount", "event_date", details))
 

@@ -1,16 +1,22 @@
 """An append-only table whose columns can appear and widen without rewriting old files."""
 
+import json
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from tierflow.functions.names import refuse_clashes
-from tierflow.functions.sql import quoted
+from tierflow.functions.sql import literal, quoted
+from tierflow.operators.audit_columns import LOAD_DATE
 from tierflow.operators.schemas import converted, wider_type
 from tierflow.sources.files import WHOLE_FOLDER, Reader
 from tierflow.storage import catalog
 from tierflow.storage.tables import AppendTable
 
 _CONTINUES = "continues"
+_BATCH_LABEL = "element_at(split(_metadata.file_path, '/'), -2)"
 
 
 class EvolvingTable(AppendTable):
@@ -18,7 +24,8 @@ class EvolvingTable(AppendTable):
 
     A new column reads as null in older files. Parquet can't read stored integers as text, so a
     column whose type widens continues in a new stored column. From then on the table's name is a
-    view that shows the two as one, and the files are registered as ``<name>_stored``.
+    view that shows the two as one, and the files are registered as ``<name>_stored``. That view
+    also leaves out the loads that were withdrawn.
     """
 
     def schema(self) -> StructType:
@@ -51,10 +58,37 @@ class EvolvingTable(AppendTable):
         if stored is None:
             return reader.table(self.name)
         files = reader.schema(stored).options(**WHOLE_FOLDER).parquet(self.data.uri)
-        return files.selectExpr(*_unified(stored))
+        return files.where(self._not_withdrawn()).selectExpr(*_unified(stored))
+
+    def batches_loaded_on(self, day: date) -> list[str]:
+        """The labels of the batches that still show rows of a load day."""
+        if self.stored_schema() is None:
+            return []
+        loaded = self._files().where(f"{LOAD_DATE} = DATE'{day}' AND {self._not_withdrawn()}")
+        return [label for (label,) in loaded.selectExpr(_BATCH_LABEL).distinct().collect()]
+
+    def withdraw(self, day: date, labels: Sequence[str]) -> None:
+        """Hide a load day's rows in some batches from all later readers.
+
+        No file changes, so streams that follow the table don't meet its other rows a second time.
+        """
+        if labels:
+            records = self.folder / "withdrawn"
+            entry = json.dumps({"day": day.isoformat(), "labels": labels})
+            (records / f"{len(records.children()):06d}.json").write_text(entry)
+        self.recover()
+
+    def _not_withdrawn(self) -> str:
+        records, tests = self.folder / "withdrawn", ["true"]
+        for name in records.children():
+            entry = json.loads((records / name).read_text())
+            batches = f"{_BATCH_LABEL} IN ({', '.join(map(literal, entry['labels']))})"
+            tests.append(f"NOT ({LOAD_DATE} = DATE'{entry['day']}' AND {batches})")
+        return " AND ".join(tests)
 
     def _files_name(self, stored: StructType) -> str:
-        if any(_CONTINUES in field.metadata for field in stored):
+        widened = any(_CONTINUES in field.metadata for field in stored)
+        if widened or (self.folder / "withdrawn").exists():
             return catalog.table_name(self.database, f"{self.table}_stored")
         return self.name
 
@@ -62,7 +96,8 @@ class EvolvingTable(AppendTable):
         files = self._files_name(schema)
         catalog.repoint(self.spark, files, self.data.uri, schema, WHOLE_FOLDER)
         if files != self.name:
-            query = f"SELECT {', '.join(_unified(schema))} FROM {files}"
+            shown = ", ".join(_unified(schema))
+            query = f"SELECT {shown} FROM {files} WHERE {self._not_withdrawn()}"
             catalog.replace_view(self.spark, self.name, query)
 
 

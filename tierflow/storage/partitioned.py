@@ -131,6 +131,9 @@ class DerivedPartitionTable(PartitionedTable):
             raise ValueError(f"{self.name} was built with other partition columns; rebuild it")
         super().create(stored)
 
+    def own_columns(self) -> list[str]:
+        return [name for name in super().own_columns() if name not in self.partition_by]
+
     def with_keys_of(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that have the keys of some changes, with their hidden columns."""
         rows = self._may_hold(changes).drop(*self.partition_by)

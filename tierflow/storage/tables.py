@@ -47,6 +47,10 @@ class Table:
         revisions = self._schemas.children()
         return _read_schema(self._schemas / revisions[-1]) if revisions else None
 
+    def own_columns(self) -> list[str]:
+        """The names of the columns that the table was created with."""
+        return self.stored_schema().names
+
     def create(self, schema: StructType) -> None:
         """Create the database and an empty table. What exists already is left alone."""
         if self.stored_schema() is None:
