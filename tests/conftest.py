@@ -1,10 +1,10 @@
 import os
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
 
 from tests.builders import Landing, write_awkward_recording
+from tests.support import new_lake
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.session import build_session
 
@@ -64,7 +64,7 @@ def awkward_recording(tmp_path_factory) -> str:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
-    return Lakehouse(spark, str(tmp_path / "storage"), f"test_{uuid4().hex}")
+    return new_lake(spark, tmp_path)
 
 
 @pytest.fixture

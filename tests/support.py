@@ -1,12 +1,15 @@
 """Ways to compare results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.plans.lakehouse import Lakehouse
 from tierflow.statements import statement
@@ -59,6 +62,34 @@ def assert_matches_sql(result: DataFrame, sql: str, recording: str) -> None:
     assert_same_rows(rows_of(result), expected_rows)
 
 
+def new_lake(spark: SparkSession, folder: Path) -> Lakehouse:
+    return Lakehouse(spark, str(folder / "storage"), f"test_{uuid4().hex}")
+
+
+def side_by_side(names: Iterable[str]) -> Callable:
+    """Make a test per name from a function of a lakehouse and a name.
+
+    The selected cases run at the same time, since each leaves most cores idle.
+    """
+
+    def decorate(check: Callable[[Lakehouse, str], None]) -> Callable:
+        runs = {}
+
+        @pytest.mark.parametrize("name", names)
+        def test(request, spark, tmp_path_factory, name):
+            if not runs:
+                selected = [item for item in request.session.items if item.function is test]
+                with ThreadPoolExecutor(4) as pool:
+                    for case in (item.callspec.params["name"] for item in selected):
+                        lake = new_lake(spark, tmp_path_factory.mktemp("lake"))
+                        runs[case] = pool.submit(check, lake, case)
+            runs[name].result()
+
+        return test
+
+    return decorate
+
+
 def forget_catalog(lake: Lakehouse) -> None:
     """Leave the catalog as a new session without a metastore would find it."""
     for table in lake.spark.catalog.listTables(lake.database):

@@ -4,10 +4,8 @@ from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
-import pytest
-
 from tests.builders import add_to_bronze, customer, day, payment, report, stamp
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, side_by_side
 from tierflow.functions.times import DAY
 from tierflow.plans.feeds import CUSTOMERS, FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.silver import load_silver_transactions
@@ -40,6 +38,15 @@ ONE_DAY_IN_TWO = [
     ),
 ]
 
+ROWS_AFTER_SMALL_BATCHES = {
+    "account-balances": 2,
+    "latest-verdicts": 3,
+    "quarantine": 1,
+    "report-matches": 2,
+    "sessions": 2,
+    "silver": 3,
+}
+
 
 def load(lake, load_day, payments, reports, customers):
     for feed, rows in ((TRANSACTIONS, payments), (FRAUD_REPORTS, reports), (CUSTOMERS, customers)):
@@ -68,7 +75,7 @@ def unreadable(files):
         file.write_bytes(content)
 
 
-@pytest.mark.parametrize("name", FOLLOWERS)
+@side_by_side(FOLLOWERS)
 def test_a_day_in_several_batches_gives_the_result_of_one_batch(lake, name):
     job = FOLLOWERS[name]
     at_once = replace(lake, storage=f"{lake.storage}-once", database=f"{lake.database}_once")
@@ -83,18 +90,8 @@ def test_a_day_in_several_batches_gives_the_result_of_one_batch(lake, name):
     assert_same_rows(rows_of(job.table(lake).read()), expected)
 
 
-@pytest.mark.parametrize(
-    ("name", "rows"),
-    [
-        ("account-balances", 2),
-        ("latest-verdicts", 3),
-        ("quarantine", 1),
-        ("report-matches", 2),
-        ("sessions", 2),
-        ("silver", 3),
-    ],
-)
-def test_a_small_batch_neither_reads_nor_writes_unrelated_partitions(lake, name, rows):
+@side_by_side(ROWS_AFTER_SMALL_BATCHES)
+def test_a_small_batch_neither_reads_nor_writes_unrelated_partitions(lake, name):
     job, later = JOBS[name], 30 * DAY
     load(lake, *only_for(name, 0, [payment(1)], [report(1, 1, at=5)], []))
     job.run(lake)
@@ -104,7 +101,7 @@ def test_a_small_batch_neither_reads_nor_writes_unrelated_partitions(lake, name,
         for batch in ([second], []), ([second, third], [report(2, 1, at=later + 9)]):
             load(lake, *only_for(name, 30, *batch, []))
             job.run(lake)
-    assert job.table(lake).read().count() == rows
+    assert job.table(lake).read().count() == ROWS_AFTER_SMALL_BATCHES[name]
 
 
 def test_closed_versions_are_neither_read_nor_written_again(lake):

@@ -3,10 +3,8 @@
 from functools import partial
 from pathlib import Path
 
-import pytest
-
 from tests.builders import add_to_bronze, customer, payment, report
-from tests.support import forget_catalog, rows_of
+from tests.support import forget_catalog, rows_of, side_by_side
 from tierflow.maintenance import backfill, history
 from tierflow.monitors import balances, destinations, recent_copies, sessions, verdicts, windows
 from tierflow.plans.feeds import CUSTOMERS, FRAUD_REPORTS, TRANSACTIONS
@@ -42,7 +40,7 @@ def outputs(lake):
     return {name: rows_of(lake.spark.table(f"{lake.database}.{name}")) for name in written}
 
 
-@pytest.mark.parametrize("name", JOBS)
+@side_by_side(JOBS)
 def test_replayed_batch_changes_nothing(lake, name):
     job, *feeds = JOBS[name]
     for number in range(2):
