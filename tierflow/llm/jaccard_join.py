@@ -8,8 +8,9 @@ After Wang, Qin, Lin, Zhang and Chang (2017):
   pivot's *family* and is kept as the few shingles that it adds and lacks. Overlaps are computed
   between pivots, and those of the members are derived from them.
 
-A family is connected through its pivot, so its members are never paired with each other, and a large
-group of near copies costs about as much as reading it. Every link between two families is found.
+A family is connected through its pivot, so its members are never paired with each other, and a
+large group of near copies costs about as much as reading it. Every link between two families is
+found.
 """
 
 from dataclasses import dataclass
@@ -57,8 +58,8 @@ def similarity_groups(documents: DataFrame, threshold: float = 0.75, width: int
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     Two documents link if the Jaccard similarity of their sets of ``width``-word shingles, over the
-    whole texts, is ``threshold`` or more. Shingles are compared by 64-bit hashes. ``kept`` marks the
-    row that stands for its component, and its exact repeats.
+    whole texts, is ``threshold`` or more. Shingles are compared by 64-bit hashes. ``kept`` marks
+    the row that stands for its component, and its exact repeats.
 
     A null text, or one without words, has no shingles and links with nothing. A text of fewer words
     is one shingle. Every row is returned, repeated or not, and rows that share an id are compared
@@ -95,7 +96,8 @@ def _with_leaders(documents: DataFrame, threshold: float, width: int) -> DataFra
     equal_sets = rows.where("size > 0").groupBy(*DIGEST, "size")
     classes = materialise(equal_sets.agg(*exprs(f"min({_ROW_NAME}) AS first_row")))
 
-    sets = _sets_that_may_link(texts, classes, rule, width)
+    total = rows.selectExpr("coalesce(sum(size), 0)").first()[0]
+    sets = _sets_that_may_link(texts, classes, total, rule, width)
     members = _families(_rarest_first(sets, rule), rule)
     links = _links_between(_candidate_families(members, rule), members, rule)
     edges = members.selectExpr("set_id AS src", "pivot AS dst").unionByName(links)
@@ -103,20 +105,20 @@ def _with_leaders(documents: DataFrame, threshold: float, width: int) -> DataFra
     components = connected_components(edges).withColumnRenamed("node", "set_id")
     linked = sets.select("set_id", "first_row", *DIGEST).join(components, "set_id")
     leaders = with_group_totals(linked, "component", ["min(first_row) AS leader"])
-    classes = classes.drop("size").join(leaders.select(*DIGEST, "leader").distinct(), DIGEST, "left")
+    leaders = leaders.select(*DIGEST, "leader").distinct()
+    classes = classes.drop("size").join(leaders, DIGEST, "left")
     return join_skewed(rows, classes, DIGEST, "left").selectExpr(
         "doc_id", "row_hash", "size", f"coalesce(leader, first_row, {_ROW_NAME}) AS leader"
     )
 
 
 def _sets_that_may_link(
-    texts: DataFrame, classes: DataFrame, rule: _Threshold, width: int
+    texts: DataFrame, classes: DataFrame, total: int, rule: _Threshold, width: int
 ) -> DataFrame:
     """The ``shingles`` of each distinct set, unless too many of them are proven to be its own.
 
     Asking about twice the share that a set may keep to itself clears nearly every original text.
     """
-    total = classes.selectExpr("coalesce(sum(size), 0)").first()[0]
     private = count_private_shingles(texts, width, float(min(2 * (1 - rule.value), 1)), total)
     undecided = materialise(
         classes.join(private, DIGEST[0], "left")
@@ -177,14 +179,13 @@ def _families(sets: DataFrame, rule: _Threshold) -> DataFrame:
     )
     alone = sets.selectExpr("set_id", "size", "set_id", "0D", "array()", "array()", "shared")
     choice = "max(struct(centrality, pivot, extra, missing)) AS choice"
-    chosen = adopted.union(alone).groupBy("set_id", "size").agg(
-        *exprs(choice, "max(shared) AS shared")
-    )
+    options = adopted.union(alone).groupBy("set_id", "size")
+    chosen = options.agg(*exprs(choice, "max(shared) AS shared"))
     return materialise(chosen.select("set_id", "size", "shared", "choice.*").drop("centrality"))
 
 
 def _candidate_families(members: DataFrame, rule: _Threshold) -> DataFrame:
-    """The pairs of pivots, ``one`` and ``other``, whose families pass the prefix and position filters.
+    """The pivots, ``one`` and ``other``, of families that pass the prefix and position filters.
 
     Two sets can't overlap by more than either has left at the first shingle that they share. The
     larger set probes, and the smaller one is listed. A family enters a list once per size, with the
@@ -228,8 +229,8 @@ def _links_between(candidates: DataFrame, members: DataFrame, rule: _Threshold)
     """The candidate pairs of families that some link joins, as ``src`` and ``dst``.
 
     If the pivots link, nothing more is asked. Otherwise each set of the smaller family, a *guest*,
-    gets its overlap with the *host*, the larger family's pivot, from that of its own pivot. Where the
-    host's members could make up the difference, their overlaps are derived from the host's.
+    gets its overlap with the *host*, the larger family's pivot, from that of its own pivot. Where
+    the host's members could make up the difference, their overlaps are derived from the host's.
     """
     involved = candidates.selectExpr("explode(array(one, other)) AS pivot").distinct()
     pivots = materialise(with_key_among(members, involved.toDF("set_id"), "set_id"))
@@ -258,7 +259,8 @@ def _links_between(candidates: DataFrame, members: DataFrame, rule: _Threshold)
     # Each test first grants a set all its extra shingles, which needs no comparison.
     hopeful = f"{rule.margin('overlap + size(extra)', 'size')} + best_gain >= 0"
     guests = join_skewed(pairs.where(f"NOT {pivots_link}"), members, "pivot", where=hopeful)
-    guests = join_skewed(guests.drop("shared"), pivots.selectExpr("set_id AS host", "shared"), "host")
+    host_shingles = pivots.selectExpr("set_id AS host", "shared")
+    guests = join_skewed(guests.drop("shared"), host_shingles, "host")
     margin = rule.margin(f"overlap + {_CHANGE}", "size")
     guests = guests.selectExpr("set_id", "pivot", "host", "best_gain", f"{margin} AS margin")
     guests = guests.where("margin + best_gain >= 0")
