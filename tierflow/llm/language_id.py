@@ -8,7 +8,6 @@ pass (McDonald, Hall and Mann, 2010).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -213,28 +212,29 @@ def _lexicons(runs: DataFrame, size: int) -> dict[str, np.ndarray]:
 
 
 def _mixed_pass(model: LanguageModel, runs: DataFrame, number: int) -> LanguageModel:
+    """Train a copy of the model on each shard of the runs, and average the copies."""
+
     def train_shard(shard: pa.Table) -> pa.Table:
         trained = model.trained_on(shard.sort_by("draw"))
-        learned = {name: [getattr(trained, name).tobytes()] for name in ("weights", "transitions")}
-        return pa.table({"shard": shard["shard"][:1], **learned})
+        rows = np.hstack([trained.weights, trained.transitions], dtype=np.float32)
+        return pa.table({"label": np.arange(len(rows)), "learned": [row.tobytes() for row in rows]})
+
+    def average(copies: pa.Table) -> pa.Table:
+        rows = [np.frombuffer(row, np.float32) for row in sorted(copies["learned"].to_pylist())]
+        return pa.table({"label": copies["label"][:1], "learned": [np.mean(rows, 0).tobytes()]})
 
-    shards = (
+    schema = "label long, learned binary"
+    mixed = (
         runs.selectExpr("*", f"xxhash64({number}, lang, text) AS draw")
         .selectExpr("*", f"pmod(draw, {_SHARDS}) AS shard")
         .repartitionByRange(_SHARDS, "shard")
         .groupBy("shard")
+        .applyInArrow(train_shard, schema)
+        .groupBy("label")
+        .applyInArrow(average, schema)
     )
-    trained = shards.applyInArrow(train_shard, "shard long, weights binary, transitions binary")
-    _, weights, transitions = zip(*sorted(trained.collect()))
-    return replace(
-        model,
-        weights=_mean(weights, like=model.weights),
-        transitions=_mean(transitions, like=model.transitions),
-    )
-
-
-def _mean(buffers: Iterable[bytes], like: np.ndarray) -> np.ndarray:
-    return np.frombuffer(b"".join(buffers), like.dtype).reshape(-1, *like.shape).mean(axis=0)
+    learned = np.array([np.frombuffer(row, np.float32) for _, row in sorted(mixed.collect())])
+    return replace(model, weights=learned[:, :FEATURES], transitions=learned[:, FEATURES:])
 
 
 def _structs(**fields: np.ndarray | pa.Array) -> pa.Array:

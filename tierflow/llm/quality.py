@@ -139,15 +139,15 @@ def _normal_equations(examples: DataFrame, expand: FourierFeatures) -> np.ndarra
         yield pa.record_batch({"line": np.arange(side), "sums": _lists(sums.reshape(side, -1))})
 
     def sum_line(parts: pa.Table) -> pa.Table:
-        sums = _matrix(parts["sums"].combine_chunks()).sum(axis=0, keepdims=True)
-        return pa.table({"line": parts["line"][:1], "sums": _lists(sums)})
+        sums = _matrix(parts["sums"].combine_chunks()).sum(axis=0)
+        return pa.table({"line": parts["line"][:1], "sums": [sums.tobytes()]})
 
-    schema = "line long, sums array<double>"
     tasks = examples.sparkSession.sparkContext.defaultParallelism
-    parts = examples.coalesce(tasks).mapInArrow(sum_partition, schema)
+    parts = examples.coalesce(tasks).mapInArrow(sum_partition, "line long, sums array<double>")
+    lines = parts.groupBy("line").applyInArrow(sum_line, "line long, sums binary")
     sums = np.zeros((side, _FOLDS * side))
-    for line, values in parts.groupBy("line").applyInArrow(sum_line, schema).collect():
-        sums[line] = values
+    for line, packed in lines.collect():
+        sums[line] = np.frombuffer(packed)
     return sums.reshape(side, _FOLDS, side).swapaxes(0, 1)
 
 

@@ -109,23 +109,39 @@ class JsonTokenizer:
     """
 
     definition: str
-    largest_id: int
-    is_gpt2_like: bool
 
     @classmethod
     def load(cls, path: str) -> JsonTokenizer:
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        definition = tokenizer.to_str()
-        largest_id = max(tokenizer.get_vocab().values())
-        return cls(definition, largest_id, _is_gpt2_like(json.loads(definition)))
+        return cls(Path(path).read_text(encoding="utf-8"))
+
+    @property
+    def largest_id(self) -> int:
+        return max(Tokenizer.from_str(self.definition).get_vocab().values())
+
+    @property
+    def is_gpt2_like(self) -> bool:
+        """Whether it does nothing but split by the GPT-2 pattern and merge bytes."""
+        parts = json.loads(self.definition)
+        model, separator = parts["model"], SEPARATOR.decode("latin-1")
+        splitter = {"use_regex": True} | (parts.get("pre_tokenizer") or {})
+        expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        variations = ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]
+        return (
+            not parts.get("normalizer")
+            and expected.items() <= splitter.items()
+            and all(token["special"] for token in parts.get("added_tokens", []))
+            and model.get("type") == "BPE"
+            and not any(map(model.get, variations))
+            and [token for token in model["vocab"] if separator in token] == [separator]
+        )
 
     def encoder(self) -> Encoder:
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         if not self.is_gpt2_like:
             return partial(_encode_whole, tokenizer)
         tokenizer.pre_tokenizer = None
@@ -146,21 +162,6 @@ def _merge_bytes(tokenizer: Tokenizer, runs: list[bytes]) -> list[list[int]]:
     return _ids_of(tokenizer, [run.decode("latin-1").translate(_VISIBLE_SPELLING) for run in runs])
 
 
-def _is_gpt2_like(definition: dict) -> bool:
-    """Whether a tokenizer does nothing but split by the GPT-2 pattern and merge bytes."""
-    model, separator = definition["model"], SEPARATOR.decode("latin-1")
-    splitter = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    variations = ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]
-    return (
-        definition["normalizer"] is None
-        and splitter.items() <= (definition["pre_tokenizer"] or {}).items()
-        and all(token["special"] for token in definition["added_tokens"])
-        and model["type"] == "BPE"
-        and not any(map(model.get, variations))
-        and [token for token in model["vocab"] if separator in token] == [separator]
-    )
-
-
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places where a match of the GPT-2 pattern begins, whatever stands on either side.
 
