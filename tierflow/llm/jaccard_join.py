@@ -77,13 +77,12 @@ def similarity_groups(documents: DataFrame, threshold: float = 0.75, width: int
 def drop_near_copies(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """Exactly one row, with all its columns, of each group that :func:`similarity_groups` finds."""
     leaders = _with_leaders(documents, threshold, width).where(f"leader = {_ROW_NAME}")
-    rows = documents.selectExpr(
-        "struct(*) AS document",
-        "bigint(doc_id) AS doc_id",
-        f"xxhash64(bigint(doc_id), {WHOLE_TEXT}) AS row_hash",
-    )
-    once = rows.selectExpr("document", f"{_ROW_NAME} AS leader").dropDuplicates(["leader"])
-    return once.join(leaders.select("leader").distinct(), "leader").select("document.*")
+    key, never_null = ["row_id", "row_hash"], "coalesce(bigint(doc_id), 0) AS row_id"
+    row_hash = f"xxhash64(bigint(doc_id), {WHOLE_TEXT}) AS row_hash"
+    # With the same plain key in both steps, the documents are shuffled only once.
+    once = documents.selectExpr("struct(*) AS document", never_null, row_hash).dropDuplicates(key)
+    kept = leaders.selectExpr(never_null, "row_hash").distinct()
+    return once.join(kept, key).select("document.*")
 
 
 def _with_leaders(documents: DataFrame, threshold: float, width: int) -> DataFrame:
