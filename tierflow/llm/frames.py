@@ -1,8 +1,9 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.sql import exprs
@@ -14,12 +15,29 @@ WHOLE_TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 
 _FILTER_WORDS = 1 << 20
 
+T = TypeVar("T")
+
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and a ``text`` that is never null, so no other column can be in the way."""
     return documents.selectExpr("bigint(doc_id) AS doc_id", f"{WHOLE_TEXT} AS text")
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """Let a job's tasks share what a Python worker has built. No result may depend on the sharing.
+
+    A worker keeps its copy of a broadcast value between tasks, and drops it with the job.
+    """
+    built = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not built.value:
+            built.value.append(build())
+        return built.value[0]
+
+    return get
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
     """Number each key's rows from 0. They are range-partitioned, so a key may span many tasks."""
     counted = with_running_total(rows.withColumn(name, F.lit(1)), keys, order_by, name)
@@ -30,7 +48,8 @@ def with_key_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The wide rows whose 64-bit hash ``key`` is in a stored table of keys.
 
     A Bloom filter of at most 2^20 words, whatever the number of keys, is broadcast to turn most
-    other rows away before the shuffle. An exact semi-join then decides.
+    other rows away before the shuffle. An exact join then decides. It is an inner one,
+    because Spark would move a semi-join ahead of the filter.
     """
     word = f"{key} & {_FILTER_WORDS - 1} AS _word"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {at}) & 63))" for at in (20, 26, 32))
@@ -41,4 +60,4 @@ def with_key_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
         .where(f"(({bits}) & ~_bits) = 0")
         .drop("_word", "_bits")
     )
-    return join_skewed(likely, keys.select(key), key, "left_semi")
+    return join_skewed(likely, keys.select(key).distinct(), key)
