@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -25,8 +25,7 @@ SEPARATOR = b"\xff"
 # Takes texts, and gives all their ids as unsigned 32-bit numbers, with each text's bounds.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 40
+_REMEMBERED_BYTES = 16 << 20
 _PRE_TOKENS_PER_CALL = 24
 
 # The bytes with which a white-space character can begin in UTF-8.
@@ -50,7 +49,7 @@ def with_end_id(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.nd
 class PreTokenEncoder:
     """An :data:`Encoder` that has a byte-level model ``merge`` each match of a pattern separately.
 
-    It serves one task and remembers a bounded number of words. Under the GPT-2 pattern, texts are
+    It serves one task and remembers words up to a bounded size. Under the GPT-2 pattern, texts are
     first cut into words where the pattern would cut too, so the ids are those of the whole text.
     """
 
@@ -59,28 +58,22 @@ class PreTokenEncoder:
         self._by_word = pattern == GPT2_PATTERN
         self._merge = merge
         [[self._separator_id]] = merge([SEPARATOR])
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
         cuts = _word_cuts(data, bounds) if self._by_word else np.unique(bounds)
-        words = as_binaries(data, cuts).dictionary_encode()
-        distinct = self._recall(_as_list(words.dictionary))
-        packed, word_bounds = flat_bytes(distinct.take(words.indices))
+        # Known words go first, so they keep their numbers and the new ones follow.
+        known = len(self._known_words)
+        words = pa.concat_arrays([self._known_words, as_binaries(data, cuts)]).dictionary_encode()
+        new_words = words.dictionary[known:].to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self._known_ids, self._encode(new_words)])
+        if words.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = words.dictionary, ids
+        packed, word_bounds = flat_bytes(ids.take(words.indices[known:]))
         return packed.view("<u4"), word_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _recall(self, words: list[bytes]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        new = [words[place] for place in places]
-        has_room = len(self._known) < _REMEMBERED_WORDS
-        for place, word, ids in zip(places, new, self._encode(new)):
-            found[place] = ids
-            if has_room and len(word) <= _LONGEST_REMEMBERED:
-                self._known[word] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
+    def _encode(self, words: Iterable[bytes]) -> pa.Array:
         pre_tokens, word_ends = [], [0]
         for word in words:
             pre_tokens += self._matches(word)
@@ -92,7 +85,7 @@ class PreTokenEncoder:
         ids = np.fromiter(chain.from_iterable(self._merge(calls)), "<u4")
         separators = np.flatnonzero(ids == self._separator_id)
         bounds = bounds_of(np.diff(separators, prepend=-1) - 1)
-        return _as_list(as_binaries(np.delete(ids, separators), bounds[word_ends]))
+        return as_binaries(np.delete(ids, separators), bounds[word_ends])
 
     def _matches(self, word: bytes) -> list[bytes]:
         text = word.decode()
@@ -145,6 +138,8 @@ class JsonTokenizer:
         if not self.is_gpt2_like:
             return partial(_encode_whole, tokenizer)
         tokenizer.pre_tokenizer = None
+        # The model sees no word twice, and its own cache would outlive the task in a reused worker.
+        tokenizer.model._resize_cache(0)
         return PreTokenEncoder(GPT2_PATTERN, partial(_merge_bytes, tokenizer))
 
 
@@ -176,7 +171,3 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     cut[bounds] = True
     return np.flatnonzero(cut)
-
-
-def _as_list(binaries: pa.Array) -> list[bytes]:
-    return binaries.to_numpy(zero_copy_only=False).tolist()
