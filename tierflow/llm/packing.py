@@ -6,7 +6,7 @@ sorted across the corpus, to form training steps whose devices all have about th
 """
 
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import attrgetter
@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tierflow.llm.batches import as_binaries, as_lists, bounds_of, owners_of, small_batches, sums_of
-from tierflow.llm.frames import ids_and_texts, numbered
-from tierflow.llm.tokenizing import JsonTokenizer, with_end_id
+from tierflow.llm.frames import ids_and_texts, numbered, once_per_worker
+from tierflow.llm.tokenizing import Encoder, JsonTokenizer, with_end_id
 from tierflow.storage.scratch import materialise
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -89,7 +89,8 @@ def pack(
     tiers = tuple(sorted(set(tiers)))
     if not tiers or tiers[0] < 1:
         raise ValueError("tiers must be one or more positive context sizes")
-    pack_task = partial(_pack_task, tokenizer, end_id, tiers, pool_tokens)
+    encoder = once_per_worker(documents.sparkSession, tokenizer.encoder)
+    pack_task = partial(_pack_task, encoder, end_id, tiers, pool_tokens)
     sequences = ids_and_texts(documents).mapInArrow(pack_task, _SEQUENCES)
     named = sequences.selectExpr("monotonically_increasing_id() AS sequence_id", "*")
     return Packing(materialise(named), tiers)
@@ -124,13 +125,13 @@ def plan_windows(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[tuple
 
 
 def _pack_task(
-    tokenizer: JsonTokenizer,
+    encoder: Callable[[], Encoder],
     end_id: int,
     tiers: Sequence[int],
     pool_tokens: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encode = tokenizer.encoder()
+    encode = encoder()
     doc_ids, pool, tokens = [], [], 0
     for batch in small_batches(batches):
         ids, bounds = with_end_id(*encode(batch["text"]), end_id)

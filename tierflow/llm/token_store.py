@@ -14,7 +14,7 @@ Reading one document takes four small reads, however large the store is.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
 from tierflow.llm.batches import SLICE_BYTES, as_binaries, bounds_of, small_batches, starts_of_runs
-from tierflow.llm.frames import ids_and_texts, numbered
+from tierflow.llm.frames import ids_and_texts, numbered, once_per_worker
 from tierflow.llm.perfect_hash import DISPLACEMENT, displace, group_count, groups_of, slots_of
 from tierflow.llm.shared_files import create_file, open_file
-from tierflow.llm.tokenizing import JsonTokenizer, with_end_id
+from tierflow.llm.tokenizing import Encoder, JsonTokenizer, with_end_id
 from tierflow.storage.filesystem import Location
 from tierflow.storage.scratch import materialise, stored_briefly
 
@@ -70,7 +70,8 @@ def write_token_store(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
-    write_shard = partial(_write_shard, target.uri, tokenizer, end_id, id_type)
+    encoder = once_per_worker(documents.sparkSession, tokenizer.encoder)
+    write_shard = partial(_write_shard, target.uri, encoder, end_id, id_type)
     with stored_briefly(in_order.mapInArrow(write_shard, f"doc_id long, {_PLACE}")) as written:
         sizes = dict(written.groupBy("shard").sum("n_tokens").collect())
         places = materialise(numbered(written, ["doc_id"], ["shard", "offset"], "copy"))
@@ -172,13 +173,13 @@ def fetch_documents(store: TokenStore, keys: DataFrame) -> DataFrame:
 
 def _write_shard(
     folder: str,
-    tokenizer: JsonTokenizer,
+    encoder: Callable[[], Encoder],
     end_id: int,
     id_type: str,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Write a sorted partition as one shard. A second attempt writes the same bytes."""
-    shard, encode, written = TaskContext.get().partitionId(), tokenizer.encoder(), 0
+    shard, encode, written = TaskContext.get().partitionId(), encoder(), 0
     with create_file(_shard_file(folder, shard)) as file:
         for batch in small_batches(batches):
             ids, bounds = with_end_id(*encode(batch["text"]), end_id)

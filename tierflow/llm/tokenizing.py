@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
@@ -25,7 +26,7 @@ SEPARATOR = b"\xff"
 # Takes texts, and gives all their ids as unsigned 32-bit numbers, with each text's bounds.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_BYTES = 32 << 20
 _PRE_TOKENS_PER_CALL = 24
 
 # The bytes with which a white-space character can begin in UTF-8.
@@ -49,8 +50,8 @@ def with_end_id(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.nd
 class PreTokenEncoder:
     """An :data:`Encoder` that has a byte-level model ``merge`` each match of a pattern separately.
 
-    It serves one task and remembers words up to a bounded size. Under the GPT-2 pattern, texts are
-    first cut into words where the pattern would cut too, so the ids are those of the whole text.
+    It remembers words up to a bounded size. Under the GPT-2 pattern, texts are first cut into
+    words where the pattern would cut too, so the ids are those of the whole text.
     """
 
     def __init__(self, pattern: str, merge: Callable[[list[bytes]], list[list[int]]]):
@@ -63,16 +64,24 @@ class PreTokenEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
         cuts = _word_cuts(data, bounds) if self._by_word else np.unique(bounds)
-        # Known words go first, so they keep their numbers and the new ones follow.
-        known = len(self._known_words)
-        words = pa.concat_arrays([self._known_words, as_binaries(data, cuts)]).dictionary_encode()
-        new_words = words.dictionary[known:].to_numpy(zero_copy_only=False)
-        ids = pa.concat_arrays([self._known_ids, self._encode(new_words)])
-        if words.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = words.dictionary, ids
-        packed, word_bounds = flat_bytes(ids.take(words.indices[known:]))
+        words = as_binaries(data, cuts).dictionary_encode()
+        packed, word_bounds = flat_bytes(self._recall(words.dictionary).take(words.indices))
         return packed.view("<u4"), word_bounds[np.searchsorted(cuts, bounds)] // 4
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. The many known ones are looked up among these few."""
+        places = pc.index_in(self._known_words, words)
+        numbers = np.full(len(words), -1)
+        numbers[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        new_words = words.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._known_words) + np.arange(len(new_words))
+        new_ids = self._encode(new_words.to_numpy(zero_copy_only=False))
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            all_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_words, self._known_ids = all_words, ids
+        return ids.take(numbers)
+
     def _encode(self, words: Iterable[bytes]) -> pa.Array:
         pre_tokens, word_ends = [], [0]
         for word in words:
