@@ -99,7 +99,7 @@ def _lines_of_busy_leaves(documents: DataFrame, rules: TemplateRules) -> DataFra
         documents.selectExpr("doc_id", _DIGEST, "string(text) AS text")
         .selectExpr("doc_id", "digest", r"posexplode(split(text, '\n')) AS (number, line)")
         .where(r"line RLIKE r'\S'")
-        .selectExpr("doc_id", "digest", "number", r"regexp_extract_all(line, r'\S+', 0) AS tokens")
+        .selectExpr("doc_id", "digest", "number", f"{_tokens('line')} AS tokens")
         .selectExpr("*", has_word)
         .selectExpr("*", f"xxhash64(size(tokens), {leading}) AS leaf")
     )
@@ -144,5 +144,12 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
+def _tokens(line: str) -> str:
+    """Split at ASCII white space. Splitting at one plain character needs no regular expression."""
+    for space in "\t\v\f\r":
+        line = f"replace({line}, chr({ord(space)}), ' ')"
+    return f"array_remove(split({line}, ' '), '')"
+
+
 def _masked(tokens: str) -> str:
     return rf"transform({tokens}, t -> if(t RLIKE r'\d' AND has_word, {literal(WILDCARD)}, t))"
