@@ -1,12 +1,15 @@
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import AWKWARD, documents, prose, stored_rows, with_clashes
 from tierflow.llm import queries
 from tierflow.llm.language_id import fit_languages, with_language
 from tierflow.llm.linear_chain import forward_backward
+from tierflow.llm.word_cache import WordCache
 
 # Made-up languages. The first two share their vowels.
 ALPHABETS = {"aa": "aeibcdfg", "bb": "aeiklmnp", "cc": "αβγδεζηθ"}
@@ -37,6 +40,21 @@ def test_forward_backward_equals_a_sum_over_all_paths():
     assert found.labels == pytest.approx(labels) and found.transitions == pytest.approx(moves)
 
 
+@pytest.mark.parametrize(("evidence", "stickiness"), [(3, 2), (0.01, 12), (0, 30)])
+def test_a_long_chain_is_exact_however_slowly_it_forgets(evidence, stickiness):
+    scores = evidence * np.random.default_rng(0).normal(size=(3, 2000))
+    scores[0, 0] = scores[1, -1] = 2
+    emissions, moves = np.exp(scores), np.exp(stickiness * np.eye(3))
+    forward, backward = emissions.copy(), np.ones_like(scores)
+    for item in range(1, 2000):
+        forward[:, item] *= forward[:, item - 1] @ moves / forward[:, item - 1].sum()
+        later = emissions[:, -item] * backward[:, -item]
+        backward[:, -item - 1] = moves @ later / later.sum()
+    expected = forward * backward / (forward * backward).sum(axis=0)
+    found = forward_backward(scores, np.arange(2000) == 0, stickiness * np.eye(3))
+    np.testing.assert_allclose(found.labels, expected, rtol=1e-10)
+
+
 def test_words_of_code_switched_text_get_their_own_language(spark, model):
     parts = [("aa", 30), ("cc", 8), ("bb", 12)]
     text = " 42 \n".join(prose(1000 + words, words, ALPHABETS[lang]) for lang, words in parts)
@@ -53,6 +71,30 @@ def test_learned_transitions_let_context_decide_an_ambiguous_word(spark, model):
     assert (model.transitions.argmax(axis=1) == np.arange(3)).all()
 
 
+@pytest.mark.parametrize("size_bytes", [0, 500, 1 << 20])
+def test_labels_do_not_depend_on_what_the_cache_holds(model, size_bytes):
+    cache = WordCache(model.score_words, len(model.languages), size_bytes)
+    for seed in (1, 2, 1, 1):
+        mixed = " 7 ".join(prose(seed, 40, letters) for letters in ALPHABETS.values())
+        texts = pa.array([mixed, "", " 12 ... ", mixed.upper()])
+        assert model.label(texts, cache) == model.label(texts, model.score_words)
+
+
+def test_a_remembered_word_is_not_scored_again(model):
+    asked = []
+    cache = WordCache(lambda words: asked.extend(words.to_pylist()) or model.score_words(words), 3)
+    for words in (["bad", "", "42"], ["42", "bad"], ["", "kin", "bad"]):
+        cache(pa.array(words))
+    assert asked == ["bad", "", "42", "kin"]
+
+
+def test_models_do_not_share_remembered_words(spark, model):
+    rows = documents(spark, [(number, "bcd fgb cdfg") for number in range(64)], partitions=8)
+    rotated = replace(model, weights=np.roll(model.weights, 1, axis=0))
+    for used, lang in ((model, "aa"), (rotated, "bb"), (model, "aa")):
+        assert {row.language.lang for row in with_language(rows, used).collect()} == {lang}
+
+
 def test_awkward_rows(spark, model):
     rows = [*AWKWARD, (9, "12 + 34 ..."), (10, "ζ")]
     found = with_language(documents(spark, rows, partitions=12), model).collect()

@@ -9,6 +9,7 @@ pass (McDonald, Hall and Mann, 2010).
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +27,9 @@ from tierflow.llm.batches import (
     sums_of,
     text_slices,
 )
-from tierflow.llm.frames import WHOLE_TEXT
+from tierflow.llm.frames import WHOLE_TEXT, once_per_worker
 from tierflow.llm.linear_chain import Posteriors, forward_backward
+from tierflow.llm.word_cache import WordCache, WordScorer
 from tierflow.llm.word_features import FEATURES, features_of, spell
 from tierflow.storage.scratch import stored_briefly
 
@@ -44,12 +46,23 @@ _WEIGHT_RATE, _TRANSITION_RATE = 0.05, 0.2
 
 
 class _Text(NamedTuple):
-    """The ``words`` of some texts, as numbers of distinct words, whose ``features`` are given."""
+    """The ``words`` of some texts, as places in a ``vocabulary``, and each text's ``bounds``."""
 
+    vocabulary: pa.Array
     words: np.ndarray
     bounds: np.ndarray
-    features: np.ndarray
-    feature_bounds: np.ndarray
+
+    @classmethod
+    def split(cls, texts: pa.Array) -> _Text:
+        tokens = pc.ascii_split_whitespace(texts)
+        coded = tokens.flatten().dictionary_encode()
+        bounds = bounds_of(tokens.value_lengths().to_numpy())
+        return cls(coded.dictionary, coded.indices.to_numpy(), bounds)
+
+    def only(self, wanted: np.ndarray) -> _Text:
+        """The texts with only the words whose entry in the vocabulary is ``wanted``."""
+        stays = wanted[self.words]
+        return _Text(self.vocabulary, self.words[stays], bounds_of(stays)[self.bounds])
 
 
 @dataclass(frozen=True)
@@ -61,8 +74,16 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def label(self, texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([self._label_slice(texts[part]) for part in text_slices(texts)])
+    def score_words(self, words: pa.Array) -> np.ndarray:
+        """A row per word with each language's score out of context; NaN if it has no letter."""
+        spellings = spell(words)
+        scores = self._scores(*features_of(spellings, self.lexicons))
+        return np.where(spellings.have_letters(), scores, np.nan).T
+
+    def label(self, texts: pa.Array, score_words: WordScorer) -> pa.Array:
+        """Label texts, given :meth:`score_words` or a cache of it."""
+        slices = (_Text.split(texts[part]) for part in text_slices(texts))
+        return pa.concat_arrays([self._label_slice(text, score_words) for text in slices])
 
     def trained_on(self, runs: pa.Table) -> LanguageModel:
         """The model after one pass of AdaGrad on the likelihood of spliced runs."""
@@ -79,14 +100,17 @@ class LanguageModel:
 
     def _slopes(self, runs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The features seen, and the seen minus the expected counts of them and of transitions."""
-        text = self._read(runs["text"])
+        text = _Text.split(runs["text"])
+        spellings = spell(text.vocabulary)
+        text = text.only(spellings.have_letters())
+        word_features, feature_bounds = features_of(spellings, self.lexicons)
         run = owners_of(text.bounds)
         begins = starts_of_runs(run // _RUNS_PER_CHAIN)
         labels = pc.index_in(runs["lang"], pa.array(self.languages)).to_numpy()
         seen = np.eye(len(self.languages))[:, labels[run]]
-        expected = self._infer(text, begins)
-        features, numbers = np.unique_inverse(text.features)
-        word_of, words = owners_of(text.feature_bounds), len(text.feature_bounds) - 1
+        expected = self._infer(self._scores(word_features, feature_bounds), text, begins)
+        features, numbers = np.unique_inverse(word_features)
+        word_of, words = owners_of(feature_bounds), len(text.vocabulary)
         weight_slopes = [
             np.bincount(numbers, np.bincount(text.words, errors, words)[word_of])
             for errors in seen - expected.labels
@@ -94,10 +118,11 @@ class LanguageModel:
         moves = (np.roll(seen, 1, axis=1) * ~begins) @ seen.T
         return features, np.array(weight_slopes), moves - expected.transitions
 
-    def _label_slice(self, texts: pa.Array) -> pa.Array:
-        text = self._read(texts)
+    def _label_slice(self, text: _Text, score_words: WordScorer) -> pa.Array:
+        scores = score_words(text.vocabulary).T
+        text = text.only(~np.isnan(scores[0]))
         begins = starts_of_runs(owners_of(text.bounds))
-        chances = self._infer(text, begins).labels
+        chances = self._infer(scores, text, begins).labels
         names = pa.array([*self.languages, UNDETERMINED])
 
         best = chances.argmax(axis=0)
@@ -117,17 +142,11 @@ class LanguageModel:
             spans=as_lists(spans, span_bounds),
         )
 
-    def _read(self, texts: pa.Array) -> _Text:
-        tokens = pc.ascii_split_whitespace(texts)
-        coded = tokens.flatten().dictionary_encode()
-        spellings, numbers = spell(coded.dictionary), coded.indices.to_numpy()
-        is_word = spellings.have_letters()[numbers]
-        bounds = bounds_of(is_word)[bounds_of(tokens.value_lengths().to_numpy())]
-        return _Text(numbers[is_word], bounds, *features_of(spellings, self.lexicons))
-
-    def _infer(self, text: _Text, begins: np.ndarray) -> Posteriors:
-        scores = [sums_of(row.take(text.features), text.feature_bounds) for row in self.weights]
-        by_word = np.array(scores, np.float64).take(text.words, axis=1)
+    def _scores(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return np.array([sums_of(row.take(features), bounds) for row in self.weights])
+
+    def _infer(self, scores: np.ndarray, text: _Text, begins: np.ndarray) -> Posteriors:
+        by_word = scores.astype(np.float64, order="C").take(text.words, axis=1)
         return forward_backward(by_word, begins, self.transitions)
 
 
@@ -142,7 +161,13 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     knows no language. Repeated rows and other columns stay, and no rows give no rows.
     """
-    label = F.arrow_udf(model.label, _LANGUAGE)
+    new_cache = partial(WordCache, model.score_words, len(model.weights))
+    cache = once_per_worker(documents.sparkSession, new_cache)
+
+    @F.arrow_udf(_LANGUAGE)
+    def label(texts: pa.Array) -> pa.Array:
+        return model.label(texts, cache())
+
     return documents.withColumn("language", label(F.expr(WHOLE_TEXT)))
 
 

@@ -33,8 +33,9 @@ def _filter(emissions: np.ndarray, begins: np.ndarray, moves: np.ndarray) -> np.
     """The normalised forward message at every item.
 
     Items are cut into stretches that advance side by side, so a very long chain needs no very long
-    loop. A first sweep finds how each stretch maps the message that enters it to the one that
-    leaves. That gives all entering messages, from which a second sweep fills in the rest.
+    loop. A sweep guesses the message that enters each stretch. Corrections then set out from every
+    cut, and each goes on until it changes nothing but rounding. A chain soon forgets its past, so
+    that usually takes a few items.
     """
     labels, items = emissions.shape
     steps = isqrt(items // 8) + 1
@@ -42,24 +43,21 @@ def _filter(emissions: np.ndarray, begins: np.ndarray, moves: np.ndarray) -> np.
     spare = stretches * steps - items
     emissions = np.pad(emissions, [(0, 0), (0, spare)], constant_values=1)
     emissions = np.ascontiguousarray(emissions.reshape(labels, stretches, steps).transpose(2, 0, 1))
-    begins = np.pad(begins, (0, spare)).reshape(stretches, steps).T
+    begins = np.pad(begins, (0, spare), constant_values=True).reshape(stretches, steps).T
+    result = np.ones_like(emissions)
 
-    def advance(messages: np.ndarray, step: int) -> np.ndarray:
-        moved = moves.T @ messages
-        fresh = np.flatnonzero(begins[step])
-        moved[:, :, fresh] = messages[:, :, fresh].sum(axis=1, keepdims=True)
-        moved *= emissions[step]
-        return moved / moved.sum(axis=(0, 1))
+    def advance(messages: np.ndarray, step: int, chosen: np.ndarray | slice) -> np.ndarray:
+        moved = np.where(begins[step, chosen], 1.0, moves.T @ messages) * emissions[step][:, chosen]
+        return moved / moved.sum(axis=0)
 
-    maps = np.repeat(np.eye(labels)[:, :, None], stretches, axis=2)
     for step in range(steps):
-        maps = advance(maps, step)
-    messages = np.ones((1, labels, stretches))
-    for stretch in range(1, stretches):
-        leaving = messages[0, :, stretch - 1] @ maps[:, :, stretch - 1]
-        messages[0, :, stretch] = leaving / leaving.sum()
-    result = np.empty((labels, stretches, steps))
-    for step in range(steps):
-        messages = advance(messages, step)
-        result[:, :, step] = messages[0]
-    return result.reshape(labels, -1)[:, :items]
+        result[step] = advance(result[step - 1], step, slice(None))
+    step, stale, messages = 0, np.arange(1, stretches), result[-1, :, :-1]
+    while len(stale):
+        messages = advance(messages, step, stale)
+        same = np.isclose(messages, result[step][:, stale], rtol=1e-14, atol=1e-300).all(axis=0)
+        result[step][:, stale] = messages
+        next_stretch, step = divmod(step + 1, steps)
+        going_on = ~same & (stale + next_stretch < stretches)
+        stale, messages = stale[going_on] + next_stretch, messages[:, going_on]
+    return result.transpose(1, 2, 0).reshape(labels, -1)[:, :items]
