@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import AWKWARD, documents, prose, stored_rows, with_clashes
 from tierflow.llm import queries
-from tierflow.llm.language_id import fit_languages, with_language
+from tierflow.llm.language_id import _low_draws, fit_languages, with_language
 from tierflow.llm.linear_chain import forward_backward
 from tierflow.llm.word_cache import WordCache
 
@@ -106,6 +106,17 @@ def test_awkward_rows(spark, model):
     assert with_language(documents(spark, []), model).isEmpty()
 
 
+def test_a_hot_language_has_hardly_more_draws_ranked_than_its_sample_takes(spark):
+    draws = spark.range(50_000, numPartitions=16).selectExpr(
+        "if(id < 20, 'rare', 'hot') AS lang", "xxhash64(id) AS draw"
+    )
+    everything, low = sorted(draws.collect()), _low_draws(draws, 500).collect()
+    for lang, least, most in (("rare", 20, 20), ("hot", 500, 600)):
+        found = sorted(row.draw for row in low if row.lang == lang)
+        assert least <= len(found) <= most
+        assert found == [row.draw for row in everything if row.lang == lang][: len(found)]
+
+
 def test_without_examples_no_language_is_known(spark):
     model = fit_languages(labelled(spark, []))
     assert with_language(documents(spark, [(1, "a b")]), model).first().language[:2] == ("und", 0)

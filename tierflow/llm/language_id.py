@@ -31,7 +31,7 @@ from tierflow.llm.frames import WHOLE_TEXT, once_per_worker
 from tierflow.llm.linear_chain import Posteriors, forward_backward
 from tierflow.llm.word_cache import WordCache, WordScorer
 from tierflow.llm.word_features import FEATURES, features_of, spell
-from tierflow.storage.scratch import stored_briefly
+from tierflow.storage.scratch import materialise, stored_briefly
 
 UNDETERMINED = "und"
 
@@ -205,7 +205,8 @@ def _sample_runs(documents: DataFrame, texts: int, runs: int) -> DataFrame:
         .selectExpr("*", "xxhash64(text) AS draw")
     )
     # Only hashes are ranked. What is broadcast is the last one drawn, a row per language.
-    drawn = _first_per_language(labelled.select("lang", "draw").distinct(), "draw", texts)
+    draws = materialise(labelled.select("lang", "draw").distinct())
+    drawn = _first_per_language(_low_draws(draws, texts), "draw", texts)
     limits = drawn.groupBy("lang").agg(*exprs("max(draw) AS last_draw"))
     sample = labelled.join(F.broadcast(limits), "lang").where("draw <= last_draw").distinct()
     length = f"int({_SHORTEST_RUN} + pmod(draw, {_LONGEST_RUN - _SHORTEST_RUN + 1}))"
@@ -219,6 +220,18 @@ def _sample_runs(documents: DataFrame, texts: int, runs: int) -> DataFrame:
     return _first_per_language(all_runs, "xxhash64(text)", runs)
 
 
+def _low_draws(draws: DataFrame, count: int) -> DataFrame:
+    """Each language's ``count`` lowest hashes, and about a tenth more at most.
+
+    A histogram with eight bins per doubling finds the cutoff. It has under 500 rows per language,
+    however many documents and partitions there are.
+    """
+    binned = draws.selectExpr("*", f"floor(8 * log2(shiftright(draw, 2) + {2**61 + 1})) AS bin")
+    below = "sum(count) OVER (PARTITION BY lang ORDER BY bin) - count AS below"
+    bins = binned.groupBy("lang", "bin").count().selectExpr("lang", "bin", below)
+    return binned.join(F.broadcast(bins.where(f"below < {count}")), ["lang", "bin"], "left_semi")
+
+
 def _first_per_language(rows: DataFrame, order: str, count: int) -> DataFrame:
     """Each partition's first rows are picked before a language's are, so no task gets them all."""
     rows = rows.selectExpr("*", "spark_partition_id() AS part")
