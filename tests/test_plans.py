@@ -2,7 +2,7 @@
 
 import pytest
 
-from tierflow.operators.joins import join_skewed
+from tierflow.operators.joins import join_skewed, within_range_of
 from tierflow.registry import all_queries
 
 QUERIES = all_queries()
@@ -35,6 +35,16 @@ def test_cleaning_filters_reach_the_scan(spark, recording, plan_of):
     assert "ingestion_date" not in plan
 
 
+def test_a_range_of_keys_reaches_the_scan_and_loses_no_match(spark, tmp_path, plan_of):
+    spark.range(20).selectExpr("nullif(id, 0) AS id").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    near = within_range_of(rows, spark.range(9, 12), "id")
+    assert "GreaterThanOrEqual(id,9),LessThanOrEqual(id,11)" in plan_of(near)
+    assert {row.id for row in near.collect()} == {None, 9, 10, 11}
+    assert within_range_of(rows, spark.range(0), "id").collect() == [(None,)]
+    assert within_range_of(rows, spark.range(9, 12).selectExpr("string(id) AS id"), "id") is rows
+
+
 def test_gold_broadcasts_only_what_is_under_the_threshold(spark, recording, plan_of, configure):
     assert "SortMergeJoin" not in plan_of(QUERIES["wide_payments"](spark, recording))
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tierflow.functions.sql import exprs, listed, quoted
 
@@ -41,6 +42,20 @@ def with_group_totals(rows: DataFrame, key: str, totals: Sequence[str]) -> DataF
     return join_skewed(rows, rows.groupBy(key).agg(*exprs(*totals)), key)
 
 
+def within_range_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Before a lookup, drop the rows whose key is below or above all wanted ones. Null keys stay.
+
+    Unlike a join, this reaches the scan, where Parquet skips whole row groups if keys grow with
+    time. Only whole numbers are sure to sort alike on both sides, so with other keys all rows stay.
+    """
+    types = [field.dataType for field in (*rows.schema, *wanted.schema) if field.name == key]
+    if len(types) != 2 or not all(isinstance(kind, IntegralType) for kind in types):
+        return rows
+    column = F.col(quoted(key))
+    low, high = wanted.select(F.min(column), F.max(column)).first()
+    return rows.where(column.isNull() | column.between(F.lit(low), F.lit(high)))
+
+
 def without_rows(rows: DataFrame, others: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
     """The rows that equal none of the others, in some columns or in all. Nulls are equal."""
     return _compared(rows, others, on or rows.columns, "left_anti")

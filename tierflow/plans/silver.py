@@ -12,7 +12,7 @@ from tierflow.errors import TypeChanged
 from tierflow.functions.names import refuse_clashes
 from tierflow.operators.audit_columns import LOAD_DATE, content_of, with_load_date
 from tierflow.operators.cleaning import FIRST_DAY, clean_copies, drop_corrupt, first_sightings
-from tierflow.operators.joins import join_skewed
+from tierflow.operators.joins import join_skewed, within_range_of
 from tierflow.operators.schemas import as_schema, conform
 from tierflow.plans.bronze import load_bronze
 from tierflow.plans.feeds import FRAUD_REPORTS, TRANSACTIONS
@@ -90,25 +90,27 @@ def load_silver_transactions(
 ) -> StreamingQuery:
     """Append unseen payments to silver, with their fraud reports and balance changes.
 
-    Each batch reads the reports afresh. A row keeps the label that it was written with.
+    Each batch reads the reports in its range of ids. A row keeps the label it was written with.
     ``after_write`` gets a batch's number once its rows are stored, before its progress is.
     """
     target = lake.silver(feed)
     payments = clean_stream(lake, feed, target, trigger).drop(LOAD_DATE)
     seen = SeenRows(target, payments.schema)
 
-    def all_reports() -> DataFrame:
-        return clean_table(lake, reports, target).drop(LOAD_DATE)
+    def reports_on(rows: DataFrame) -> DataFrame:
+        near = within_range_of(lake.bronze(reports).scan(lake.spark.read), rows, "id")
+        clean = _cleaned_for(target, reports, near).drop(LOAD_DATE)
+        # If the ids are few, Spark broadcasts them and the reports aren't shuffled.
+        return join_skewed(clean, rows.select("id").distinct(), "id", "left_semi").distinct()
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with seen.unseen(batch, batch_id) as unseen:
-            # If the ids are few, Spark broadcasts them and the reports aren't shuffled.
-            relevant = join_skewed(all_reports(), unseen.select("id").distinct(), "id", "left_semi")
-            target.append(batch_label(batch_id), label_payments(unseen, relevant.distinct()))
+            target.append(batch_label(batch_id), label_payments(unseen, reports_on(unseen)))
         if after_write:
             after_write(batch_id)
 
-    _create(target, label_payments(payments, all_reports()).schema)
+    all_reports = clean_table(lake, reports, target).drop(LOAD_DATE)
+    _create(target, label_payments(payments, all_reports).schema)
     return for_each_batch(payments, target, append, trigger)
 
 
