@@ -9,11 +9,12 @@ from statistics import median
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.support import assert_same_rows, rows_of
 from tierflow.errors import KeyConflict
-from tierflow.operators.joins import join_skewed
+from tierflow.operators.joins import in_lanes, join_skewed
 from tierflow.operators.multisets import changes_between, repeat_rows
 from tierflow.operators.ordered import exact_median, with_previous, with_running_total
 from tierflow.operators.sampling import stratified_sample
@@ -66,6 +67,26 @@ def test_many_repeats_are_made_by_several_tasks(spark):
     assert repeated.where("k = 3").distinct().count() > 1
 
 
+def test_few_repeats_are_made_by_the_task_that_holds_the_row(spark):
+    counts = spark.range(90, numPartitions=3).selectExpr("int(id div 30) AS home", "id % 3 AS v")
+    repeated = repeat_rows(counts, "v").selectExpr("home", "spark_partition_id()")
+    assert Counter(rows_of(repeated)) == {(task, task): 30 for task in range(3)}
+
+
+def test_changes_do_not_depend_on_how_rows_are_grouped(spark):
+    old = frame(spark, PAIRS, (1, 1), (1, 1), (1, 2), (None, 3))
+    new = frame(spark, PAIRS, (1, 1), (1, 2), (None, 3), (None, None))
+    changes = changes_between(old, new, F.col("k"), partitions=3)
+    assert_same_rows(rows_of(changes), [(1, 1, "delete"), (None, None, "insert")])
+
+
+def test_rows_in_lanes_lose_their_copies_and_match_like_any_others(spark):
+    rows = frame(spark, PAIRS, *((1, v // 2) for v in range(40)), (2, 2), (None, 3), (None, 3))
+    lookup = frame(spark, "k bigint, w int", (1, 7), (1, 8), (None, 9), (4, 0))
+    joined = join_skewed(in_lanes(rows, "k").distinct(), lookup, "k", "left")
+    assert rows_of(joined) == rows_of(rows.distinct().join(lookup, "k", "left"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skewed_join_matches_like_a_plain_one(spark, how):
     rows = frame(spark, PAIRS, (1, 1), (1, 1), (2, 2), (None, 3))

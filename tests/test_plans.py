@@ -3,6 +3,7 @@
 import pytest
 
 from tierflow.operators.joins import join_skewed, within_range_of
+from tierflow.plans.tiers import Tiers
 from tierflow.registry import all_queries
 
 QUERIES = all_queries()
@@ -51,6 +52,14 @@ def test_gold_broadcasts_only_what_is_under_the_threshold(spark, recording, plan
     assert "Broadcast" not in plan_of(QUERIES["wide_payments"](spark, recording))
 
 
+def test_one_shuffle_removes_copies_of_payments_and_labels_them(
+    spark, awkward_recording, plan_of, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    steps = plan_of(Tiers.recorded(spark, awkward_recording).labelled_payments).split("\n\n")
+    assert sum(") Exchange\n" in step and "memo" in step for step in steps) == 1
+
+
 def test_ranking_is_cut_before_its_shuffle(spark, recording, plan_of):
     ranking = QUERIES["top_customers_by_country"](spark, recording)
     assert "row_number(), 10, Partial" in plan_of(ranking)

@@ -158,7 +158,8 @@ def gold_change_feed(
 ) -> DataFrame:
     """The gold rows that were deleted or inserted since an earlier snapshot."""
     lake, tiers = _scratch_lake_and_tiers(spark, recording)
-    return sharing.export_changes(tiers.as_of(since).gold, tiers.gold, lake.exports)
+    payments = tiers.bronze(TRANSACTIONS)
+    return sharing.export_changes(tiers.as_of(since).gold, tiers.gold, lake.exports, payments)
 
 
 def masked_country_exports(

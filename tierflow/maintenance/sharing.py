@@ -1,6 +1,7 @@
 """Give consumers less than the whole gold table: only its changes, or only what they may see."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tierflow.functions.hashing import token
 from tierflow.functions.times import utc_day
@@ -8,10 +9,18 @@ from tierflow.operators.multisets import changes_between
 from tierflow.sources.files import WHOLE_FOLDER
 from tierflow.storage.export import export_snapshot
 
+_PAYMENTS_PER_TASK = 50_000
+_BUSY_SHARE = 0.001
 
-def export_changes(old: DataFrame, new: DataFrame, destination: str) -> DataFrame:
-    """Publish the deletes and inserts between two snapshots, and return what consumers read."""
-    changes = changes_between(old, new)
+
+def export_changes(
+    old: DataFrame, new: DataFrame, destination: str, payments: DataFrame | None = None
+) -> DataFrame:
+    """Publish the deletes and inserts between two snapshots, and return what consumers read.
+
+    The ``payments`` behind the snapshots, in any tier, only tell how to spread the comparison.
+    """
+    changes = changes_between(old, new, *(() if payments is None else _by_customer(payments)))
     folder = export_snapshot(changes, destination, "gold_changes")
     return new.sparkSession.read.schema(changes.schema).parquet(folder)
 
@@ -43,3 +52,12 @@ def export_by_country(gold: DataFrame, destination: str, secret: str) -> DataFra
     by_origin = masked.selectExpr("*", "countryOrig AS origin")
     folder = export_snapshot(by_origin, destination, "masked_by_country", ["origin"])
     return gold.sparkSession.read.schema(masked.schema).options(**WHOLE_FOLDER).parquet(folder)
+
+
+def _by_customer(payments: DataFrame) -> tuple[Column, int]:
+    """A group per customer, or per payment of a busy one, and enough tasks to need no spill."""
+    payers = payments.selectExpr("hash(customer_id) AS payer")
+    (busy,) = payers.freqItems(["payer"], _BUSY_SHARE).first()
+    group = F.hash("customer_id", F.when(F.hash("customer_id").isin(busy), F.col("id")))
+    cores = payments.sparkSession.sparkContext.defaultParallelism
+    return group, max(cores, payments.count() // _PAYMENTS_PER_TASK)

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tierflow.functions.sql import exprs, listed, quoted
+from tierflow.operators.audit_columns import content_of
+
+_LANE = "_key_lane"
+_LANES = 4
 
 
 def join_skewed(
@@ -27,14 +31,30 @@ def join_skewed(
     groups by the key. One more join key, always zero, changes no match and rules out both.
 
     The result has the columns of ``rows``, then those of ``lookup`` without the keys. ``where`` is
-    a further condition for a match.
+    a further condition for a match. Rows that come :func:`in_lanes` are joined where they lie.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     theirs = {key: f"_lookup_{key}" for key in keys}
     equal = [f"{quoted(ours)} = {quoted(other)}" for ours, other in theirs.items()]
-    equal.append(f"(hash({listed(keys)}) & 0) = (hash({listed(theirs.values())}) & 0)")
+    helpers = list(theirs.values())
+    if _LANE in rows.columns:
+        lookup = lookup.selectExpr("*", f"explode(sequence(0, {_LANES - 1})) AS _lookup_lane")
+        equal.append(f"{_LANE} = _lookup_lane")
+        helpers += [_LANE, "_lookup_lane"]
+    else:
+        equal.append(f"(hash({listed(keys)}) & 0) = (hash({listed(theirs.values())}) & 0)")
     condition = F.expr(" AND ".join([*equal, f"({where})"]))
-    return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*helpers)
+
+
+def in_lanes(copies: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows once, both for removing their copies and for a :func:`join_skewed` on a key.
+
+    This suits a key that is nearly unique, since a hot one is split over a fixed number of lanes
+    only. The lane is one more column, which copies share and which the join takes away.
+    """
+    lane = f"pmod(hash({listed(content_of(copies.schema).names)}), {_LANES}) AS {_LANE}"
+    return copies.selectExpr("*", lane).repartition(quoted(key), _LANE)
 
 
 def with_group_totals(rows: DataFrame, key: str, totals: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Treat a table as a bag of rows, in which the number of copies matters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tierflow.functions.sql import columns, exprs
 
@@ -11,27 +12,45 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as the column ``times`` says, and drop that column.
 
     Large counts are cut into chunks, which are spread over the cluster before they are expanded.
+    All other rows are expanded where they lie.
     """
     size = _COPIES_PER_CHUNK
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = rows.where(f"{times} > 0").selectExpr(
+    few = rows.where(f"{times} BETWEEN 1 AND {size}").selectExpr("*", "0L AS _done")
+    chunks = rows.where(f"{times} > {size}").selectExpr(
         "*", f"explode(sequence(0L, {times} - 1L, {size}L)) AS _done"
     )
     return (
-        chunks.repartition(partitions, *columns(chunks.columns))
+        few.union(chunks.repartition(_shuffle_partitions(rows), *columns(chunks.columns)))
         .selectExpr("*", f"explode(sequence(1L, least({size}L, {times} - _done))) AS _copy")
         .drop(times, "_done", "_copy")
     )
 
 
-def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+def changes_between(
+    old: DataFrame, new: DataFrame, group: Column | None = None, partitions: int | None = None
+) -> DataFrame:
     """The rows to delete from ``old`` and to insert to get ``new``, labelled in ``change_type``.
 
-    Rows compare whole, with nulls equal. Both directions come from one pass over each side.
+    Rows compare whole, with nulls equal. Each side is shuffled once, into so many ``partitions``,
+    and is not aggregated before that, which would hold nearly all its rows and combine few.
+
+    ``group`` is any expression of a row's values, and changes no result. A group's rows travel
+    together, so the values that they share are compressed away.
     """
+    content = columns(new.columns)
     signed = old.selectExpr("*", "-1 AS _sign").unionByName(new.selectExpr("*", "1 AS _sign"))
-    net = signed.groupBy(*columns(new.columns)).agg(*exprs("sum(_sign) AS _net"))
+    net = (
+        signed.withColumn("_group", F.hash(*content) if group is None else group)
+        .repartition(partitions or _shuffle_partitions(new), "_group")
+        .groupBy("_group", *content)
+        .agg(*exprs("sum(_sign) AS _net"))
+        .drop("_group")
+    )
     labelled = net.selectExpr(
         "* EXCEPT (_net)", "if(_net > 0, 'insert', 'delete') AS change_type", "abs(_net) AS _times"
     )
     return repeat_rows(labelled, "_times")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -23,6 +23,7 @@ from tierflow.operators.cleaning import (
     clean_with_first_day,
     drop_corrupt,
 )
+from tierflow.operators.joins import in_lanes
 from tierflow.operators.schemas import conform, no_rows
 from tierflow.operators.upsert import latest_per_key
 from tierflow.plans.feeds import COUNTRIES, CUSTOMERS, FRAUD_REPORTS, TRANSACTIONS
@@ -111,7 +112,8 @@ class Tiers:
     @cached_property
     def labelled_payments(self) -> DataFrame:
         """Silver payments: one row per payment and report."""
-        return label_payments(self.payments, self.reports)
+        copies = in_lanes(self.copies(TRANSACTIONS).drop(LOAD_DATE), "id")
+        return label_payments(copies.distinct(), self.reports)
 
     @cached_property
     def gold(self) -> DataFrame:
