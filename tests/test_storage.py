@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import day, frame
@@ -232,3 +233,20 @@ def test_an_interrupted_switch_leaves_a_whole_snapshot(spark, lake, monkeypatch,
         replace_table(numbers(spark, 2), lake.database, "t", lake.storage)
     forget_catalog(lake)
     assert rows_of(recover_table(spark, lake.database, "t", lake.storage)) == [(shown,)]
+
+
+@pytest.mark.parametrize("chosen, codec", [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_files_are_compact_unless_the_session_names_a_codec(spark, lake, configure, chosen, codec):
+    configure({"spark.sql.parquet.compression.codec": chosen} if chosen else {})
+    rows = frame(spark, DATED, (1, day(0)))
+    kinds = {"appended": AppendTable, "snapshot": SnapshotTable, "daily": DailyTable}
+    appended, snapshot, daily = (lake.table(kind, "area", name) for name, kind in kinds.items())
+    for table in (appended, snapshot, daily):
+        table.create(rows.schema)
+    appended.append("first", rows)
+    snapshot.replace("first", rows)
+    daily.append(rows)
+    export_snapshot(rows, lake.exports, "export")
+    files = [pq.read_metadata(file) for file in Path(lake.storage).rglob("*.parquet")]
+    codecs = [file.row_group(0).column(0).compression for file in files if file.num_rows]
+    assert codecs == [codec] * 4
