@@ -12,6 +12,7 @@ from tierflow.operators.cleaning import LENIENT
 from tierflow.plans.bronze import load_bronze
 from tierflow.plans.feeds import CUSTOMERS, FRAUD_REPORTS, PAYMENT_FEEDS, TRANSACTIONS
 from tierflow.plans.silver import (
+    label_payments,
     live_payments,
     load_silver,
     load_silver_transactions,
@@ -174,3 +175,23 @@ def test_partition_columns_change_no_row_and_one_value_is_read_alone(lake, keys)
     for file in Path(table.data.uri, "by_country=-004").rglob("*.parquet"):
         file.write_text("made-up damage")
     assert rows_of(table.read().where("country = ''").select("id")) == [(2,)]
+
+
+def test_only_repeated_or_reported_payments_are_joined_with_reports(lake, monkeypatch):
+    joined = set()
+
+    def watched(payments, reports):
+        if not payments.isStreaming and not reports.isEmpty():
+            joined.update(row.id for row in payments.collect())
+        return label_payments(payments, reports)
+
+    monkeypatch.setattr("tierflow.plans.silver.label_payments", watched)
+    add_to_bronze(lake, FRAUD_REPORTS, 0, report(1, 0), report(1, 1), report(9, 1))
+    payments = [payment(1), payment(2), payment(2), payment(3), payment(4, amount=-0.0)]
+    add_to_bronze(lake, TRANSACTIONS, 0, *payments)
+    load_silver_transactions(lake)
+    stored = lake.silver(TRANSACTIONS).read().selectExpr("id", "is_fraud", "string(amount)")
+    assert rows_of(stored) == [
+        (1, 0, "10.0"), (1, 1, "10.0"), (2, None, "10.0"), (3, None, "10.0"), (4, None, "0.0")
+    ]
+    assert joined == {1, 2}
