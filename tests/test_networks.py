@@ -64,6 +64,21 @@ def test_account_ranks_solve_the_linear_system(spark, recording):
     assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_a_larger_hub_takes_no_more_steps_to_rank(spark, monkeypatch):
+    states, replace = Counter(), graphs.RollingResult.replace
+
+    def counted(state, rows):
+        states[senders] += 1
+        return replace(state, rows)
+
+    monkeypatch.setattr(graphs.RollingResult, "replace", counted)
+    for senders in (20, 1_000):
+        edges = [(0, 1, 1), *((sender, 0, 1) for sender in range(1, senders))]
+        ranks = graphs.page_rank(frame(spark, "src int, dst int, weight int", *edges))
+        assert dict(rows_of(ranks)) == pytest.approx(solve_page_rank(edges), rel=1e-3)
+    assert states[1_000] == states[20]
+
+
 def test_communities_follow_ten_votes(spark, recording):
     links = "SELECT accountOrig, accountDest FROM account_transfers"
     labels = vote(sql_rows(recording, "account_transfers", links), 10)

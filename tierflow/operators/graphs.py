@@ -7,11 +7,12 @@ leaves it goes through a join, so a hub with a large share of the edges is no bo
 from pyspark.sql import DataFrame, Observation
 
 from tierflow.functions.sql import exprs
-from tierflow.operators.joins import join_skewed
+from tierflow.operators.joins import join_skewed, with_group_totals
 from tierflow.storage.scratch import RollingResult, stored_briefly
 
 # The steps between two stored states share one shuffle of the edges.
 _STEPS_PER_STATE = 4
+_STEPS_PER_BLOCK = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,29 +37,30 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     """The PageRank ``score`` of each ``node``, for edges with a positive ``weight``.
 
     Nodes that send nothing share their score among all. That only scales the solution of
-    x = 1 + damping * P x, so this simpler system is iterated and normalised at the end. Once no
-    value grows by more than ``tolerance`` in a step, each is within that fraction of its limit.
+    x = 1 + damping * P x, so the series for this simpler system is summed, a block of steps at a
+    time, and normalised at the end. Once a block adds to no node more than ``tolerance`` times what
+    the first block gave it, each is within that fraction of its limit. A hub is thus measured by
+    its own size, and a larger one needs no more steps.
     """
-    # A loop of weight zero keeps every node in each step, and hands it its own last value.
-    with_loops = edges.selectExpr(
-        "stack(3, src, dst, double(weight), src, src, 0D, dst, dst, 0D) AS (src, dst, weight)"
-    )
-    pairs = with_loops.groupBy("src", "dst").agg(*exprs("sum(weight) AS weight"))
-    sent = pairs.groupBy("src").agg(*exprs("sum(weight) AS sent"))
-    shares = join_skewed(pairs, sent, "src").selectExpr(
-        "src", "dst", f"coalesce(try_divide(weight, sent), 0) * {damping}D AS share"
-    )
-    step = exprs("1 + sum(share * value) AS value", "max(if(src = dst, value, NULL)) AS before")
+    flows = edges.groupBy("src", "dst").agg(*exprs("sum(double(weight)) AS weight"))
     state, growth, total = RollingResult(edges.sparkSession), 1.0, 0.0
-    with stored_briefly(shares) as network:
-        values = network.where("src = dst").selectExpr("src", "1D AS value")
+    with stored_briefly(flows) as pairs, stored_briefly(_shares(pairs, damping)) as shares:
+        # With the same filter in every step, the steps of a block share one shuffle of the edges.
+        network = shares.where("src IS NOT NULL AND dst IS NOT NULL")
+        nodes = pairs.selectExpr("explode(array(src, dst)) AS src").dropna().distinct()
+        gains = ones = state.replace(nodes).selectExpr("src", "1D AS gain")
+        for _ in range(_STEPS_PER_BLOCK - 1):
+            gains = _sums_by_node(_passed_on(network, gains).union(ones))
+        values = state.replace(gains.selectExpr("src", "gain", "gain AS value", "gain AS first"))
         while growth > tolerance:
-            for _ in range(_STEPS_PER_STATE):
-                values = join_skewed(network, values, "src").groupBy("dst").agg(*step)
-                values = values.withColumnRenamed("dst", "src")
+            gains = values.where("gain > 0").select("src", "gain")
+            for _ in range(_STEPS_PER_BLOCK):
+                gains = _sums_by_node(_passed_on(network, gains))
+            before = values.selectExpr("src", "0D AS gain", "value", "first")
+            grown = _sums_by_node(before.union(gains.selectExpr("src", "gain", "gain", "0D")))
             progress = Observation()
-            measures = exprs("nvl(max(value - before), 0) AS growth", "nvl(sum(value), 0) AS total")
-            values = state.replace(values.observe(progress, *measures))
+            measures = exprs("nvl(max(gain / first), 0) AS growth", "nvl(sum(value), 0) AS total")
+            values = state.replace(grown.observe(progress, *measures))
             growth, total = progress.get["growth"], progress.get["total"]
     return values.selectExpr("src AS node", f"value / {total}D AS score")
 
@@ -82,6 +84,22 @@ def propagate_labels(edges: DataFrame, steps: int) -> DataFrame:
         return state.replace(labels.withColumnRenamed("src", "node"))
 
 
+def _shares(pairs: DataFrame, damping: float) -> DataFrame:
+    """The damped ``share`` of its sender's weight that each edge carries."""
+    return with_group_totals(pairs, "src", ["sum(weight) AS sent"]).selectExpr(
+        "src", "dst", f"coalesce(try_divide(weight, sent), 0) * {damping}D AS share"
+    )
+
+
+def _passed_on(network: DataFrame, gains: DataFrame) -> DataFrame:
+    return join_skewed(network, gains, "src").selectExpr("dst AS src", "share * gain AS gain")
+
+
+def _sums_by_node(rows: DataFrame) -> DataFrame:
+    sums = (f"sum({name}) AS {name}" for name in rows.columns if name != "src")
+    return rows.groupBy("src").agg(*exprs(*sums))
+
+
 def _smallest_below(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(*exprs("min(low) AS smallest"))
 
