@@ -4,11 +4,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import day, frame
+from tests.builders import add_to_bronze, day, frame, payment, report
 from tests.support import assert_same_rows, rows_of, sql_rows
+from tierflow.maintenance.backfill import backfill_labels, verdicts_table
 from tierflow.maintenance.erasure import CustomerData, erase_customers
 from tierflow.maintenance.queries import daily_table_compaction
 from tierflow.maintenance.sharing import export_by_country
+from tierflow.plans.feeds import FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.tiers import Tiers
 from tierflow.storage.daily import DailyTable
 
@@ -77,3 +79,26 @@ def test_a_resumed_erasure_leaves_no_copy_for_the_next_one_to_miss(spark, lake,
     assert rows_of(account) == [("payments", 0, 0, 0), ("people", 2, 1, 1), ("reports", 0, 0, 0)]
     files = Path(lake.storage, "copies").rglob("*.parquet")
     assert [pq.ParquetFile(file).read()["id"].to_pylist() for file in files] == [[3]]
+
+
+def test_late_labels_compare_only_payments_whose_ids_were_stored(lake, monkeypatch):
+    compared, exchange = [], DailyTable.exchange
+
+    def watched(table, label, old, new, *others):
+        compared.append(sorted(row.id for row in new.collect()))
+        exchange(table, label, old, new, *others)
+
+    monkeypatch.setattr(DailyTable, "exchange", watched)
+    loads = [
+        ([payment(1), payment(2), payment(2), payment(3)], [report(4, 1), report(4, 1)]),
+        ([payment(2), payment(2, amount=5.0), payment(4), payment(4)], [report(1, 1)]),
+    ]
+    for load_day, (payments, reports) in enumerate(loads):
+        add_to_bronze(lake, TRANSACTIONS, load_day, *payments)
+        add_to_bronze(lake, FRAUD_REPORTS, load_day, *reports)
+        backfill_labels(lake)
+    stored = verdicts_table(lake).read().select("id", "is_fraud", "backfilled")
+    assert rows_of(stored) == [
+        (1, 1, True), (2, None, False), (2, None, False), (3, None, False), (4, 1, False)
+    ]
+    assert compared == [[], [1, 2, 2]]

@@ -7,8 +7,9 @@ from tierflow.functions.sql import exprs, quoted
 from tierflow.functions.times import utc_day
 from tierflow.operators.audit_columns import LOAD_DATE
 from tierflow.operators.cleaning import FIRST_DAY, first_sightings
-from tierflow.operators.joins import join_skewed, split_by_keys
+from tierflow.operators.joins import in_lanes, join_skewed, split_by_keys
 from tierflow.operators.schemas import no_rows
+from tierflow.operators.sifting import sift
 from tierflow.operators.upsert import latest_per_key
 from tierflow.plans.feeds import FRAUD_REPORTS, TRANSACTIONS
 from tierflow.plans.lakehouse import Lakehouse
@@ -66,6 +67,7 @@ def backfill_labels(lake: Lakehouse, trigger: Trigger = DRAIN) -> StreamingQuery
 
     Reports, and the days of each payment id, are remembered by a hash of the id. A batch looks up
     just its own ids, reads the days that hold them, and writes those on which a row changes.
+    Only payments whose ids were stored before are compared with the stored rows.
     """
     target = verdicts_table(lake)
     payments = with_event_day(clean_stream(lake, TRANSACTIONS, target, trigger))
@@ -76,21 +78,28 @@ def backfill_labels(lake: Lakehouse, trigger: Trigger = DRAIN) -> StreamingQuery
     shelf = on_key_shelf("id")
 
     def labelled(paid: DataFrame, reported: DataFrame) -> DataFrame:
-        return with_latest_verdict(first_sightings(paid), first_sightings(reported))
+        return with_latest_verdict(first_sightings(in_lanes(paid, "id")), first_sightings(reported))
+
+    def relabel(paid: DataFrame, reported: DataFrame, known: DataFrame, label: str) -> None:
+        candidates, _ = sift(target.read_days(target.days_in(known)), known, "id")
+        # Stored first, because Spark would move the exact lookup ahead of the filter.
+        with stored_briefly(candidates) as candidates:
+            stored, _ = split_by_keys(candidates, known, ["id"])
+            paid_before = stored.selectExpr(*stored_columns, f"{FIRST_DAY} AS {LOAD_DATE}")
+            paid_again, unseen = sift(paid, known, "id")
+            relabelled = labelled(paid_before.unionByName(paid_again), reported)
+            target.exchange(label, stored, relabelled, labelled(unseen, reported))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with stored_briefly(batch.distinct()) as rows:
+        with stored_briefly(batch) as rows:
             paid = rows.where("payment IS NOT NULL").select("payment.*")
             reported = rows.where("report IS NOT NULL").select("report.*")
             ids = rows.selectExpr("coalesce(payment.id, report.id) AS id").selectExpr("id", shelf)
-            days = target.days_in(known_days.recall(batch_id, ids, ["id"]))
-            stored, _ = split_by_keys(target.read_days(days), ids, ["id"])
-            all_paid = stored.selectExpr(*stored_columns, f"{FIRST_DAY} AS {LOAD_DATE}")
             all_reported = known_reports.recall(batch_id, ids, ["id"]).unionByName(reported)
-            relabelled = labelled(all_paid.unionByName(paid), all_reported)
-            target.exchange(batch_label(batch_id), stored, relabelled)
+            with stored_briefly(known_days.recall(batch_id, ids, ["id"])) as known:
+                relabel(paid, all_reported, known, batch_label(batch_id))
             known_days.remember(batch_id, paid.selectExpr("id", "event_day", shelf).distinct())
-            known_reports.remember(batch_id, reported.selectExpr("*", shelf))
+            known_reports.remember(batch_id, reported.selectExpr("*", shelf).distinct())
 
     sides = (no_rows(lake.spark, side.schema) for side in (payments, reports))
     target.create(labelled(*sides).schema)

@@ -44,13 +44,18 @@ class PartitionedTable(Table):
         reader = self.spark.read.schema(self.stored_schema()).option("basePath", self.data.uri)
         return reader.parquet(*present)
 
-    def exchange(self, label: str, old: DataFrame, new: DataFrame) -> None:
+    def exchange(
+        self, label: str, old: DataFrame, new: DataFrame, unseen: DataFrame | None = None
+    ) -> None:
         """Take some distinct stored rows out and put others in, once per label.
 
         A row that is in both stays where it is, so only partitions that really change are written.
+        Distinct rows that are known to be in neither can come as ``unseen``, and aren't compared.
         """
         signed = old.selectExpr("*", "-1 AS _sign").unionByName(new.selectExpr("*", "1 AS _sign"))
         net = signed.groupBy(*columns(old.columns)).agg(*exprs("sum(_sign) AS _sign"))
+        if unseen is not None:
+            net = net.unionByName(unseen.selectExpr("*", "1L AS _sign"))
         with stored_briefly(self._with_partition(net.where("_sign != 0"))) as changes:
             partitions = self.partitions_in(changes)
             kept = without_rows(self.read_partitions(partitions), changes.where("_sign < 0"))
