@@ -2,12 +2,13 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import AWKWARD, documents, stored_rows
 from tierflow.llm import queries
-from tierflow.llm.packing import Piece, pack, plan_windows
+from tierflow.llm.packing import Piece, _pack_task, pack, plan_windows
 
 
 @given(st.lists(st.integers(1, 100)))
@@ -71,3 +72,14 @@ def test_query_fills_sequences_and_balances_steps(spark, recording, library_ids)
     assert sum(length != tier for (_, tier), length in filled.items()) <= 1
     waiting = sum(max(step.values()) * len(step) - step.total() for step in work.values())
     assert waiting < 0.02 * sum(step.total() for step in work.values())
+
+
+def test_a_pool_leaves_in_small_batches_and_its_memory_is_released(tokenizer, monkeypatch):
+    events = []
+    monkeypatch.setattr("tierflow.llm.packing.release_memory", lambda: events.append("released"))
+    texts = pa.record_batch({"doc_id": range(1_000), "text": [" a" * 999] * 1_000})
+    for sequences in _pack_task(tokenizer.encoder, 0, (512, 1024), 4_000_000, iter([texts])):
+        events.append(sum(sequences["n_tokens"].to_pylist()))
+    *sizes, last = events
+    assert sum(sizes) == 1_000_000 and max(sizes) < 300_000
+    assert last == "released"

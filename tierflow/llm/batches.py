@@ -24,11 +24,24 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, both Arrow's and that of NumPy and other libraries.
+
+    Allocators keep it otherwise, so a reused Python worker would stay as large as it ever was.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts into runs of about ``SLICE_BYTES``. No text is split."""
+    """Cut texts into runs of about ``SLICE_BYTES``, releasing memory after the last.
+
+    No text is split.
+    """
     _, bounds = flat_bytes(texts)
     firsts = np.flatnonzero(starts_of_runs(bounds[:-1] // SLICE_BYTES)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
+    yield from map(slice, firsts, [*firsts[1:], len(texts)])
+    release_memory()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -16,7 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tierflow.llm.batches import as_binaries, as_lists, bounds_of, owners_of, small_batches, sums_of
+from tierflow.llm.batches import (
+    as_binaries,
+    as_lists,
+    bounds_of,
+    owners_of,
+    release_memory,
+    small_batches,
+    sums_of,
+)
 from tierflow.llm.frames import ids_and_texts, numbered, once_per_worker
 from tierflow.llm.tokenizing import Encoder, JsonTokenizer, with_end_id
 from tierflow.storage.scratch import materialise
@@ -27,6 +36,7 @@ _SEQUENCES = (
     f"pieces array<struct<{', '.join(f'{name}: long' for name in _PIECE_FIELDS)}>>"
 )
 _POOL_DOCUMENTS = 50_000
+_TOKENS_PER_BATCH = 1 << 18
 
 
 class Piece(NamedTuple):
@@ -139,27 +149,40 @@ def _pack_task(
         pool += np.split(ids, bounds[1:-1])
         tokens += len(ids)
         if tokens >= pool_tokens or len(pool) >= _POOL_DOCUMENTS:
-            yield _pack_pool(doc_ids, pool, tiers)
+            yield from _pack_pool(doc_ids, pool, tiers)
             doc_ids, pool, tokens = [], [], 0
-    if pool:
-        yield _pack_pool(doc_ids, pool, tiers)
+    yield from _pack_pool(doc_ids, pool, tiers)
+    pool.clear()
+    release_memory()
 
 
 def _pack_pool(
     doc_ids: list[int | None], pool: list[np.ndarray], tiers: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
+    """A pool's sequences, a few at a time, so that its ids are never held twice."""
+    names, doc_tokens = pa.array(doc_ids, pa.int64()), np.array(list(map(len, pool)))
+    plan = plan_windows(doc_tokens.tolist(), tiers)
+    while planned := list(islice(plan, max(_TOKENS_PER_BATCH // tiers[-1], 1))):
+        yield _sequences(planned, names, doc_tokens, pool)
+
+
+def _sequences(
+    planned: list[tuple[int, list[Piece]]],
+    doc_ids: pa.Array,
+    doc_tokens: np.ndarray,
+    pool: list[np.ndarray],
 ) -> pa.RecordBatch:
-    doc_tokens = list(map(len, pool))
-    window_tiers, windows = zip(*plan_windows(doc_tokens, tiers))
+    window_tiers, windows = zip(*planned)
     pieces = [piece for window in windows for piece in window]
     ids = np.concatenate([pool[doc][start : start + length] for length, doc, start in pieces])
     lengths, documents, starts = np.array(pieces).T
     piece_bounds, id_bounds = bounds_of(list(map(len, windows))), bounds_of(lengths)
     window_bounds = id_bounds[piece_bounds]
     fields = [
-        pa.array(doc_ids, pa.int64()).take(documents),
+        doc_ids.take(documents),
         starts,
         lengths,
-        np.array(doc_tokens)[documents],
+        doc_tokens[documents],
         id_bounds[:-1] - window_bounds[owners_of(piece_bounds)],
     ]
     return pa.record_batch(

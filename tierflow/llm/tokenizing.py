@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
-from tierflow.llm.batches import as_binaries, bounds_of, flat_bytes, lower_ascii
+from tierflow.llm.batches import as_binaries, bounds_of, flat_bytes, lower_ascii, release_memory
 
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -27,6 +27,7 @@ SEPARATOR = b"\xff"
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _REMEMBERED_BYTES = 32 << 20
+_WORDS_AT_ONCE = 8192
 _PRE_TOKENS_PER_CALL = 24
 
 # The bytes with which a white-space character can begin in UTF-8.
@@ -66,6 +67,8 @@ class PreTokenEncoder:
         cuts = _word_cuts(data, bounds) if self._by_word else np.unique(bounds)
         words = as_binaries(data, cuts).dictionary_encode()
         packed, word_bounds = flat_bytes(self._recall(words.dictionary).take(words.indices))
+        # Each call copies the known words to a larger place, and the old one fits nothing later.
+        release_memory()
         return packed.view("<u4"), word_bounds[np.searchsorted(cuts, bounds)] // 4
 
     def _recall(self, words: pa.Array) -> pa.Array:
@@ -75,8 +78,11 @@ class PreTokenEncoder:
         numbers[places.drop_null()] = pc.indices_nonzero(places.is_valid())
         new_words = words.filter(numbers < 0)
         numbers[numbers < 0] = len(self._known_words) + np.arange(len(new_words))
-        new_ids = self._encode(new_words.to_numpy(zero_copy_only=False))
-        ids = pa.concat_arrays([self._known_ids, new_ids])
+        new_ids = [
+            self._encode(new_words.slice(first, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False))
+            for first in range(0, len(new_words), _WORDS_AT_ONCE)
+        ]
+        ids = pa.concat_arrays([self._known_ids, *new_ids])
         if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             all_words = pa.concat_arrays([self._known_words, new_words])
             self._known_words, self._known_ids = all_words, ids
